@@ -12,6 +12,8 @@ from meterworks.operators.frames import with_computed
 from meterworks.operators.sequences import numbered_copies
 from meterworks.periods import ALL_DAY, CURRENT_MONTH, MONTH_NUMBERS, PREVIOUS_MONTH, UP_TO_NOW
 
+HOUR_RANGE_TOOL, DELIVERY_AUDIT_TOOL, USAGE_AUDIT_TOOL = "hour_range", "delivery_audit", "usage_audit"
+
 
 def _calls_of(requests: DataFrame, tool: str) -> DataFrame:
     return requests.where(F.col("tool") == tool)
@@ -25,7 +27,7 @@ def hour_ranges(requests: DataFrame) -> DataFrame:
     """The hour range requests with their `start`, its clock hour and their number of instants, or an `error`."""
     start, end = F.col("start"), F.col("end")
     parsed = with_computed(
-        _calls_of(requests, "hour_range"), start=parse_minute(F.col("start_text")), end=parse_minute(F.col("end_text"))
+        _calls_of(requests, HOUR_RANGE_TOOL), start=parse_minute(F.col("start_text")), end=parse_minute(F.col("end_text"))
     )
     error = (
         F.when(start.isNull(), "invalid_start").when(end.isNull(), "invalid_end").when(end <= start, "end_not_after_start")
@@ -70,7 +72,7 @@ def delivery_request_days(requests: DataFrame) -> DataFrame:
         .when(F.isnull("first"), "invalid_date")
     )
     return (
-        with_computed(_calls_of(requests, "delivery_audit"), first=first)
+        with_computed(_calls_of(requests, DELIVERY_AUDIT_TOOL), first=first)
         .withColumn("error", error)
         .select("request_id", F.explode_outer(_if_valid(F.sequence("first", last))).alias("audit_date"), "error")
     )
@@ -89,7 +91,7 @@ def usage_request_hours(requests: DataFrame) -> DataFrame:
     first_hour = F.when(mode.isNull(), F.hour(now)).otherwise(0)
     last_hour = F.when(mode == ALL_DAY, 23).otherwise(F.hour(now))
     return (
-        with_computed(_calls_of(requests, "usage_audit"), day=day)
+        with_computed(_calls_of(requests, USAGE_AUDIT_TOOL), day=day)
         .withColumn("error", error)
         .withColumn("hour", F.explode_outer(_if_valid(F.sequence(first_hour, last_hour))))
         .select(

@@ -3,3 +3,20 @@
 A query that stores tables puts them in a new folder under `spark.checkpoint.dir`. To choose the arguments or the
 output folder, call the job or operator that the query names.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterworks.queries import audits, billing, deliveries, jobs, requests, routing, streams, usage
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    return {
+        name: query
+        for module in (audits, billing, deliveries, jobs, requests, routing, streams, usage)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -14,10 +14,12 @@ from meterworks.errors import InvalidConfiguration
 
 T = TypeVar("T")
 
-# Every timestamp in the tables is UTC. The adaptive settings let Spark split the hot partition of a join even
-# where that costs the next operator a shuffle; operators.joins.lookup_join depends on it.
 REQUIRED_SETTINGS = {
+    # Every timestamp in the tables is UTC.
     "spark.sql.session.timeZone": "UTC",
+    # A JSON object may repeat a key; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split the hot partition of a join even where that costs the next operator a shuffle; see lookup_join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

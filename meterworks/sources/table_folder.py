@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from meterworks import storage
 from meterworks.errors import MissingInput
+from meterworks.sinks.tables import read_table
 from meterworks.sources.base import Source
 from meterworks.sources.schemas import SCHEMAS
 
@@ -23,7 +24,7 @@ class TableFolder(Source):
         self.folder = str(folder).rstrip("/")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(storage.literal(self._path(table)))
+        return read_table(self.spark, self._path(table), SCHEMAS[table])
 
     def read_for_parsing(self, table: str) -> DataFrame:
         return self._spread(table, self.read(table))

@@ -47,14 +47,15 @@ def watch_missing_hours(
 
     An hour closes `closes_after` its start, by the arrival times of the lines, which must come in arrival order,
     and at last by `now`. A record that arrives later withdraws nothing; the batch audit takes it into account.
+    Only the first run uses `start`: later ones go on from the `now` of the run before.
 
     Every expected feed hour opens a window by a tick. Spark closes windows by the slowest of its inputs'
-    watermarks, which is that of the clock, so neither ticks nor records dated ahead can close one early.
+    watermarks, which is that of the arrivals, so neither those ticks nor records dated ahead can close one early.
     """
     spark = lines.sparkSession
     clock = Ticks(spark, f"{output}/ticks/missing_hours_clock")
     expected = Ticks(spark, f"{output}/ticks/expected_hours", "process string, feed string, hour int")
-    since = max(start, expected.last_time() or start)
+    since = expected.last_time() or start
     if since <= now:
         expected.add(now, feeds.withColumn("hour", each_hour(HourRange.of(since, now))))
 
@@ -62,9 +63,12 @@ def watch_missing_hours(
     in_time = hourly_records(lines).where(F.col("arrived_at") < opens + F.lit(closes_after))
     evidence = union_all([expected.stream().withColumn("met", F.lit(False)), in_time.withColumn("met", F.lit(True))])
     arrivals = lines.select(F.least("arrived_at", instant(now)).cast("timestamp").alias("event_time"))
+    evidence = evidence.select(*FEED, "met", opens.cast("timestamp").alias("event_time"))
+    # Both inputs get the clock's ticks: after a restart, one that has seen no row would hold the watermark back.
+    ticks = clock.stream()
     events = [
-        evidence.select(*FEED, "met", opens.cast("timestamp").alias("event_time")).withWatermark("event_time", "0 seconds"),
-        arrivals.union(clock.stream()).withWatermark("event_time", _interval(closes_after - ONE_HOUR)),
+        union_all([evidence, ticks]).withWatermark("event_time", "0 seconds"),
+        union_all([arrivals, ticks]).withWatermark("event_time", _interval(closes_after - ONE_HOUR)),
     ]
     gaps = (
         union_all(events)
