@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from meterworks.errors import InvalidArgument, MeterworksError, log
+from meterworks.functions.export_format import NULL_TEXT
 from meterworks.operators.job_logs import MAX_LOG_AGE, active_jobs
 from meterworks.periods import CURRENT_HOUR, HOUR_MODES, PREVIOUS_MONTH, DayRange, Period, parse_day, requested_days
 from meterworks.plans import audits, billing_export, billing_tables, collection, follow_up, ingest, inputs, splitting
@@ -53,7 +54,7 @@ def _posted_status(source: Source, args: Namespace, result: AuditResult) -> int:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write last month's billing text."""
-    billing_export.export_month_end(_source(spark, args), args.now, args.pattern, args.output)
+    billing_export.export_month_end(_source(spark, args), args.now, args.pattern, args.output, args.half_up)
 
 
 def close(spark: SparkSession, args: Namespace) -> None:
@@ -73,7 +74,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Export the rows of a Spark SQL file."""
-    export_stored_query(_source(spark, args), args.query_file, args.parameters, args.output)
+    export_stored_query(_source(spark, args), args.query_file, args.parameters, args.output, args.null_text)
 
 
 def usage_audit(spark: SparkSession, args: Namespace) -> int:
@@ -183,8 +184,10 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--server", default="localhost", help="the name that alerts give the installation")
         return command
 
-    for job in (export, close):
-        add(job).add_argument("--pattern", default="%", help="a LIKE pattern that the packed identifiers must fit")
+    exporting, closing = add(export), add(close)
+    exporting.add_argument("--half-up", action="store_true", help="take amounts to the nearest instead of cutting them")
+    for command in (exporting, closing):
+        command.add_argument("--pattern", default="%", help="a LIKE pattern that the packed identifiers must fit")
     for job in (extract, audit_all, incidents):
         add(job)
     for job in (delivery_audit, collect):
@@ -207,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(sql)
     command.add_argument("query_file")
     command.add_argument("--parameters", type=json.loads, default={}, help="values of its :markers, as a JSON object")
+    command.add_argument("--null-text", default=NULL_TEXT)
 
     command = add(triage)
     command.add_argument("--job-file", action="append", help="a path such as jobfiles/a.xml; by default all")

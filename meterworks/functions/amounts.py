@@ -19,15 +19,19 @@ def total(amount: Column | str, as_type: str = MONEY_TOTAL) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(as_type)
 
 
-def truncate(amount: Column, scale: int) -> Column:
-    """Cut toward zero to `scale` decimals; a cast alone would go to the nearest."""
-    return (amount - amount % _smallest_step(scale)).cast(f"decimal(38,{scale})")
-
-
-def mean_rate(rate: Column) -> Column:
-    """The unweighted mean of a group's rates, cut toward zero to 8 decimals by integer division."""
-    steps = F.call_function("div", F.sum(rate) * 10**RATE_SCALE, F.greatest(F.count(rate), F.lit(1)))
-    return (steps.cast("decimal(18,0)") * _smallest_step(RATE_SCALE)).cast(f"decimal(18,{RATE_SCALE})")
+def narrow(amount: Column, scale: int, half_up: bool = False) -> Column:
+    """The amount with `scale` decimals: cut toward zero, or with `half_up` the nearest, halves away from zero."""
+    kept = amount if half_up else amount - amount % _smallest_step(scale)
+    return kept.cast(f"decimal(38,{scale})")
+
+
+def mean_rate(rate: Column, half_up: bool = False) -> Column:
+    """The unweighted mean of a group's rates, narrowed to 8 decimals by integer division, so that it is exact."""
+    steps, count = F.sum(rate) * 10**RATE_SCALE, F.greatest(F.count(rate), F.lit(1))
+    if half_up:
+        steps = steps + F.when(steps < 0, -count).otherwise(count) * F.lit(Decimal("0.5"))
+    mean = F.call_function("div", steps, count).cast("decimal(18,0)") * _smallest_step(RATE_SCALE)
+    return mean.cast(f"decimal(18,{RATE_SCALE})")
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -3,9 +3,9 @@
 Commas separate fields. A double quote opens quoting only as a field's first character; inside, commas are text
 and two quotes mean one; text between the closing quote and the next comma is kept. Nothing is trimmed.
 
-Splitting a whole line costs several times as much as finding one field in it, so jobs that need only a few
-fields use `field_at`, `field_after` and `has_fields`. Every repetition in the patterns is possessive: a line of
-any length is read in linear time and constant stack.
+Each function has a general pattern that walks the line from its start, in linear time and constant stack, and a
+shortcut several times as fast that settles ordinary lines. The shortcuts rest on one fact: a quote that follows
+neither a comma nor a quote, and is not doubled, leaves the reader outside quoting, whatever came before it.
 """
 
 import operator
@@ -24,10 +24,6 @@ _FIELD = rf'(?:(?!")|{_QUOTED})[^,]*+'
 _CLOSED_REST = rf'[^"]*+(?:(?:(?<=,){_QUOTED}|(?<!,)")[^"]*+)*+\z'
 
 
-def _only_wrapping_quotes(content: str) -> str:
-    return rf'^[^"]*+(?:(?<![^,])"{content}*+"(?![^,])[^"]*+)*+\z'
-
-
 def _unquote(field: Column) -> Column:
     return F.regexp_replace(field, r'\G"([^"]*+)"(?=("?))', "$1$2")
 
@@ -37,48 +33,71 @@ def _first_match(line: Column, pattern: str) -> Column:
 
 
 def _through_field(value: str) -> str:
-    """A pattern from a field's start through the first field equal to `value`, wherever its quoting closes."""
+    """A pattern from the line's start through the first field equal to `value`, wherever its quoting closes."""
     if not value or '"' in value or "," in value:
         raise InvalidArgument(f"a tag name must be non-empty and hold no comma or quote, unlike {value!r}")
     quoted = '"'
     for start in reversed(range(len(value))):
         quoted = f'(?:{regex_literal(value[start])}{quoted}|"{regex_literal(value[start:])})'
     spelled = f'(?:{regex_literal(value)}|"{quoted})'
-    return f"(?:(?!{spelled},){_FIELD},)*+{spelled}"
+    return f"^(?:(?!{spelled},){_FIELD},)*+{spelled}"
+
+
+def _last_quote_closes(line: Column) -> Column:
+    last_quote_on = F.concat(F.lit('"'), F.substring_index(line, '"', -1))
+    after_comma, after_quote = (line.endswith(F.concat(F.lit(char), last_quote_on)) for char in ',"')
+    return ~(after_comma | after_quote | line.startswith('"'))
 
 
 def quotes_closed(line: Column) -> Column:
     """False if the line ends inside quoting."""
-    return line.rlike(f"^{_FIELD}{_CLOSED_REST}")
+    return _last_quote_closes(line) | line.rlike(f"^{_FIELD}{_CLOSED_REST}")
 
 
 def split_fields(line: Column) -> Column:
-    """All values of the line in order, or null if it ends inside quoting. Plainer lines take cheaper paths."""
-    led = F.concat(F.lit(","), line)
-    without_inner_commas = F.split(F.replace(line, F.lit('"')), ",")
-    without_inner_quotes = F.regexp_extract_all(led, F.lit(r',"?+((?<=")[^"]*+|[^,]*+)'), 1)
-    general = F.transform(F.regexp_extract_all(led, F.lit(f",({_FIELD})"), 1), _unquote)
-    return (
-        F.when(line.rlike(_only_wrapping_quotes('[^",]')), without_inner_commas)
-        .when(line.rlike(_only_wrapping_quotes('[^"]')), without_inner_quotes)
-        .when(quotes_closed(line), general)
-    )
+    """All values of the line in order, or null if it ends inside quoting."""
+    comma = F.lit(",")
+
+    def fields_in(piece: Column, index: Column) -> Column:
+        # Cut at its quotes, an ordinary line alternates between unquoted fields within commas and one quoted value.
+        # Any other piece gives null, which sends the whole line the general way.
+        unquoted = F.split(F.substring(piece, 2, F.length(piece) - 2), ",")
+        return (
+            F.when(index % 2 == 1, F.array(piece))
+            .when(piece == comma, F.array())
+            .when(piece.startswith(comma) & piece.endswith(comma), unquoted)
+        )
+
+    ordinary = F.flatten(F.transform(F.split(F.concat(comma, line, comma), '"'), fields_in))
+    general = F.transform(F.regexp_extract_all(F.concat(comma, line), F.lit(f",({_FIELD})"), 1), _unquote)
+    return F.when(quotes_closed(line), F.coalesce(ordinary, general))
 
 
 def field_at(line: Column, position: int) -> Column:
     """The value at `position`, counted from 1; null if the line is shorter or ends inside quoting."""
-    return _unquote(_first_match(line, f"^(?:{_FIELD},){{{position - 1}}}+({_FIELD}){_CLOSED_REST}"))
+    head = F.substring_index(line, ",", position)
+    ordinary = ~head.contains('"') & (head != line) & _last_quote_closes(line)
+    general = _unquote(_first_match(line, f"^(?:{_FIELD},){{{position - 1}}}+({_FIELD}){_CLOSED_REST}"))
+    return F.when(ordinary, F.substring_index(head, ",", -1)).otherwise(general)
 
 
 def field_after(line: Column, name: str) -> Column:
-    """The value that follows the first field equal to `name`, or null."""
-    return _unquote(_first_match(line, f"^{_through_field(name)},({_FIELD})"))
+    """In a line whose quotes are closed, the value that follows the first field equal to `name`, or null."""
+    general = _first_match(line, f"{_through_field(name)},({_FIELD})")
+    marker = f'",{name},'
+    before = F.substring_index(line, marker, 1)
+    is_first = ~F.replace(before, F.lit('"')).contains(name)
+    is_field = (before != line) & ~(before.endswith(",") | before.endswith('"') | (before == ""))
+    ordinary = F.regexp_extract(line, f"{regex_literal(marker)}({_FIELD})", 1)
+    return _unquote(F.when(is_first & is_field, ordinary).otherwise(general))
 
 
 def has_fields(line: Column, names: Sequence[str]) -> Column:
-    """Whether each of `names` equals some whole field. Lines that hold them in this order need a single pass."""
-    steps = [rf"{_through_field(name)}(?:,|\z)" for name in names]
-    in_order = line.rlike("^" + "".join(steps))
-    if len(steps) < 2:
-        return in_order
-    return in_order | reduce(operator.and_, (line.rlike(f"^{step}") for step in steps))
+    """In a line whose quotes are closed, whether each of `names` equals some whole field."""
+
+    def has(name: str) -> Column:
+        # A pattern that starts with plain text is searched for in strides, not at every character.
+        marker = regex_literal(f'",{name},')
+        return line.rlike(f'{marker}(?<=[^,"]{marker})') | line.rlike(rf"{_through_field(name)}(?:,|\z)")
+
+    return reduce(operator.and_, map(has, names), F.lit(True))

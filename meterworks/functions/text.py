@@ -1,11 +1,18 @@
 """Literal text matching and path arithmetic."""
 
 import itertools
+import operator
 from collections.abc import Collection, Iterable
+from functools import reduce
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many names are searched for directly, skipping each family whose shared start is absent. For more,
+# one pass first cuts the text down to a few characters, at a cost that does not depend on the number of names.
+_FEW_NAMES = 64
+
 
 def regex_literal(text: str) -> str:
     """`text` as a Java pattern that matches only itself, also inside a character class."""
@@ -22,34 +29,52 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"^[ \t\r\n]*+\z")
 
 
-def stretches_for(text: Column, names: Collection[str]) -> Column:
+def _stretches_for(text: Column, names: Collection[str]) -> Column:
     """The text cut down to the stretches that could hold one of `names`; it contains exactly the same names.
 
     A name can only lie in a run of the characters that the names use, at least as long as the shortest name.
-    One pass finds those runs, so the search for each name reads a few characters instead of the whole text.
     """
     alphabet = set("".join(names))
-    if not alphabet:
-        return F.lit("")
     shortest = min(len(name) for name in names if name)
     separator = next(char for char in map(chr, itertools.count(1)) if char not in alphabet)
-    run = f"[{regex_literal(''.join(sorted(alphabet)))}]{{{shortest},}}+"
+    run = f"[{regex_literal(''.join(sorted(alphabet)))}]{{{shortest},}}"
     return F.array_join(F.regexp_extract_all(text, F.lit(run), 0), separator)
 
 
+def _families(names: Collection[str]) -> dict[str, list[str]]:
+    """Names that start alike, such as those of one site, under the start they share. Both are in ascending order."""
+    groups = (list(group) for _, group in itertools.groupby(sorted(names), key=lambda name: name[:3]))
+    return {commonprefix(group): group for group in groups}
+
+
 def contains_any(text: Column, names: Collection[str]) -> Column:
     """Whether the text contains any of `names`, literally and with case."""
-    if not names:
-        return F.lit(False)
-    return stretches_for(text, names).rlike("|".join(regex_literal(name) for name in sorted(names)))
+    if len(names) > _FEW_NAMES:
+        return _stretches_for(text, names).rlike("|".join(map(regex_literal, sorted(names))))
+
+    def any_of(conditions: Iterable[Column]) -> Column:
+        return reduce(operator.or_, conditions, F.lit(False))
+
+    families = _families(names).items()
+    return any_of(text.contains(start) & any_of(map(text.contains, family)) for start, family in families)
 
 
 def names_contained(text: Column, names: Collection[str]) -> Column:
     """Those of `names` that the text contains, ascending. A name inside a longer one counts too."""
-    candidates = text_array(sorted(names))
-    # The outer transform binds the stretches once per row; used directly they would be found anew for each name.
-    held = F.transform(F.array(stretches_for(text, names)), lambda cut: F.filter(candidates, cut.contains))
-    return held[0]
+    if len(names) > _FEW_NAMES:
+        # The transform binds the stretches once per row; used directly they would be found anew for each name.
+        stretches = F.array(_stretches_for(text, names))
+        return F.transform(stretches, lambda cut: F.filter(text_array(sorted(names)), cut.contains))[0]
+
+    nothing = text_array([])
+
+    def if_contained(part: str, result: Column) -> Column:
+        return F.when(text.contains(part), result).otherwise(nothing)
+
+    def held_of(family: list[str]) -> Column:
+        return F.concat(*(if_contained(name, F.array(F.lit(name))) for name in family))
+
+    return F.concat(nothing, *(if_contained(start, held_of(family)) for start, family in _families(names).items()))
 
 
 def path_depth(path: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from meterworks.periods import EPOCH, DayRange, HourRange
 
-START_TIMES = [f"{hour:02d}:00:00" for hour in range(24)]
 MICROS_PER_SECOND = 1_000_000
 
 
@@ -57,13 +56,17 @@ def hour_start(number: Column) -> Column:
     return instant(EPOCH) + F.make_dt_interval(hours=number)
 
 
+def _start_times() -> Column:
+    return F.split(F.lit(",".join(f"{hour:02d}:00:00" for hour in range(24))), ",")
+
+
 def hour_of(start_time: Column) -> Column:
     """The hour of a start time written exactly HH:00:00, else null."""
-    return F.nullif(F.array_position(F.lit(START_TIMES), start_time), F.lit(0)).cast("int") - 1
+    return F.nullifzero(F.array_position(_start_times(), start_time)).cast("int") - 1
 
 
 def start_time_of(hour: Column) -> Column:
-    return F.get(F.lit(START_TIMES), hour)
+    return F.get(_start_times(), hour)
 
 
 def real_instant(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:

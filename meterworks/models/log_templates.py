@@ -14,20 +14,20 @@ from meterworks.operators.joins import lookup_join
 VARIABLE = "<*>"
 
 
-def shape_of(text: Column) -> Column:
-    """The text with every word that holds a digit as a variable, and equal lines, such as a trace's, kept once."""
-    masked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", VARIABLE)
+def with_shape(messages: DataFrame) -> DataFrame:
+    """Add `shape`: the text with each word that holds a digit as a variable, and equal lines, as in a trace, once."""
+    masked = F.regexp_replace(F.coalesce("message_text", F.lit("")), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", VARIABLE)
     lines = F.split(F.regexp_replace(masked, r"[^\S\n]++", " "), " ?\n ?")
-    return F.trim(F.array_join(F.array_remove(F.array_distinct(lines), ""), " "))
+    return messages.withColumn("shape", F.trim(F.array_join(F.array_remove(F.array_distinct(lines), ""), " ")))
 
 
-def learn_templates(messages: DataFrame, variable_share: float = 0.2) -> DataFrame:
+def learn_templates(shaped: DataFrame, variable_share: float = 0.2) -> DataFrame:
     """Per `shape` among the messages: its `template`, and how many messages that template has.
 
     A word is a variable if it stands at its position in under `variable_share` as many messages as the median
     word of its shape does.
     """
-    shapes = messages.groupBy(shape_of(F.col("message_text")).alias("shape")).agg(F.count("*").alias("messages"))
+    shapes = shaped.groupBy("shape").agg(F.count("*").alias("messages"))
     slot = ["length", "at", "word"]
     words = shapes.withColumn("words", F.split("shape", " ")).select(
         F.sha2("shape", 256).alias("shape_id"), "messages", F.size("words").alias("length"), "words"
@@ -55,12 +55,11 @@ def learn_templates(messages: DataFrame, variable_share: float = 0.2) -> DataFra
     return lookup_join(learned, support, ["template"]).drop("messages")
 
 
-def match_templates(messages: DataFrame, templates: DataFrame, min_messages: int = 5) -> DataFrame:
-    """Add `template`, `template_messages` and `unknown`. A shape that was never learned is unknown too."""
-    shaped = messages.withColumn("shape", shape_of(F.col("message_text")))
+def match_templates(shaped: DataFrame, templates: DataFrame, min_messages: int = 5) -> DataFrame:
+    """Replace `shape` by `template`, `template_messages` and `unknown`. A shape never learned is unknown too."""
     support = F.coalesce("template_messages", F.lit(0))
     return lookup_join(shaped, templates, ["shape"], "left").select(
-        *messages.columns,
+        *shaped.drop("shape").columns,
         F.coalesce("template", "shape").alias("template"),
         support.alias("template_messages"),
         (support < min_messages).alias("unknown"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.amounts import total
+from meterworks.functions.amounts import UNITS_TOTAL, total
 from meterworks.functions.csv_fields import split_fields
 from meterworks.functions.export_format import export_line, quoted
 from meterworks.operators.charges import (
@@ -16,7 +16,8 @@ from meterworks.operators.charges import (
 )
 from meterworks.operators.frames import with_computed
 from meterworks.operators.identifiers import LINE, exportable, pack_identifiers
-from meterworks.operators.joins import lookup_join
+from meterworks.operators.joins import lookup_join, narrowed_to
+from meterworks.session import materialize
 
 # The values of an exported line, in order. `rus` lists four fields per rate and `identifiers` two per tag.
 EXPORTED_COLUMNS = [
@@ -64,21 +65,27 @@ def last_detail_lines(summary: DataFrame, detail: DataFrame) -> DataFrame:
 
 def _identify(last_lines: DataFrame, identifiers: DataFrame, how: str) -> DataFrame:
     """Pack the identifiers of the last lines only. The load is no join key: a line gives a row per load tagging it."""
-    tagged = last_lines.join(exportable(identifiers), ["detail_uid", "detail_line"], how)
+    last_lines, keys = materialize(last_lines), ["detail_uid", "detail_line"]
+    tagged = last_lines.join(narrowed_to(exportable(identifiers), last_lines, keys), keys, how)
     return pack_identifiers(tagged, per=[*ACCOUNT_PERIOD, *LINE])
 
 
 def month_end_report(
-    summary: DataFrame, detail: DataFrame, identifiers: DataFrame, identifier_pattern: str | None = None
+    summary: DataFrame,
+    detail: DataFrame,
+    identifiers: DataFrame,
+    identifier_pattern: str | None = None,
+    half_up: bool = False,
 ) -> DataFrame:
     """Each account's statement, once per last detail line that has identifiers, for all periods in `summary`.
 
     `identifier_pattern` is a LIKE pattern over the packed identifiers, names included; it picks an environment.
+    For `half_up`, see `account_statements`.
     """
     lines = _identify(last_detail_lines(summary, detail), identifiers, "inner")
     if identifier_pattern is not None:
         lines = lines.where(F.col("identifiers").like(identifier_pattern))
-    report = lookup_join(lines, account_statements(summary), ACCOUNT_PERIOD)
+    report = lookup_join(lines, account_statements(summary, half_up), ACCOUNT_PERIOD)
     return report.select(*REPORT_KEY, *(name for name in EXPORTED_COLUMNS if name not in REPORT_KEY))
 
 
@@ -143,3 +150,31 @@ def validate_export(export: DataFrame) -> DataFrame:
         .otherwise("count_mismatch")
     )
     return lines.select("line", "copies", F.array_size("fields").alias("field_count"), status.alias("status"))
+
+
+def invoice_lines(checked: DataFrame) -> DataFrame:
+    """The readable lines of `validate_export` as invoicing should take them: one row per account and listed rate.
+
+    The export repeats an account's whole statement on each of its lines, so summing it would bill the account
+    several times. `export_rows` says how often each rate stood there.
+    """
+
+    def field(index: Column | int) -> Column:
+        return F.get("fields", index)
+
+    lines = with_computed(checked.where(F.col("status") == "ok"), fields=split_fields(F.col("line")))
+    rate_count = _count_at(F.lit(_RATE_COUNT_FIELD)).cast("int")
+    first = _RATE_COUNT_FIELD + 1 + _FIELDS_PER_RATE * (F.col("item_no") - 1)
+    return (
+        lines.where(rate_count > 0)
+        .withColumn("item_no", F.explode(F.sequence(F.lit(1), rate_count)))
+        .groupBy(
+            field(EXPORTED_COLUMNS.index("account_code")).alias("account_code"),
+            "item_no",
+            field(first).alias("rate_code"),
+            field(first + 1).try_cast(UNITS_TOTAL).alias("units"),
+            field(first + 2).try_cast("decimal(18,8)").alias("rate"),
+            field(first + 3).try_cast("decimal(28,2)").alias("money"),
+        )
+        .agg(F.sum("copies").alias("export_rows"))
+    )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.amounts import RATE_SCALE, mean_rate, ratio, truncate
+from meterworks.functions.amounts import RATE_SCALE, mean_rate, narrow, ratio
 from meterworks.functions.export_format import decimal_text
 from meterworks.operators.frames import is_one_of
 from meterworks.operators.joins import salted_join
@@ -77,12 +77,12 @@ def match_summary_detail(summary: DataFrame, detail: DataFrame) -> DataFrame:
     return matched.select(shown[0], "account_code", *shown[1:], *from_detail)
 
 
-def _rate_groups(summary: DataFrame) -> DataFrame:
+def _rate_groups(summary: DataFrame, half_up: bool = False) -> DataFrame:
     return summary.groupBy(*ACCOUNT_RATE).agg(
         F.count("*").alias("row_count"),
         F.sum("resource_units").alias("units"),
         F.sum("money_value").alias("money"),
-        mean_rate(F.col("rate_value")).alias("mean_rate"),
+        mean_rate(F.col("rate_value"), half_up).alias("mean_rate"),
         F.min("usage_start_date").alias("first_start"),
         F.max("usage_end_date").alias("last_end"),
     )
@@ -100,20 +100,21 @@ def packed_list(item: Column, *order: Column | str) -> Column:
     return F.nullif(F.array_join(F.sort_array(entries)["item"], ","), F.lit(""))
 
 
-def account_statements(summary: DataFrame) -> DataFrame:
+def account_statements(summary: DataFrame, half_up: bool = False) -> DataFrame:
     """Per period and account: its usage span and its counted list of `code,units,rate,money`.
 
-    A rate with a null part is counted but not listed. The list is built from totals, so its length follows the
-    price list and not the account's rows.
+    Mean rates and money are cut toward zero to their exported places, or go to the nearest with `half_up`. A rate
+    with a null part is counted but not listed. The list is built from totals, so its length follows the price list
+    and not the account's rows.
     """
     comma = F.lit(",")
     item = F.concat(
         *(F.col("rate_code"), comma),
         *(decimal_text(F.col("units"), _UNITS_PLACES), comma),
         *(decimal_text(F.col("mean_rate"), RATE_SCALE), comma),
-        decimal_text(truncate(F.col("money"), _MONEY_PLACES), _MONEY_PLACES),
+        decimal_text(narrow(F.col("money"), _MONEY_PLACES, half_up), _MONEY_PLACES),
     )
-    rates = _rate_groups(summary).withColumn("rate", item)
+    rates = _rate_groups(summary, half_up).withColumn("rate", item)
     return rates.groupBy(*ACCOUNT_PERIOD).agg(
         F.min("first_start").cast("date").alias("usage_start_date"),
         F.max("last_end").cast("date").alias("usage_end_date"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.operators.joins import lookup_join
-from meterworks.session import checkpoint
+from meterworks.session import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """`node` and `component`, the smallest node connected to it. The smallest nodes themselves have no row."""
     ordered = edges.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-    current = checkpoint(ordered.where(F.col("high") != F.col("low")).distinct())
+    current = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(current):
-        current = checkpoint(_small_star(_large_star(current)))
+        current = materialize(_small_star(_large_star(current)))
     return current.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -1,7 +1,7 @@
 """Which hours the feeds and their servers left unmetered.
 
-Every job here first reduces the lines to one row per feed (or server) and hour. What one key then holds is
-bounded by the calendar, whatever its share of the lines.
+Every job here first reduces the lines to one row per feed and day, or per server and hour. What one key then holds
+is bounded by the calendar, whatever its share of the lines.
 """
 
 from collections.abc import Sequence
@@ -9,113 +9,116 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import each_hour, format_minute, hour_start, within
+from meterworks.functions.times import each_day, each_hour, format_minute, hour_number, hour_start, within
 from meterworks.operators.frames import with_computed
 from meterworks.operators.identifiers import ACCOUNT_CODE, SERVER
 from meterworks.operators.joins import lookup_join
-from meterworks.operators.records import FEED, FEED_HOUR, hourly_records, tag
+from meterworks.operators.records import FEED, FEED_DAY, hour_bit, hourly_records, tag, with_start_time
 from meterworks.periods import DayRange, HourRange
 
+_WHOLE_DAY = 2**24 - 1
+
 
 def region_of(feed: Column) -> Column:
     """Feeds are named <satellite>_<region>."""
     return F.substring(feed, F.instr(feed, "_") + 1, F.length(feed))
 
 
-def covered_hours(lines: DataFrame, hours: HourRange) -> DataFrame:
-    """The distinct process, feed and hour triples in the range that have a record."""
-    records = hourly_records(lines.where(within(F.col("file_date"), hours.days)))
-    return records.where(F.col("hour").between(hours.first, hours.last)).select(*FEED_HOUR).distinct()
+def covered_days(lines: DataFrame, keys: Sequence[str] = tuple(FEED)) -> DataFrame:
+    """Per key and file date, `hours`: one bit for each hour of the day that has a record."""
+    return with_start_time(lines).groupBy(*keys, "file_date").agg(F.bit_or(hour_bit()).alias("hours"))
 
 
-def missing_hours(feeds: DataFrame, lines: DataFrame, hours: HourRange) -> DataFrame:
-    """The hours of the range in which a feed has no record."""
-    return feeds.withColumn("hour", each_hour(hours)).join(covered_hours(lines, hours), FEED_HOUR, "left_anti")
-
+def _missed_days(feeds: DataFrame, lines: DataFrame, days: DayRange) -> DataFrame:
+    """Per feed and day that lacks any, `hours`: one bit for each hour without a record."""
+    covered = covered_days(lines.where(within(F.col("file_date"), days)))
+    return (
+        feeds.withColumn("file_date", each_day(days))
+        .join(covered, FEED_DAY, "left")
+        .withColumn("hours", _WHOLE_DAY - F.coalesce("hours", F.lit(0)))
+        .where(F.col("hours") != 0)
+    )
 
-def outage_intervals(feeds: DataFrame, lines: DataFrame, hours: HourRange) -> DataFrame:
-    """Each feed's runs of missing hours, with their bounds also written as a range to collect again.
 
-    An outage is the space between two covered hours. Every feed gets a covered hour just past the range, which
-    closes a last outage and gives a feed without any record its single one.
-    """
-    covered = lookup_join(covered_hours(lines, hours), feeds, FEED)
-    posts = covered.unionByName(feeds.withColumn("hour", F.lit(hours.last + 1)))
-    before = F.lag("hour", default=hours.first - 1).over(Window.partitionBy(*FEED).orderBy("hour"))
-    first, last = F.col("first"), F.col("last")
+def _each_bit(days: DataFrame, bits: Column) -> DataFrame:
+    """One row per set bit, with `bit`, its place from 0 to 24, and `hour`, the number of the hour that starts there."""
     return (
-        posts.withColumns({"first": before + 1, "last": F.col("hour") - 1})
-        .where(first <= last)
-        .select(
-            *FEED,
-            hour_start(first).alias("first_hour"),
-            hour_start(last).alias("last_hour"),
-            (last - first + 1).cast("bigint").alias("hour_count"),
-            format_minute(hour_start(first)).alias("start_text"),
-            format_minute(hour_start(last) + F.expr("INTERVAL 59 MINUTES")).alias("end_text"),
-            (last == hours.last).alias("ongoing"),
-        )
+        days.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(24))))
+        .where(F.bit_get(bits, "bit") == 1)
+        .withColumn("hour", hour_number(F.col("file_date"), F.col("bit")))
     )
 
 
-def region_outages(feeds: DataFrame, lines: DataFrame, hours: HourRange) -> DataFrame:
-    """The hours in which more than half of a region's feeds have no record."""
-    region = region_of(F.col("feed")).alias("region")
-    sending = (
-        lookup_join(covered_hours(lines, hours), feeds, FEED).groupBy(region, "hour").agg(F.count("*").alias("sending"))
-    )
-    expected = feeds.groupBy(region).agg(F.count("*").alias("feed_count")).withColumn("hour", each_hour(hours))
-    silent = F.col("feed_count") - F.coalesce("sending", F.lit(0))
+def _hours_in(days: DataFrame, hours: HourRange) -> DataFrame:
+    return _each_bit(days, F.col("hours")).where(F.col("hour").between(hours.first, hours.last)).select(*FEED, "hour")
+
+
+def _edges(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where the set bits of each day start (`step` 1) and where they have ended (`step` -1)."""
+    changes = F.col("hours").bitwiseXOR(F.shiftleft("hours", 1))
+    return _each_bit(days, changes).select(*keys, "hour", (2 * F.bit_get("hours", "bit") - 1).alias("step"))
+
+
+def _runs(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The longest runs of hours, `first` through `last`, over which a key's steps add up to more than zero."""
+    in_order = Window.partitionBy(*keys).orderBy("hour")
+    level = F.sum("step").over(in_order)
     return (
-        expected.join(sending, ["region", "hour"], "left")
-        .where(2 * silent > F.col("feed_count"))
-        .select("region", hour_start(F.col("hour")).alias("hour_start"), "feed_count", silent.alias("silent_feeds"))
+        edges.groupBy(*keys, "hour")
+        .agg(F.sum("step").alias("step"))
+        .withColumns({"inside": level > 0, "was_inside": level - F.col("step") > 0})
+        .where(F.col("inside") != F.col("was_inside"))
+        .withColumn("last", F.lead("hour").over(in_order) - 1)
+        .where("inside")
+        .select(*keys, F.col("hour").alias("first"), "last")
     )
 
 
-def server_gaps(lines: DataFrame, days: DayRange) -> DataFrame:
-    """The hours without a record between a server's first and last, each with the account last seen before it."""
-    records = with_computed(hourly_records(lines.where(within(F.col("file_date"), days))), server=tag(SERVER))
-    seen = (
-        records.where(F.col("server") != "")
-        .select(*FEED, "server", "hour", "line_no", tag(ACCOUNT_CODE).alias("account_code"))
-        .groupBy(*FEED, "server", "hour")
-        .agg(F.max_by("account_code", "line_no").alias("account_code"))
-    )
-    hour, following = F.col("hour"), F.col("following")
-    return (
-        seen.withColumn("following", F.lead(hour).over(Window.partitionBy(*FEED, "server").orderBy(hour)))
-        .where(following > hour + 1)
-        .withColumn("missing", F.explode(F.sequence(hour + 1, following - 1)))
-        .select(
-            *FEED,
-            "server",
-            hour_start(F.col("missing")).alias("missing_hour"),
-            hour_start(hour).alias("last_seen"),
-            hour_start(following).alias("next_seen"),
-            "account_code",
-        )
+def _as_ranges(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Runs with their bounds as instants, and as the arguments of an hour range request that would collect them."""
+    first, last = F.col("first"), F.col("last")
+    return runs.select(
+        *keys,
+        hour_start(first).alias("first_hour"),
+        hour_start(last).alias("last_hour"),
+        (last - first + 1).cast("bigint").alias("hour_count"),
+        format_minute(hour_start(first)).alias("start_text"),
+        format_minute(hour_start(last) + F.expr("INTERVAL 59 MINUTES")).alias("end_text"),
     )
 
 
-def _covered_runs(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, `runs`: its unbroken stretches of covered hours, one more than it had outages."""
-    covered = hourly_records(lines).select(*keys, "hour").distinct()
-    run = F.col("hour") - F.row_number().over(Window.partitionBy(*keys).orderBy("hour"))
+def missing_hours(feeds: DataFrame, lines: DataFrame, hours: HourRange) -> DataFrame:
+    """The hours of the range in which a feed has no record."""
+    return _hours_in(_missed_days(feeds, lines, hours.days), hours)
+
+
+def outage_intervals(feeds: DataFrame, lines: DataFrame, hours: HourRange) -> DataFrame:
+    """Each feed's runs of missing hours within the range, and whether they last to its end."""
+    runs = _runs(_edges(_missed_days(feeds, lines, hours.days), FEED), FEED)
+    clipped = runs.withColumn("first", F.greatest("first", F.lit(hours.first)))
+    clipped = clipped.withColumn("last", F.least("last", F.lit(hours.last))).where(F.col("first") <= F.col("last"))
+    return _as_ranges(clipped, FEED).withColumn("ongoing", F.col("last_hour") == hour_start(F.lit(hours.last)))
+
+
+def region_outages(feeds: DataFrame, lines: DataFrame, hours: HourRange) -> DataFrame:
+    """The hours in which more than half of a region's feeds have no record."""
+    region = region_of(F.col("feed")).alias("region")
+    silent = missing_hours(feeds, lines, hours).groupBy(region, "hour").agg(F.count("*").alias("silent_feeds"))
     return (
-        covered.withColumn("run", run)
-        .groupBy(*keys, "run")
-        .agg(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last")).alias("bounds"))
-        .groupBy(*keys)
-        .agg(F.collect_list("bounds").alias("runs"))
+        lookup_join(silent, feeds.groupBy(region).agg(F.count("*").alias("feed_count")), ["region"])
+        .where(2 * F.col("silent_feeds") > F.col("feed_count"))
+        .select("region", hour_start(F.col("hour")).alias("hour_start"), "feed_count", "silent_feeds")
     )
 
 
 def range_coverage(ranges: DataFrame, lines: DataFrame) -> DataFrame:
     """For ranges of `hour_count` hours from `first_hour`: how many their feed covers, and the first it does not.
 
-    Ranges are laid against the feed's runs of covered hours, so a range of years costs no more than one of a day.
+    Ranges are laid against the feed's runs of covered hours, of which it has one more than it had outages, so a
+    range of years costs no more than one of a day.
     """
+    covered_runs = _runs(_edges(covered_days(lines, ["feed"]), ["feed"]), ["feed"])
+    per_feed = covered_runs.groupBy("feed").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     first, last = F.col("first_hour"), F.col("first_hour") + F.col("hour_count") - 1
     runs = F.coalesce("runs", F.array())
 
@@ -125,10 +128,54 @@ def range_coverage(ranges: DataFrame, lines: DataFrame) -> DataFrame:
     covered = F.aggregate(runs, F.lit(0).cast("bigint"), lambda so_far, run: so_far + overlap(run))
     opening_run = F.get(F.filter(runs, lambda run: first.between(run["first"], run["last"])), 0)
     first_missing = F.coalesce(opening_run["last"] + 1, first)
-    return lookup_join(ranges, _covered_runs(lines, ["feed"]), ["feed"], "left").select(
+    return lookup_join(ranges, per_feed, ["feed"], "left").select(
         "request_id",
         "feed",
         "hour_count",
         covered.alias("covered_hours"),
         F.when(first_missing <= last, hour_start(first_missing)).alias("first_missing"),
     )
+
+
+def recollection_plan(ranges: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per feed, the fewest ranges that hold exactly the hours that some range asks for and no record covers."""
+    keys = ["feed"]
+
+    def bounds(runs: DataFrame, first: Column, end: Column) -> DataFrame:
+        steps = F.stack(F.lit(2), first, F.lit(1), end.cast("int"), F.lit(-1))
+        return runs.select(*keys, steps.alias("hour", "step"))
+
+    # Overlapping requests are merged first, so that one covered hour cancels any number of them.
+    asked = _runs(bounds(ranges, F.col("first_hour"), F.col("first_hour") + F.col("hour_count")), keys)
+    covered = _edges(covered_days(lines, keys), keys).withColumn("step", -F.col("step"))
+    return _as_ranges(_runs(bounds(asked, F.col("first"), F.col("last") + 1).unionByName(covered), keys), keys)
+
+
+def server_gap_spans(lines: DataFrame, days: DayRange) -> DataFrame:
+    """Each server's last record before a gap: its line, its `hour`, its account and the `hours_missed` after it."""
+    records = with_computed(hourly_records(lines.where(within(F.col("file_date"), days))), server=tag(SERVER))
+    seen = (
+        records.where(F.col("server") != "")
+        .select(*FEED_DAY, "server", "hour", "line_no", tag(ACCOUNT_CODE).alias("account_code"))
+        .groupBy("hour", "server", *FEED_DAY)
+        .agg(F.max("line_no").alias("line_no"), F.max_by("account_code", "line_no").alias("account_code"))
+    )
+    following = F.lead("hour").over(Window.partitionBy("server", *FEED).orderBy("hour"))
+    return seen.withColumn("hours_missed", following - F.col("hour") - 1).where(F.col("hours_missed") > 0)
+
+
+def server_gaps(lines: DataFrame, days: DayRange) -> DataFrame:
+    """The hours without a record between a server's first and last, each with the account last seen before it."""
+    hour, last_missed = F.col("hour"), F.col("hour") + F.col("hours_missed")
+    return (
+        server_gap_spans(lines, days)
+        .withColumn("missing", F.explode(F.sequence(hour + 1, last_missed)))
+        .select(
+            *FEED,
+            "server",
+            hour_start(F.col("missing")).alias("missing_hour"),
+            hour_start(hour).alias("last_seen"),
+            hour_start(last_missed + 1).alias("next_seen"),
+            "account_code",
+        )
+    )

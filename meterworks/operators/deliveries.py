@@ -18,6 +18,7 @@ from meterworks.operators.listing import entries_in, files_in, flag_listed
 from meterworks.operators.records import FEED, FEED_DAY, daily_file_path
 from meterworks.operators.sequences import with_previous
 from meterworks.periods import DayRange
+from meterworks.session import materialize
 from meterworks.sources.schemas import UPLOAD_TREE
 
 # The processes under which every feed owes one file a day.
@@ -32,6 +33,10 @@ def upload_process(collector_process: Column) -> Column:
     return F.concat(F.lit(UPLOAD_PREFIX), collector_process)
 
 
+def _under_upload_process(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("process", upload_process(F.col("process")))
+
+
 def content_lines(content: Column) -> Column:
     """A file's lines. They end at LF or CRLF, a final break adds none, and an empty file has none."""
     text = F.replace(content, F.lit("\r\n"), F.lit("\n"))
@@ -101,25 +106,37 @@ def reconcile_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Each daily file's latest delivery against the collector's own lines, compared as bags of exact text."""
     deliveries = daily_deliveries(uploads.where(F.col("process").startswith(UPLOAD_PREFIX)))
     # An empty file keeps one row, with a null line that counts for nothing.
-    delivered = (
-        latest_deliveries(deliveries)
-        .select(*FEED_DAY, F.explode_outer(content_lines(F.col("content"))).alias("line"))
-        .withColumn("sent", F.isnotnull("line"))
+    delivered = latest_deliveries(deliveries).select(
+        *FEED_DAY, F.explode_outer(content_lines(F.col("content"))).alias("line"), F.lit(True).alias("is_upload")
     )
-    collected = lines.withColumn("process", upload_process(F.col("process")))
-    collected = lookup_join(collected, deliveries.select(*FEED_DAY).distinct(), FEED_DAY, "left_semi")
-    sent, held = F.col("sent"), F.col("held")
+    collected = _under_upload_process(lines).select(*FEED_DAY, "line", F.lit(False).alias("is_upload"))
+    sent, held = F.when(F.isnull("line"), 0).otherwise(F.col("sent")), F.col("held")
     return (
-        union_all([delivered, collected.select(*FEED_DAY, "line", F.lit(True).alias("held"))])
+        delivered.unionByName(collected)
         .groupBy(*FEED_DAY, "line")
-        .agg(F.count_if(sent).alias("sent"), F.count_if(held).alias("held"))
+        .agg(F.count_if("is_upload").alias("sent"), F.count_if(~F.col("is_upload")).alias("held"))
         .groupBy(*FEED_DAY)
         .agg(
             F.sum(sent).alias("delivered_lines"),
             F.sum(held).alias("collector_lines"),
             F.sum(held - F.least(sent, held)).alias("missing_lines"),
             F.sum(sent - F.least(sent, held)).alias("extra_lines"),
+            F.bool_or(F.col("sent") > 0).alias("was_delivered"),
         )
+        .where("was_delivered")
+        .drop("was_delivered")
+    )
+
+
+def files_to_resend(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The delivered files to which lines were appended after their last delivery; those lines never reach billing."""
+    last_sent = daily_deliveries(uploads).groupBy(*FEED_DAY).agg(F.max("delivered_at").alias("delivered_at"))
+    appends = _under_upload_process(lines).groupBy(*FEED_DAY, "arrived_at").count()
+    return (
+        lookup_join(appends, last_sent, FEED_DAY)
+        .where(F.col("arrived_at") > F.col("delivered_at"))
+        .groupBy(*FEED_DAY, "delivered_at")
+        .agg(F.sum("count").alias("unsent_lines"), F.max("arrived_at").alias("last_arrived_at"))
     )
 
 
@@ -155,7 +172,7 @@ def redelivery_changes(uploads: DataFrame) -> DataFrame:
     sides = F.stack(F.lit(2), "delivered_at", F.lit(1), "previous.delivered_at", F.lit(-1))
     roles = resent.select(*file, F.col("delivered_at").alias("resent_at"), sides.alias("delivered_at", "sign"))
     return (
-        uploads.join(roles, delivery)
+        uploads.join(materialize(roles), delivery)
         .dropDuplicates([*delivery, "sign"])
         .select(*file, "resent_at", "sign", F.explode(content_lines(F.col("content"))).alias("line"))
         .groupBy(*file, F.col("resent_at").alias("delivered_at"), "line")

@@ -15,10 +15,18 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are computed once per row, however often later steps use them.
 
     Catalyst copies a projected expression into every filter that mentions it, which would parse a line once per
-    mention. It does not look inside a generator, while filters on other columns still reach the scan.
+    mention. It cannot do so through a generator, while filters on other columns still reach the scan.
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
+    return rows.withColumn("_computed", computed).select("*", F.inline(F.array("_computed"))).drop("_computed")
+
+
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Share small rows among all tasks before each is expanded into many.
+
+    The number of partitions is explicit, or Spark would merge them again because they look small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

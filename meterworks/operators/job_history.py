@@ -1,13 +1,16 @@
-"""What all of a job's logs say, rather than its newest: reliability, episodes, recurring faults and causes."""
+"""What all of a job's logs say, rather than its newest: reliability, cadence, episodes, recurring faults and causes."""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import hour_containing, hour_start, seconds_between
+from meterworks.functions.times import hour_containing, hour_start, instant, seconds_between
 from meterworks.functions.xml_documents import ERROR, log_counts
 from meterworks.operators.frames import with_computed
 from meterworks.operators.job_logs import log_messages
 from meterworks.operators.records import FEED
+from meterworks.operators.sequences import with_previous
 from meterworks.periods import HourRange
 
 # The job that writes a feed's records is named after the feed.
@@ -42,6 +45,37 @@ def daily_reliability(logs: DataFrame) -> DataFrame:
     )
 
 
+def run_cadence(logs: DataFrame, now: datetime) -> DataFrame:
+    """Per job with two or more log times: its usual minutes between runs, the runs it skipped, and if it is overdue.
+
+    One age limit cannot suit both a five-minute and an hourly job. The usual interval is the commonest to the
+    nearest minute, then the shortest; a job is overdue once it has been silent for over twice that.
+    """
+    times = logs.where(F.col("modified_at") <= instant(now)).select("job_id", "modified_at").distinct()
+    pause = seconds_between(F.col("previous.modified_at"), F.col("modified_at"))
+    minutes, usual = F.col("minutes"), F.col("usual_minutes")
+    # A job's pauses add up to its life, so it has few distinct lengths of them however many runs it has.
+    pauses = (
+        with_previous(times, ["job_id"], "modified_at")
+        .dropna(subset="previous")
+        .groupBy("job_id", F.greatest(F.floor((pause + 30) / 60), F.lit(1)).alias("minutes"))
+        .agg(F.count("*").alias("times"), F.max("modified_at").alias("ended_at"))
+    )
+    commonest = F.first(minutes).over(Window.partitionBy("job_id").orderBy(F.desc("times"), minutes))
+    skipped = F.greatest(F.floor(minutes / usual + 0.5) - 1, F.lit(0))
+    return (
+        pauses.withColumn("usual_minutes", commonest)
+        .groupBy("job_id", usual)
+        .agg(
+            (F.sum("times") + 1).alias("run_count"),
+            F.sum(F.col("times") * skipped).alias("skipped_runs"),
+            F.max(minutes).alias("longest_pause_minutes"),
+            F.max("ended_at").alias("last_run_at"),
+        )
+        .withColumn("overdue", seconds_between(F.col("last_run_at"), instant(now)) > 2 * 60 * usual)
+    )
+
+
 def _join_streaks(pieces: DataFrame) -> DataFrame:
     """Within each job and stretch, merge consecutive pieces up to and including the next that has recovered."""
     in_order = Window.partitionBy("job_id", "stretch").orderBy("first")

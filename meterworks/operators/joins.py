@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 1_000
 MAX_SALTS = 1_024
 MAX_SALTED_KEYS = 10_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,6 +28,21 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return lookup_join(rows, known.select(*keys), keys, "left_anti")
 
 
+def narrowed_to(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop rows that cannot join `wanted`, a stored table with numeric keys, before anything is shuffled.
+
+    The range of the first key always becomes a scan filter. If `wanted` counts no more than `max_broadcast` rows,
+    its keys are also broadcast and every other row goes; beyond that, the join that follows does the rest.
+    """
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    in_range = rows.where(F.col(keys[0]).between(F.lit(lowest), F.lit(highest)))
+    if count > max_broadcast:
+        return in_range
+    return in_range.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

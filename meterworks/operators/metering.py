@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.amounts import UNITS_TOTAL, total
+from meterworks.functions.amounts import UNITS_TOTAL, ratio, total
 from meterworks.functions.csv_fields import split_fields
 from meterworks.functions.times import within
+from meterworks.operators.coverage import server_gap_spans
 from meterworks.operators.frames import union_all, with_computed
-from meterworks.operators.identifiers import ACCOUNT_CODE
-from meterworks.operators.records import FEED, FEED_DAY, TAG_COUNT_FIELD
+from meterworks.operators.identifiers import ACCOUNT_CODE, SERVER
+from meterworks.operators.joins import lookup_join
+from meterworks.operators.records import FEED, FEED_DAY, LINE_KEY, TAG_COUNT_FIELD, records_among, tag
 from meterworks.periods import DayRange
+from meterworks.session import materialize
 
 DAILY_RATE = ["file_date", "account_code", "rate_code"]
 
@@ -103,3 +106,50 @@ def metered_vs_billed(lines: DataFrame, summary: DataFrame, days: DayRange) -> D
         )
         .where(F.col("difference") != 0)
     )
+
+
+def lost_usage(lines: DataFrame, summary: DataFrame, days: DayRange) -> DataFrame:
+    """Per account and rate code: the units that the servers' unmetered hours probably held, and their worth.
+
+    A server is taken to have gone on as in its last record before each gap. Units are valued at what the rate code
+    earned per unit in `summary`. Only those last records are split into fields.
+    """
+    gaps = materialize(server_gap_spans(lines, days).select(*LINE_KEY, "hours_missed"))
+    last_records = read_measures(lookup_join(lines.where(within(F.col("file_date"), days)), gaps, LINE_KEY))
+    lost = (
+        last_records.select("account_code", "hours_missed", F.inline("measures"))
+        .groupBy("account_code", "rate_code")
+        .agg(
+            F.sum("hours_missed").alias("server_hours"),
+            total(F.col("units") * F.col("hours_missed"), UNITS_TOTAL).alias("lost_units"),
+        )
+    )
+    prices = summary.groupBy("rate_code").agg(ratio(F.sum("money_value"), F.sum("resource_units")).alias("unit_price"))
+    return lookup_join(lost, prices, ["rate_code"], "left").withColumn(
+        "lost_money", F.col("lost_units").cast("double") * F.col("unit_price")
+    )
+
+
+def server_billing_gaps(lines: DataFrame, billed_days: DataFrame, days: DayRange) -> DataFrame:
+    """The servers with days that were metered but not billed, or billed but not metered.
+
+    `billed_days` holds the `server` and `day` of the charges. Errors that cancel out within an account's totals
+    show here.
+    """
+    records = with_computed(records_among(lines), server=tag(SERVER)).where(F.col("server") != "")
+    metered, billed = F.col("metered"), F.col("billed")
+    return (
+        records.select("server", F.col("file_date").alias("day"), F.lit(True).alias("is_record"))
+        .unionByName(billed_days.withColumn("is_record", F.lit(False)))
+        .where(within(F.col("day"), days))
+        .groupBy("server", "day")
+        .agg(F.bool_or("is_record").alias("metered"), F.bool_or(~F.col("is_record")).alias("billed"))
+        .groupBy("server")
+        .agg(
+            F.count_if(metered & billed).alias("matched_days"),
+            F.count_if(~billed).alias("unbilled_days"),
+            F.count_if(~metered).alias("unmetered_days"),
+            F.min(F.when(metered != billed, F.col("day"))).alias("first_gap_date"),
+        )
+        .dropna(subset="first_gap_date")
+    )

@@ -1,4 +1,4 @@
-"""Every input row that cannot be read, in one table, with its raw text for repair."""
+"""Setting aside input that cannot be read, with its raw text for repair."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,17 @@ from meterworks.operators.frames import union_all
 from meterworks.operators.providers import classify_providers
 from meterworks.operators.records import daily_file_path, rejected_among
 
+# A table that is written in one pass with its quarantine keeps the two apart by the partition column `status`.
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
+
+def with_status(rows: DataFrame, is_sound: Column) -> DataFrame:
+    return rows.withColumn("status", F.when(is_sound, ACCEPTED).otherwise(QUARANTINED))
+
+
+def accepted(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("status") == ACCEPTED).drop("status")
+
 
 def _set_aside(rows: DataFrame, source: str, location: Column, line_no: Column, reason: Column, raw: str) -> DataFrame:
     return rows.select(

@@ -74,6 +74,11 @@ def hourly_records(lines: DataFrame) -> DataFrame:
     return with_computed(with_start_time(lines), hour=covered).where(F.col("hour").isNotNull())
 
 
+def hour_bit() -> Column:
+    """A record's hour as one bit of 24, so that the hours a day covers fold into a single integer; else zero."""
+    return F.coalesce(F.call_function("shiftleft", F.lit(1), hour_of(F.col("start_time"))), F.lit(0))
+
+
 def inspect_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_METADATA) -> DataFrame:
     """Add `start_time` and `problem`: whether the line is malformed or lacks metadata, else null."""
     malformed, lacking = F.col("start_time").isNull(), ~has_fields(F.col("line"), required)

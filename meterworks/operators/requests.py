@@ -42,6 +42,11 @@ def hour_ranges(requests: DataFrame) -> DataFrame:
     )
 
 
+def feed_ranges(requests: DataFrame) -> DataFrame:
+    """The valid hour ranges that name a feed to collect again."""
+    return hour_ranges(requests).where(F.isnull("error") & F.isnotnull("feed"))
+
+
 def hourly_spine(requests: DataFrame) -> DataFrame:
     """Every range's start and each further hour through its end, keeping the start's minutes."""
     ranges = hour_ranges(requests).select("request_id", "error", "start", "hour_count")

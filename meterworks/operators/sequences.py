@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import hour_containing
+from meterworks.operators.frames import dealt_out
 from meterworks.operators.joins import lookup_join
 
 NUMBERS_PER_CHUNK = 10_000
@@ -37,7 +38,5 @@ def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """
     counted = rows.withColumn("_last", count.cast("bigint") - 1)
     chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(NUMBERS_PER_CHUNK))))
-    # An explicit number of partitions keeps Spark from merging the chunks again because they look small.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbers = F.sequence("_first", F.least(F.col("_first") + NUMBERS_PER_CHUNK - 1, "_last"))
-    return chunks.repartition(partitions, *chunks.columns).select(*rows.columns, F.explode(numbers).alias(name))
+    return dealt_out(chunks).select(*rows.columns, F.explode(numbers).alias(name))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterworks.operators.components import connected_components
 from meterworks.operators.identifiers import LINE, SERVER, tag_values
 from meterworks.operators.joins import lookup_join
-from meterworks.session import checkpoint
+from meterworks.session import materialize
 
 # 2^14 registers give a standard error of 0.8% in 8 kB per sketch.
 _SKETCH_BITS = 14
@@ -44,14 +44,16 @@ def ownership_history(detail: DataFrame, identifiers: DataFrame) -> DataFrame:
     return spells.select("server", "valid_from", "account_code", valid_to.alias("valid_to"), "days_seen")
 
 
+def billed_server_days(detail: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """A `server` and a `day` for each server tag and each day that its line has charges on; pairs may repeat."""
+    line_days = detail.select(*LINE, F.col("start_date").cast("date").alias("day")).dropna(subset="day").distinct()
+    return lookup_join(tag_values(identifiers, SERVER, "server"), line_days, LINE).select("server", "day")
+
+
 def active_server_estimates(detail: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Distinct billed servers per day, per month and overall. One sketch per day is merged into the coarser levels."""
-    billed_days = detail.select(*LINE, F.col("start_date").cast("date").alias("day")).dropna(subset="day").distinct()
-    daily = (
-        lookup_join(tag_values(identifiers, SERVER, "server"), billed_days, LINE)
-        .groupBy("day")
-        .agg(F.hll_sketch_agg("server", _SKETCH_BITS).alias("sketch"))
-    )
+    sketch = F.hll_sketch_agg("server", _SKETCH_BITS).alias("sketch")
+    daily = billed_server_days(detail, identifiers).groupBy("day").agg(sketch)
     levels = {"day": F.col("day"), "month": F.trunc("day", "month"), "all": F.lit(None).cast("date")}
     periods = [F.struct(F.lit(name).alias("level"), start.alias("period_start")) for name, start in levels.items()]
     return (
@@ -72,7 +74,7 @@ def _account_links(detail: DataFrame, identifiers: DataFrame) -> DataFrame:
         F.min("account_code").alias("account_code"),
         (F.min("account_code") < F.max("account_code")).alias("shared"),
     )
-    uses = checkpoint(lookup_join(tag_values(identifiers, SERVER, "server"), per_line, LINE))
+    uses = materialize(lookup_join(tag_values(identifiers, SERVER, "server"), per_line, LINE))
 
     server_users = uses.select("server", "account_code").distinct()
     first_users = server_users.groupBy("server").agg(F.min("account_code").alias("linked_to"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import each_day, hour_of, start_time_of, within
+from meterworks.functions.times import each_day, start_time_of, within
 from meterworks.operators.deliveries import upload_process
 from meterworks.operators.findings import (
     INVALID_PROVIDER,
@@ -20,18 +20,21 @@ from meterworks.operators.frames import union_all
 from meterworks.operators.joins import lookup_join
 from meterworks.operators.listing import entries_in, files_in, flag_listed
 from meterworks.operators.providers import INVALID, MALFORMED, checked_feeds
-from meterworks.operators.records import FEED, FEED_DAY, LINE_KEY, REQUIRED_METADATA, daily_file_path, inspect_lines
+from meterworks.operators.records import (
+    FEED,
+    FEED_DAY,
+    LINE_KEY,
+    REQUIRED_METADATA,
+    daily_file_path,
+    hour_bit,
+    inspect_lines,
+)
 from meterworks.periods import DayRange
 from meterworks.sources.schemas import COLLECTOR_TREE, UPLOAD_TREE
 
 PRESENT = "present"
 
 
-def _hour_bit() -> Column:
-    """A record's hour as one bit of 24, so that the hours a day covers fold into a single integer."""
-    return F.coalesce(F.call_function("shiftleft", F.lit(1), hour_of(F.col("start_time"))), F.lit(0))
-
-
 def feed_file_status(feeds: DataFrame, listing: DataFrame, days: DayRange) -> DataFrame:
     """One row per feed and day, with `file_status`: present, missing_file or missing_directory."""
     directory = F.concat_ws("/", F.lit(COLLECTOR_TREE), *FEED)
@@ -60,7 +63,7 @@ def _line_evidence(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     subjects = F.when(F.isnull("problem"), F.array(whole_day)).otherwise(F.array(whole_day, "line_no"))
     return (
         inspect_lines(lines, required)
-        .select(*FEED_DAY, "problem", _hour_bit().alias("hours"), F.explode(subjects).alias("line_no"))
+        .select(*FEED_DAY, "problem", hour_bit().alias("hours"), F.explode(subjects).alias("line_no"))
         .select(*LINE_KEY, "hours", F.when(F.isnotnull("line_no"), F.col("problem")).alias("problem"))
     )
 
@@ -109,7 +112,7 @@ def feed_day_readiness(feeds: DataFrame, listing: DataFrame, lines: DataFrame, d
     content = (
         inspect_lines(lines.where(within(F.col("file_date"), days)))
         .groupBy(*FEED_DAY)
-        .agg(F.bit_count(F.bit_or(_hour_bit())).alias("covered_hours"), F.count("problem").alias("bad_lines"))
+        .agg(F.bit_count(F.bit_or(hour_bit())).alias("covered_hours"), F.count("problem").alias("bad_lines"))
     )
     upload = daily_file_path(UPLOAD_TREE, process=upload_process(F.col("process")))
     files = flag_listed(feed_file_status(feeds, listing, days), upload, files_in(listing, UPLOAD_TREE), "delivered")

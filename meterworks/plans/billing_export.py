@@ -18,22 +18,25 @@ from meterworks.sources import Source
 _EXPORT_ORDER = ["account_code", "detail_uid", "load_tracking_uid"]
 
 
-def export_rows(source: Source, run_date: date | str, identifier_pattern: str) -> DataFrame:
+def export_rows(source: Source, run_date: date | str, identifier_pattern: str, half_up: bool = False) -> DataFrame:
     """The export of the month before `run_date`: each `line` with its account, detail uid and load."""
     period = Period.before(parse_day(run_date))
     with stage("read the billing tables"):
         tables = inputs.summary(source, period), inputs.detail(source), inputs.identifiers(source)
-        report = billing_report.month_end_report(*tables, identifier_pattern)
+    with stage("match details to summaries"):
+        report = billing_report.month_end_report(*tables, identifier_pattern, half_up)
     return billing_report.with_export_line(report).select(*_EXPORT_ORDER, "line")
 
 
-def export_month_end(source: Source, run_date: date | str, identifier_pattern: str, output: str) -> DataFrame:
+def export_month_end(
+    source: Source, run_date: date | str, identifier_pattern: str, output: str, half_up: bool = False
+) -> DataFrame:
     """Write last month's billing text to `<output>/export`, ordered by account across its part files.
 
     The report is stored in `<output>/export_rows` before the text is touched, so a failure while computing it
     leaves the earlier export as it was. Errors are raised as `StageFailed`, which names the stage.
     """
-    rows = export_rows(source, run_date, identifier_pattern)
+    rows = export_rows(source, run_date, identifier_pattern, half_up)
     with stage("compute the report"):
         stored = replace_table(rows, f"{output}/export_rows")
     with stage("write the export"):

@@ -16,7 +16,7 @@ from meterworks.operators.usage_audit import audit_usage
 from meterworks.periods import ONE_DAY, DayRange
 from meterworks.plans import inputs
 from meterworks.plans.audits import AuditRun, open_delivery_days
-from meterworks.session import checkpoint
+from meterworks.session import materialize
 from meterworks.sinks.tables import replace_table
 from meterworks.sinks.versioned import AppendTable, MergeTable
 from meterworks.sources import Source
@@ -99,7 +99,7 @@ def _current_findings(source: Source, now: datetime) -> DataFrame:
 
 def group_incidents(source: Source, run: AuditRun) -> DataFrame:
     """Store the run's `incidents`, and in `incident_findings` every finding with the incident it belongs to."""
-    findings = checkpoint(_current_findings(source, run.now))
-    attributed = checkpoint(incidents.attribute_findings(findings, inputs.feeds(source), run.now))
+    findings = materialize(_current_findings(source, run.now))
+    attributed = materialize(incidents.attribute_findings(findings, inputs.feeds(source), run.now))
     assigned = replace_table(incidents.assign_incidents(attributed), f"{run.output}/incident_findings/run_id={run.run_id}")
     return replace_table(incidents.summarize_incidents(assigned), f"{run.output}/incidents/run_id={run.run_id}")

@@ -9,7 +9,7 @@ from meterworks.functions.times import within
 from meterworks.operators import metering
 from meterworks.operators.job_logs import log_messages
 from meterworks.operators.listing import describe_entries
-from meterworks.operators.quarantine import malformed_inputs
+from meterworks.operators.quarantine import ACCEPTED, QUARANTINED, accepted, malformed_inputs, with_status
 from meterworks.operators.records import FEED_DAY, parse_lines
 from meterworks.periods import DayRange
 from meterworks.plans import inputs
@@ -19,9 +19,6 @@ from meterworks.sources import Source
 from meterworks.sources.crawl import crawl
 from meterworks.sources.raw_files import read_usage_tree
 
-# Tables that are written in one pass with their quarantine keep the two apart by the partition column `status`.
-ACCEPTED, QUARANTINED = "accepted", "quarantined"
-
 
 def ingest_usage_tree(spark: SparkSession, root: str, output: str, days: DayRange | None = None) -> DataFrame:
     """Load the daily files under `root`, or only those of `days`, and return each file's line counts.
@@ -32,9 +29,8 @@ def ingest_usage_tree(spark: SparkSession, root: str, output: str, days: DayRang
     path, layout = f"{output}/usage_records", ["status", "file_date"]
     lines = read_usage_tree(spark, root, days).select(*FEED_DAY, "path", "line")
     is_record = F.isnull("parse_error")
-    parsed = parse_lines(clustered_by(lines, ["file_date"])).withColumns(
-        {"status": F.when(is_record, ACCEPTED).otherwise(QUARANTINED), "line": F.when(~is_record, F.col("line"))}
-    )
+    parsed = with_status(parse_lines(clustered_by(lines, ["file_date"])), is_record)
+    parsed = parsed.withColumn("line", F.when(~is_record, F.col("line")))
     written = replace_partitions(parsed, path, layout)
     loaded = set(days) if days else {day for _, day in written}
     empty_partitions(parsed, path, layout, {(side, day) for side in (ACCEPTED, QUARANTINED) for day in loaded} - written)
@@ -59,7 +55,7 @@ def total_metered_usage(source: Source, output: str, days: DayRange | None = Non
 
     Incomplete lines go to `<output>/incomplete_lines`. Both are stored by file date and replace the days covered.
     """
-    lines = source.read("usage_lines")
+    lines = inputs.usage_lines(source)
     with cached(metering.tally_usage(lines.where(within(F.col("file_date"), days)) if days else lines)) as tally:
         tables = {
             f"{output}/metered_usage": metering.metered_totals(tally),
@@ -75,9 +71,8 @@ def total_metered_usage(source: Source, output: str, days: DayRange | None = Non
 
 def flatten_job_logs(source: Source, output: str) -> DataFrame:
     """Replace `<output>/log_messages` with one accepted row per message and one quarantined row per malformed log."""
-    status = F.when(F.col("malformed"), QUARANTINED).otherwise(ACCEPTED)
-    rows = log_messages(inputs.job_logs(source)).withColumn("status", status).drop("malformed")
-    return replace_table(rows, f"{output}/log_messages", ["status"]).where(F.col("status") == ACCEPTED).drop("status")
+    rows = with_status(log_messages(inputs.job_logs(source)), ~F.col("malformed")).drop("malformed")
+    return accepted(replace_table(rows, f"{output}/log_messages", ["status"]))
 
 
 def quarantine_malformed(source: Source, output: str) -> DataFrame:

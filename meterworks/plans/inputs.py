@@ -26,7 +26,7 @@ def identifiers(source: Source) -> DataFrame:
 
 
 def usage_lines(source: Source) -> DataFrame:
-    return source.read_for_parsing("usage_lines")
+    return source.read("usage_lines")
 
 
 def providers(source: Source) -> DataFrame:

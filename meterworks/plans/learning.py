@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from meterworks.functions.times import instant
 from meterworks.models import failure_risk, log_templates, segments
 from meterworks.operators.job_history import run_outcomes
+from meterworks.operators.job_logs import log_messages
 from meterworks.plans import inputs
-from meterworks.plans.ingest import flatten_job_logs
+from meterworks.session import materialize
 from meterworks.sinks.tables import replace_table
 from meterworks.sources import Source
 
 
 def score_failure_risk(source: Source, train_before: datetime, output: str) -> DataFrame:
     """Train on the logs before `train_before` into `<output>/failure_risk_model`, and give every later run its risk."""
-    outcomes = replace_table(run_outcomes(inputs.job_logs(source)), f"{output}/run_outcomes")
-    runs = replace_table(failure_risk.with_previous_ending(outcomes), f"{output}/run_features")
+    outcomes = materialize(run_outcomes(inputs.job_logs(source)))
+    runs = materialize(failure_risk.with_previous_ending(outcomes))
     is_training = F.col("modified_at") < instant(train_before)
     model = replace_table(failure_risk.train(runs.where(is_training)), f"{output}/failure_risk_model")
     return failure_risk.score(runs.where(~is_training), model).select("path", "job_id", "failed", "risk")
@@ -25,9 +26,11 @@ def score_failure_risk(source: Source, train_before: datetime, output: str) -> D
 
 def mine_log_templates(source: Source, output: str) -> DataFrame:
     """Learn `<output>/log_templates` from all logs, and return every message with its template or flagged unknown."""
-    messages = flatten_job_logs(source, output).select("path", "position", "job_id", "message_type", "message_text")
-    templates = replace_table(log_templates.learn_templates(messages), f"{output}/log_templates")
-    return log_templates.match_templates(messages, templates)
+    messages = log_messages(inputs.job_logs(source)).where(~F.col("malformed"))
+    messages = messages.select("path", "position", "job_id", "message_type", "message_text")
+    shaped = materialize(log_templates.with_shape(messages))
+    templates = replace_table(log_templates.learn_templates(shaped), f"{output}/log_templates")
+    return log_templates.match_templates(shaped, templates)
 
 
 def segment_accounts(source: Source, output: str, count: int = 6) -> DataFrame:

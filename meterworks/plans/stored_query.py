@@ -34,13 +34,13 @@ def as_export_lines(rows: DataFrame, null_text: str = NULL_TEXT) -> DataFrame:
 
 
 def export_stored_query(
-    source: Source, query_file: Path | str, parameters: Mapping[str, Any], output: str
+    source: Source, query_file: Path | str, parameters: Mapping[str, Any], output: str, null_text: str = NULL_TEXT
 ) -> DataFrame:
     """Replace `<output>/export` with the query's rows as text. Errors are raised as `StageFailed`."""
     with stage("read the query file"):
         text = Path(query_file).read_text(encoding="utf-8")
     with stage("prepare the query"):
-        lines = as_export_lines(run_sql(source, text, parameters))
+        lines = as_export_lines(run_sql(source, text, parameters), null_text)
     with stage("run the query and write the export"):
         replace_text(lines, f"{output}/export")
     return lines

@@ -29,6 +29,18 @@ def export_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing_export.validate_export(rows, work_folder(spark, "export-validation"))
 
 
+def export_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export read back into one row per account and rate, so that no account is invoiced twice."""
+    rows = billing_export.export_rows(TableFolder(spark, data_dir), TODAY, PRODUCTION_SERVERS)
+    return billing_report.invoice_lines(billing_report.validate_export(rows))
+
+
+def last_detail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail line that the report takes its identifiers from, for every period, account and detail uid."""
+    tables = TableFolder(spark, data_dir)
+    return billing_report.last_detail_lines(inputs.summary(tables), inputs.detail(tables))
+
+
 def export_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often last month's export carries each billed account, or why it leaves the account out."""
     tables = TableFolder(spark, data_dir)

@@ -24,6 +24,12 @@ def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile_uploads(tables.read("upload_files"), tables.read("usage_lines"))
 
 
+def files_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that have gained lines since, and must be sent again to be billed in full."""
+    tables = TableFolder(spark, data_dir)
+    return deliveries.files_to_resend(tables.read("upload_files"), tables.read("usage_lines"))
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How promptly each feed's daily files arrive and how often they are resent, by month."""
     return deliveries.delivery_lateness(TableFolder(spark, data_dir).read("upload_files"))

@@ -26,6 +26,11 @@ def job_daily_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_history.daily_reliability(inputs.job_logs(TableFolder(spark, data_dir)))
 
 
+def job_run_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each job usually runs, how many runs it skipped, and whether it is overdue by its own rhythm."""
+    return job_history.run_cadence(TableFolder(spark, data_dir).read("job_logs"), NOW)
+
+
 def job_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's stretches of consecutive failures and the time to recover from them."""
     return job_history.failure_episodes(inputs.job_logs(TableFolder(spark, data_dir)))

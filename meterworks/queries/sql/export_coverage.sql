@@ -10,7 +10,7 @@ SELECT *,
             WHEN export_rows = 1 THEN 'exported_once'
             WHEN account_code IN (SELECT account_code FROM month_end_backfill WHERE year = 2024 AND period = 2)
             THEN 'filtered_out'
-            WHEN account_code IN (SELECT account_code FROM last_lines WHERE year = 2024 AND period = 2)
+            WHEN account_code IN (SELECT account_code FROM last_detail_lines WHERE year = 2024 AND period = 2)
             THEN 'no_identifiers'
             ELSE 'no_detail' END AS status,
        (money * (export_rows - 1)::INT)::DECIMAL(38, 4) AS export_error

@@ -19,20 +19,20 @@ def stream_collect_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving lines by the regions in production on their own file date."""
     tables = TableFolder(spark, data_dir)
-    lines, rules = tables.stream_for_parsing("usage_lines"), inputs.region_rules(tables)
+    lines, rules = tables.stream("usage_lines"), inputs.region_rules(tables)
     return usage.route_records(lines, rules, work_folder(spark, "stream-route"))
 
 
 def stream_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise a gap when an hour closes without a record from an audited feed."""
     tables = TableFolder(spark, data_dir)
-    lines, output = tables.stream_for_parsing("usage_lines"), work_folder(spark, "stream-gaps")
+    lines, output = tables.stream("usage_lines"), work_folder(spark, "stream-gaps")
     return usage.watch_missing_hours(lines, inputs.feeds(tables), WATCHED_SINCE, NOW, output)
 
 
 def stream_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feed's arriving, malformed and metadata-lacking lines by the hour."""
-    lines = TableFolder(spark, data_dir).stream_for_parsing("usage_lines")
+    lines = TableFolder(spark, data_dir).stream("usage_lines")
     return usage.count_record_quality(lines, work_folder(spark, "stream-quality"))
 
 
@@ -51,7 +51,7 @@ def stream_stale_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_job_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the errors and broken logs of every run, not only of the newest."""
     tables = TableFolder(spark, data_dir)
-    logs, active = tables.stream_for_parsing("job_logs"), active_jobs(inputs.job_documents(tables))
+    logs, active = tables.stream("job_logs"), active_jobs(inputs.job_documents(tables))
     return jobs.report_job_errors(logs, active, work_folder(spark, "stream-job-errors"))
 
 

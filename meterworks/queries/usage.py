@@ -1,10 +1,9 @@
 """Queries over the usage lines and the provider list."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterworks.models.volume_anomalies import volume_anomalies
-from meterworks.operators import coverage, metering, providers, record_quality, records, requests, usage_audit
+from meterworks.operators import coverage, metering, providers, record_quality, records, requests, servers, usage_audit
 from meterworks.plans import ingest, inputs
 from meterworks.queries.settings import LAST_MONTH, THIS_MONTH, WATCHED_HOURS
 from meterworks.session import work_folder
@@ -13,7 +12,7 @@ from meterworks.sources import TableFolder
 
 def parse_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usage line as its fields and start time, or with the reason it is no record."""
-    parsed = records.parse_lines(inputs.usage_lines(TableFolder(spark, data_dir)))
+    parsed = records.parse_lines(TableFolder(spark, data_dir).read_for_parsing("usage_lines"))
     return parsed.select(*records.LINE_KEY, "fields", "start_time", "parse_error")
 
 
@@ -25,7 +24,7 @@ def provider_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 def unaudited_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds that write usage which the hourly audit never checks."""
     tables = TableFolder(spark, data_dir)
-    return providers.unaudited_feeds(inputs.providers(tables), tables.read("usage_lines"))
+    return providers.unaudited_feeds(inputs.providers(tables), inputs.usage_lines(tables))
 
 
 def feed_day_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +54,13 @@ def server_hour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each range that was asked to be collected again its feed now covers."""
     tables = TableFolder(spark, data_dir)
-    ranges = requests.hour_ranges(tables.read("run_requests")).where(F.isnull("error") & F.isnotnull("feed"))
-    return coverage.range_coverage(ranges, inputs.usage_lines(tables))
+    return coverage.range_coverage(requests.feed_ranges(tables.read("run_requests")), inputs.usage_lines(tables))
+
+
+def recollection_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest ranges that collect every requested hour that is still missing, each hour once."""
+    tables = TableFolder(spark, data_dir)
+    return coverage.recollection_plan(requests.feed_ranges(tables.read("run_requests")), inputs.usage_lines(tables))
 
 
 def metadata_gap_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +96,17 @@ def daily_metered_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def metered_vs_billed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where last month's billed units differ from the metered ones."""
     tables = TableFolder(spark, data_dir)
-    return metering.metered_vs_billed(tables.read("usage_lines"), inputs.summary(tables), LAST_MONTH.days)
+    return metering.metered_vs_billed(inputs.usage_lines(tables), inputs.summary(tables), LAST_MONTH.days)
+
+
+def lost_usage_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What last month's unmetered server hours probably cost, by account and rate code."""
+    tables = TableFolder(spark, data_dir)
+    return metering.lost_usage(inputs.usage_lines(tables), inputs.summary(tables, LAST_MONTH), LAST_MONTH.days)
+
+
+def server_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Servers with days last month that were metered but not billed, or billed but not metered."""
+    tables = TableFolder(spark, data_dir)
+    billed = servers.billed_server_days(inputs.detail(tables), inputs.identifiers(tables))
+    return metering.server_billing_gaps(inputs.usage_lines(tables), billed, LAST_MONTH.days)

@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from meterworks import storage
 from meterworks.errors import InvalidConfiguration
 
 T = TypeVar("T")
@@ -47,17 +49,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="meterworks-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`, or a temporary one in local mode."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise InvalidConfiguration("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="meterworks-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise InvalidConfiguration("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _local_folder()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -65,10 +70,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now into the shared folder, where they outlive any executor, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now into a table in the shared folder, where they outlive any executor.
+
+    This cuts their lineage and, unlike a checkpoint, tells the planner their real size, so that it broadcasts them
+    exactly when they have turned out small.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(storage.literal(path))
 
 
 @contextmanager

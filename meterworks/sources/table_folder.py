@@ -27,7 +27,12 @@ class TableFolder(Source):
         return read_table(self.spark, self._path(table), SCHEMAS[table])
 
     def read_for_parsing(self, table: str) -> DataFrame:
-        return self._spread(table, self.read(table))
+        """Deals a small table out to all cores. A large one has splits enough and is parsed where it is read."""
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        size = storage.size_in_bytes(self.spark, self._path(table))
+        if table in _ROW_KEYS and size in _WORTH_SPREADING and size < cores * _BYTES_PER_SCAN_TASK / 2:
+            return rows.repartition(cores, *_ROW_KEYS[table])
+        return rows
 
     def stored_schema(self, table: str) -> StructType:
         return self.spark.read.parquet(storage.literal(self._path(table))).schema
@@ -43,17 +48,6 @@ class TableFolder(Source):
         # A file stream takes a directory or a pattern, so a single file is named by a pattern of one choice.
         return reader.parquet(f"{storage.literal(self.folder)}/{{{table}.parquet}}")
 
-    def stream_for_parsing(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        return self._spread(table, self.stream(table, files_per_batch))
-
-    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Deal a small table out to all cores. A large one has splits enough and is parsed where it is read."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = storage.size_in_bytes(self.spark, self._path(table))
-        if table in _ROW_KEYS and size in _WORTH_SPREADING and size < cores * _BYTES_PER_SCAN_TASK / 2:
-            return rows.repartition(cores, *_ROW_KEYS[table])
-        return rows
-
     def _path(self, table: str) -> str:
         path = f"{self.folder}/{table}.parquet"
         if not storage.exists(self.spark, path):

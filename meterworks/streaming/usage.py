@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.times import each_hour, hour_start, instant
 from meterworks.operators.findings import MALFORMED_INPUT, MISSING_METADATA
-from meterworks.operators.frames import distinct_values, is_one_of, union_all
+from meterworks.operators.frames import dealt_out, distinct_values, is_one_of, union_all
+from meterworks.operators.quarantine import accepted, with_status
 from meterworks.operators.records import (
     FEED,
     FEED_DAY,
@@ -19,7 +20,6 @@ from meterworks.operators.records import (
 )
 from meterworks.operators.routing import route_by_file_date
 from meterworks.periods import ONE_HOUR, HourRange
-from meterworks.session import cached
 from meterworks.sinks.versioned import AppendTable, MergeTable
 from meterworks.sources.configuration import RegionRules
 from meterworks.streaming.runner import Ticks, append_to_table, append_until, for_each_batch
@@ -57,7 +57,7 @@ def watch_missing_hours(
     expected = Ticks(spark, f"{output}/ticks/expected_hours", "process string, feed string, hour int")
     since = expected.last_time() or start
     if since <= now:
-        expected.add(now, feeds.withColumn("hour", each_hour(HourRange.of(since, now))))
+        expected.add(now, dealt_out(feeds).withColumn("hour", each_hour(HourRange.of(since, now))))
 
     opens = hour_start(F.col("hour"))
     in_time = hourly_records(lines).where(F.col("arrived_at") < opens + F.lit(closes_after))
@@ -109,25 +109,24 @@ def count_record_quality(lines: DataFrame, output: str, disorder: timedelta = 24
 
 
 def drop_resent_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Append each distinct record to `<output>/first_arrivals` once, and other lines to `<output>/rejected_lines`.
+    """Append each distinct line to `<output>/first_arrivals` once: records as accepted, other lines as quarantined.
 
     A resend may come at any time, so no watermark could bound the state. The table itself is the state: a batch is
     compared with the stored rows of the file dates it holds, which also makes replays harmless.
     """
     key = [*FEED_DAY, "line"]
-    columns = "process string, feed string, file_date date, line string, first_arrived_at timestamp_ntz"
+    columns = """
+        process string, feed string, file_date date, line string, first_arrived_at timestamp_ntz,
+        reason string, status string"""
 
-    def records(rows: DataFrame) -> AppendTable:
-        return AppendTable(rows.sparkSession, f"{output}/first_arrivals", columns)
+    def table(rows: DataFrame) -> AppendTable:
+        return AppendTable(rows.sparkSession, f"{output}/first_arrivals", columns, ["status"])
 
     def store(batch: DataFrame, _: int) -> None:
-        quarantine = AppendTable(batch.sparkSession, f"{output}/rejected_lines", f"{columns}, reason string")
-        same_days = is_one_of(["file_date"], distinct_values(batch, ["file_date"]))
-        firsts = batch.groupBy(*key).agg(F.min("arrived_at").alias("first_arrived_at"))
-        with cached(with_start_time(firsts)) as parsed:
-            rejected = parsed.where(F.isnull("start_time")).withColumn("reason", rejection_reason())
-            quarantine.append_missing(rejected, key, among=same_days)
-            records(batch).append_missing(parsed.dropna(subset="start_time"), key, among=same_days)
+        is_record = F.isnotnull("start_time")
+        firsts = with_start_time(batch.groupBy(*key).agg(F.min("arrived_at").alias("first_arrived_at")))
+        judged = with_status(firsts, is_record).withColumn("reason", F.when(~is_record, rejection_reason()))
+        table(batch).append_missing(judged, key, among=is_one_of(["file_date"], distinct_values(batch, ["file_date"])))
 
     for_each_batch(lines, output, "first_arrivals", store)
-    return records(lines).read()
+    return accepted(table(lines).read()).drop("reason")

@@ -65,6 +65,8 @@ def test_the_export_of_a_worked_example(worked_example, output):
         f'2018,2,"A1",20180201,20180202,2,{RATES},2,SERVER,"srv-prd-1",SEGMENT,"a,b"',
         f'2018,2,"A1",20180201,20180202,1,{RATES},1,SERVER,"srv-prd-2"',
     ]
+    billing_export.export_month_end(worked_example, "2018-03-01", "%srv-prd%", output, half_up=True)
+    assert RATES.replace("12.50", "12.51").replace("-1.23", "-1.24") in read_text(f"{output}/export")[0]
     billing_export.export_month_end(worked_example, "2018-03-01", "%nothing%", output)
     assert read_text(f"{output}/export") == []
 

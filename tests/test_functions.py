@@ -27,7 +27,7 @@ def evaluate(spark, lines, *columns) -> dict:
 def test_every_short_line_is_read_as_python_reads_it(spark):
     lines = ["".join(chars) for length in range(8) for chars in itertools.product('ab",', repeat=length)]
     pick = random.Random(0)
-    pieces = ['"', '""', ",", ",", "a", "b", "ab", '"ab"', "\\", " ", "\n", "\r", "😀", " ", "$1"]
+    pieces = ['"', '""', ",", ",", "a", "b", "ab", '"ab"', '",ab,', '",b,', "\\", " ", "\n", "\r", "😀", " ", "$1"]
     lines += ["".join(pick.choices(pieces, k=pick.randrange(25))) for _ in range(10_000)]
     line = F.col(LINE)
     found = evaluate(
@@ -76,9 +76,11 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
         assert (row.parse_error, row.provider_name) == (fault, None if fault else json.loads(row.line)["provider_name"]), row.line
 
 
-@pytest.mark.parametrize("names", [["ab", "abc", "b_c", "%"], ["a.b", "^]-\\", "😀a"], ["", "ab"], ["\x01a"], [""], []])
-def test_names_are_found_literally_and_anywhere(spark, names):
+@pytest.mark.parametrize("more", [0, 100])
+@pytest.mark.parametrize("odd", [["ab", "abc", "abca", "b_c", "%"], ["a.b", "^]-\\", "😀a"], ["", "\x01a"], [""], []])
+def test_names_are_found_literally_and_anywhere(spark, odd, more):
     pick = random.Random(0)
+    names = [*odd, *(f"c{number}" for number in range(more))]
     pieces = [*names, *"abc_.%x,\x01\n😀"]
     lines = ["".join(pick.choices(pieces, k=pick.randrange(8))) for _ in range(2_000)]
     found = evaluate(spark, lines, text.names_contained(F.col(LINE), names), text.contains_any(F.col(LINE), names))
@@ -106,7 +108,7 @@ def test_seconds_are_rounded_down_on_both_sides_of_zero(spark):
 
 def test_amounts_are_cut_toward_zero(spark):
     expected = {"12.509": "12.50", "-1.239": "-1.23", "-0.0099": "0.00", "0.5": "0.50"}
-    assert evaluate(spark, expected, amounts.truncate(F.col(LINE).cast("decimal(28,4)"), 2).cast("string")) == expected
+    assert evaluate(spark, expected, amounts.narrow(F.col(LINE).cast("decimal(28,4)"), 2).cast("string")) == expected
 
 
 def test_the_mean_of_the_largest_rates_is_exact(spark):
@@ -115,6 +117,12 @@ def test_the_mean_of_the_largest_rates_is_exact(spark):
     assert rates.agg(amounts.mean_rate(F.col("rate"))).first()[0] == Decimal("1e-8") - largest
 
 
+@pytest.mark.parametrize(("steps", "nearest"), [([1, 2], 2), ([-1, -2], -2), ([1, 1, 2], 1), ([-1, -2, -2], -2), ([0], 0)])
+def test_a_mean_can_go_to_the_nearest_instead(spark, steps, nearest):
+    rates = spark.createDataFrame([(step * Decimal("1e-8"),) for step in steps], "rate decimal(18,8)")
+    assert rates.agg(amounts.mean_rate(F.col("rate"), half_up=True)).first()[0] == nearest * Decimal("1e-8")
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_export_text_follows_the_column_types(spark, settings, ansi):
     settings({"spark.sql.ansi.enabled": ansi})

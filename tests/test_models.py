@@ -117,7 +117,7 @@ def test_templates_are_recovered_and_strangers_flagged(spark):
     }
     known = [(write(), template) for template, write in writers.items() for _ in range(60)]
     strangers = [("Job exploded", None), ("The moon is made of cheese", None), (None, None)]
-    messages = spark.createDataFrame(known + strangers, "message_text string, expected string")
+    messages = log_templates.with_shape(spark.createDataFrame(known + strangers, ["message_text", "expected"]))
     matched = log_templates.match_templates(messages, log_templates.learn_templates(messages)).collect()
     assert len(matched) == len(known) + len(strangers)
     assert all(row.expected == (None if row.unknown else row.template) for row in matched)

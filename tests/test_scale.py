@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.operators import job_logs, routing, usage_audit
+from meterworks.operators.billing_report import last_detail_lines
 from meterworks.operators.components import connected_components
-from meterworks.operators.joins import lookup_join, salted_join
+from meterworks.operators.joins import lookup_join, narrowed_to, salted_join
 from meterworks.operators.sequences import numbered_copies, with_previous
 from meterworks.periods import Period
 from meterworks.plans import billing_export, inputs
@@ -105,12 +106,21 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, output):
     assert table.superseded_folders() == [f"{output}/version=0/month=2"]
 
 
-def test_the_export_narrows_both_fact_tables_in_their_scans(tables):
-    plan = final_plan(billing_export.export_rows(tables, "2024-03-04", "%"))
+def test_the_export_narrows_all_three_large_tables_in_their_scans(tables):
+    plan = final_plan(last_detail_lines(inputs.summary(tables, Period(2024, 2)), inputs.detail(tables)))
     assert all("EqualTo(period,2)" in scan for scan in scans(plan, "period"))
     (detail,) = scans(plan, "accounting_start_date")
     assert "GreaterThanOrEqual(accounting_start_date" in detail and "money_value" not in detail
     assert "Broadcast" not in plan and "Cartesian" not in plan
+    (idents,) = scans(final_plan(billing_export.export_rows(tables, "2024-03-04", "%")), "ident_value")
+    assert "GreaterThanOrEqual(detail_uid" in idents
+
+
+@pytest.mark.parametrize(("max_broadcast", "kept"), [(3, [10, 15, 20]), (2, range(10, 21))])
+def test_keys_are_broadcast_only_up_to_a_counted_size(spark, large, max_broadcast, kept):
+    narrowed = narrowed_to(spark.range(100), spark.range(10, 21, 5), ["id"], max_broadcast)
+    assert ("Broadcast" in final_plan(narrowed)) == (max_broadcast == 3)
+    assert_same_rows(narrowed, [(key,) for key in kept])
 
 
 def test_the_usage_audit_reads_and_parses_the_lines_once(tables):

@@ -143,7 +143,8 @@ def test_replayed_input_changes_neither_records_nor_quarantine(spark, tmp_path,
     landing, lines = Landing(spark, tmp_path, "usage_lines"), [usage_line(record()), usage_line('"cut', 2)]
     landing.add(*lines)
     assert usage.drop_resent_lines(landing.add(*lines), output).count() == 1
-    assert_same_rows(spark.read.parquet(f"{output}/rejected_lines").select("line", "reason"), [('"cut', "unclosed_quote")])
+    quarantined = spark.read.parquet(f"{output}/first_arrivals").where("status = 'quarantined'")
+    assert_same_rows(quarantined.select("line", "reason"), [('"cut', "unclosed_quote")])
 
 
 def test_stray_deliveries_are_quarantined_once_despite_a_stop(spark, tmp_path, stop_at, output):
