@@ -25,20 +25,25 @@ from meterworks.plans.stored_query import export_stored_query
 from meterworks.queries import catalog
 from meterworks.session import build_session
 from meterworks.sinks.tables import replace_table
-from meterworks.sources import Database, RawFiles, Source, TableFolder
+from meterworks.sources import Combined, Database, RawFiles, Source, TableFolder
 from meterworks.streaming import charges, deliveries, jobs, usage
 
 FAILED = 3
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
+    sources: list[Source] = []
     if args.database:
-        return Database(spark, **json.loads(Path(args.database).read_text(encoding="utf-8")))
-    return TableFolder(spark, args.tables) if args.tables else RawFiles(spark, args.files)
+        sources.append(Database(spark, **json.loads(Path(args.database).read_text(encoding="utf-8"))))
+    if args.tables or args.files:
+        sources.append(TableFolder(spark, args.tables) if args.tables else RawFiles(spark, args.files))
+    if not sources:
+        raise InvalidArgument("name a source with --tables, --files or --database")
+    return Combined(*sources) if len(sources) > 1 else sources[0]
 
 
 def _table_folder(spark: SparkSession, args: Namespace) -> TableFolder:
-    if not args.tables:
+    if args.database or not args.tables:
         raise InvalidArgument("this job reads only --tables")
     return TableFolder(spark, args.tables)
 
@@ -174,10 +179,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--output", required=True, help="the folder to write under")
         if reads_source:
-            source = command.add_mutually_exclusive_group(required=True)
+            source = command.add_mutually_exclusive_group()
             source.add_argument("--tables", help="a folder of <table>.parquet")
             source.add_argument("--files", help="the root of an installation's raw files")
-            source.add_argument("--database", help="a JSON file with url, and optionally options and relations")
+            command.add_argument("--database", help="for the billing tables: a JSON file of url, options, relations")
             now = datetime.now(timezone.utc).isoformat(timespec="seconds")
             command.add_argument("--now", type=utc_time, default=now, help="the clock, in UTC unless it names a zone")
             command.add_argument("--run-id", help="reuse an id to replace or resume that run; by default the clock")

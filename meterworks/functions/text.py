@@ -2,7 +2,7 @@
 
 import itertools
 import operator
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 from os.path import commonprefix
 
@@ -47,16 +47,20 @@ def _families(names: Collection[str]) -> dict[str, list[str]]:
     return {commonprefix(group): group for group in groups}
 
 
-def contains_any(text: Column, names: Collection[str]) -> Column:
-    """Whether the text contains any of `names`, literally and with case."""
+def contains_any(text: Column, names: Collection[str], counts: Callable[[Column], Column] | None = None) -> Column:
+    """Whether the text contains any of `names`, literally and with case; with `counts`, any for which that holds."""
     if len(names) > _FEW_NAMES:
+        if counts:
+            return F.exists(names_contained(text, names), counts)
         return _stretches_for(text, names).rlike("|".join(map(regex_literal, sorted(names))))
 
     def any_of(conditions: Iterable[Column]) -> Column:
         return reduce(operator.or_, conditions, F.lit(False))
 
-    families = _families(names).items()
-    return any_of(text.contains(start) & any_of(map(text.contains, family)) for start, family in families)
+    def holds(name: str) -> Column:
+        return text.contains(name) & counts(F.lit(name)) if counts else text.contains(name)
+
+    return any_of(text.contains(start) & any_of(map(holds, family)) for start, family in _families(names).items())
 
 
 def names_contained(text: Column, names: Collection[str]) -> Column:

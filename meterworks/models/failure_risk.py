@@ -50,5 +50,6 @@ def score(runs: DataFrame, model: DataFrame) -> DataFrame:
     scored = runs.withColumn("risk", prior)
     for counts, keys, weight in levels:
         updated = (F.col("failures") + weight * F.col("risk")) / (F.col("runs") + weight)
-        scored = lookup_join(scored, counts, keys, "left").select(*runs.columns, F.coalesce(updated, "risk").alias("risk"))
+        counted = lookup_join(scored, counts, keys, "left")
+        scored = counted.select(*runs.columns, F.coalesce(updated, "risk").alias("risk"))
     return scored

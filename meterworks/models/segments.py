@@ -2,7 +2,7 @@
 
 Lloyd's method starts from the accounts grouped by their largest rate code. That start needs no random seed and the
 result is never worse than it. Vectors stay sparse rows and means stay a table, so neither the number of accounts
-nor that of rate codes is limited. Sums run in decimals, where the order of addition cannot change a result.
+nor that of rate codes is limited. Sums run in whole numbers, where the order of addition cannot change a result.
 """
 
 from dataclasses import dataclass
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.amounts import MONEY_TOTAL
 from meterworks.functions.text import text_array
-from meterworks.session import cached, work_folder
-from meterworks.sinks.tables import replace_table
+from meterworks.session import materialize
 
-_MONEY_STEPS = 10_000
+_MONEY_STEPS, _SHARE_STEPS = 10**4, 10**17
 
 
 @dataclass(frozen=True)
@@ -27,11 +26,11 @@ class Segmentation:
 
 
 def _exact_sum(value: Column) -> Column:
-    return F.sum((value * 10**17).cast("bigint").cast("decimal(20,0)"))
+    return F.sum((value * _SHARE_STEPS).cast("bigint").cast("decimal(20,0)"))
 
 
 def _as_double(exact: Column) -> Column:
-    return exact.cast("double") / 10**17
+    return exact.cast("double") / _SHARE_STEPS
 
 
 def spending_shares(summary: DataFrame) -> DataFrame:
@@ -47,21 +46,25 @@ def spending_shares(summary: DataFrame) -> DataFrame:
 def _by_largest_code(shares: DataFrame, segments: int) -> DataFrame:
     """One segment for each of the commonest largest codes, and one for all other accounts."""
     largest = F.min_by("rate_code", F.struct(-F.col("share"), "rate_code")).alias("rate_code")
-    accounts = shares.groupBy("account_code").agg(largest)
+    accounts = materialize(shares.groupBy("account_code").agg(largest))
     commonest = accounts.groupBy("rate_code").count().orderBy(F.desc("count"), "rate_code").take(segments - 1)
     place = F.array_position(text_array(row.rate_code for row in commonest), F.col("rate_code")).cast("int")
     return accounts.select("account_code", F.when(place > 0, place - 1).otherwise(len(commonest)).alias("segment"))
 
 
 def _means(shares: DataFrame, assigned: DataFrame) -> DataFrame:
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("accounts"))
-    sums = shares.join(assigned, "account_code").groupBy("segment", "rate_code").agg(_exact_sum(F.col("share")).alias("sum"))
-    mean = _as_double(F.col("sum")) / F.col("accounts")
-    return sums.join(F.broadcast(sizes), "segment").select("segment", "rate_code", mean.alias("mean_share"))
-
-
-def _distances(shares: DataFrame, means: DataFrame) -> DataFrame:
-    """Per account, `distances`: the squared distance to each segment's mean, as an array of distance and segment."""
+    one_row_per_segment = F.broadcast(assigned.groupBy("segment").count())
+    return (
+        shares.join(assigned, "account_code")
+        .groupBy("segment", "rate_code")
+        .agg(_exact_sum(F.col("share")).alias("sum"))
+        .join(one_row_per_segment, "segment")
+        .select("segment", "rate_code", (_as_double(F.col("sum")) / F.col("count")).alias("mean_share"))
+    )
+
+
+def _measure(shares: DataFrame, assigned: DataFrame, means: DataFrame) -> DataFrame:
+    """Each account with its `distance` from its own segment's mean, and the segment whose mean is `nearest`."""
     mean = F.col("mean_share")
     lengths = dict(means.groupBy("segment").agg(_exact_sum(mean * mean)).collect())
     by_code = means.groupBy("rate_code").pivot("segment", list(lengths)).agg(F.first(mean))
@@ -71,37 +74,35 @@ def _distances(shares: DataFrame, means: DataFrame) -> DataFrame:
         center = F.coalesce(F.col(str(segment)), F.lit(0.0))
         gap = F.col("share") - center
         squared = F.lit(lengths[segment]) - _exact_sum(center * center) + _exact_sum(gap * gap)
-        return F.struct(_as_double(squared).alias("squared"), F.lit(segment).alias("segment"))
+        return F.struct(F.sqrt(_as_double(squared)), F.lit(segment))
 
-    distances = F.array(*map(to_mean, lengths)).cast("array<struct<squared double, segment int>>")
-    return shares.join(by_code, "rate_code").groupBy("account_code", "money").agg(distances.alias("distances"))
+    distances = F.array(*map(to_mean, lengths)).cast("array<struct<distance double, segment int>>")
+    own = F.filter("distances", lambda to: to["segment"] == F.col("segment"))[0]
+    return (
+        shares.join(by_code, "rate_code")
+        .groupBy("account_code", "money")
+        .agg(distances.alias("distances"))
+        .join(assigned, "account_code")
+        .withColumns({"distance": own["distance"], "nearest": F.array_min("distances")["segment"]})
+        .drop("distances")
+    )
 
 
 def segment_accounts(
     summary: DataFrame, segments: int = 6, settled_share: float = 0.99, max_passes: int = 100
 ) -> Segmentation:
     """Cluster the accounts, stopping once `settled_share` of them are nearest to their own segment's mean."""
-    folder = work_folder(summary.sparkSession, "segments")
-    with cached(spending_shares(summary)) as shares:
-        assigned = _by_largest_code(shares, segments)
-        for number in range(max_passes):
-            means = replace_table(_means(shares, assigned), f"{folder}/{number}/means")
-            own = F.filter("distances", lambda to: to["segment"] == F.col("segment"))[0]["squared"]
-            measured = _distances(shares, means).join(assigned, "account_code").select(
-                "account_code",
-                "money",
-                "segment",
-                F.sqrt(own).alias("distance"),
-                F.array_min("distances")["segment"].alias("nearest"),
-            )
-            progress = Observation()
-            settled = F.avg((F.col("segment") == F.col("nearest")).cast("int")).alias("settled")
-            measured = replace_table(measured.observe(progress, settled), f"{folder}/{number}/accounts")
-            if progress.get.get("settled") is None or progress.get["settled"] >= settled_share:
-                break
-            assigned = measured.select("account_code", F.col("nearest").alias("segment"))
+    shares = materialize(spending_shares(summary))
+    assigned = _by_largest_code(shares, segments)
+    settled = F.coalesce(F.avg((F.col("segment") == F.col("nearest")).cast("int")), F.lit(1.0)).alias("settled")
+    for _ in range(max_passes):
+        means, progress = materialize(_means(shares, assigned)), Observation()
+        measured = materialize(_measure(shares, assigned, means).observe(progress, settled))
+        if progress.get["settled"] >= settled_share:
+            break
+        assigned = measured.select("account_code", F.col("nearest").alias("segment"))
 
     # A segment can lose all its accounts on the way; the remaining ones are numbered without gaps.
     remaining = sorted(row.segment for row in means.select("segment").distinct().collect())
-    renumbered = F.array_position(F.lit(remaining).cast("array<int>"), F.col("segment")).cast("int") - 1
-    return Segmentation(measured.drop("nearest").withColumn("segment", renumbered), means.withColumn("segment", renumbered))
+    number = F.array_position(F.lit(remaining).cast("array<int>"), F.col("segment")).cast("int") - 1
+    return Segmentation(measured.drop("nearest").withColumn("segment", number), means.withColumn("segment", number))

@@ -21,6 +21,7 @@ from meterworks.operators.findings import (
     STALE_LOG,
     USAGE_AUDIT,
 )
+from meterworks.operators.frames import column_or_null
 
 # The mail group that hears of each audit's findings.
 MAIL_GROUPS = {USAGE_AUDIT: "MCS_checker", DELIVERY_AUDIT: "CSR_checker", JOB_AUDIT: "Job_failures"}
@@ -30,7 +31,7 @@ _TOPIC_COLUMNS = ("kind", "process", "feed", "job_id")
 
 def _as_alerts(rows: DataFrame, subject: Column, body: Column) -> DataFrame:
     """The one shape of an alert. The topic columns say what it is about and are null where they do not apply."""
-    topic = [(F.col(name) if name in rows.columns else F.lit(None)).cast("string").alias(name) for name in _TOPIC_COLUMNS]
+    topic = [column_or_null(rows, name, "string") for name in _TOPIC_COLUMNS]
     return rows.select(*topic, "finding_count", subject.alias("subject"), body.alias("body"))
 
 

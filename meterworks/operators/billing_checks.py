@@ -4,28 +4,24 @@ import operator
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.amounts import MONEY_TOTAL, UNITS_TOTAL, total
 from meterworks.operators.charges import MATCH_KEYS, PERIOD, keyed_detail, keyed_summary, string_columns
-from meterworks.operators.frames import labels_where, union_all
+from meterworks.operators.frames import column_or_null, labels_where, union_all
 from meterworks.operators.identifiers import LINE
 from meterworks.operators.joins import lookup_join
 
 
 def control_totals(rows: DataFrame, table: str) -> DataFrame:
     """Per load of an untrimmed billing table: its rows, those of them with a padded string, and its money."""
-
-    def column_or_null(name: str, data_type: str) -> Column:
-        return F.col(name) if name in rows.columns else F.lit(None).cast(data_type)
-
     padded = reduce(operator.or_, (F.col(name).endswith(" ") for name in string_columns(rows)))
-    load = column_or_null("load_tracking_uid", "bigint").alias("load_tracking_uid")
+    load = column_or_null(rows, "load_tracking_uid", "bigint")
     return rows.groupBy(F.lit(table).alias("table_name"), load).agg(
         F.count("*").alias("row_count"),
         F.count_if(padded).alias("trimmed_rows"),
-        F.sum(column_or_null("money_value", "decimal(18,4)")).alias("money"),
+        F.sum(column_or_null(rows, "money_value", "decimal(18,4)")).alias("money"),
     )
 
 
@@ -50,7 +46,7 @@ def reconcile(summary: DataFrame, detail: DataFrame) -> DataFrame:
     """
     sides = {side: F.col("side") == side for side in ("summary", "detail")}
     measures = {
-        "rows": lambda own: F.count_if(own),
+        "rows": F.count_if,
         "units": lambda own: total(F.when(own, F.col("resource_units")), UNITS_TOTAL),
         "money": lambda own: total(F.when(own, F.col("money_value"))),
     }

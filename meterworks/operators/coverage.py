@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import each_day, each_hour, format_minute, hour_number, hour_start, within
+from meterworks.functions.times import each_day, format_minute, hour_number, hour_start, within
 from meterworks.operators.frames import with_computed
 from meterworks.operators.identifiers import ACCOUNT_CODE, SERVER
 from meterworks.operators.joins import lookup_join

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterworks.functions.text import path_name, path_parent
 from meterworks.functions.times import daily_file_date, each_day, seconds_between
 from meterworks.operators.findings import MISSING_DIRECTORY, MISSING_FILE, as_findings
-from meterworks.operators.frames import one_column, union_all, with_computed
+from meterworks.operators.frames import one_column, with_computed
 from meterworks.operators.joins import lookup_join
 from meterworks.operators.listing import entries_in, files_in, flag_listed
 from meterworks.operators.records import FEED, FEED_DAY, daily_file_path
@@ -39,10 +39,9 @@ def _under_upload_process(lines: DataFrame) -> DataFrame:
 
 def content_lines(content: Column) -> Column:
     """A file's lines. They end at LF or CRLF, a final break adds none, and an empty file has none."""
-    text = F.replace(content, F.lit("\r\n"), F.lit("\n"))
-    pieces = F.split(text, "\n")
-    ends_with_break = ((content == "") | content.endswith("\n")).cast("int")
-    return F.slice(pieces, 1, F.size(pieces) - ends_with_break)
+    text = F.when(content.contains("\r"), F.replace(content, F.lit("\r\n"), F.lit("\n"))).otherwise(content)
+    without_final_break = F.when(content.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return F.when(content == "", F.array()).otherwise(F.split(without_final_break, "\n"))
 
 
 def with_file_date(uploads: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """The one shape in which every audit reports what it found."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meterworks.operators.frames import union_all
+from meterworks.operators.frames import column_or_null, union_all
 
 USAGE_AUDIT, DELIVERY_AUDIT, JOB_AUDIT = "usage", "delivery", "jobs"
 
@@ -36,10 +35,4 @@ FINDING_COLUMNS = {
 def as_findings(*parts: DataFrame) -> DataFrame:
     """The results of several checks as one table. Columns that mean nothing for a finding's kind are null."""
     found = union_all(parts)
-    present = set(found.columns)
-    return found.select(
-        [
-            (F.col(name) if name in present else F.lit(None)).cast(data_type).alias(name)
-            for name, data_type in FINDING_COLUMNS.items()
-        ]
-    )
+    return found.select([column_or_null(found, name, data_type) for name, data_type in FINDING_COLUMNS.items()])

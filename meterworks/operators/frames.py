@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterworks.functions.text import text_array
+from meterworks.session import fixed_partitions
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -26,7 +27,7 @@ def dealt_out(rows: DataFrame) -> DataFrame:
 
     The number of partitions is explicit, or Spark would merge them again because they look small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *rows.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,6 +54,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return one_row(spark).select(columns).limit(0)
 
 
+def column_or_null(rows: DataFrame, name: str, data_type: str) -> Column:
+    """The named column if `rows` has it, else nulls under that name."""
+    return (F.col(name) if name in rows.columns else F.lit(None)).cast(data_type).alias(name)
+
+
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> list[tuple]:
     """The distinct values of calendar columns, such as days or periods. Not for keys that grow with the data."""
     return [tuple(row) for row in rows.select(*columns).distinct().collect()]

@@ -46,17 +46,36 @@ def narrowed_to(
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """An inner or left many-to-many join whose hot keys are spread over several tasks.
+    """An inner or left many-to-many join whose hot keys are spread over several tasks. Null keys match nothing.
 
     Such a join is skewed by its output, which adaptive execution cannot see. The left rows of a hot key are dealt
     out over salts, and its right rows are repeated once per salt. Only the hottest keys are salted, which bounds
     the broadcast; every other key joins whole, so the result is exact.
     """
-    counts = left.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
+    keys = list(keys)
+    counts = left.groupBy(keys).count().where(F.col("count") > rows_per_salt)
     needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")
     hot_keys = F.broadcast(counts.orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS).select(*keys, needed))
-
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = left.join(hot_keys, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
-    repeated = right.join(hot_keys, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+    # A salt comes from the row's values, so that a retried task deals alike. Copies of one row would all get the
+    # same, so they travel as numbered bundles and are unpacked after the join.
+    bundles = (
+        left.groupBy(left.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_skipped", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(rows_per_salt))))
+        .join(hot_keys, keys, "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(*left.columns, "_skipped"), salts))
+    )
+    repeated = right.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    in_bundle = F.least(F.col("_copies") - F.col("_skipped"), F.lit(rows_per_salt))
+    matched = (
+        bundles.join(repeated, [*keys, "_salt"])
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_bundle)))
+        .drop("_salts", "_salt", "_copies", "_skipped", "_copy")
+    )
+    if how == "inner":
+        return matched
+    # Spark can split a hot key's right rows only in an inner join, so the unmatched rows are found apart.
+    unmatched = without_keys(left, right.select(keys).dropna().distinct(), keys)
+    return matched.unionByName(unmatched, allowMissingColumns=True)

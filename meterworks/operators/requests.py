@@ -26,11 +26,12 @@ def _if_valid(value: Column) -> Column:
 def hour_ranges(requests: DataFrame) -> DataFrame:
     """The hour range requests with their `start`, its clock hour and their number of instants, or an `error`."""
     start, end = F.col("start"), F.col("end")
-    parsed = with_computed(
-        _calls_of(requests, HOUR_RANGE_TOOL), start=parse_minute(F.col("start_text")), end=parse_minute(F.col("end_text"))
-    )
+    calls = _calls_of(requests, HOUR_RANGE_TOOL)
+    parsed = with_computed(calls, start=parse_minute(F.col("start_text")), end=parse_minute(F.col("end_text")))
     error = (
-        F.when(start.isNull(), "invalid_start").when(end.isNull(), "invalid_end").when(end <= start, "end_not_after_start")
+        F.when(start.isNull(), "invalid_start")
+        .when(end.isNull(), "invalid_end")
+        .when(end <= start, "end_not_after_start")
     )
     return parsed.withColumn("error", error).select(
         "request_id",

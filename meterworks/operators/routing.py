@@ -4,7 +4,6 @@ A line holds a name if it contains it anywhere, literally. The names are constan
 plain map over the lines: no join, no shuffle, and one row out for each row in.
 """
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +17,9 @@ from meterworks.sources.configuration import RegionRules
 PROD, NON_PROD = "prod", "non_prod"
 
 
-def _go_live_of(name: Column, go_live: Mapping[str, date | None]) -> Column:
-    dated = {region: str(day) for region, day in go_live.items() if day is not None}
-    return F.try_element_at(F.map_from_arrays(text_array(dated), text_array(dated.values()).cast("array<date>")), name)
+def _go_live_by_name(rules: RegionRules) -> Column:
+    dated = {name: str(day) for name, day in rules.go_live.items() if day is not None}
+    return F.map_from_arrays(text_array(dated), text_array(dated.values()).cast("array<date>"))
 
 
 def _with_route(lines: DataFrame, in_production: Column) -> DataFrame:
@@ -34,8 +33,8 @@ def route_lines(lines: DataFrame, rules: RegionRules, log_date: date) -> DataFra
 
 def route_by_file_date(lines: DataFrame, rules: RegionRules) -> DataFrame:
     """Add `route`, taking each line's own file date as the log date."""
-    held = names_contained(F.col("line"), rules.in_production(date.max))
-    return _with_route(lines, F.exists(held, lambda name: _go_live_of(name, rules.go_live) <= F.col("file_date")))
+    names, go_live = rules.in_production(date.max), _go_live_by_name(rules)
+    return _with_route(lines, contains_any(F.col("line"), names, lambda name: go_live[name] <= F.col("file_date")))
 
 
 def production_region(rules: RegionRules, log_date: date) -> Column:
@@ -77,7 +76,7 @@ def go_live_volumes(lines: DataFrame, rules: RegionRules) -> DataFrame:
     since = F.col("file_date") >= F.col("go_live")
     return (
         held.unionByName(every_region, allowMissingColumns=True)
-        .withColumn("go_live", _go_live_of(F.col("region"), rules.go_live))
+        .withColumn("go_live", _go_live_by_name(rules)[F.col("region")])
         .groupBy("region", "go_live")
         .agg(
             F.sum(F.when(since, 0).otherwise(F.col("lines"))).alias("lines_before"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import each_day, start_time_of, within
@@ -80,19 +80,17 @@ def feed_findings(
 
     The lines are read once, and only one row per file and one per faulty line is shuffled.
     """
-    file_kinds = [None, MISSING_FILE, MISSING_DIRECTORY]
-    expected = feed_file_status(feeds, listing, days).select(
-        *FEED_DAY, F.lit(0).alias("hours"), F.array_position(F.lit(file_kinds[1:]), F.col("file_status")).alias("lack")
-    )
+    expected = feed_file_status(feeds, listing, days).withColumn("hours", F.lit(0))
+    absences = (F.when(F.bool_or(F.col("file_status") == kind), kind) for kind in (MISSING_DIRECTORY, MISSING_FILE))
     evidence = (
         union_all([_line_evidence(lines.where(within(F.col("file_date"), days)), required), expected])
         .groupBy(*LINE_KEY, "problem")
-        .agg(F.bit_or("hours").alias("hours"), F.get(F.lit(file_kinds), F.max("lack").cast("int")).alias("lack"))
+        .agg(F.bit_or("hours").alias("hours"), F.coalesce("problem", *absences).alias("fault"))
     )
-    # Each row is looked at once for itself (a null hour), and a day's row once more for every expected hour.
-    itself = F.lit([None]).cast("array<int>")
-    asked = F.when(F.isnull("line_no"), F.concat(itself, F.lit(list(hours)))).otherwise(itself)
-    kind = F.when(F.isnull("hour"), F.coalesce("problem", "lack")).when(F.bit_get("hours", "hour") == 0, MISSING_HOUR)
+    # Each row is looked at once for its own fault (a null hour), and a day's row once more for every expected hour.
+    itself, expected_hours = F.array(F.lit(None).cast("int")), F.sequence(F.lit(hours[0]), F.lit(hours[-1]))
+    asked = F.when(F.isnull("line_no"), F.concat(itself, expected_hours)).otherwise(itself)
+    kind = F.when(F.isnull("hour"), F.col("fault")).when(F.bit_get("hours", "hour") == 0, MISSING_HOUR)
     return (
         lookup_join(evidence, feeds, FEED)
         .withColumn("hour", F.explode(asked))

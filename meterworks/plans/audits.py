@@ -44,8 +44,9 @@ class AuditRun:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.run_id):
             raise InvalidArgument(f"a run id may hold only letters, digits, '_', '.' and '-', unlike {self.run_id!r}")
 
-    def folder(self, table: str, audit: str) -> str:
-        return f"{self.output}/{table}/run_id={self.run_id}/audit={audit}"
+    def folder(self, table: str, audit: str | None = None) -> str:
+        """The partition of a table that belongs to this run, or to one audit of it."""
+        return f"{self.output}/{table}/run_id={self.run_id}" + (f"/audit={audit}" if audit else "")
 
     def store_findings(self, audit: str, findings: DataFrame) -> DataFrame:
         return replace_table(findings, self.folder("findings", audit))
@@ -80,10 +81,17 @@ def _store_with_digest(run: AuditRun, audit: str, findings: DataFrame, subject:
     return AuditResult(audit, stored, run.store_alerts(audit, digest))
 
 
-def run_usage_audit(source: Source, run: AuditRun, days: DayRange | None = None, mode: str = CURRENT_HOUR) -> AuditResult:
+def usage_findings(source: Source, days: DayRange, hours: range = range(24)) -> DataFrame:
+    """What the usage audit finds in a source, without storing it."""
+    return audit_usage(inputs.providers(source), source.read("file_listing"), inputs.usage_lines(source), days, hours)
+
+
+def run_usage_audit(
+    source: Source, run: AuditRun, days: DayRange | None = None, mode: str = CURRENT_HOUR
+) -> AuditResult:
     """Audit the usage files of `days`, by default today, for the hours that `mode` expects."""
     days, hours = days or DayRange.of(run.now), expected_hours(mode, run.now)
-    findings = audit_usage(inputs.providers(source), source.read("file_listing"), inputs.usage_lines(source), days, hours)
+    findings = usage_findings(source, days, hours)
     return _store_with_digest(run, USAGE_AUDIT, findings, f"Usage of {days} is missing or faulty")
 
 
@@ -153,7 +161,8 @@ def post_job_failures(source: Source, run: AuditRun, max_age: timedelta = MAX_LO
     """Put one message per failing job, with all errors of its newest log, in the outbox."""
     groups = inputs.mail_groups(source)
     findings = newest_log_findings(active_jobs(inputs.job_documents(source)), source.read("job_logs"), run.now, max_age)
-    return run.post(JOB_AUDIT, alerts.job_alerts(findings.where(F.col("kind") == JOB_ERROR), run.server, run.now), groups)
+    errors = findings.where(F.col("kind") == JOB_ERROR)
+    return run.post(JOB_AUDIT, alerts.job_alerts(errors, run.server, run.now), groups)
 
 
 def post_delivery_digests(source: Source, run: AuditRun) -> DataFrame:

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.errors import ControlTotalMismatch
+from meterworks import storage
+from meterworks.errors import ControlTotalMismatch, InvalidArgument
 from meterworks.functions.amounts import MONEY_TOTAL, UNITS_TOTAL
 from meterworks.operators import billing_checks
 from meterworks.operators.charges import ACCOUNT_RATE, PERIOD, filter_charges, match_summary_detail, trimmed
@@ -16,7 +17,7 @@ from meterworks.plans import inputs
 from meterworks.session import side_by_side
 from meterworks.sinks.tables import replace_table
 from meterworks.sinks.versioned import MergeTable, VersionedTable
-from meterworks.sources import Source
+from meterworks.sources import Source, TableFolder
 from meterworks.sources.schemas import BILLING_TABLES, check_schema
 
 
@@ -26,9 +27,8 @@ def _control_totals(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_copies(source_totals: DataFrame, copies: dict[str, DataFrame]) -> None:
     """Raise unless every load of every copy has the rows and the money that it has in the source."""
-    sides = union_all([source_totals.withColumn("side", F.lit(1)), _control_totals(copies).withColumn("side", F.lit(-1))])
-    balances = sides.groupBy("table_name", "load_tracking_uid", "row_count", "money").agg(F.sum("side").alias("balance"))
-    unbalanced = balances.where(F.col("balance") != 0).first()
+    compared = source_totals.drop("trimmed_rows"), _control_totals(copies).drop("trimmed_rows")
+    unbalanced = union_all(compared).groupBy(compared[0].columns).count().where(F.col("count") != 2).first()
     if unbalanced:
         raise ControlTotalMismatch(
             f"the copy of {unbalanced.table_name} differs from its source in load {unbalanced.load_tracking_uid}"
@@ -41,12 +41,15 @@ def extract_billing_tables(source: Source, output: str) -> DataFrame:
     All types are checked before anything is written. Summaries are stored by year and period, and `output` can be
     read as a `TableFolder` afterwards.
     """
+    if isinstance(source, TableFolder) and storage.is_within(source.spark, source.folder, output):
+        raise InvalidArgument(f"the output {output} holds the source, which the copies could overwrite")
     for table in BILLING_TABLES:
         check_schema(table, source.stored_schema(table))
     tables = {table: source.read(table) for table in BILLING_TABLES}
 
     def copy(table: str) -> DataFrame:
-        return replace_table(trimmed(tables[table]), f"{output}/{table}.parquet", PERIOD if table == "bill_summary" else ())
+        layout = PERIOD if table == "bill_summary" else ()
+        return replace_table(trimmed(tables[table]), f"{output}/{table}.parquet", layout)
 
     count_source = partial(replace_table, _control_totals(tables), f"{output}/control_totals")
     totals, *copies = side_by_side(source.spark, count_source, *(partial(copy, table) for table in tables))
@@ -59,7 +62,9 @@ def store_identifier_columns(source: Source, output: str) -> DataFrame:
     return replace_table(identifier_columns(inputs.identifiers(source)), f"{output}/line_identifiers")
 
 
-def drill_down(source: Source, period: Period, account_like: str | None = None, rate_code: str | None = None) -> DataFrame:
+def drill_down(
+    source: Source, period: Period, account_like: str | None = None, rate_code: str | None = None
+) -> DataFrame:
     """A period's summaries beside their details, for the accounts that fit a LIKE pattern and one rate code."""
     sides = inputs.summary(source, period), inputs.detail(source)
     return match_summary_detail(*(filter_charges(side, account_like, rate_code) for side in sides))

@@ -12,10 +12,9 @@ from meterworks.operators.findings import DELIVERY_AUDIT, JOB_AUDIT, USAGE_AUDIT
 from meterworks.operators.frames import union_all
 from meterworks.operators.job_logs import triage_jobs
 from meterworks.operators.records import FEED, FEED_DAY
-from meterworks.operators.usage_audit import audit_usage
 from meterworks.periods import ONE_DAY, DayRange
 from meterworks.plans import inputs
-from meterworks.plans.audits import AuditRun, open_delivery_days
+from meterworks.plans.audits import AuditRun, open_delivery_days, usage_findings
 from meterworks.session import materialize
 from meterworks.sinks.tables import replace_table
 from meterworks.sinks.versioned import AppendTable, MergeTable
@@ -26,7 +25,8 @@ class UsageFindingHistory:
     """Every usage finding ever made, once, with the run that first made it. Stored rows are never changed."""
 
     KEY = ["kind", "process", "feed", "file_date", "start_time", "line_no"]
-    SCHEMA = "kind string, process string, feed string, file_date date, start_time string, line_no bigint, first_run int"
+    SCHEMA = """
+        kind string, process string, feed string, file_date date, start_time string, line_no bigint, first_run int"""
 
     def __init__(self, spark: SparkSession, output: str):
         self._table = AppendTable(spark, f"{output}/findings_history", self.SCHEMA)
@@ -36,8 +36,7 @@ class UsageFindingHistory:
 
     def record_audit(self, source: Source, days: DayRange, run: int) -> None:
         """Audit all hours of `days` and insert the findings that the history lacks."""
-        listing, lines = source.read("file_listing"), inputs.usage_lines(source)
-        findings = audit_usage(inputs.providers(source), listing, lines, days, range(24))
+        findings = usage_findings(source, days)
         comparable = F.isnull("file_date") | within(F.col("file_date"), days)
         self._table.append_missing(findings.withColumn("first_run", F.lit(run)), self.KEY, among=comparable)
 
@@ -85,9 +84,7 @@ class MissingFileTracker:
 def _current_findings(source: Source, now: datetime) -> DataFrame:
     """The findings of all three audits from the start of last month up to `now`, each with its `audit`."""
     listing, due = source.read("file_listing"), open_delivery_days(now)
-    usage = audit_usage(
-        inputs.providers(source), listing, inputs.usage_lines(source), DayRange(due.first, now.date()), range(24)
-    )
+    usage = usage_findings(source, DayRange(due.first, now.date()))
     still_to_come = (F.col("file_date") == F.lit(now.date())) & (F.col("start_time") > f"{now:%H:%M:%S}")
     by_audit = {
         USAGE_AUDIT: usage.where(~still_to_come.eqNullSafe(True)),
@@ -101,5 +98,5 @@ def group_incidents(source: Source, run: AuditRun) -> DataFrame:
     """Store the run's `incidents`, and in `incident_findings` every finding with the incident it belongs to."""
     findings = materialize(_current_findings(source, run.now))
     attributed = materialize(incidents.attribute_findings(findings, inputs.feeds(source), run.now))
-    assigned = replace_table(incidents.assign_incidents(attributed), f"{run.output}/incident_findings/run_id={run.run_id}")
-    return replace_table(incidents.summarize_incidents(assigned), f"{run.output}/incidents/run_id={run.run_id}")
+    assigned = replace_table(incidents.assign_incidents(attributed), run.folder("incident_findings"))
+    return replace_table(incidents.summarize_incidents(assigned), run.folder("incidents"))

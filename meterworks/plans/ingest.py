@@ -33,7 +33,8 @@ def ingest_usage_tree(spark: SparkSession, root: str, output: str, days: DayRang
     parsed = parsed.withColumn("line", F.when(~is_record, F.col("line")))
     written = replace_partitions(parsed, path, layout)
     loaded = set(days) if days else {day for _, day in written}
-    empty_partitions(parsed, path, layout, {(side, day) for side in (ACCEPTED, QUARANTINED) for day in loaded} - written)
+    covered = {(status, day) for status in (ACCEPTED, QUARANTINED) for day in loaded}
+    empty_partitions(parsed, path, layout, covered - written)
     stored = read_table(spark, path, parsed.schema).where(F.col("file_date").isin(loaded))
     return stored.groupBy(*FEED_DAY).agg(
         F.count("*").alias("line_count"),
@@ -77,5 +78,5 @@ def flatten_job_logs(source: Source, output: str) -> DataFrame:
 
 def quarantine_malformed(source: Source, output: str) -> DataFrame:
     """Replace `<output>/quarantine` with every unreadable usage line, provider line, job file and job log."""
-    tables = inputs.usage_lines(source), source.read("provider_lines"), source.read("job_files"), inputs.job_logs(source)
+    tables = map(source.read, ["usage_lines", "provider_lines", "job_files", "job_logs"])
     return replace_table(malformed_inputs(*tables), f"{output}/quarantine")

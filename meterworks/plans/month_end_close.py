@@ -14,6 +14,7 @@ from meterworks.sinks.versioned import AppendTable
 from meterworks.sources import Source
 
 _AUDIT_STAGES = ("delivery_audit", "usage_audit")
+_STAGE_RECORD = "stage string, stage_no int, row_count bigint, status string"
 
 
 def close_month(
@@ -34,7 +35,7 @@ def close_month(
         "usage_audit": lambda: run_usage_audit(source, run, period.days, ALL_DAY).findings,
         "export": lambda: export_month_end(source, today, identifier_pattern, folder),
     }
-    record = AppendTable(source.spark, f"{folder}/stages", "stage string, stage_no int, row_count bigint, status string")
+    record = AppendTable(source.spark, f"{folder}/stages", _STAGE_RECORD)
     finished = record.versions()
     for number, (name, run_stage) in enumerate(stages.items(), start=1):
         if number in finished:

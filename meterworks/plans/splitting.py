@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks import storage
 from meterworks.errors import InvalidArgument, MissingInput
 from meterworks.operators.routing import NON_PROD, PROD, production_region, route_lines
 from meterworks.periods import compact_day, parse_day
@@ -26,14 +27,16 @@ def split_usage(
     The lines are the source's usage lines, or those of the text file or folder `text_input`. The date, the rules
     and the input are checked first; then both outputs are replaced, even with nothing. Returns the routed lines.
     """
-    day, rules = parse_day(log_date), inputs.region_rules(source)
-    lines = inputs.usage_lines(source) if text_input is None else read_text_lines(source.spark, text_input)
-    routed = route_lines(lines, rules, day)
-
-    def write(route: str, output: str) -> None:
-        replace_text(routed.where(F.col("route") == route), f"{output}/route={route}")
+    spark, day, rules = source.spark, parse_day(log_date), inputs.region_rules(source)
+    lines = inputs.usage_lines(source) if text_input is None else read_text_lines(spark, text_input)
+    folders = {PROD: f"{prod_output}/route={PROD}", NON_PROD: f"{non_prod_output}/route={NON_PROD}"}
+    for folder in folders.values() if text_input else ():
+        if storage.is_within(spark, text_input, folder) or storage.is_within(spark, folder, text_input):
+            raise InvalidArgument(f"the input {text_input} and the output {folder} overlap")
 
-    side_by_side(source.spark, partial(write, PROD, prod_output), partial(write, NON_PROD, non_prod_output))
+    routed = route_lines(lines, rules, day)
+    sides = {folder: routed.where(F.col("route") == route) for route, folder in folders.items()}
+    side_by_side(spark, *(partial(replace_text, side, folder) for folder, side in sides.items()))
     return routed
 
 

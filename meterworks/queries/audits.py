@@ -60,7 +60,8 @@ def scheduled_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post one message per failing job to each member of the failure group."""
     outbox = audits.post_job_failures(TableFolder(spark, data_dir), audit_run(spark, "job-failures"))
-    return outbox.select("job_id", "recipient", "sender", "subject", "body", F.col("finding_count").alias("error_count"))
+    error_count = F.col("finding_count").alias("error_count")
+    return outbox.select("job_id", "recipient", "sender", "subject", "body", error_count)
 
 
 def delivery_alert_digests(spark: SparkSession, data_dir: str) -> DataFrame:

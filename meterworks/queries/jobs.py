@@ -50,7 +50,7 @@ def missing_hour_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of failure that a model trained this morning gave each later run, beside its outcome."""
-    return learning.score_failure_risk(TableFolder(spark, data_dir), RISK_TRAINED_AT, work_folder(spark, "failure-risk"))
+    return learning.score_failure_risk(TableFolder(spark, data_dir), RISK_TRAINED_AT, work_folder(spark, "risk"))
 
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from meterworks.sources import TableFolder
 
 def split_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every usage line to the production or the non-production text output, and return it with its route."""
-    output = work_folder(spark, "split")
-    return splitting.split_usage(TableFolder(spark, data_dir), LOG_DATE, output, output).select(*LINE_KEY, "route", "line")
+    tables, output = TableFolder(spark, data_dir), work_folder(spark, "split")
+    return splitting.split_usage(tables, LOG_DATE, output, output).select(*LINE_KEY, "route", "line")
 
 
 def reroute_after_go_live(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH monthly AS (
                 AND monthly.period = CASE WHEN months.period = 1 THEN 12 ELSE months.period - 1 END
 )
 SELECT year, period, account_code,
-       coalesce(monthly.amount, 0)::DECIMAL(28, 4) AS money, coalesce(earlier.amount, 0)::DECIMAL(28, 4) AS previous_money,
+       coalesce(monthly.amount, 0)::DECIMAL(28, 4) AS money,
+       coalesce(earlier.amount, 0)::DECIMAL(28, 4) AS previous_money,
        (money - previous_money)::DECIMAL(29, 4) AS change,
        CASE WHEN earlier.amount IS NULL THEN 'new' WHEN monthly.amount IS NULL THEN 'gone' ELSE 'kept' END AS status
 FROM monthly

@@ -12,7 +12,8 @@ WITH resolved AS (
 SELECT request_id,
        unnest(CASE WHEN error IS NOT NULL THEN [NULL]
                    WHEN day_arg IS NOT NULL THEN [named_day::TIMESTAMP]
-                   WHEN month_arg = 'CURMON' THEN generate_series(date_trunc('month', yesterday), yesterday, INTERVAL 1 DAY)
+                   WHEN month_arg = 'CURMON'
+                   THEN generate_series(date_trunc('month', yesterday), yesterday, INTERVAL 1 DAY)
                    ELSE generate_series(named_day, last_day(named_day), INTERVAL 1 DAY) END)::DATE AS audit_date,
        error
 FROM resolved

@@ -8,6 +8,7 @@ WITH bounds AS (
     FROM run_requests WHERE tool = 'hour_range'
 )
 SELECT request_id,
-       unnest(CASE WHEN error IS NULL THEN generate_series(ends[1], ends[2], INTERVAL 1 HOUR) ELSE [NULL] END) AS instant,
+       unnest(CASE WHEN error IS NULL THEN generate_series(ends[1], ends[2], INTERVAL 1 HOUR) ELSE [NULL] END)
+           AS instant,
        error
 FROM bounds

@@ -5,7 +5,8 @@ WITH metered AS (
     FROM summaries GROUP BY ALL
 )
 SELECT usage_date, account_code, rate_code,
-       coalesce(metered.units, 0)::DECIMAL(28, 5) AS metered_units, coalesce(billed.units, 0)::DECIMAL(28, 5) AS billed_units,
+       coalesce(metered.units, 0)::DECIMAL(28, 5) AS metered_units,
+       coalesce(billed.units, 0)::DECIMAL(28, 5) AS billed_units,
        (billed_units - metered_units)::DECIMAL(29, 5) AS difference,
        CASE WHEN billed.units IS NULL THEN 'not_billed' WHEN metered.units IS NULL THEN 'not_metered'
             ELSE 'differs' END AS status

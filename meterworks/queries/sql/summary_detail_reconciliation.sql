@@ -10,7 +10,8 @@ WITH s AS (
     FROM details GROUP BY ALL
 )
 SELECT account_code, rate_code, accounting_start, accounting_end, usage_start, usage_end,
-       CASE WHEN d.n IS NULL THEN 'summary_only' WHEN s.n IS NULL THEN 'detail_only' ELSE 'amounts_differ' END AS status,
+       CASE WHEN d.n IS NULL THEN 'summary_only' WHEN s.n IS NULL THEN 'detail_only'
+            ELSE 'amounts_differ' END AS status,
        coalesce(s.n, 0) AS summary_rows, coalesce(d.n, 0) AS detail_rows,
        coalesce(s.units, 0)::DECIMAL(28, 5) AS summary_units, coalesce(d.units, 0)::DECIMAL(28, 5) AS detail_units,
        coalesce(s.money, 0)::DECIMAL(28, 4) AS summary_money, coalesce(d.money, 0)::DECIMAL(28, 4) AS detail_money

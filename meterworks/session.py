@@ -16,6 +16,8 @@ from meterworks.errors import InvalidConfiguration
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 REQUIRED_SETTINGS = {
     # Every timestamp in the tables is UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +27,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached rows by their data too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Fold each task's events into sessions before the shuffle, so that a busy job does not fill one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 STARTUP_SETTINGS = {
@@ -49,6 +55,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where Spark cannot merge them later. One machine gains nothing beyond its cores."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="meterworks-")
@@ -56,11 +72,10 @@ def _local_folder() -> str:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`, or a temporary one in local mode."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise InvalidConfiguration("set spark.checkpoint.dir to a folder that all executors can reach")
     return _local_folder()
 

@@ -3,9 +3,9 @@
 Jobs take any `Source` and ask it for tables by name, so the same job runs on all three.
 """
 
-from meterworks.sources.base import Source
+from meterworks.sources.base import Combined, Source
 from meterworks.sources.database import Database
 from meterworks.sources.raw_files import RawFiles
 from meterworks.sources.table_folder import TableFolder
 
-__all__ = ["Database", "RawFiles", "Source", "TableFolder"]
+__all__ = ["Combined", "Database", "RawFiles", "Source", "TableFolder"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterworks.session import configure
+from meterworks.sources.schemas import BILLING_TABLES
 
 
 class Source(ABC):
@@ -25,3 +26,23 @@ class Source(ABC):
     def stored_schema(self, table: str) -> StructType:
         """The columns and types that the source really holds."""
         return self.read(table).schema
+
+
+class Combined(Source):
+    """An installation whose billing tables are in one source, usually a database, and all others in another."""
+
+    def __init__(self, billing: Source, others: Source):
+        super().__init__(others.spark)
+        self._billing, self._others = billing, others
+
+    def read(self, table: str) -> DataFrame:
+        return self._holder(table).read(table)
+
+    def read_for_parsing(self, table: str) -> DataFrame:
+        return self._holder(table).read_for_parsing(table)
+
+    def stored_schema(self, table: str) -> StructType:
+        return self._holder(table).stored_schema(table)
+
+    def _holder(self, table: str) -> Source:
+        return self._billing if table in BILLING_TABLES else self._others

@@ -20,11 +20,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isDirectory()
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to `folder` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     files, location = _resolve(spark, path)
     return files.getContentSummary(location).getLength()
@@ -50,6 +45,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies below it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
+
+
 def depth_of(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of `path`."""
     files, location = _resolve(spark, path)

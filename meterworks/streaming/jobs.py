@@ -26,10 +26,7 @@ def watch_stale_jobs(logs: DataFrame, now: datetime, output: str, max_age: timed
     The clock follows the logs, which must come in time order, and ends at `now`; later logs are ignored. A job's
     logs form sessions with `max_age` as the gap, and each session that the watermark closes is one silence.
     """
-    spark = logs.sparkSession
-    # Every task folds its own logs into sessions before the shuffle, so a busy job does not fill one task.
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    clock = Ticks(spark, f"{output}/ticks/stale_jobs_clock")
+    clock = Ticks(logs.sparkSession, f"{output}/ticks/stale_jobs_clock")
     # Spark closes a session when the watermark reaches its end, but a silence must exceed the limit: hence the
     # microsecond. Watermarks count milliseconds, so the watermark trails by one and the last tick leads by one.
     event_time = (F.col("modified_at") + F.lit(_MICROSECOND)).cast("timestamp").alias("event_time")

@@ -10,27 +10,35 @@ from meterworks import storage
 from meterworks.functions.times import instant
 from meterworks.operators.frames import one_row
 from meterworks.periods import EPOCH
+from meterworks.session import SHUFFLE_PARTITIONS, fixed_partitions
 from meterworks.sinks.tables import read_table
 from meterworks.sinks.versioned import VersionedTable
 
 
-def _catch_up(writer: DataStreamWriter, output: str, name: str) -> None:
-    checkpointed = writer.option("checkpointLocation", f"{output}/checkpoints/{name}")
-    checkpointed.trigger(availableNow=True).start().awaitTermination()
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, output: str, name: str) -> None:
+    writer = writer.option("checkpointLocation", f"{output}/checkpoints/{name}").trigger(availableNow=True)
+    # A stream copies the session when it starts, and keeps that number of state stores for good.
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, fixed_partitions(spark))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+    query.awaitTermination()
 
 
 def append_to_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a stream to the Parquet table `<output>/<name>` exactly once, and return that table."""
-    path = f"{output}/{name}"
-    _catch_up(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), output, name)
-    return read_table(rows.sparkSession, path, rows.schema)
+    spark, path = rows.sparkSession, f"{output}/{name}"
+    _catch_up(spark, rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), output, name)
+    return read_table(spark, path, rows.schema)
 
 
 def for_each_batch(
     rows: DataFrame, output: str, name: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
     """Hand each batch and its number to `apply`, which must be safe to repeat: after a crash, the last batch is."""
-    _catch_up(rows.writeStream.outputMode(mode).foreachBatch(apply), output, name)
+    _catch_up(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(apply), output, name)
 
 
 class Ticks:

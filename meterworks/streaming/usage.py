@@ -81,7 +81,7 @@ def watch_missing_hours(
 
 
 def count_record_quality(lines: DataFrame, output: str, disorder: timedelta = 24 * ONE_HOUR) -> DataFrame:
-    """Keep `<output>/record_quality`: per feed and hour of arrival, all lines, the malformed and those lacking metadata.
+    """Keep `<output>/record_quality`: each feed's lines, malformed lines and lines without metadata by arrival hour.
 
     The open hour is counted too. An hour's state is dropped once arrivals are `disorder` past it.
     """

@@ -13,12 +13,13 @@ from xml.parsers.expat import ExpatError
 from meterworks.queries import sql
 from tests.support import NOW, read_rows, run_sql
 
-LIMIT = timedelta(seconds=600)
+SECOND = timedelta(seconds=1)
+LIMIT = 600 * SECOND
 
 
 def csv_fields(line: str) -> list[str] | None:
     """The fields by Python's own reader, or None if the line ends inside quoting."""
-    stand_ins = {"\n": "", "\r": ""}
+    stand_ins = {"\n": "\ue000", "\r": "\ue001"}
     *fields, last = next(csv.reader([line.translate(str.maketrans(stand_ins)) + ",end"]))
     restore = str.maketrans({new: old for old, new in stand_ins.items()})
     return [field.translate(restore) for field in fields] if last == "end" else None
@@ -54,7 +55,8 @@ def logs(data_dir: str) -> list[SimpleNamespace]:
     for log in rows:
         root = _root(log.xml)
         log.malformed = root is None
-        elements = [] if log.malformed else [node for node in root.getElementsByTagName("message") if not node.namespaceURI]
+        named_message = [] if log.malformed else root.getElementsByTagName("message")
+        elements = [node for node in named_message if not node.namespaceURI]
         jobs = [] if log.malformed else _children(root, None, "Job")
         log.name = _attribute(jobs[0], "name") if jobs else None
         log.messages = [_message(*numbered) for numbered in enumerate(elements, 1)]
@@ -122,7 +124,9 @@ def job_failure_alerts(data_dir: str):
         log = history[job][-1]
         subject = f"The {log.name} job failed in the server meter01.example at 10:40:00"
         body = "\n\r".join(error.report for error in log.errors)
-        yield from ((job, member, "meterworks@meter01.example", subject, body, len(log.errors)) for member in recipients)
+        yield from (
+            (job, member, "meterworks@meter01.example", subject, body, len(log.errors)) for member in recipients
+        )
 
 
 def finding_kinds(data_dir: str) -> dict[str, list[str]]:
@@ -162,7 +166,7 @@ def job_failure_episodes(data_dir: str):
                 episode.append(log)
             elif episode:
                 started = episode[0].modified_at
-                recovery = (log.modified_at, (log.modified_at - started) // timedelta(seconds=1)) if log else (None, None)
+                recovery = (log.modified_at, (log.modified_at - started) // SECOND) if log else (None, None)
                 yield job, episode[0].path, started, episode[-1].modified_at, len(episode), *recovery
                 episode = []
 
@@ -231,4 +235,6 @@ def stream_job_errors(data_dir: str):
 def stream_stale_jobs(data_dir: str):
     for job, history in logs_by_job(data_dir).items():
         times = [log.modified_at for log in history if log.modified_at <= NOW]
-        yield from ((job, last, last + LIMIT) for last, then in itertools.pairwise([*times, NOW]) if then - last > LIMIT)
+        yield from (
+            (job, last, last + LIMIT) for last, then in itertools.pairwise([*times, NOW]) if then - last > LIMIT
+        )

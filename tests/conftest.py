@@ -44,7 +44,9 @@ def source_of(spark, tmp_path_factory):
     """Builds a source from rows given per table; other tables are empty, but for a default configuration."""
 
     def build(**tables) -> TableFolder:
-        return TableFolder(spark, write_tables(tmp_path_factory.mktemp("tables"), **{"config_docs": CONFIG_DOCS} | tables))
+        return TableFolder(
+            spark, write_tables(tmp_path_factory.mktemp("tables"), **{"config_docs": CONFIG_DOCS} | tables)
+        )
 
     return build
 

@@ -13,9 +13,9 @@ from tests.support import NOW, config_docs
 
 MICROSECOND, SECOND, HOUR, DAY = (timedelta(**{unit: 1}) for unit in ("microseconds", "seconds", "hours", "days"))
 
-ACCOUNTS = ["a_web", "a_web  ", " a_web", "A_web", "web", "\nweb", 'b,"x_web', "c\t", "", "  ", "é", "😀", "￮", None]
+ACCOUNTS = ["a_web", "a_web  ", " a_web", "A_web", "web", "\nweb", 'b,"x_web', "c\t", "", "  ", "é", "😀", "\uffee", None]
 RATE_CODES = ["VCPUHR", "VCPUHR  ", "VCPUHR", "vcpuhr", "M,EM", "", None]
-SERVERS = ["srv-prd-1", "srv-prd-1  ", "srv-PRD-2", 'srv-prd-"3', "srv-prd\n4", "s,5", "😀", "￮", "", " ", None]
+SERVERS = ["srv-prd-1", "srv-prd-1  ", "srv-PRD-2", 'srv-prd-"3', "srv-prd\n4", "s,5", "😀", "\uffee", "", " ", None]
 FEEDS = {
     "s1_NORTH_nova": "nova_compute",
     "s2_NORTH_nova": "nova_compute",
@@ -40,7 +40,9 @@ def _billing(pick: random.Random) -> dict:
         return None if pick.random() < 0.04 else datetime(day.year, day.month, day.day) + offset
 
     def charge() -> tuple[dict, date, date | None]:
-        day = pick.choice([date(2023, 12, 31), date(2024, 1, 15), date(2024, 2, 1), date(2024, 2, 28), date(2024, 2, 29)])
+        day = pick.choice(
+            [date(2023, 12, 31), date(2024, 1, 15), date(2024, 2, 1), date(2024, 2, 28), date(2024, 2, 29)]
+        )
         shared = {
             "load_tracking_uid": pick.choice([-1, 1, 2, 2**40]),
             "account_code": pick.choice(ACCOUNTS),
@@ -87,13 +89,16 @@ def _billing(pick: random.Random) -> dict:
 
 
 def _usage_text(pick: random.Random, day: date, hour: int) -> str:
-    start = pick.choice([f"{hour:02d}:00:00"] * 12 + [f'"{hour:02d}:00":00', "24:00:00", f"{hour}:05:00", "", " 01:00:00"])
+    start = pick.choice(
+        [f"{hour:02d}:00:00"] * 12 + [f'"{hour:02d}:00":00', "24:00:00", f"{hour}:05:00", "", " 01:00:00"]
+    )
+    servers = ['"srv-1"', "srv-1", '"srv,""2"x"', '""', "s\\", '"srv-prd-1"']
     tags = [
         ("ACCOUNT_CODE", pick.choice(['"a_web"', "a_web", '"b,""x_web"', '""', '"SERVER"'])),
-        (pick.choice(["SERVER", '"SERVER"', '"SER"VER']), pick.choice(['"srv-1"', "srv-1", '"srv,""2"x"', '""', "s\\"])),
+        (pick.choice(["SERVER", '"SERVER"', '"SER"VER']), pick.choice(servers)),
         (pick.choice(["ActionInProgress"] * 6 + ['""ActionInProgress', "ActionInProgress "]), 'a"b'),
         (pick.choice(["NetworkZone"] * 6 + ['",NetworkZone,"', '"x"",NetworkZone,""y"']), f'"{pick.choice(REGIONS)}"'),
-        pick.choice([("TemplateName", '"t\r\n "'), ("Note", "TemplateName"), ("TemplateName", "")]),
+        pick.choice([("TemplateName", '"t\r\n\u2028"'), ("Note", "TemplateName"), ("TemplateName", "")]),
     ]
     tags = pick.sample(tags, pick.choice([0, 4, 5])) if pick.random() < 0.2 else tags
     units = ["1", "2.5", "-0.00001", '"3"', "999999999999.99999"] * 3 + ["1.", "1e3", "٣", "1.000001", "1\n", ""]
@@ -108,7 +113,9 @@ def _usage_text(pick: random.Random, day: date, hour: int) -> str:
         *(part for pair in measures for part in pair),
     ]
     line = ",".join(fields)
-    return pick.choice([line] * 12 + [line[: pick.randrange(len(line))], f"{line},", f"{line},SERVER", "", " \t", ",,,"])
+    return pick.choice(
+        [line] * 12 + [line[: pick.randrange(len(line))], f"{line},", f"{line},SERVER", "", " \t", ",,,"]
+    )
 
 
 def _usage(pick: random.Random) -> list[dict]:
@@ -118,7 +125,9 @@ def _usage(pick: random.Random) -> list[dict]:
             hours = [hour for hour in range(24) for _ in range(pick.choice([0, 1, 1, 1, 1, 2, 1, 1, 1, 1, 1, 9]))]
             lines = [(hour, _usage_text(pick, day, hour)) for hour in hours]
             for number, (hour, line) in enumerate(lines + lines[:3]):
-                delay = pick.choice([HOUR / 2] * 5 + [2 * HOUR, 2 * HOUR - MICROSECOND, -MICROSECOND, -3 * DAY, 2 * DAY])
+                delay = pick.choice(
+                    [HOUR / 2] * 5 + [2 * HOUR, 2 * HOUR - MICROSECOND, -MICROSECOND, -3 * DAY, 2 * DAY]
+                )
                 arrived = datetime(day.year, day.month, day.day, hour) + delay
                 key = {"process": process, "feed": feed, "file_date": day, "line_no": 3 * number}
                 rows.append(key | {"line": line, "arrived_at": arrived})
@@ -142,7 +151,9 @@ def _uploads(pick: random.Random, usage: list[dict]) -> list[dict]:
                     "feed": feed,
                     "file_name": pick.choice([f"{day:%Y%m%d}.txt"] * 20 + odd_names),
                     "delivered_at": day_end + delay,
-                    "content": pick.choice([whole, f"{whole}\n", f"{whole}\n\n", whole[:300], "", "\n", "\r", "a\r\r\n"]),
+                    "content": pick.choice(
+                        [whole, f"{whole}\n", f"{whole}\n\n", whole[:300], "", "\n", "\r", "a\r\r\n"]
+                    ),
                 }
             )
     return rows + rows[:10]
@@ -151,7 +162,9 @@ def _uploads(pick: random.Random, usage: list[dict]) -> list[dict]:
 def _listing(pick: random.Random) -> list[dict]:
     entries = dict.fromkeys(["collectors", "upload", "logs", "logs/quiet", "upload/consolidation_nova_compute"], True)
     entries |= {"upload/consolidation_backups": False, "upload/consolidation_backups/under_a_file": True, "top": False}
-    entries |= {"upload/consolidation_nova_compute/stray.lock": False, "upload/consolidation_nova_compute/a b%41é": True}
+    entries |= {
+        "upload/consolidation_nova_compute/stray.lock": False, "upload/consolidation_nova_compute/a b%41é": True
+    }
     entries |= {"upload2": True, "upload2/x": False, "upload/consolidation_nova_compute/a b%41é/.x:y ": False}
     for feed, process in FEEDS.items():
         for directory in (f"collectors/{process}/{feed}", f"upload/consolidation_{process}/{feed}"):
@@ -160,7 +173,8 @@ def _listing(pick: random.Random) -> list[dict]:
             entries |= {f"{directory}/{day:%Y%m%d}.txt": pick.random() < 0.1 for day in pick.sample(USAGE_DAYS, 8)}
             entries |= {f"{directory}/archive": True, f"{directory}/archive/unlisted/20240202.txt": False}
     return [
-        {"path": path, "is_dir": is_dir, "size_bytes": pick.choice([0, 7, 4096]), "modified_at": NOW - pick.random() * DAY}
+        {"path": path, "is_dir": is_dir}
+        | {"size_bytes": pick.choice([0, 7, 4096]), "modified_at": NOW - pick.random() * DAY}
         for path, is_dir in entries.items()
     ]
 
@@ -210,8 +224,11 @@ def _job_logs(pick: random.Random) -> list[dict]:
 
     def document() -> str:
         body = "".join(pick.choices(messages, [6, 2, 1, 1, 1, 1], k=pick.randrange(4)))
-        named = f'<?xml version="1.0" encoding="ISO-8859-1"?><Log><Job name="Jöb &amp; 1%s">{body}</Job><Job name="2"/></Log>'
-        others = [f"<Log><Job/>{body}</Log>", f'<message type="ERROR">{body}</message>', f"{named}x", named[:-3], "", " "]
+        declaration = '<?xml version="1.0" encoding="ISO-8859-1"?>'
+        named = f'{declaration}<Log><Job name="Jöb &amp; 1%s">{body}</Job><Job name="2"/></Log>'
+        others = [
+            f"<Log><Job/>{body}</Log>", f'<message type="ERROR">{body}</message>', f"{named}x", named[:-3], "", " "
+        ]
         return pick.choice([named] * 14 + others)
 
     limit = NOW - 600 * SECOND
@@ -220,7 +237,9 @@ def _job_logs(pick: random.Random) -> list[dict]:
     for job, moment in zip([job for job in JOBS if job not in ("quiet", "homeless")], newest):
         for number in pick.sample(range(1000), 90):
             rows.append({"path": f"logs/{job}/{number}.xml", "job_id": job, "modified_at": moment, "xml": document()})
-            moment -= pick.choice([0 * SECOND, 20 * SECOND, 300 * SECOND, 600 * SECOND, 600 * SECOND + MICROSECOND, HOUR])
+            moment -= pick.choice(
+                [0 * SECOND, 20 * SECOND, 300 * SECOND, 600 * SECOND, 600 * SECOND + MICROSECOND, HOUR]
+            )
     failing = f"<Log>{messages[4]}{messages[0]}{messages[5]}</Log>"
     return [
         *rows,
@@ -230,7 +249,7 @@ def _job_logs(pick: random.Random) -> list[dict]:
 
 
 def _requests(pick: random.Random) -> list[dict]:
-    minutes = ["202402282330", "202402290000", "202403010015", "202403041000", "202403100130", "202403100400", "202201010000"]
+    minutes = ["202402282330", "202402290000", "202403010015", "202403041000", "202403100130", "202403100400"]
     bad = [None, "", "202402300000", "202402012400", "202402010060", "000001010000", "202402010000\n", "２０２４０２０１００００"]
     clocks = [NOW, datetime(2024, 3, 1), datetime(2024, 1, 1, 23, 59, 59), datetime(2023, 3, 31, 12)]
     rows = [
@@ -243,11 +262,10 @@ def _requests(pick: random.Random) -> list[dict]:
             "hours_arg": pick.choice([None, "all_day", "up_to_now", "current_hour", "up_to_now", ""]),
             "feed": pick.choice([*FEEDS, "unknown", None]),
             "start_text": pick.choice(minutes * 4 + bad),
-            "end_text": pick.choice(minutes[:-1] * 4 + bad),
+            "end_text": pick.choice(minutes * 4 + bad),
         }
         for _ in range(900)
     ]
-    rows = [row | {"start_text": minutes[0]} if row["start_text"] == minutes[-1] else row for row in rows]
     ranges = [("202101010030", "202403040000"), ("000101010000", "000101010100"), ("999912312200", "999912312359")]
     rows += [
         {"tool": "hour_range", "requested_at": NOW, "feed": "_nova", "start_text": start, "end_text": end}

@@ -43,7 +43,9 @@ def region_block(block_type: str, **dates: str | None) -> dict:
 
 # The addresses are made up for the tests.
 CONFIG_DOCS = config_docs(
-    region_rules={"regions": [region_block("prod", NORTH="2024-01-01", SOUTH="2024-02-20"), region_block("lab", WEST=None)]},
+    region_rules={
+        "regions": [region_block("prod", NORTH="2024-01-01", SOUTH="2024-02-20"), region_block("lab", WEST=None)]
+    },
     mail_groups={
         "groups": [
             {"name": "MCS_checker", "members": ["metering@corp.example"]},
@@ -114,7 +116,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
     actual, expected = rows_of(actual), rows_of(expected)
     found, wanted = Counter(map(exact_part, actual)), Counter(map(exact_part, expected))
-    assert not found - wanted and not wanted - found, f"extra {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
+    extra, missing = list(found - wanted), list(wanted - found)
+    assert not extra and not missing, f"extra rows such as {extra[:3]}, missing rows such as {missing[:3]}"
     assert doubles(actual) == pytest.approx(doubles(expected), rel=1e-9, abs=1e-7)
 
 
@@ -135,7 +138,9 @@ def provider_lines(*names: str) -> list[dict]:
 
 def listed(*paths: str) -> list[dict]:
     """Listing rows; a path that ends in a slash is a directory."""
-    return [{"path": path.rstrip("/"), "is_dir": path.endswith("/"), "size_bytes": 0, "modified_at": NOW} for path in paths]
+    return [
+        {"path": path.rstrip("/"), "is_dir": path.endswith("/"), "size_bytes": 0, "modified_at": NOW} for path in paths
+    ]
 
 
 def upload(file_name: str, content: str, delivered_at: datetime, feed: str = "f1", **more) -> dict:
@@ -187,4 +192,6 @@ def detail_row(uid: int, line: int, account: str, rate_code: str, day: date, **m
 
 
 def ident_row(uid: int, line: int, number: int, value: str | None, load: int = 7) -> dict:
-    return {"load_tracking_uid": load, "detail_uid": uid, "detail_line": line, "ident_number": number, "ident_value": value}
+    return {
+        "load_tracking_uid": load, "detail_uid": uid, "detail_line": line, "ident_number": number, "ident_value": value
+    }

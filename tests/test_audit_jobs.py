@@ -60,14 +60,16 @@ def test_a_rerun_replaces_the_findings_and_withdraws_the_alert(spark, source_of,
 
     result = audits.run_usage_audit(one_feed(source_of, record("10:00:00")), run)
     assert result.status == audits.CLEAN
-    assert spark.read.parquet(f"{run.output}/findings").isEmpty() and spark.read.parquet(f"{run.output}/alerts").isEmpty()
+    assert spark.read.parquet(f"{run.output}/findings").isEmpty()
+    assert spark.read.parquet(f"{run.output}/alerts").isEmpty()
 
 
 def test_an_empty_file_is_delivered_and_an_empty_directory_is_a_feed(source_of, run):
     nova = "upload/consolidation_nova_compute"
     others = "upload/consolidation_backups/", "upload/consolidation_cinder_volume/"
     entries = [*others, f"{nova}/", f"{nova}/a/", f"{nova}/a/20240229.txt", f"{nova}/a/old/", f"{nova}/stray"]
-    assert audits.run_delivery_audit(source_of(file_listing=listed(*entries)), run, "PREMON", day=29).status == audits.CLEAN
+    result = audits.run_delivery_audit(source_of(file_listing=listed(*entries)), run, "PREMON", day=29)
+    assert result.status == audits.CLEAN
     result = audits.run_delivery_audit(source_of(file_listing=listed(*entries, f"{nova}/b/")), run, "02", 2024, 29)
     assert_same_rows(result.findings.select("path"), [(f"{nova}/b/20240229.txt",)])
     assert_same_rows(result.alerts.select("mail_group"), [("CSR_checker",)])
@@ -136,11 +138,13 @@ def test_one_broken_audit_does_not_keep_the_others_from_storing(spark, source_of
     Path(source.folder, "provider_lines.parquet").unlink()
     with pytest.raises(MissingInput):
         audits.run_all_audits(source, run)
-    assert Path(run.folder("outbox", "delivery"), "_SUCCESS").exists() and Path(run.folder("outbox", "jobs"), "_SUCCESS").exists()
+    assert Path(run.folder("outbox", "delivery"), "_SUCCESS").exists()
+    assert Path(run.folder("outbox", "jobs"), "_SUCCESS").exists()
 
 
 def test_the_history_keeps_its_rows_and_survives_a_stop(spark, source_of, stop_at, output):
-    source, history = source_of(provider_lines=provider_lines(FEED, "odd")), follow_up.UsageFindingHistory(spark, output)
+    source = source_of(provider_lines=provider_lines(FEED, "odd"))
+    history = follow_up.UsageFindingHistory(spark, output)
     history.record_audit(source, DayRange.of("2024-02-01"), run=1)
     first = file_states(output)
     stop_at("findings_history")

@@ -95,7 +95,9 @@ def test_unreadable_lines_and_unmatchable_charges_are_quarantined(spark, worked_
     billing_export.validate_export(billing_export.export_rows(worked_example, "2018-03-01", "%"), output)
     assert_same_rows(spark.read.parquet(f"{output}/export_quarantine").select("status"), [("unclosed_quote",)])
     billing_tables.reconcile_charges(worked_example, output)
-    assert_same_rows(spark.read.parquet(f"{output}/unmatchable_charges").select("side", "detail_uid"), [("detail", 103)])
+    assert_same_rows(
+        spark.read.parquet(f"{output}/unmatchable_charges").select("side", "detail_uid"), [("detail", 103)]
+    )
 
 
 def test_the_drill_down_filters_are_optional(worked_example):
@@ -154,6 +156,13 @@ def test_the_extract_checks_types_before_writing(spark, worked_example, tmp_path
     assert not Path(output).exists()
 
 
+def test_the_extract_never_overwrites_its_source(worked_example):
+    before = file_states(worked_example.folder)
+    with pytest.raises(InvalidArgument):
+        billing_tables.extract_billing_tables(worked_example, f"file://{worked_example.folder}/")
+    assert file_states(worked_example.folder) == before
+
+
 def test_a_copy_that_does_not_add_up_is_refused(worked_example):
     summary = worked_example.read("bill_summary")
     for copy in (summary.where("period = 2"), summary.withColumn("money_value", F.abs("money_value"))):

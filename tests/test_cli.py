@@ -36,7 +36,8 @@ pytestmark = pytest.mark.usefixtures("spark")
     ids=lambda value: value[0] if isinstance(value, list) else "",
 )
 def test_commands(data_dirs, output, command, status, written):
-    assert main([*command, "--tables", data_dirs["empty"], "--output", output, "--now", "2024-03-04T11:40+01:00"]) == status
+    common = ["--tables", data_dirs["empty"], "--output", output, "--now", "2024-03-04T11:40+01:00"]
+    assert main([*command, *common]) == status
     assert Path(output, written).exists() if written else not Path(output).exists()
 
 
@@ -47,5 +48,6 @@ def test_hours_keep_the_minutes_of_the_start(output):
 
 
 def test_a_usage_tree_is_loaded(spark, tmp_path, output):
-    assert main(["load-usage", write_files(tmp_path / "tree", {"p/f/20240201.txt": "a,b,c,d\n"}), "--output", output]) == 0
+    root = write_files(tmp_path / "tree", {"p/f/20240201.txt": "a,b,c,d\n"})
+    assert main(["load-usage", root, "--output", output]) == 0
     assert spark.read.parquet(f"{output}/usage_records").first().start_time == "d"

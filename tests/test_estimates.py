@@ -24,7 +24,9 @@ def test_active_servers(spark, data_dir):
         WHERE day IS NOT NULL GROUP BY GROUPING SETS (day, month, ()) HAVING count(*) > 0
         """,
     )
-    estimates = {(level, start): servers for level, start, servers in billing.approx_active_servers(spark, data_dir).collect()}
+    estimates = {
+        (level, start): servers for level, start, servers in billing.approx_active_servers(spark, data_dir).collect()
+    }
     assert len(estimates) == len(counts)
     assert all(abs(estimates[level, start] - servers) <= max(3, 0.05 * servers) for level, start, servers in counts)
 
@@ -78,7 +80,9 @@ def test_frequent_identifiers(spark, data_dir):
 
 
 def test_frequent_identifiers_among_far_more_values_than_are_tracked(spark):
-    value = "CASE WHEN id % 50 = 0 THEN 'just in' WHEN id % 101 = 1 THEN 'just out' WHEN id > 196000 THEN '' ELSE string(id) END"
+    value = """
+        CASE WHEN id % 50 = 0 THEN 'just in' WHEN id % 101 = 1 THEN 'just out' WHEN id > 196000 THEN ''
+        ELSE string(id) END"""
     tags = spark.range(200_000, numPartitions=8).selectExpr("'SERVER' AS ident_name", f"{value} AS ident_value")
     counts = tags.groupBy("ident_name", "ident_value").agg(F.count("*"), F.lit(200_000)).collect()
     assert_frequent(frequent_values(tags).collect(), counts)

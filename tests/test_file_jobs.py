@@ -94,6 +94,14 @@ def test_a_bad_date_or_an_absent_input_stops_the_split(source_of, output):
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize("text_input", ["", "route=prod/earlier.txt"])
+def test_the_split_neither_overwrites_its_input_nor_reads_its_output(source_of, tmp_path, text_input):
+    folder = write_files(tmp_path, {"route=prod/earlier.txt": "NORTH"})
+    with pytest.raises(InvalidArgument):
+        split_usage(source_of(), "2024-02-29", folder, folder, f"{folder}/{text_input}")
+    assert (tmp_path / "route=prod/earlier.txt").exists()
+
+
 def test_a_stored_split_equals_a_fresh_one_at_every_log_date(spark, data_dirs, stop_at, output):
     tables = TableFolder(spark, data_dirs["odd"])
     lines, rules, store = tables.read("usage_lines"), inputs.region_rules(tables), StoredSplit(spark, output)
@@ -115,7 +123,9 @@ def test_a_stored_split_equals_a_fresh_one_at_every_log_date(spark, data_dirs, s
 
 
 def test_loading_a_tree_again_replaces_its_days_on_both_sides(spark, tmp_path, output):
-    skipped = dict.fromkeys(["p/f/20240230.txt", "p/f/20240201.txt.part", "p/f/old/20240203.txt", "p/20240204.txt"], "a,b,c,d")
+    skipped = dict.fromkeys(
+        ["p/f/20240230.txt", "p/f/20240201.txt.part", "p/f/old/20240203.txt", "p/20240204.txt"], "a,b,c,d"
+    )
     first = {"p/f/20240201.txt": 'a,"b,",c,d\r\n\n"cut\n', "p/_g +%41/20240202.txt": "1,2,3,4\nshort"}
     counts = ingest.ingest_usage_tree(spark, write_files(tmp_path / "first", first | skipped), output)
     assert_same_rows(counts, [("p", "f", FIRST, 3, 1, 2), ("p", "_g +%41", SECOND, 2, 1, 1)])
@@ -144,7 +154,9 @@ def test_metered_totals_replace_only_the_days_they_cover(spark, source_of, outpu
 def test_malformed_logs_are_quarantined_by_path(spark, source_of, output):
     logs = [job_log("a", "good", NOW, "<message>hello</message>"), job_log("a", "cut", NOW, xml="<Log>")]
     assert_same_rows(ingest.flatten_job_logs(source_of(job_logs=logs), output).select("message_text"), [("hello",)])
-    assert_same_rows(spark.read.parquet(f"{output}/log_messages/status=quarantined").select("path"), [("logs/a/cut.xml",)])
+    assert_same_rows(
+        spark.read.parquet(f"{output}/log_messages/status=quarantined").select("path"), [("logs/a/cut.xml",)]
+    )
 
 
 def test_a_wide_and_deep_tree_is_listed_completely(spark, tmp_path, output):

@@ -27,7 +27,7 @@ def evaluate(spark, lines, *columns) -> dict:
 def test_every_short_line_is_read_as_python_reads_it(spark):
     lines = ["".join(chars) for length in range(8) for chars in itertools.product('ab",', repeat=length)]
     pick = random.Random(0)
-    pieces = ['"', '""', ",", ",", "a", "b", "ab", '"ab"', '",ab,', '",b,', "\\", " ", "\n", "\r", "😀", " ", "$1"]
+    pieces = ['"', '""', ",", ",", "a", "b", "ab", '"ab"', '",ab,', '",b,', "\\", " ", "\n", "\r", "😀", "\u2028", "$1"]
     lines += ["".join(pick.choices(pieces, k=pick.randrange(25))) for _ in range(10_000)]
     line = F.col(LINE)
     found = evaluate(
@@ -64,8 +64,10 @@ def test_a_tag_name_that_would_need_quoting_is_refused(spark):
 def test_damaged_json_is_judged_as_python_judges_it(spark):
     whole = '{"a": [1.5e3, -0, true, null, {"b": "x\\n\\u00e9"}], "provider_name": "n\\u005fnova", "c": {"d": {}}}'
     pick = random.Random(0)
-    inserts = [*'{}[]",:\\ \t\n\f0-+.e\'/', "NaN", "/**/", '"provider_name": 1,', '"_seal": [],', "\x00", "﻿", "}]}"]
-    lines = {whole, "[]", "null", '{"provider_name": "a"}]}', '{"provider_name": {"k": 1, "k": 2}}', '{"unreadable": 1}'}
+    inserts = [*'{}[]",:\\ \t\n\f0-+.e\'/', "NaN", "/**/", '"provider_name": 1,', '"_seal": [],', "\x00", "\ufeff", "}]}"]
+    lines = {
+        whole, "[]", "null", '{"provider_name": "a"}]}', '{"provider_name": {"k": 1, "k": 2}}', '{"unreadable": 1}'
+    }
     lines |= {'{"provider_name": 1e999}', '{"provider_name": 1' + "0" * 50 + "}", '{"provider_name": ""}', '"", {}'}
     for at in range(len(whole) + 1):
         lines |= {whole[:at], whole[at:], whole[:at] + whole[at + 1 :]}
@@ -73,7 +75,8 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
     providers = classify_providers(spark.createDataFrame([(line,) for line in lines], "line string"))
     for row in providers.collect():
         fault = brute_force.provider_fault(row.line)
-        assert (row.parse_error, row.provider_name) == (fault, None if fault else json.loads(row.line)["provider_name"]), row.line
+        name = None if fault else json.loads(row.line)["provider_name"]
+        assert (row.parse_error, row.provider_name) == (fault, name), row.line
 
 
 @pytest.mark.parametrize("more", [0, 100])
@@ -90,12 +93,16 @@ def test_names_are_found_literally_and_anywhere(spark, odd, more):
 
 
 def test_content_splits_at_lf_and_crlf_only(spark):
-    expected = {"": [], "\n": [""], "a": ["a"], "a\r\nb\n": ["a", "b"], "a\n\n": ["a", ""], "a\r\r\nb\r": ["a\r", "b\r"]}
+    expected = {
+        "": [], "\n": [""], "a": ["a"], "a\r\nb\n": ["a", "b"], "a\n\n": ["a", ""], "a\r\r\nb\r": ["a\r", "b\r"]
+    }
     assert evaluate(spark, expected, content_lines(F.col(LINE))) == expected
 
 
 def test_only_real_dates_name_a_daily_file(spark):
-    wrong = ["20180231.txt", "20183112.txt", "00000101.txt", "20240201.TXT", "20240201.txt\n", "2024021.txt", "20240201_txt"]
+    wrong = [
+        "20180231.txt", "20183112.txt", "00000101.txt", "20240201.TXT", "20240201.txt\n", "2024021.txt", "20240201_txt"
+    ]
     expected = dict.fromkeys(wrong) | {"20240229.txt": date(2024, 2, 29)}
     assert evaluate(spark, expected, times.daily_file_date(F.col(LINE))) == expected
 
@@ -113,11 +120,15 @@ def test_amounts_are_cut_toward_zero(spark):
 
 def test_the_mean_of_the_largest_rates_is_exact(spark):
     largest = Decimal("9999999999.99999999")
-    rates = spark.createDataFrame([(-largest,), (-largest,), (Decimal("1e-8") - largest,), (None,)], "rate decimal(18,8)")
+    rates = spark.createDataFrame(
+        [(-largest,), (-largest,), (Decimal("1e-8") - largest,), (None,)], "rate decimal(18,8)"
+    )
     assert rates.agg(amounts.mean_rate(F.col("rate"))).first()[0] == Decimal("1e-8") - largest
 
 
-@pytest.mark.parametrize(("steps", "nearest"), [([1, 2], 2), ([-1, -2], -2), ([1, 1, 2], 1), ([-1, -2, -2], -2), ([0], 0)])
+@pytest.mark.parametrize(
+    ("steps", "nearest"), [([1, 2], 2), ([-1, -2], -2), ([1, 1, 2], 1), ([-1, -2, -2], -2), ([0], 0)]
+)
 def test_a_mean_can_go_to_the_nearest_instead(spark, steps, nearest):
     rates = spark.createDataFrame([(step * Decimal("1e-8"),) for step in steps], "rate decimal(18,8)")
     assert rates.agg(amounts.mean_rate(F.col("rate"), half_up=True)).first()[0] == nearest * Decimal("1e-8")

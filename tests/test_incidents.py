@@ -43,7 +43,9 @@ def test_one_fault_is_one_incident(spark):
         {"audit": "usage", "kind": "invalid_provider", "feed": "odd"},
         {"audit": "usage", "kind": "malformed_input", "line_no": 3},
     ]
-    feeds = spark.createDataFrame([("p", feed) for feed in ("a_NORTH", "b_NORTH", "c_NORTH", "d_SOUTH")], ["process", "feed"])
+    feeds = spark.createDataFrame(
+        [("p", feed) for feed in ("a_NORTH", "b_NORTH", "c_NORTH", "d_SOUTH")], ["process", "feed"]
+    )
     attributed = incidents.attribute_findings(spark.createDataFrame(findings, COLUMNS), feeds, NOW)
     summary = incidents.summarize_incidents(incidents.assign_incidents(attributed))
     assert_same_rows(
@@ -62,7 +64,9 @@ def test_one_fault_is_one_incident(spark):
 def test_no_finding_is_lost_or_counted_twice(spark, data_dir, output):
     found = follow_up.group_incidents(TableFolder(spark, data_dir), AuditRun(output, "run", NOW)).collect()
     kinds = finding_kinds(data_dir)
-    kinds["usage"] = [kind for (kind,) in run_sql(data_dir, sql.with_shared_tables("SELECT kind FROM usage_findings"))[1]]
+    kinds["usage"] = [
+        kind for (kind,) in run_sql(data_dir, sql.with_shared_tables("SELECT kind FROM usage_findings"))[1]
+    ]
     members = spark.read.parquet(f"{output}/incident_findings")
     assert_same_rows(members.select("audit", "kind"), [(audit, kind) for audit in kinds for kind in kinds[audit]])
     assert_same_rows(members.groupBy("incident_id").count(), [(row.incident_id, row.finding_count) for row in found])

@@ -48,7 +48,8 @@ def test_risk_depends_neither_on_a_runs_own_log_nor_on_later_ones(spark, data_di
     def risks(scored) -> dict:
         return {row.path: row.risk for row in scored.collect() if row.path in paths}
 
-    assert risks(learning.score_failure_risk(blanked, TRAINED_AT, output)) == risks(jobs.job_failure_risk(spark, data_dirs["odd"]))
+    original = risks(jobs.job_failure_risk(spark, data_dirs["odd"]))
+    assert original and risks(learning.score_failure_risk(blanked, TRAINED_AT, output)) == original
 
 
 def squared_distances(vectors: np.ndarray, labels: np.ndarray) -> dict:
@@ -60,13 +61,16 @@ def test_segments_are_settled_and_no_worse_than_grouping_by_largest_code(spark,
     spent = """
         SELECT account_code, rate_code, sum(money_value) FROM summaries
         WHERE account_code IS NOT NULL AND rate_code IS NOT NULL AND money_value > 0 GROUP BY ALL"""
-    amounts = {(account, code): money for account, code, money in run_sql(data_dirs[tables], sql.with_shared_tables(spent))[1]}
+    _, totals = run_sql(data_dirs[tables], sql.with_shared_tables(spent))
+    amounts = {(account, code): money for account, code, money in totals}
     codes = sorted({code for _, code in amounts})
     rows = learning.segment_accounts(TableFolder(spark, data_dirs[tables]), output).collect()
     assert sorted(row.account_code for row in rows) == sorted({account for account, _ in amounts})
     assert all(row.money == sum(amounts.get((row.account_code, code), 0) for code in codes) for row in rows)
 
-    vectors = np.array([[float(amounts.get((row.account_code, code), 0) / row.money) for code in codes] for row in rows])
+    vectors = np.array(
+        [[float(amounts.get((row.account_code, code), 0) / row.money) for code in codes] for row in rows]
+    )
     labels, own = np.array([row.segment for row in rows]), np.array([row.distance for row in rows])
     to_means = squared_distances(vectors, labels)
     assert sorted(to_means) == list(range(len(to_means))) and len(to_means) <= 6

@@ -63,9 +63,10 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, large, setting
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_is_exact_and_balanced(spark, large, settings, how):
+@pytest.mark.parametrize("value", ["id div 7", "0"], ids=["different rows", "copies"])
+def test_a_salted_join_is_exact_and_balanced(spark, large, settings, how, value):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    left = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id div 6 AS a")
+    left = spark.range(903).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", f"{value} AS a")
     right = spark.range(300).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id AS b")
     salted = salted_join(left, right, ["key"], how, rows_per_salt=5)
     assert_same_rows(salted, left.join(right, "key", how))
@@ -81,7 +82,8 @@ def test_the_previous_row_is_found_across_hours(spark):
 
 def test_one_long_range_is_expanded_by_many_tasks(spark):
     copies = numbered_copies(spark.range(1), F.lit(1_000_001), "number")
-    assert tuple(copies.agg(F.count_distinct("number"), F.count("*"), F.max("number")).first()) == (1_000_001, 1_000_001, 1_000_000)
+    numbers = copies.agg(F.count_distinct("number"), F.count("*"), F.max("number")).first()
+    assert tuple(numbers) == (1_000_001, 1_000_001, 1_000_000)
     assert largest_task_share(copies) < 0.3
 
 

@@ -11,7 +11,9 @@ from meterworks.errors import MissingInput
 from meterworks.periods import DayRange
 from meterworks.plans import audits, inputs
 from meterworks.plans.audits import AuditRun
-from meterworks.sources import Database, RawFiles, TableFolder
+from meterworks.plans.billing_export import export_rows
+from meterworks.plans.month_end_close import close_month
+from meterworks.sources import Combined, Database, RawFiles, TableFolder
 from meterworks.sources.schemas import schema_of
 from tests.support import CONFIG_DOCS, NOW, assert_same_rows, job_file, job_log, record, write_files
 
@@ -86,6 +88,19 @@ def test_uploads_and_configuration_are_read_whole(installation):
         installation.read("bill_summary")
 
 
+def test_a_month_is_closed_from_raw_files_and_separate_billing_tables(spark, installation, data_dirs, output):
+    billing = TableFolder(spark, data_dirs["tiny"])
+    stages = close_month(Combined(billing, installation), "2024-03-04", "%", output).select("stage", "row_count")
+    exported = export_rows(billing, "2024-03-04", "%").count()
+    absent_files, absent_processes, faulty_lines, missing_hours = 27, 2 * 29, 2, 1 + 28 * 24
+    assert dict(stages.collect()) == {
+        "collect": 1,
+        "delivery_audit": absent_files + absent_processes,
+        "usage_audit": absent_files + faulty_lines + missing_hours,
+        "export": exported,
+    }
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     root = write_files(tmp_path, {f"{FEED}/20240201.txt": "".join(f"{number}\n" for number in range(1, 3001))})
@@ -109,7 +124,9 @@ def test_a_database_table_is_read_by_ranges_over_several_connections(spark, data
     monkeypatch.setattr(DataFrameReader, "options", note)
     monkeypatch.setattr(DataFrameReader, "load", serve)
     # The address and the user are made up for the test.
-    database = Database(spark, "jdbc:example://db", {"user": "reader"}, {"detail_idents": "BILLING.TAGS"}, connections=4)
+    database = Database(
+        spark, "jdbc:example://db", {"user": "reader"}, {"detail_idents": "BILLING.TAGS"}, connections=4
+    )
     rows = database.read("detail_idents")
     assert rows.columns == idents.columns
     assert_same_rows(rows, idents)

@@ -30,7 +30,9 @@ START = datetime(2024, 2, 1)
 
 # Per stream: its table, the column by which that must arrive (None for any order), and how to run it.
 STREAMS = {
-    "stream_collect_files": ("upload_files", None, lambda rows, tables, now, output: deliveries.collect_files(rows, output)),
+    "stream_collect_files": (
+        "upload_files", None, lambda rows, tables, now, output: deliveries.collect_files(rows, output)
+    ),
     "stream_route_records": (
         "usage_lines",
         None,
@@ -59,7 +61,9 @@ STREAMS = {
     "stream_job_errors": (
         "job_logs",
         None,
-        lambda rows, tables, now, output: jobs.report_job_errors(rows, active_jobs(inputs.job_documents(tables)), output),
+        lambda rows, tables, now, output: jobs.report_job_errors(
+            rows, active_jobs(inputs.job_documents(tables)), output
+        ),
     ),
     "stream_month_to_date_charges": (
         "bill_summary",
@@ -109,7 +113,9 @@ def test_a_resumed_stream_loses_and_repeats_nothing(spark, data_dirs, tmp_path,
     result = run(landing.add(*parts[3]), tables, NOW, output)
 
     stated = name in sql.stated_queries()
-    assert_same_rows(result, run_sql(data_dir, sql.statement(name))[1] if stated else getattr(brute_force, name)(data_dir))
+    assert_same_rows(
+        result, run_sql(data_dir, sql.statement(name))[1] if stated else getattr(brute_force, name)(data_dir)
+    )
 
 
 def test_a_gap_is_raised_when_its_hour_closes_and_never_withdrawn(spark, source_of, tmp_path, output):
