@@ -83,7 +83,8 @@ def _store_with_digest(run: AuditRun, audit: str, findings: DataFrame, subject:
 
 def usage_findings(source: Source, days: DayRange, hours: range = range(24)) -> DataFrame:
     """What the usage audit finds in a source, without storing it."""
-    return audit_usage(inputs.providers(source), source.read("file_listing"), inputs.usage_lines(source), days, hours)
+    listing, lines = source.read("file_listing"), inputs.usage_lines(source, days)
+    return audit_usage(inputs.providers(source), listing, lines, days, hours)
 
 
 def run_usage_audit(

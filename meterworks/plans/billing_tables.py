@@ -100,9 +100,11 @@ class RateTotals:
 
     def merge(self, summary: DataFrame) -> None:
         """Add trimmed summaries of whole loads, skipping those applied before. Only their periods are rewritten."""
-        fresh = summary.join(self.applied_loads(), "load_tracking_uid", "left_anti")
         version = self._totals.next_version()
-        self._loads.commit(fresh.select("load_tracking_uid").distinct(), version)
+        offered = summary.select("load_tracking_uid").distinct()
+        self._loads.commit(offered.join(self.applied_loads(), "load_tracking_uid", "left_anti"), version)
+        # Going by the record keeps out a load that reaches a live source between the two reads.
+        fresh = summary.join(self._loads.read_versions([version]), "load_tracking_uid", "left_semi")
         per_load = fresh.groupBy(*ACCOUNT_RATE, F.col("load_tracking_uid").alias("last_load_uid")).agg(
             F.count("*").alias("row_count"),
             F.sum("resource_units").alias("units"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from meterworks import storage
 from meterworks.errors import MissingInput
-from meterworks.functions.times import within
 from meterworks.operators import metering
 from meterworks.operators.job_logs import log_messages
 from meterworks.operators.listing import describe_entries
@@ -56,8 +55,7 @@ def total_metered_usage(source: Source, output: str, days: DayRange | None = Non
 
     Incomplete lines go to `<output>/incomplete_lines`. Both are stored by file date and replace the days covered.
     """
-    lines = inputs.usage_lines(source)
-    with cached(metering.tally_usage(lines.where(within(F.col("file_date"), days)) if days else lines)) as tally:
+    with cached(metering.tally_usage(inputs.usage_lines(source, days))) as tally:
         tables = {
             f"{output}/metered_usage": metering.metered_totals(tally),
             f"{output}/incomplete_lines": metering.incomplete_lines(tally),

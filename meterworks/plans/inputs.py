@@ -6,7 +6,7 @@ from meterworks.operators.charges import in_periods, trimmed
 from meterworks.operators.identifiers import named_identifiers
 from meterworks.operators.job_logs import read_job_files
 from meterworks.operators.providers import checked_feeds, classify_providers
-from meterworks.periods import Period
+from meterworks.periods import DayRange, Period
 from meterworks.sources import Source
 from meterworks.sources.configuration import MailGroups, RegionRules, read_mail_groups, read_region_rules
 
@@ -25,8 +25,9 @@ def identifiers(source: Source) -> DataFrame:
     return named_identifiers(trimmed(source.read("detail_idents")), trimmed(source.read("ident_names")))
 
 
-def usage_lines(source: Source) -> DataFrame:
-    return source.read("usage_lines")
+def usage_lines(source: Source, days: DayRange | None = None) -> DataFrame:
+    """The usage lines of the given file dates, or of all."""
+    return source.read_usage(days) if days else source.read("usage_lines")
 
 
 def providers(source: Source) -> DataFrame:

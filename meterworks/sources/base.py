@@ -3,8 +3,11 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterworks.functions.times import within
+from meterworks.periods import DayRange
 from meterworks.session import configure
 from meterworks.sources.schemas import BILLING_TABLES
 
@@ -23,6 +26,10 @@ class Source(ABC):
         """The same rows as `read`, laid out for a job that spends its time parsing their text."""
         return self.read(table)
 
+    def read_usage(self, days: DayRange) -> DataFrame:
+        """The usage lines of those file dates, reading as little of the other days as the source allows."""
+        return self.read("usage_lines").where(within(F.col("file_date"), days))
+
     def stored_schema(self, table: str) -> StructType:
         """The columns and types that the source really holds."""
         return self.read(table).schema
@@ -41,6 +48,9 @@ class Combined(Source):
     def read_for_parsing(self, table: str) -> DataFrame:
         return self._holder(table).read_for_parsing(table)
 
+    def read_usage(self, days: DayRange) -> DataFrame:
+        return self._others.read_usage(days)
+
     def stored_schema(self, table: str) -> StructType:
         return self._holder(table).stored_schema(table)
 

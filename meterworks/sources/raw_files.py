@@ -10,8 +10,8 @@ from meterworks.errors import MissingInput
 from meterworks.functions.text import path_depth
 from meterworks.functions.times import daily_file_date, instant
 from meterworks.operators.frames import no_rows, one_column
-from meterworks.operators.joins import lookup_join
 from meterworks.periods import EPOCH, DayRange, compact_day
+from meterworks.session import materialize
 from meterworks.sources.base import Source
 from meterworks.sources.crawl import crawl
 from meterworks.sources.schemas import COLLECTOR_TREE, JOB_FILE_TREE, LOG_TREE, SCHEMAS, UPLOAD_TREE, schema_of
@@ -50,12 +50,13 @@ def _scan_lines(spark: SparkSession, paths: list[str], **options) -> DataFrame:
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Add `line_no`, counted from 1 in each file. Lines are numbered split by split, so no task holds a whole file."""
     earlier_splits = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("count").over(earlier_splits), F.lit(0)).alias("lines_before")
-    offsets = lines.groupBy("uri", "split").count().select("uri", "split", lines_before)
-    in_split = Window.partitionBy("uri", "split").orderBy("scan_order")
+    lines_before = F.sum("count").over(earlier_splits).alias("lines_before")
+    later_splits = materialize(lines.groupBy("uri", "split").count().select("uri", "split", lines_before).dropna())
+    in_split = F.row_number().over(Window.partitionBy("uri", "split").orderBy("scan_order"))
     return (
-        lookup_join(lines.withColumn("scan_order", F.monotonically_increasing_id()), offsets, ["uri", "split"])
-        .withColumn("line_no", F.col("lines_before") + F.row_number().over(in_split))
+        lines.withColumn("scan_order", F.monotonically_increasing_id())
+        .join(later_splits, ["uri", "split"], "left")
+        .withColumn("line_no", F.coalesce("lines_before", F.lit(0)) + in_split)
         .drop("scan_order", "lines_before")
     )
 
@@ -110,6 +111,9 @@ class RawFiles(Source):
             raise MissingInput(f"an installation's files hold no table {table}")
         return readers[table]().select(schema_of(table).names)
 
+    def read_usage(self, days: DayRange) -> DataFrame:
+        return self._usage_lines(days).select(schema_of("usage_lines").names)
+
     @cached_property
     def _listing(self) -> DataFrame:
         trees = [tree for tree in (COLLECTOR_TREE, UPLOAD_TREE, JOB_FILE_TREE, LOG_TREE) if self._has(tree)]
@@ -121,10 +125,10 @@ class RawFiles(Source):
     def _has(self, tree: str) -> bool:
         return storage.exists(self.spark, f"{self.root}/{tree}")
 
-    def _usage_lines(self) -> DataFrame:
+    def _usage_lines(self, days: DayRange | None = None) -> DataFrame:
         if not self._has(COLLECTOR_TREE):
             return no_rows(self.spark, SCHEMAS["usage_lines"])
-        return _number_lines(read_usage_tree(self.spark, f"{self.root}/{COLLECTOR_TREE}"))
+        return _number_lines(read_usage_tree(self.spark, f"{self.root}/{COLLECTOR_TREE}", days))
 
     def _provider_lines(self) -> DataFrame:
         return _number_lines(_scan_lines(self.spark, [_existing(self.spark, self.provider_file)]))

@@ -5,9 +5,8 @@ from pyspark.sql.types import StructType
 
 from meterworks import storage
 from meterworks.errors import MissingInput
-from meterworks.sinks.tables import read_table
 from meterworks.sources.base import Source
-from meterworks.sources.schemas import SCHEMAS
+from meterworks.sources.schemas import SCHEMAS, schema_of
 
 # Spark gives a scan task at least this many bytes, so a smaller table than this per core leaves cores idle.
 _BYTES_PER_SCAN_TASK = 4 * 2**20
@@ -24,7 +23,8 @@ class TableFolder(Source):
         self.folder = str(folder).rstrip("/")
 
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self._path(table), SCHEMAS[table])
+        schema = schema_of(table)
+        return self.spark.read.schema(schema).parquet(storage.literal(self._path(table))).selectExpr(*schema.names)
 
     def read_for_parsing(self, table: str) -> DataFrame:
         """Deals a small table out to all cores. A large one has splits enough and is parsed where it is read."""

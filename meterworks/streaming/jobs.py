@@ -5,13 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import instant
-from meterworks.operators.frames import union_all
 from meterworks.operators.job_logs import MAX_LOG_AGE, log_findings
 from meterworks.operators.joins import lookup_join
-from meterworks.streaming.runner import Ticks, append_to_table, append_until
-
-_MICROSECOND, _MILLISECOND = timedelta(microseconds=1), timedelta(milliseconds=1)
+from meterworks.streaming.runner import ClockedStream, append_to_table, interval
 
 
 def report_job_errors(logs: DataFrame, active_jobs: DataFrame, output: str) -> DataFrame:
@@ -23,20 +19,16 @@ def report_job_errors(logs: DataFrame, active_jobs: DataFrame, output: str) -> D
 def watch_stale_jobs(logs: DataFrame, now: datetime, output: str, max_age: timedelta = MAX_LOG_AGE) -> DataFrame:
     """Append to `<output>/stale_jobs` one alert for each time a job writes no log for more than `max_age`.
 
-    The clock follows the logs, which must come in time order, and ends at `now`; later logs are ignored. A job's
-    logs form sessions with `max_age` as the gap, and each session that the watermark closes is one silence.
+    The clock follows the logs, which must come in time order, and ends at `now`; later logs wait for a later run.
+    A job's logs form sessions with `max_age` as the gap, and each session that the watermark closes is one silence.
     """
-    clock = Ticks(logs.sparkSession, f"{output}/ticks/stale_jobs_clock")
-    # Spark closes a session when the watermark reaches its end, but a silence must exceed the limit: hence the
-    # microsecond. Watermarks count milliseconds, so the watermark trails by one and the last tick leads by one.
-    event_time = (F.col("modified_at") + F.lit(_MICROSECOND)).cast("timestamp").alias("event_time")
-    written = logs.where(F.col("modified_at") <= instant(now)).select("job_id", "modified_at", event_time)
-    silences = (
-        union_all([written, clock.stream()])
-        .withWatermark("event_time", "1 millisecond")
-        .groupBy("job_id", F.session_window("event_time", f"{max_age // _MICROSECOND} microseconds"))
+    # Spark closes a session when the watermark reaches its end, but a silence must exceed the limit.
+    event_time = (F.col("modified_at") + F.lit(timedelta(microseconds=1))).cast("timestamp").alias("event_time")
+    stream = ClockedStream(logs.sparkSession, output, "stale_jobs", now)
+    return stream.append(
+        stream.paced(logs.select("job_id", "modified_at", event_time), logs.select("modified_at"), lag=timedelta(0))
+        .groupBy("job_id", F.session_window("event_time", interval(max_age)))
         .agg(F.max("modified_at").alias("last_log_at"))
         .dropna(subset="last_log_at")
         .select("job_id", "last_log_at", (F.col("last_log_at") + F.lit(max_age)).alias("stale_at"))
     )
-    return append_until(silences, output, "stale_jobs", clock, now + _MILLISECOND)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterworks import storage
@@ -15,6 +16,11 @@ from meterworks.sinks.tables import read_table
 from meterworks.sinks.versioned import VersionedTable
 
 
+def interval(duration: timedelta) -> str:
+    """A duration in the form that watermarks and windows take."""
+    return f"{duration // timedelta(microseconds=1)} microseconds"
+
+
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, output: str, name: str) -> None:
     writer = writer.option("checkpointLocation", f"{output}/checkpoints/{name}").trigger(availableNow=True)
     # A stream copies the session when it starts, and keeps that number of state stores for good.
@@ -48,7 +54,7 @@ class Ticks:
     how late it has become.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = "event_time timestamp"):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._table = VersionedTable(spark, path, schema)
 
     def stream(self) -> DataFrame:
@@ -59,21 +65,35 @@ class Ticks:
         versions = self._table.versions()
         return EPOCH + timedelta(microseconds=versions[-1]) if versions else None
 
-    def add(self, now: datetime, rows: DataFrame | None = None) -> None:
-        """Emit `rows`, or else the time itself, unless the clock has been at `now` before."""
+    def add(self, now: datetime, rows: DataFrame) -> None:
+        """Emit `rows`, unless the clock has been at `now` before."""
         last = self.last_time()
-        if last is not None and last >= now:
-            return
-        if rows is None:
-            rows = one_row(self._table.spark).select(instant(now).cast("timestamp").alias("event_time"))
-        self._table.commit(rows, (now - EPOCH) // timedelta(microseconds=1))
-
-
-def append_until(rows: DataFrame, output: str, name: str, clock: Ticks, now: datetime) -> DataFrame:
-    """As `append_to_table`, then move `clock` to `now` and append what that closes.
-
-    The backlog goes first: a clock that ran ahead of it would make its rows late.
-    """
-    append_to_table(rows, output, name)
-    clock.add(now)
-    return append_to_table(rows, output, name)
+        if last is None or last < now:
+            self._table.commit(rows, (now - EPOCH) // timedelta(microseconds=1))
+
+
+class ClockedStream:
+    """A stream that appends to `<output>/<name>` as windows close, by a clock that ends this run at `now`."""
+
+    def __init__(self, spark: SparkSession, output: str, name: str, now: datetime):
+        self._output, self._name, self._now = output, name, now
+        self._ticks = Ticks(spark, f"{output}/ticks/{name}_clock", "event_time timestamp")
+
+    def paced(self, events: DataFrame, arrivals: DataFrame, lag: timedelta) -> DataFrame:
+        """`events` under a watermark on `event_time` that trails the clock by `lag`, whatever their own times.
+
+        The clock follows `arrivals`, a stream of one column of times, but never passes `now`. Spark goes by the
+        slowest of its inputs' watermarks, so events dated ahead wait in the state and close nothing early. The rows
+        that carry the clock are null in all other columns.
+        """
+        clock = arrivals.select(F.least(arrivals[0], instant(self._now)).cast("timestamp").alias("event_time"))
+        # Both inputs get the ticks: after a restart, one that has seen no row would hold the watermark back.
+        ticks, inputs = self._ticks.stream(), [(events, "0 seconds"), (clock, interval(lag))]
+        return union_all(union_all([rows, ticks]).withWatermark("event_time", delay) for rows, delay in inputs)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Work off the backlog, then move the clock to `now`. The other order would make the backlog late."""
+        append_to_table(rows, self._output, self._name)
+        tick = one_row(rows.sparkSession).select(instant(self._now).cast("timestamp").alias("event_time"))
+        self._ticks.add(self._now, tick)
+        return append_to_table(rows, self._output, self._name)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import each_hour, hour_start, instant
+from meterworks.functions.times import each_hour, hour_start
 from meterworks.operators.findings import MALFORMED_INPUT, MISSING_METADATA
 from meterworks.operators.frames import dealt_out, distinct_values, is_one_of, union_all
 from meterworks.operators.quarantine import accepted, with_status
@@ -22,11 +22,7 @@ from meterworks.operators.routing import route_by_file_date
 from meterworks.periods import ONE_HOUR, HourRange
 from meterworks.sinks.versioned import AppendTable, MergeTable
 from meterworks.sources.configuration import RegionRules
-from meterworks.streaming.runner import Ticks, append_to_table, append_until, for_each_batch
-
-
-def _interval(duration: timedelta) -> str:
-    return f"{int(duration.total_seconds())} seconds"
+from meterworks.streaming.runner import ClockedStream, Ticks, append_to_table, for_each_batch, interval
 
 
 def route_records(lines: DataFrame, rules: RegionRules, output: str) -> DataFrame:
@@ -48,13 +44,9 @@ def watch_missing_hours(
     An hour closes `closes_after` its start, by the arrival times of the lines, which must come in arrival order,
     and at last by `now`. A record that arrives later withdraws nothing; the batch audit takes it into account.
     Only the first run uses `start`: later ones go on from the `now` of the run before.
-
-    Every expected feed hour opens a window by a tick. Spark closes windows by the slowest of its inputs'
-    watermarks, which is that of the arrivals, so neither those ticks nor records dated ahead can close one early.
+    Every expected feed hour opens a window by a tick, so feeds that never send are noticed too.
     """
-    spark = lines.sparkSession
-    clock = Ticks(spark, f"{output}/ticks/missing_hours_clock")
-    expected = Ticks(spark, f"{output}/ticks/expected_hours", "process string, feed string, hour int")
+    expected = Ticks(lines.sparkSession, f"{output}/ticks/expected_hours", "process string, feed string, hour int")
     since = expected.last_time() or start
     if since <= now:
         expected.add(now, dealt_out(feeds).withColumn("hour", each_hour(HourRange.of(since, now))))
@@ -62,22 +54,15 @@ def watch_missing_hours(
     opens = hour_start(F.col("hour"))
     in_time = hourly_records(lines).where(F.col("arrived_at") < opens + F.lit(closes_after))
     evidence = union_all([expected.stream().withColumn("met", F.lit(False)), in_time.withColumn("met", F.lit(True))])
-    arrivals = lines.select(F.least("arrived_at", instant(now)).cast("timestamp").alias("event_time"))
-    evidence = evidence.select(*FEED, "met", opens.cast("timestamp").alias("event_time"))
-    # Both inputs get the clock's ticks: after a restart, one that has seen no row would hold the watermark back.
-    ticks = clock.stream()
-    events = [
-        union_all([evidence, ticks]).withWatermark("event_time", "0 seconds"),
-        union_all([arrivals, ticks]).withWatermark("event_time", _interval(closes_after - ONE_HOUR)),
-    ]
-    gaps = (
-        union_all(events)
+    events = evidence.select(*FEED, "met", opens.cast("timestamp").alias("event_time"))
+    stream = ClockedStream(lines.sparkSession, output, "missing_hours", now)
+    return stream.append(
+        stream.paced(events, lines.select("arrived_at"), lag=closes_after - ONE_HOUR)
         .groupBy(*FEED, F.window("event_time", "1 hour"))
         .agg(F.bool_or("met").alias("met"))
         .where(~F.col("met"))
         .select(*FEED, F.col("window.start").cast("timestamp_ntz").alias("hour_start"))
     )
-    return append_until(gaps, output, "missing_hours", clock, now)
 
 
 def count_record_quality(lines: DataFrame, output: str, disorder: timedelta = 24 * ONE_HOUR) -> DataFrame:
@@ -95,7 +80,7 @@ def count_record_quality(lines: DataFrame, output: str, disorder: timedelta = 24
     updates = (
         inspect_lines(lines)
         .select(*FEED, problem, F.col("arrived_at").cast("timestamp").alias("event_time"))
-        .withWatermark("event_time", _interval(disorder))
+        .withWatermark("event_time", interval(disorder))
         .groupBy(*FEED, F.window("event_time", "1 hour"))
         .agg(*(count.alias(name) for name, count in counts.items()))
         .select(*FEED, window_start.alias("window_start"), *counts, window_start.cast("date").alias("arrival_date"))

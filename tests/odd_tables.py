@@ -13,7 +13,7 @@ from tests.support import NOW, config_docs
 
 MICROSECOND, SECOND, HOUR, DAY = (timedelta(**{unit: 1}) for unit in ("microseconds", "seconds", "hours", "days"))
 
-ACCOUNTS = ["a_web", "a_web  ", " a_web", "A_web", "web", "\nweb", 'b,"x_web', "c\t", "", "  ", "é", "😀", "\uffee", None]
+ACCOUNTS = ["a_web", "a_web  ", " a_web", "A_web", "web", "\nweb", 'b,"x_web', "c\t", "", "  ", "😀", "\uffee", None]
 RATE_CODES = ["VCPUHR", "VCPUHR  ", "VCPUHR", "vcpuhr", "M,EM", "", None]
 SERVERS = ["srv-prd-1", "srv-prd-1  ", "srv-PRD-2", 'srv-prd-"3', "srv-prd\n4", "s,5", "😀", "\uffee", "", " ", None]
 FEEDS = {

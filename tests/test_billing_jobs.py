@@ -1,6 +1,7 @@
 """What the billing jobs write, and how they behave when rerun, stopped or given bad input."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterworks.errors import ControlTotalMismatch, InvalidArgument, SchemaMismatch, StageFailed
 from meterworks.operators.billing_checks import control_totals
+from meterworks.operators.billing_report import invoice_lines, validate_export
 from meterworks.operators.charges import trimmed
 from meterworks.periods import Period
 from meterworks.plans import billing_export, billing_tables, inputs, month_end_close
@@ -71,6 +73,17 @@ def test_the_export_of_a_worked_example(worked_example, output):
     assert read_text(f"{output}/export") == []
 
 
+def test_a_repeated_account_is_read_back_once(worked_example):
+    rows = billing_export.export_rows(worked_example, "2018-03-01", "%")
+    assert_same_rows(
+        invoice_lines(validate_export(rows)),
+        [
+            ("A1", 1, "CPU", 40, Decimal("0.375"), Decimal("12.50"), 2),
+            ("A1", 2, "MEM", 4, 0, Decimal("-1.23"), 2),
+        ],
+    )
+
+
 def test_the_export_is_ordered_by_account_across_its_files(spark, data_dirs, settings, output):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = billing_export.export_month_end(TableFolder(spark, data_dirs["small"]), "2024-03-04", "%", output).collect()

@@ -64,7 +64,9 @@ def test_a_tag_name_that_would_need_quoting_is_refused(spark):
 def test_damaged_json_is_judged_as_python_judges_it(spark):
     whole = '{"a": [1.5e3, -0, true, null, {"b": "x\\n\\u00e9"}], "provider_name": "n\\u005fnova", "c": {"d": {}}}'
     pick = random.Random(0)
-    inserts = [*'{}[]",:\\ \t\n\f0-+.e\'/', "NaN", "/**/", '"provider_name": 1,', '"_seal": [],', "\x00", "\ufeff", "}]}"]
+    inserts = [
+        *'{}[]",:\\ \t\n\f0-+.e\'/', "NaN", "/**/", '"provider_name": 1,', '"_seal": [],', "\x00", "\ufeff", "}]}"
+    ]
     lines = {
         whole, "[]", "null", '{"provider_name": "a"}]}', '{"provider_name": {"k": 1, "k": 2}}', '{"unreadable": 1}'
     }

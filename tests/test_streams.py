@@ -141,8 +141,8 @@ def test_a_silence_is_raised_once_and_only_past_the_limit(spark, tmp_path, outpu
         return sorted((row.job_id, (row.last_log_at - START).seconds) for row in alerts.collect())
 
     assert alerts_at(600, ("gone", 0), ("steady", 0)) == []
-    assert alerts_at(601, ("steady", 600)) == [("gone", 0)]
-    assert alerts_at(9000) == [("gone", 0), ("steady", 600)]
+    assert alerts_at(601, ("steady", 600), ("ahead of the clock", 5000)) == [("gone", 0)]
+    assert alerts_at(9000) == [("ahead of the clock", 5000), ("gone", 0), ("steady", 600)]
 
 
 def test_replayed_input_changes_neither_records_nor_quarantine(spark, tmp_path, output):
