@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterworks import storage
 from meterworks.functions.times import instant
-from meterworks.operators.frames import one_row
+from meterworks.operators.frames import one_row, union_all
 from meterworks.periods import EPOCH
 from meterworks.session import SHUFFLE_PARTITIONS, fixed_partitions
 from meterworks.sinks.tables import read_table
