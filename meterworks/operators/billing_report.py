@@ -15,7 +15,7 @@ from meterworks.operators.charges import (
     keyed_summary,
 )
 from meterworks.operators.frames import with_computed
-from meterworks.operators.identifiers import LINE, exportable, pack_identifiers
+from meterworks.operators.identifiers import exportable, pack_identifiers
 from meterworks.operators.joins import lookup_join, narrowed_to
 from meterworks.session import materialize
 
@@ -66,8 +66,7 @@ def last_detail_lines(summary: DataFrame, detail: DataFrame) -> DataFrame:
 def _identify(last_lines: DataFrame, identifiers: DataFrame, how: str) -> DataFrame:
     """Pack the identifiers of the last lines only. The load is no join key: a line gives a row per load tagging it."""
     last_lines, keys = materialize(last_lines), ["detail_uid", "detail_line"]
-    tagged = last_lines.join(narrowed_to(exportable(identifiers), last_lines, keys), keys, how)
-    return pack_identifiers(tagged, per=[*ACCOUNT_PERIOD, *LINE])
+    return last_lines.join(pack_identifiers(narrowed_to(exportable(identifiers), last_lines, keys)), keys, how)
 
 
 def month_end_report(
@@ -105,7 +104,7 @@ def export_coverage(
     """
     lines = _identify(last_detail_lines(summary, detail), identifiers, "left")
     carried = lines.groupBy(*ACCOUNT_PERIOD).agg(
-        F.bool_or(F.col("num_identifiers") > 0).alias("identified"),
+        F.bool_or(F.isnotnull("num_identifiers")).alias("identified"),
         F.count_if(F.col("identifiers").like(identifier_pattern)).alias("export_rows"),
     )
     billed = summary.groupBy(*ACCOUNT_PERIOD).agg(total("money_value").alias("money"))

@@ -32,11 +32,11 @@ def exportable(identifiers: DataFrame, excluded: Sequence[str] = (ACCOUNT_CODE,)
     return identifiers.where(F.col("ident_name").isNotNull() & ~F.col("ident_name").isin(*excluded))
 
 
-def pack_identifiers(identifiers: DataFrame, per: Sequence[str] = tuple(LINE)) -> DataFrame:
+def pack_identifiers(identifiers: DataFrame) -> DataFrame:
     """A counted list of `name,"value"` per line, ordered by number and value. Null values are counted, not listed."""
     item = F.concat("ident_name", F.lit(","), quoted(F.col("ident_value")))
-    return identifiers.groupBy(*per).agg(
-        F.count("ident_number").alias("num_identifiers"),
+    return identifiers.groupBy(*LINE).agg(
+        F.count("*").alias("num_identifiers"),
         packed_list(item, "ident_number", "ident_value").alias("identifiers"),
     )
 

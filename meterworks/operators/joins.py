@@ -31,16 +31,14 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
 def narrowed_to(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
-    """Drop rows that cannot join `wanted`, a stored table with numeric keys, before anything is shuffled.
+    """The rows whose numeric keys are in `wanted`, a stored table; as few as possible of the others are shuffled.
 
-    The range of the first key always becomes a scan filter. If `wanted` counts no more than `max_broadcast` rows,
-    its keys are also broadcast and every other row goes; beyond that, the join that follows does the rest.
+    The range of the first key always becomes a scan filter. The keys are broadcast if `wanted` counts no more than
+    `max_broadcast` rows, and joined by shuffle otherwise.
     """
     count, lowest, highest = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-    in_range = rows.where(F.col(keys[0]).between(F.lit(lowest), F.lit(highest)))
-    if count > max_broadcast:
-        return in_range
-    return in_range.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    in_range, wanted_keys = rows.where(F.col(keys[0]).between(F.lit(lowest), F.lit(highest))), wanted.select(*keys)
+    return in_range.join(F.broadcast(wanted_keys) if count <= max_broadcast else wanted_keys, list(keys), "left_semi")
 
 
 def salted_join(

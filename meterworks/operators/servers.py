@@ -45,9 +45,9 @@ def ownership_history(detail: DataFrame, identifiers: DataFrame) -> DataFrame:
 
 
 def billed_server_days(detail: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """A `server` and a `day` for each server tag and each day that its line has charges on; pairs may repeat."""
+    """A `server` and a `day` for each line's servers and each day that it has charges on; pairs may repeat."""
     line_days = detail.select(*LINE, F.col("start_date").cast("date").alias("day")).dropna(subset="day").distinct()
-    return lookup_join(tag_values(identifiers, SERVER, "server"), line_days, LINE).select("server", "day")
+    return lookup_join(_servers(identifiers), line_days, LINE).select("server", "day")
 
 
 def active_server_estimates(detail: DataFrame, identifiers: DataFrame) -> DataFrame:

@@ -118,11 +118,11 @@ def test_the_export_narrows_all_three_large_tables_in_their_scans(tables):
     assert "GreaterThanOrEqual(detail_uid" in idents
 
 
-@pytest.mark.parametrize(("max_broadcast", "kept"), [(3, [10, 15, 20]), (2, range(10, 21))])
-def test_keys_are_broadcast_only_up_to_a_counted_size(spark, large, max_broadcast, kept):
+@pytest.mark.parametrize("max_broadcast", [3, 2])
+def test_keys_are_broadcast_only_up_to_a_counted_size(spark, large, max_broadcast):
     narrowed = narrowed_to(spark.range(100), spark.range(10, 21, 5), ["id"], max_broadcast)
     assert ("Broadcast" in final_plan(narrowed)) == (max_broadcast == 3)
-    assert_same_rows(narrowed, [(key,) for key in kept])
+    assert_same_rows(narrowed, [(10,), (15,), (20,)])
 
 
 def test_the_usage_audit_reads_and_parses_the_lines_once(tables):
