@@ -157,7 +157,7 @@ def server_gap_spans(lines: DataFrame, days: DayRange) -> DataFrame:
     seen = (
         records.where(F.col("server") != "")
         .select(*FEED_DAY, "server", "hour", "line_no", tag(ACCOUNT_CODE).alias("account_code"))
-        .groupBy("hour", "server", *FEED_DAY)
+        .groupBy("server", *FEED_DAY, "hour")
         .agg(F.max("line_no").alias("line_no"), F.max_by("account_code", "line_no").alias("account_code"))
     )
     following = F.lead("hour").over(Window.partitionBy("server", *FEED).orderBy("hour"))
