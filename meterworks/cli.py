@@ -30,6 +30,17 @@ from meterworks.streaming import charges, deliveries, jobs, usage
 
 FAILED = 3
 
+STREAM_INPUTS = {
+    "collect-files": "upload_files",
+    "route-records": "usage_lines",
+    "record-quality": "usage_lines",
+    "first-arrivals": "usage_lines",
+    "missing-hours": "usage_lines",
+    "job-errors": "job_logs",
+    "stale-jobs": "job_logs",
+    "month-to-date": "bill_summary",
+}
+
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
     sources: list[Source] = []
@@ -96,8 +107,8 @@ def delivery_audit(spark: SparkSession, args: Namespace) -> int:
 
 def triage(spark: SparkSession, args: Namespace) -> int:
     """Find active jobs whose newest log is not in order."""
-    source, max_age = _source(spark, args), timedelta(seconds=args.max_age)
-    return _posted_status(source, args, audits.run_job_triage(source, _run(args), args.job_file, max_age))
+    source = _source(spark, args)
+    return _posted_status(source, args, audits.run_job_triage(source, _run(args), args.job_file, args.max_age))
 
 
 def audit_all(spark: SparkSession, args: Namespace) -> int:
@@ -132,28 +143,29 @@ def hours(spark: SparkSession, args: Namespace) -> None:
     write_hour_list(spark, args.start, args.end, args.output)
 
 
-_STREAMS: dict[str, Callable[[TableFolder, Callable, Namespace], object]] = {
-    "collect-files": lambda tables, read, args: deliveries.collect_files(read("upload_files"), args.output),
-    "route-records": lambda tables, read, args: usage.route_records(
-        read("usage_lines"), inputs.region_rules(tables), args.output
-    ),
-    "missing-hours": lambda tables, read, args: usage.watch_missing_hours(
-        read("usage_lines"), inputs.feeds(tables), args.since or args.now, args.now, args.output
-    ),
-    "record-quality": lambda tables, read, args: usage.count_record_quality(read("usage_lines"), args.output),
-    "first-arrivals": lambda tables, read, args: usage.drop_resent_lines(read("usage_lines"), args.output),
-    "stale-jobs": lambda tables, read, args: jobs.watch_stale_jobs(read("job_logs"), args.now, args.output),
-    "job-errors": lambda tables, read, args: jobs.report_job_errors(
-        read("job_logs"), active_jobs(inputs.job_documents(tables)), args.output
-    ),
-    "month-to-date": lambda tables, read, args: charges.track_month_to_date(read("bill_summary"), args.output),
-}
-
-
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Work off what has arrived since the stream last ran."""
-    tables = _table_folder(spark, args)
-    _STREAMS[args.name](tables, lambda table: tables.stream(table, args.files_per_batch), args)
+    """Work off what has arrived since the stream last ran, or keep it running."""
+    tables, output, every = _table_folder(spark, args), args.output, args.every
+    rows = tables.stream(STREAM_INPUTS[args.name], args.files_per_batch)
+    match args.name:
+        case "collect-files":
+            deliveries.collect_files(rows, output, every)
+        case "route-records":
+            usage.route_records(rows, inputs.region_rules(tables), output, every)
+        case "record-quality":
+            usage.count_record_quality(rows, output, every)
+        case "first-arrivals":
+            usage.drop_resent_lines(rows, output, every)
+        case "job-errors":
+            jobs.report_job_errors(rows, active_jobs(inputs.job_documents(tables)), output, every)
+        case "month-to-date":
+            charges.track_month_to_date(rows, output, every)
+        case _ if every is not None:
+            raise InvalidArgument(f"{args.name} reads the clock once per run; schedule it instead of using --every")
+        case "missing-hours":
+            usage.watch_missing_hours(rows, inputs.feeds(tables), args.since or args.now, args.now, output)
+        case "stale-jobs":
+            jobs.watch_stale_jobs(rows, args.now, output)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -166,6 +178,10 @@ def utc_time(text: str) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def seconds(text: str) -> timedelta:
+    return timedelta(seconds=int(text))
+
+
 def period(text: str) -> Period:
     return Period.containing(parse_day(f"{text}-01"))
 
@@ -219,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(triage)
     command.add_argument("--job-file", action="append", help="a path such as jobfiles/a.xml; by default all")
-    command.add_argument("--max-age", type=int, default=MAX_LOG_AGE.total_seconds(), help="in seconds")
+    command.add_argument("--max-age", type=seconds, default=MAX_LOG_AGE, help="in seconds")
 
     command = add(split)
     command.add_argument("--log-date", help="by default today")
@@ -231,7 +247,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("end", help="yyyyMMddHHmm")
 
     command = add(stream)
-    command.add_argument("name", choices=_STREAMS)
+    command.add_argument("name", choices=STREAM_INPUTS)
+    command.add_argument("--every", type=seconds, help="stay up and look for new input at this interval, in seconds")
     command.add_argument("--since", type=utc_time, help="the first hour that missing-hours watches")
     command.add_argument("--files-per-batch", type=int)
 

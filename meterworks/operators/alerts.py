@@ -26,6 +26,12 @@ from meterworks.operators.frames import column_or_null
 # The mail group that hears of each audit's findings.
 MAIL_GROUPS = {USAGE_AUDIT: "MCS_checker", DELIVERY_AUDIT: "CSR_checker", JOB_AUDIT: "Job_failures"}
 
+# The wording that recipients' mail filters rely on.
+MISSING_FILE_LINE = "File not found: %s"
+MISSING_DIRECTORY_LINE = "The path %s does not exist."
+JOB_FAILED_SUBJECT = "The %s job failed in the server %s at %s"
+JOB_ERROR_SEPARATOR = "\n\r"
+
 _TOPIC_COLUMNS = ("kind", "process", "feed", "job_id")
 
 
@@ -53,9 +59,7 @@ def audit_digest(findings: DataFrame, subject: str, location: str) -> DataFrame:
 
 def feed_delivery_digests(findings: DataFrame) -> DataFrame:
     """One alert per feed with undelivered files, and per absent process, with a line for each day."""
-    line = F.when(F.col("kind") == MISSING_FILE, F.format_string("File not found: %s", "path")).otherwise(
-        F.format_string("The path %s does not exist.", "path")
-    )
+    line = F.printf(F.when(F.col("kind") == MISSING_FILE, MISSING_FILE_LINE).otherwise(MISSING_DIRECTORY_LINE), "path")
     per_feed = findings.groupBy("kind", "process", "feed").agg(
         F.count("*").alias("finding_count"), _joined(line, "file_date", "\n").alias("lines")
     )
@@ -66,16 +70,17 @@ def feed_delivery_digests(findings: DataFrame) -> DataFrame:
 def job_alerts(findings: DataFrame, server: str, now: datetime) -> DataFrame:
     """One alert per failing job, with all its errors in order, and one per stale log or malformed document."""
     kind = F.col("kind")
+    errors = _joined(F.col("message"), "position", JOB_ERROR_SEPARATOR)
     cases = (
         findings.where(kind.isin(JOB_ERROR, STALE_LOG, MALFORMED_INPUT))
         .groupBy("kind", "job_id", "job_name", "path")
-        .agg(F.count("*").alias("finding_count"), _joined(F.col("message"), "position", "\n\r").alias("errors"))
+        .agg(F.count("*").alias("finding_count"), errors.alias("errors"))
     )
-    where_and_when = F.lit(f"in the server {server} at {now:%H:%M:%S}")
+    where_and_when = F.lit(server), F.lit(f"{now:%H:%M:%S}")
     subject = (
-        F.when(kind == JOB_ERROR, F.format_string("The %s job failed %s", or_none(F.col("job_name")), where_and_when))
-        .when(kind == STALE_LOG, F.format_string("The %s job has no recent log %s", "job_id", where_and_when))
-        .otherwise(F.format_string("Unreadable XML %s", where_and_when))
+        F.when(kind == JOB_ERROR, F.format_string(JOB_FAILED_SUBJECT, or_none(F.col("job_name")), *where_and_when))
+        .when(kind == STALE_LOG, F.format_string("%s is silent in the server %s at %s", "job_id", *where_and_when))
+        .otherwise(F.format_string("Unreadable XML in the server %s at %s", *where_and_when))
     )
     body = (
         F.when(kind == JOB_ERROR, F.col("errors"))

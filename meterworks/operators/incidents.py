@@ -3,7 +3,7 @@
 Each finding is given a likely cause, the subject that has it, and the hours it speaks of. Findings of one cause
 and subject whose hours overlap or nearly touch are one incident:
 
-    region_outage      hours in which most of a region's working feeds are silent together
+    site_outage        hours in which most of a region's working feeds are silent; regions are named <site>_<kind>
     feed_outage        a feed's other missing hours, absent and undelivered files, and its collecting job's faults
     bad_records        a feed's malformed lines and records without metadata
     absent_process     a delivery process without a directory
@@ -21,6 +21,7 @@ from meterworks.functions.times import hour_containing, hour_number, hour_of, ho
 from meterworks.operators.coverage import region_of
 from meterworks.operators.findings import JOB_AUDIT, JOB_ERROR, MISSING_DIRECTORY, MISSING_HOUR, USAGE_AUDIT
 from meterworks.operators.job_history import COLLECTOR_JOB_PREFIX, signature_of
+from meterworks.operators.job_logs import ERROR_REPORT
 from meterworks.operators.joins import lookup_join, without_keys
 from meterworks.operators.records import FEED
 
@@ -53,7 +54,7 @@ def _shared_silences(findings: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def _first_errors(findings: DataFrame) -> DataFrame:
-    text = F.regexp_replace("message", r"(?s)^Timestamp: .*? Message: ", "")
+    text = F.regexp_replace("message", "(?s)^" + ERROR_REPORT % (".*?", ""), "")
     errors = findings.where(F.col("kind") == JOB_ERROR)
     return errors.groupBy("job_id").agg(F.min_by(signature_of(text), "position").alias("first_error"))
 
@@ -72,7 +73,7 @@ def _topic() -> Column:
         .when(F.isnull("file_date"), topic("bad_configuration", F.lit("provider list")))
         .when(feed.isNull(), topic("absent_process", F.col("process")))
         .when(F.isnotnull("line_no"), topic("bad_records", feed))
-        .when(F.isnotnull("region"), topic("region_outage", F.col("region")))
+        .when(F.isnotnull("region"), topic("site_outage", F.substring_index("region", "_", 1)))
         .otherwise(topic("feed_outage", feed))
     )
 

@@ -22,6 +22,9 @@ from meterworks.sources.schemas import LOG_TREE
 
 JOB_NAMESPACE = "urn:example:jobs"
 
+# How an error is reported: its time and its text.
+ERROR_REPORT = "Timestamp: %s Message: %s"
+
 # Jobs run every five minutes, so a newest log older than this means that runs are being skipped.
 MAX_LOG_AGE = timedelta(seconds=600)
 
@@ -77,7 +80,7 @@ def log_findings(logs: DataFrame) -> DataFrame:
         "job_id",
         "job_name",
         F.when(F.col("malformed"), MALFORMED_INPUT).otherwise(JOB_ERROR).alias("kind"),
-        F.when(~F.col("malformed"), F.concat(F.lit("Timestamp: "), time, F.lit(" Message: "), text)).alias("message"),
+        F.when(~F.col("malformed"), F.format_string(ERROR_REPORT, time, text)).alias("message"),
     )
 
 

@@ -43,7 +43,7 @@ def production_region(rules: RegionRules, log_date: date) -> Column:
 
 
 def _lines_by_names_held(lines: DataFrame, rules: RegionRules, *keys: str) -> DataFrame:
-    """Lines counted per combination of names held. There are few combinations, so judging them afterwards is free."""
+    """Lines counted per combination of names held. There are few combinations, so the steps after it cost little."""
     held = with_computed(lines, held=names_contained(F.col("line"), rules.go_live))
     return held.groupBy(*keys, "file_date", "held").agg(F.count("*").alias("lines"))
 

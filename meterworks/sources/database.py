@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterworks.errors import MissingInput
+from meterworks.session import materialize
 from meterworks.sources.base import Source
 from meterworks.sources.schemas import BILLING_TABLES, schema_of
 
@@ -36,7 +37,9 @@ class Database(Source):
 
     def read(self, table: str) -> DataFrame:
         rows = self._reader(dbtable=self._relation(table), **self._ranges(table)).load()
-        return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in schema_of(table)])
+        typed = rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in schema_of(table)])
+        # Spark knows no size for a database table. A stored copy lets it see that the dictionary can be broadcast.
+        return typed if table in _RANGE_COLUMNS else materialize(typed)
 
     def stored_schema(self, table: str) -> StructType:
         return self._reader(dbtable=self._relation(table)).load().schema

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from meterworks import storage
 from meterworks.errors import MissingInput
-from meterworks.functions.text import path_depth
+from meterworks.functions.text import path_depth, path_name
 from meterworks.functions.times import daily_file_date, instant
-from meterworks.operators.frames import no_rows, one_column
+from meterworks.operators.frames import no_rows, one_column, with_computed
 from meterworks.periods import EPOCH, DayRange, compact_day
 from meterworks.session import materialize
 from meterworks.sources.base import Source
@@ -23,10 +23,12 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _path_below(spark: SparkSession, root: str, uri: Column) -> Column:
-    """The path of a scanned file relative to `root`, with its URI escapes resolved."""
-    above = f"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{storage.depth_of(spark, root)}}}/"
-    return F.url_decode(F.replace(F.regexp_replace(uri, above, ""), F.lit("+"), F.lit("%2B")))
+def _unescaped(uri: Column) -> Column:
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+
+
+def _name_at(depth: int) -> Column:
+    return F.get(F.split("path", "/"), depth)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,12 +38,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scan_lines(spark: SparkSession, paths: list[str], **options) -> DataFrame:
-    """Lines without their LF or CRLF, each with its file's URI and time and the offset of its file split."""
+    """Lines without their LF or CRLF, each with its file's URI, name and time and the offset of its file split."""
     scan = spark.read.text([storage.literal(path) for path in paths], lineSep="\n", **options)
     text = F.make_valid_utf8("value")
     return scan.select(
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
         F.col("_metadata.file_path").alias("uri"),
+        "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
     )
@@ -70,14 +73,14 @@ def read_usage_tree(spark: SparkSession, root: str, days: DayRange | None = None
     processes = storage.subfolders(spark, _existing(spark, root))
     # Naming the feed directories keeps those that start with a dot or an underscore, which a scan would hide.
     feeds = [feed for process in processes for feed in storage.subfolders(spark, process)]
-    lines = _scan_lines(spark, feeds or [root], recursiveFileLookup=True, pathGlobFilter=f"{dates}.txt")
-    names = F.split("path", "/")
-    return (
-        lines.withColumn("path", _path_below(spark, root, F.col("uri")))
-        .withColumns({"process": F.get(names, 0), "feed": F.get(names, 1)})
-        .withColumn("file_date", F.when(F.size(names) == 3, daily_file_date(F.get(names, 2))))
-        .where(F.col("file_date").isNotNull())
-    )
+    lines = _scan_lines(spark, feeds, recursiveFileLookup=True, pathGlobFilter=f"{dates}.txt")
+    # The path is taken apart anew for every line, so each step is cheap and is computed only once.
+    uri = F.col("uri")
+    in_feed_directory = F.substring_index(uri, "/", storage.qualified(spark, root).count("/") + 4) == uri
+    located = with_computed(lines.where(in_feed_directory), path=_unescaped(F.substring_index(uri, "/", -3)))
+    dated = with_computed(located, file_date=daily_file_date(F.col("file_name"))).dropna(subset="file_date")
+    feed_path = F.substring_index("path", "/", 2)
+    return dated.withColumns({"process": F.substring_index("path", "/", 1), "feed": path_name(feed_path)})
 
 
 class RawFiles(Source):
@@ -161,12 +164,9 @@ class RawFiles(Source):
             return no_rows(self.spark, "path string, modified_at timestamp_ntz, content string")
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
         files = reader.load(storage.literal(f"{self.root}/{tree}")).where(F.col("length") > 0)
+        uri, slashes_in_root = F.col("_metadata.file_path"), storage.qualified(self.spark, self.root).count("/")
         return files.select(
-            _path_below(self.spark, self.root, F.col("_metadata.file_path")).alias("path"),
+            _unescaped(F.regexp_replace(uri, f"^(?:[^/]*/){{{slashes_in_root + 1}}}", "")).alias("path"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
         )
-
-
-def _name_at(depth: int) -> Column:
-    return F.get(F.split("path", "/"), depth)

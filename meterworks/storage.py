@@ -50,12 +50,6 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
 
 
-def depth_of(spark: SparkSession, path: str) -> int:
-    """The number of names in the absolute form of `path`."""
-    files, location = _resolve(spark, path)
-    return files.makeQualified(location).depth()
-
-
 def literal(path: str) -> str:
     """Escape `path` so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

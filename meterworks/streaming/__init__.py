@@ -3,4 +3,7 @@
 Each takes a streaming DataFrame and an output folder, works off what has arrived, and returns its table. Progress
 is checkpointed in the output folder, so calling it again, after a schedule's pause or after a crash, goes on where
 it stopped and neither loses nor repeats a row.
+
+Given `every`, a job stays up instead and looks for new input at that interval until it is stopped. The two that
+watch for silence take the clock as an argument, so they are always run once per reading of it.
 """

@@ -1,5 +1,7 @@
 """Running charges, kept current while loads are posted."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def _add_charges(stored: DataFrame, posted: DataFrame) -> DataFrame:
     return daily.withColumn("money_to_date", F.sum("money").over(so_far))
 
 
-def track_month_to_date(summary: DataFrame, output: str) -> DataFrame:
+def track_month_to_date(summary: DataFrame, output: str, every: timedelta | None = None) -> DataFrame:
     """Keep `<output>/month_to_date`: each account's money per usage day and up to that day, however late a row is.
 
     A batch rewrites the periods it touches, as the table version of its own number. A batch whose version exists
@@ -36,5 +38,5 @@ def track_month_to_date(summary: DataFrame, output: str) -> DataFrame:
             posted = dated.dropna(subset="usage_date").groupBy(*_ACCOUNT_DAY).agg(total("money_value").alias("money"))
             charges.merge(posted, _add_charges, number)
 
-    for_each_batch(summary, output, "month_to_date", store)
+    for_each_batch(summary, output, "month_to_date", store, every)
     return table(summary).read()

@@ -1,5 +1,7 @@
 """Collecting daily files as they land."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from meterworks.operators.deliveries import collectable, stray_deliveries
@@ -10,7 +12,7 @@ from meterworks.streaming.runner import for_each_batch
 _DELIVERY = ["process", "feed", "file_name", "delivered_at"]
 
 
-def collect_files(uploads: DataFrame, output: str) -> DataFrame:
+def collect_files(uploads: DataFrame, output: str, every: timedelta | None = None) -> DataFrame:
     """Keep the collected table under `output` current, in whatever order deliveries come; return its files.
 
     It is the table that the batch collection writes. Deliveries with another name or process go to
@@ -22,5 +24,5 @@ def collect_files(uploads: DataFrame, output: str) -> DataFrame:
         AppendTable(batch.sparkSession, f"{output}/stray_deliveries", strays.schema).append_missing(strays, _DELIVERY)
         CollectedFiles(batch.sparkSession, output).collect(collectable(batch))
 
-    for_each_batch(uploads, output, "collected_files", store)
+    for_each_batch(uploads, output, "collected_files", store, every)
     return CollectedFiles(uploads.sparkSession, output).files()

@@ -10,10 +10,10 @@ from meterworks.operators.joins import lookup_join
 from meterworks.streaming.runner import ClockedStream, append_to_table, interval
 
 
-def report_job_errors(logs: DataFrame, active_jobs: DataFrame, output: str) -> DataFrame:
-    """Append the errors and the unreadable logs of every run of an active job to `<output>/job_findings`."""
-    findings = lookup_join(log_findings(logs), active_jobs, ["job_id"])
-    return append_to_table(findings.select("path", "position", "job_id", "kind", "message"), output, "job_findings")
+def report_job_errors(logs: DataFrame, active: DataFrame, output: str, every: timedelta | None = None) -> DataFrame:
+    """Append the errors and the unreadable logs of every run of the `active` jobs to `<output>/job_findings`."""
+    findings = lookup_join(log_findings(logs), active, ["job_id"])
+    return append_to_table(findings.drop("job_name"), output, "job_findings", every)
 
 
 def watch_stale_jobs(logs: DataFrame, now: datetime, output: str, max_age: timedelta = MAX_LOG_AGE) -> DataFrame:

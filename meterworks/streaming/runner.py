@@ -1,4 +1,4 @@
-"""Running a stream until it has caught up, and telling it the time."""
+"""Running a stream, and telling it the time."""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -21,8 +21,9 @@ def interval(duration: timedelta) -> str:
     return f"{duration // timedelta(microseconds=1)} microseconds"
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, output: str, name: str) -> None:
-    writer = writer.option("checkpointLocation", f"{output}/checkpoints/{name}").trigger(availableNow=True)
+def _run(spark: SparkSession, writer: DataStreamWriter, output: str, name: str, every: timedelta | None) -> None:
+    writer = writer.queryName(f"{output}/{name}").option("checkpointLocation", f"{output}/checkpoints/{name}")
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval(every))
     # A stream copies the session when it starts, and keeps that number of state stores for good.
     configured = spark.conf.get(SHUFFLE_PARTITIONS)
     spark.conf.set(SHUFFLE_PARTITIONS, fixed_partitions(spark))
@@ -33,18 +34,26 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, output: str, name:
     query.awaitTermination()
 
 
-def append_to_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def append_to_table(
+    rows: DataFrame, output: str, name: str, every: timedelta | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Append a stream to the Parquet table `<output>/<name>` exactly once, and return that table."""
     spark, path = rows.sparkSession, f"{output}/{name}"
-    _catch_up(spark, rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), output, name)
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+    _run(spark, writer, output, name, every)
     return read_table(spark, path, rows.schema)
 
 
 def for_each_batch(
-    rows: DataFrame, output: str, name: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    rows: DataFrame,
+    output: str,
+    name: str,
+    apply: Callable[[DataFrame, int], None],
+    every: timedelta | None = None,
+    mode: str = "append",
 ) -> None:
     """Hand each batch and its number to `apply`, which must be safe to repeat: after a crash, the last batch is."""
-    _catch_up(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(apply), output, name)
+    _run(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(apply), output, name, every)
 
 
 class Ticks:

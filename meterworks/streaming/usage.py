@@ -25,10 +25,10 @@ from meterworks.sources.configuration import RegionRules
 from meterworks.streaming.runner import ClockedStream, Ticks, append_to_table, for_each_batch, interval
 
 
-def route_records(lines: DataFrame, rules: RegionRules, output: str) -> DataFrame:
+def route_records(lines: DataFrame, rules: RegionRules, output: str, every: timedelta | None = None) -> DataFrame:
     """Append each line to the prod or the non_prod side of `<output>/routed_lines`, as of its own file date."""
     routed = route_by_file_date(lines, rules).select(*LINE_KEY, "route", "line")
-    return append_to_table(routed, output, "routed_lines", ["route"])
+    return append_to_table(routed, output, "routed_lines", every, ["route"])
 
 
 def watch_missing_hours(
@@ -65,7 +65,9 @@ def watch_missing_hours(
     )
 
 
-def count_record_quality(lines: DataFrame, output: str, disorder: timedelta = 24 * ONE_HOUR) -> DataFrame:
+def count_record_quality(
+    lines: DataFrame, output: str, every: timedelta | None = None, disorder: timedelta = 24 * ONE_HOUR
+) -> DataFrame:
     """Keep `<output>/record_quality`: each feed's lines, malformed lines and lines without metadata by arrival hour.
 
     The open hour is counted too. An hour's state is dropped once arrivals are `disorder` past it.
@@ -89,11 +91,11 @@ def count_record_quality(lines: DataFrame, output: str, disorder: timedelta = 24
     def table(rows: DataFrame) -> MergeTable:
         return MergeTable(rows.sparkSession, f"{output}/record_quality", updates.schema, ["arrival_date"])
 
-    for_each_batch(updates, output, "record_quality", lambda batch, _: table(batch).upsert(batch, key), "update")
+    for_each_batch(updates, output, "record_quality", lambda batch, _: table(batch).upsert(batch, key), every, "update")
     return table(lines).read().drop("arrival_date")
 
 
-def drop_resent_lines(lines: DataFrame, output: str) -> DataFrame:
+def drop_resent_lines(lines: DataFrame, output: str, every: timedelta | None = None) -> DataFrame:
     """Append each distinct line to `<output>/first_arrivals` once: records as accepted, other lines as quarantined.
 
     A resend may come at any time, so no watermark could bound the state. The table itself is the state: a batch is
@@ -110,8 +112,8 @@ def drop_resent_lines(lines: DataFrame, output: str) -> DataFrame:
     def store(batch: DataFrame, _: int) -> None:
         is_record = F.isnotnull("start_time")
         firsts = with_start_time(batch.groupBy(*key).agg(F.min("arrived_at").alias("first_arrived_at")))
-        judged = with_status(firsts, is_record).withColumn("reason", F.when(~is_record, rejection_reason()))
-        table(batch).append_missing(judged, key, among=is_one_of(["file_date"], distinct_values(batch, ["file_date"])))
+        marked = with_status(firsts, is_record).withColumn("reason", F.when(~is_record, rejection_reason()))
+        table(batch).append_missing(marked, key, among=is_one_of(["file_date"], distinct_values(batch, ["file_date"])))
 
-    for_each_batch(lines, output, "first_arrivals", store)
+    for_each_batch(lines, output, "first_arrivals", store, every)
     return accepted(table(lines).read()).drop("reason")

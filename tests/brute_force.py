@@ -210,7 +210,7 @@ def provider_fault(line: str) -> str | None:
 
 
 def malformed_input_quarantine(data_dir: str):
-    def judged():
+    def inspected():
         for row in read_rows(data_dir, "usage_lines"):
             fields = csv_fields(row.line)
             fault = "unclosed_quote" if fields is None else len(fields) < 4 and "too_few_fields"
@@ -221,7 +221,7 @@ def malformed_input_quarantine(data_dir: str):
             for row in read_rows(data_dir, table):
                 yield table, row.path, None, _root(row.xml) is None and "bad_xml", row.xml
 
-    return [(*where, fault if raw.strip(" \t\r\n") else "blank", raw) for *where, fault, raw in judged() if fault]
+    return [(*where, fault if raw.strip(" \t\r\n") else "blank", raw) for *where, fault, raw in inspected() if fault]
 
 
 def stream_job_errors(data_dir: str):

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from meterworks.cli import main
+from meterworks.cli import STREAM_INPUTS, main
 from meterworks.plans.stored_query import PERIOD_SUMMARIES
 from tests.support import read_text, write_files
 
@@ -30,7 +30,8 @@ pytestmark = pytest.mark.usefixtures("spark")
         (["incidents"], 1, "incidents"),
         (["collect"], 0, None),
         (["split", "--log-date", "20240229"], 0, "route=non_prod"),
-        (["stream", "stale-jobs"], 0, "stale_jobs"),
+        *((["stream", name], 0, "checkpoints") for name in STREAM_INPUTS),
+        (["stream", "stale-jobs", "--every", "5"], 2, None),
         (["query", "revenue_rollup"], 0, "revenue_rollup"),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",

@@ -61,7 +61,7 @@ def test_a_tag_name_that_would_need_quoting_is_refused(spark):
         csv_fields.field_after(F.col(LINE), "a,b")
 
 
-def test_damaged_json_is_judged_as_python_judges_it(spark):
+def test_damaged_json_is_read_as_python_reads_it(spark):
     whole = '{"a": [1.5e3, -0, true, null, {"b": "x\\n\\u00e9"}], "provider_name": "n\\u005fnova", "c": {"d": {}}}'
     pick = random.Random(0)
     inserts = [

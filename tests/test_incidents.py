@@ -51,7 +51,7 @@ def test_one_fault_is_one_incident(spark):
     assert_same_rows(
         summary.select("cause", "subject", "finding_count", "audits", "feed_count", "job_count"),
         [
-            ("region_outage", "NORTH", 4, ["usage"], 2, 0),
+            ("site_outage", "NORTH", 4, ["usage"], 2, 0),
             ("feed_outage", "a_NORTH", 1, ["usage"], 1, 0),
             ("feed_outage", "c_NORTH", 26, ["delivery", "usage"], 1, 0),
             ("feed_outage", "d_SOUTH", 3, ["jobs", "usage"], 1, 1),

@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out rows or against simple rules that they must beat."""
+"""The learned models, measured on held-out rows or against simple rules that they must beat."""
 
 import random
 from collections import Counter

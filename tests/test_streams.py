@@ -1,6 +1,8 @@
 """Each stream, fed in several batches with a pause and a crash between them, ends with the batch result."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -82,8 +84,10 @@ class Landing:
     def add(self, *rows: dict):
         self.files += 1
         path = Path(self.tables.folder, f"{self.table}.parquet", f"{self.files}.parquet")
-        write_parquet(path, self.table, rows)
-        os.utime(path, (self.files, self.files))
+        unfinished = path.with_name("_unfinished")
+        write_parquet(unfinished, self.table, rows)
+        os.utime(unfinished, (self.files, self.files))
+        unfinished.rename(path)
         return self.tables.stream(self.table, files_per_batch=1)
 
 
@@ -145,6 +149,23 @@ def test_a_silence_is_raised_once_and_only_past_the_limit(spark, tmp_path, outpu
     assert alerts_at(9000) == [("ahead of the clock", 5000), ("gone", 0), ("steady", 600)]
 
 
+def test_a_stream_that_stays_up_takes_files_as_they_land(spark, source_of, tmp_path, output):
+    landing, rules = Landing(spark, tmp_path, "usage_lines"), inputs.region_rules(source_of())
+    with ThreadPoolExecutor() as pool:
+        lines = landing.add(usage_line("NORTH"))
+        running = pool.submit(usage.route_records, lines, rules, output, timedelta(seconds=1))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            landing.add(usage_line("WEST"))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result().select("line", "route"), [("NORTH", "prod"), ("WEST", "non_prod")])
+
+
 def test_replayed_input_changes_neither_records_nor_quarantine(spark, tmp_path, output):
     landing, lines = Landing(spark, tmp_path, "usage_lines"), [usage_line(record()), usage_line('"cut', 2)]
     landing.add(*lines)
