@@ -65,8 +65,8 @@ def stray_deliveries(uploads: DataFrame, processes: Sequence[str] = DELIVERY_PRO
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each daily file's last delivery. Grouping by the day first leaves the rows of a task in date order."""
-    return deliveries.groupBy("file_date", *FEED).agg(
+    """Each daily file's last delivery."""
+    return deliveries.groupBy(*FEED_DAY).agg(
         F.max("delivered_at").alias("delivered_at"), F.max_by("content", "delivered_at").alias("content")
     )
 

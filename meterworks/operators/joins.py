@@ -24,8 +24,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys no row of `known` has, null agreeing with null."""
-    return lookup_join(rows, known.select(*keys), keys, "left_anti")
+    """The rows whose keys no row of `known` has, null agreeing with null.
+
+    Spark would push an anti join into each branch of a union, and where a branch's keys are constants it would
+    broadcast all of `known` for a nested loop. An outer join stays where it is written.
+    """
+    marked = lookup_join(rows, known.select(*keys, F.lit(True).alias("_known")), keys, "left")
+    return marked.where(F.isnull("_known")).drop("_known")
 
 
 def narrowed_to(

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.operators.deliveries import collectable, content_lines, latest_deliveries
+from meterworks.operators.deliveries import collectable, content_lines
 from meterworks.operators.joins import lookup_join
-from meterworks.operators.records import FEED_DAY
+from meterworks.operators.records import FEED, FEED_DAY
 from meterworks.periods import DayRange, compact_day
+from meterworks.session import cached
 from meterworks.sinks.versioned import AppendTable, VersionedTable
 
-_DELIVERY = [*FEED_DAY, "delivered_at"]
+# With the day first, each task writes its lines in date order and a reader of one day can skip the rest.
+_DELIVERY = ["file_date", *FEED, "delivered_at"]
 
 
 class CollectedFiles:
@@ -36,27 +38,28 @@ class CollectedFiles:
     def lines(self) -> DataFrame:
         """One row per collected line, numbered from 1 within its file."""
         stored = self._lines.read_versions(self._ledger.versions()).dropna(subset="line_no")
-        return lookup_join(stored, self.files().select(*_DELIVERY), _DELIVERY, "left_semi")
+        return lookup_join(stored, self.files(), _DELIVERY, "left_semi")
 
     def collect(self, deliveries: DataFrame) -> None:
-        """Take in those of the dated `deliveries` that are later than the copy already held."""
+        """Take in each file's latest of the dated `deliveries`, if it is later than the copy already held.
+
+        They are chosen by their times alone, and when they are few no other delivery's content is shuffled.
+        """
         held = self.files().select(*FEED_DAY, F.col("delivered_at").alias("held_from"))
-        newer = lookup_join(deliveries, held, FEED_DAY, "left").where(
-            F.isnull("held_from") | (F.col("delivered_at") > F.col("held_from"))
-        )
-        if newer.isEmpty():
-            return
+        latest = deliveries.groupBy(*FEED_DAY).agg(F.max("delivered_at").alias("delivered_at"))
+        is_newer = F.isnull("held_from") | (F.col("delivered_at") > F.col("held_from"))
+        with cached(latest.join(held, FEED_DAY, "left").where(is_newer).select(*_DELIVERY)) as newer:
+            if newer.count():
+                self._store(deliveries.join(newer, _DELIVERY).dropDuplicates(_DELIVERY))
+
+    def _store(self, files: DataFrame) -> None:
         version = self._ledger.next_version()
         # An empty file leaves one row without a line number, from which its ledger entry is made.
-        lines = latest_deliveries(newer).select(
-            *_DELIVERY, F.posexplode_outer(content_lines(F.col("content"))).alias("index", "line")
-        )
+        lines = files.select(*_DELIVERY, F.posexplode_outer(content_lines(F.col("content"))).alias("index", "line"))
         self._lines.commit(lines.withColumn("line_no", F.col("index").cast("bigint") + 1), version)
-        entries = self._lines.read_versions([version]).groupBy(*_DELIVERY).agg(
-            F.count("line").alias("line_count"),
-            F.coalesce(F.sum(F.octet_length("line")), F.lit(0)).alias("line_bytes"),
-        )
-        self._ledger.commit(entries, version)
+        line_bytes = F.coalesce(F.sum(F.octet_length("line")), F.lit(0)).alias("line_bytes")
+        per_file = self._lines.read_versions([version]).groupBy(*_DELIVERY)
+        self._ledger.commit(per_file.agg(F.count("line").alias("line_count"), line_bytes), version)
 
 
 def collect_daily_files(uploads: DataFrame, days: DayRange, destination: str) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from meterworks import storage
 from meterworks.operators.frames import as_schema, no_rows
 
+# Whatever the cluster's defaults: replace every partition, and leave the marker that says the write is complete.
+_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored table with its columns in the schema's order; empty if it was never written."""
@@ -19,8 +22,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path`, even with nothing, and return it as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED).partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -48,4 +50,4 @@ def empty_partitions(like: DataFrame, path: str, partition_by: Sequence[str], pa
 
 def replace_text(lines: DataFrame, path: str) -> None:
     """Replace the folder at `path` with the column `line` as headerless text, in the order of the rows."""
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.mode("overwrite").options(**_WHOLE_AND_MARKED).text(path)

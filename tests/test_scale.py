@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterworks.operators import job_logs, routing, usage_audit
 from meterworks.operators.billing_report import last_detail_lines
 from meterworks.operators.components import connected_components
-from meterworks.operators.joins import lookup_join, narrowed_to, salted_join
+from meterworks.operators.joins import lookup_join, narrowed_to, salted_join, without_keys
 from meterworks.operators.sequences import numbered_copies, with_previous
 from meterworks.periods import Period
 from meterworks.plans import billing_export, inputs
@@ -62,6 +62,13 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, large, setting
     assert joined.count() == (0 if how == "left_anti" else 90_000)
 
 
+def test_a_row_of_constants_does_not_make_the_known_keys_a_broadcast(spark, large):
+    rows = spark.range(10).union(spark.range(1).select(F.lit(None).cast("bigint")))
+    missing = without_keys(rows, spark.range(1, 100), ["id"])
+    assert "Broadcast" not in final_plan(missing)
+    assert_same_rows(missing, [(0,), (None,)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("value", ["id div 7", "0"], ids=["different rows", "copies"])
 def test_a_salted_join_is_exact_and_balanced(spark, large, settings, how, value):
