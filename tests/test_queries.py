@@ -1,5 +1,8 @@
 """Every query with an exact result, against its SQL or a brute-force version, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from meterworks.queries import catalog, sql
@@ -20,18 +23,37 @@ OPEN_ENDED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives a query's columns and rows. Small queries leave most cores idle, so the selected ones run ahead."""
+    cases = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    selected = dict.fromkeys(case.callspec.params["name"] for case in cases)
+
+    def run(name: str, data_dir: str) -> tuple[list[str], list]:
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(4) as pool:
+
+        @cache
+        def started(data_dir: str) -> dict:
+            return {name: pool.submit(run, name, data_dir) for name in selected}
+
+        yield lambda name, data_dir: started(data_dir)[name].result()
+
+
 def test_no_query_goes_unchecked():
     assert sorted([*sql.stated_queries(), *BRUTE_FORCED, *OPEN_ENDED]) == sorted(QUERIES)
 
 
 @pytest.mark.parametrize("name", sql.stated_queries())
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    columns, expected = run_sql(data_dir, sql.statement(name))
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+def test_query_agrees_with_its_sql(result_of, data_dir, name):
+    expected_columns, expected = run_sql(data_dir, sql.statement(name))
+    columns, rows = result_of(name, data_dir)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)
-def test_query_agrees_with_brute_force(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), getattr(brute_force, name)(data_dir))
+def test_query_agrees_with_brute_force(result_of, data_dir, name):
+    assert_same_rows(result_of(name, data_dir)[1], getattr(brute_force, name)(data_dir))
