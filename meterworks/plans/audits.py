@@ -26,6 +26,7 @@ from meterworks.session import side_by_side
 from meterworks.sinks.tables import replace_table
 from meterworks.sources import Source
 from meterworks.sources.configuration import MailGroups
+from meterworks.sources.schemas import COLLECTOR_TREE, LOG_TREE, UPLOAD_TREE
 
 # The exit status of an audit.
 CLEAN, FINDINGS, BAD_ARGUMENT = 0, 1, 2
@@ -83,7 +84,7 @@ def _store_with_digest(run: AuditRun, audit: str, findings: DataFrame, subject:
 
 def usage_findings(source: Source, days: DayRange, hours: range = range(24)) -> DataFrame:
     """What the usage audit finds in a source, without storing it."""
-    listing, lines = source.read("file_listing"), inputs.usage_lines(source, days)
+    listing, lines = source.read_listing(COLLECTOR_TREE), inputs.usage_lines(source, days)
     return audit_usage(inputs.providers(source), listing, lines, days, hours)
 
 
@@ -102,7 +103,7 @@ def open_delivery_days(now: datetime) -> DayRange:
 
 
 def _audit_delivery_days(source: Source, run: AuditRun, days: DayRange) -> AuditResult:
-    findings = audit_deliveries(source.read("file_listing"), days)
+    findings = audit_deliveries(source.read_listing(UPLOAD_TREE), days)
     return _store_with_digest(run, DELIVERY_AUDIT, findings, f"Daily files of {days} are missing")
 
 
@@ -132,7 +133,7 @@ def run_job_triage(
 ) -> AuditResult:
     """Check the newest log of every active job in the named `job_files`, by default all of them."""
     documents = read_job_files(_chosen_job_files(source, job_files))
-    findings = triage_jobs(documents, source.read("job_logs"), source.read("file_listing"), run.now, max_age)
+    findings = triage_jobs(documents, source.read("job_logs"), source.read_listing(LOG_TREE), run.now, max_age)
     stored = run.store_findings(JOB_AUDIT, findings)
     return AuditResult(JOB_AUDIT, stored, run.store_alerts(JOB_AUDIT, alerts.job_alerts(stored, run.server, run.now)))
 
@@ -169,5 +170,5 @@ def post_job_failures(source: Source, run: AuditRun, max_age: timedelta = MAX_LO
 def post_delivery_digests(source: Source, run: AuditRun) -> DataFrame:
     """Put one message per feed, listing its undelivered files of the open days, in the outbox."""
     groups = inputs.mail_groups(source)
-    findings = audit_deliveries(source.read("file_listing"), open_delivery_days(run.now))
+    findings = audit_deliveries(source.read_listing(UPLOAD_TREE), open_delivery_days(run.now))
     return run.post(DELIVERY_AUDIT, alerts.feed_delivery_digests(findings), groups)

@@ -19,6 +19,7 @@ from meterworks.session import materialize
 from meterworks.sinks.tables import replace_table
 from meterworks.sinks.versioned import AppendTable, MergeTable
 from meterworks.sources import Source
+from meterworks.sources.schemas import LOG_TREE, UPLOAD_TREE
 
 
 class UsageFindingHistory:
@@ -83,13 +84,13 @@ class MissingFileTracker:
 
 def _current_findings(source: Source, now: datetime) -> DataFrame:
     """The findings of all three audits from the start of last month up to `now`, each with its `audit`."""
-    listing, due = source.read("file_listing"), open_delivery_days(now)
+    due, logs = open_delivery_days(now), source.read("job_logs")
     usage = usage_findings(source, DayRange(due.first, now.date()))
     still_to_come = (F.col("file_date") == F.lit(now.date())) & (F.col("start_time") > f"{now:%H:%M:%S}")
     by_audit = {
         USAGE_AUDIT: usage.where(~still_to_come.eqNullSafe(True)),
-        DELIVERY_AUDIT: audit_deliveries(listing, due),
-        JOB_AUDIT: triage_jobs(inputs.job_documents(source), source.read("job_logs"), listing, now),
+        DELIVERY_AUDIT: audit_deliveries(source.read_listing(UPLOAD_TREE), due),
+        JOB_AUDIT: triage_jobs(inputs.job_documents(source), logs, source.read_listing(LOG_TREE), now),
     }
     return union_all(findings.withColumn("audit", F.lit(audit)) for audit, findings in by_audit.items())
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterworks.functions.times import within
+from meterworks.operators.listing import entries_in
 from meterworks.periods import DayRange
 from meterworks.session import configure
 from meterworks.sources.schemas import BILLING_TABLES
@@ -30,6 +31,10 @@ class Source(ABC):
         """The usage lines of those file dates, reading as little of the other days as the source allows."""
         return self.read("usage_lines").where(within(F.col("file_date"), days))
 
+    def read_listing(self, tree: str) -> DataFrame:
+        """The file listing below one top-level directory, without listing the others."""
+        return entries_in(self.read("file_listing"), tree)
+
     def stored_schema(self, table: str) -> StructType:
         """The columns and types that the source really holds."""
         return self.read(table).schema
@@ -51,6 +56,9 @@ class Combined(Source):
     def read_usage(self, days: DayRange) -> DataFrame:
         return self._others.read_usage(days)
 
+    def read_listing(self, tree: str) -> DataFrame:
+        return self._others.read_listing(tree)
+
     def stored_schema(self, table: str) -> StructType:
         return self._holder(table).stored_schema(table)
 

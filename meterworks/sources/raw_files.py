@@ -1,7 +1,5 @@
 """An installation's files, read as the same tables that a table folder holds."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from meterworks import storage
 from meterworks.errors import MissingInput
 from meterworks.functions.text import path_depth, path_name
 from meterworks.functions.times import daily_file_date, instant
-from meterworks.operators.frames import no_rows, one_column, with_computed
+from meterworks.operators.frames import no_rows, one_column, union_all, with_computed
 from meterworks.periods import EPOCH, DayRange, compact_day
 from meterworks.session import materialize
 from meterworks.sources.base import Source
@@ -92,17 +90,19 @@ class RawFiles(Source):
         config/<doc_name>.json                        config_docs
         providers.jsonl, or `provider_file`           provider_lines
 
-    A file's modification time stands for the arrival of its lines.
+    A file's modification time stands for the arrival of its lines. Each tree is listed once, when it is first
+    needed, so every run should make its own instance.
     """
 
     def __init__(self, spark: SparkSession, root: str, provider_file: str | None = None):
         super().__init__(spark)
-        self.root = str(root).rstrip("/")
+        self.root = _existing(spark, str(root).rstrip("/"))
         self.provider_file = provider_file or f"{self.root}/providers.jsonl"
+        self._listings: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
         readers = {
-            "file_listing": lambda: self._listing,
+            "file_listing": self._file_listing,
             "usage_lines": self._usage_lines,
             "provider_lines": self._provider_lines,
             "upload_files": self._upload_files,
@@ -117,13 +117,17 @@ class RawFiles(Source):
     def read_usage(self, days: DayRange) -> DataFrame:
         return self._usage_lines(days).select(schema_of("usage_lines").names)
 
-    @cached_property
-    def _listing(self) -> DataFrame:
+    def read_listing(self, tree: str) -> DataFrame:
+        if tree not in self._listings:
+            self._listings[tree] = crawl(self.spark, self.root, [tree])
+        return self._listings[tree]
+
+    def _file_listing(self) -> DataFrame:
         trees = [tree for tree in (COLLECTOR_TREE, UPLOAD_TREE, JOB_FILE_TREE, LOG_TREE) if self._has(tree)]
         tops = one_column(self.spark, "path", trees).withColumns(
-            {"is_dir": F.lit(True), "size_bytes": F.lit(0), "modified_at": instant(EPOCH)}
+            {"is_dir": F.lit(True), "size_bytes": F.lit(0).cast("bigint"), "modified_at": instant(EPOCH)}
         )
-        return crawl(self.spark, _existing(self.spark, self.root), trees).unionByName(tops)
+        return union_all([tops, *map(self.read_listing, trees)])
 
     def _has(self, tree: str) -> bool:
         return storage.exists(self.spark, f"{self.root}/{tree}")
@@ -150,9 +154,7 @@ class RawFiles(Source):
     def _whole_files(self, tree: str, depth: int, suffix: str = "") -> DataFrame:
         """One row per file at that depth. Empty files, which a scan leaves out, come from the listing."""
         path = F.col("path")
-        empty = self._listing.where(
-            path.startswith(f"{tree}/") & path.endswith(suffix) & ~F.col("is_dir") & (F.col("size_bytes") == 0)
-        )
+        empty = self.read_listing(tree).where(path.endswith(suffix) & ~F.col("is_dir") & (F.col("size_bytes") == 0))
         return (
             self._files_with_content(tree, suffix)
             .unionByName(empty.select("path", "modified_at", F.lit("").alias("content")))

@@ -101,6 +101,16 @@ def test_a_month_is_closed_from_raw_files_and_separate_billing_tables(spark, ins
     }
 
 
+def test_absent_trees_are_findings_but_an_absent_root_is_an_error(spark, tmp_path, output):
+    site = RawFiles(spark, write_files(tmp_path / "site", {"providers.jsonl": '{"provider_name": "a_nova"}'}))
+    run = AuditRun(output, "raw", NOW)
+    usage = audits.run_usage_audit(site, run).findings
+    assert_same_rows(usage.select("kind"), [("missing_directory",), ("missing_hour",)])
+    assert audits.run_delivery_audit(site, run, "CURMON").findings.where("kind = 'missing_directory'").count() == 3 * 3
+    with pytest.raises(MissingInput):
+        RawFiles(spark, tmp_path / "absent")
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     root = write_files(tmp_path, {f"{FEED}/20240201.txt": "".join(f"{number}\n" for number in range(1, 3001))})
