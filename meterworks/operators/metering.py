@@ -60,9 +60,9 @@ def read_measures(lines: DataFrame) -> DataFrame:
 
 
 def tally_usage(lines: DataFrame) -> DataFrame:
-    """Units per day, account and rate code, plus one row per incomplete line. Resent lines count once.
+    """Units per day, account and rate code, and from the same pass one row per `incomplete` line.
 
-    Both come out of one pass; `metered_totals` and `incomplete_lines` take them apart.
+    Identical lines of one file are resends and count once.
     """
     measured = read_measures(lines.select(*FEED_DAY, "line").distinct())
     incomplete = F.when(F.isnull("measures"), F.struct(*FEED, "line"))
@@ -74,13 +74,10 @@ def tally_usage(lines: DataFrame) -> DataFrame:
 
 
 def metered_totals(tally: DataFrame) -> DataFrame:
+    """The tally without the rows that stand for incomplete lines or for lines with no measures."""
     return tally.where(F.col("measure_count") > 0).drop("incomplete")
 
 
-def incomplete_lines(tally: DataFrame) -> DataFrame:
-    return tally.dropna(subset="incomplete").select("incomplete.*", "file_date")
-
-
 def metered_vs_billed(lines: DataFrame, summary: DataFrame, days: DayRange) -> DataFrame:
     """The days, accounts and rate codes whose billed units differ from those metered."""
     keys = ["usage_date", "account_code", "rate_code"]

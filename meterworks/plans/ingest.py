@@ -1,5 +1,7 @@
 """Turning raw input into tables: usage records, metered totals, log messages, listings, and what was unreadable."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,29 +14,36 @@ from meterworks.operators.quarantine import ACCEPTED, QUARANTINED, accepted, mal
 from meterworks.operators.records import FEED_DAY, parse_lines
 from meterworks.periods import DayRange
 from meterworks.plans import inputs
-from meterworks.session import cached
+from meterworks.session import configure
 from meterworks.sinks.tables import clustered_by, empty_partitions, read_table, replace_partitions, replace_table
 from meterworks.sources import Source
 from meterworks.sources.crawl import crawl
 from meterworks.sources.raw_files import read_usage_tree
 
 
+def _replace_days(rows: DataFrame, path: str, days: DayRange | None) -> DataFrame:
+    """In a table stored by status and file date, replace `days`, or else the days of `rows`; return those as stored.
+
+    Both statuses of a day are replaced, also one that now has no rows.
+    """
+    layout = ["status", "file_date"]
+    written = replace_partitions(rows, path, layout)
+    replaced = set(days) if days else {day for _, day in written}
+    empty_partitions(rows, path, layout, set(product((ACCEPTED, QUARANTINED), replaced)) - written)
+    return read_table(rows.sparkSession, path, rows.schema).where(F.col("file_date").isin(replaced))
+
+
 def ingest_usage_tree(spark: SparkSession, root: str, output: str, days: DayRange | None = None) -> DataFrame:
     """Load the daily files under `root`, or only those of `days`, and return each file's line counts.
 
     `<output>/usage_records` is stored by status and file date: parsed records are accepted, and every other line is
     quarantined with its path and `parse_error`. The days loaded are replaced on both sides; other days stay.
     """
-    path, layout = f"{output}/usage_records", ["status", "file_date"]
-    lines = read_usage_tree(spark, root, days).select(*FEED_DAY, "path", "line")
+    lines = read_usage_tree(configure(spark), root, days).select(*FEED_DAY, "path", "line")
     is_record = F.isnull("parse_error")
     parsed = with_status(parse_lines(clustered_by(lines, ["file_date"])), is_record)
     parsed = parsed.withColumn("line", F.when(~is_record, F.col("line")))
-    written = replace_partitions(parsed, path, layout)
-    loaded = set(days) if days else {day for _, day in written}
-    covered = {(status, day) for status in (ACCEPTED, QUARANTINED) for day in loaded}
-    empty_partitions(parsed, path, layout, covered - written)
-    stored = read_table(spark, path, parsed.schema).where(F.col("file_date").isin(loaded))
+    stored = _replace_days(parsed, f"{output}/usage_records", days)
     return stored.groupBy(*FEED_DAY).agg(
         F.count("*").alias("line_count"),
         F.count_if(is_record).alias("record_count"),
@@ -51,21 +60,14 @@ def list_tree(spark: SparkSession, root: str, output: str) -> DataFrame:
 
 
 def total_metered_usage(source: Source, output: str, days: DayRange | None = None) -> DataFrame:
-    """Total the metered units of `days`, by default of all, and return the table `<output>/metered_usage`.
+    """Total the metered units of `days`, by default of all, and return them as stored.
 
-    Incomplete lines go to `<output>/incomplete_lines`. Both are stored by file date and replace the days covered.
+    `<output>/metered_usage` is stored by status and file date: totals are accepted, and each incomplete line is
+    quarantined in the column `incomplete`. The days covered are replaced; other days stay.
     """
-    with cached(metering.tally_usage(inputs.usage_lines(source, days))) as tally:
-        tables = {
-            f"{output}/metered_usage": metering.metered_totals(tally),
-            f"{output}/incomplete_lines": metering.incomplete_lines(tally),
-        }
-        layout = ["file_date"]
-        written = {path: replace_partitions(clustered_by(rows, layout), path, layout) for path, rows in tables.items()}
-        covered = {(day,) for day in days} if days else set().union(*written.values())
-        for path, rows in tables.items():
-            empty_partitions(rows, path, layout, covered - written[path])
-    return read_table(source.spark, f"{output}/metered_usage", metering.metered_totals(tally).schema)
+    tally = with_status(metering.tally_usage(inputs.usage_lines(source, days)), F.isnull("incomplete"))
+    stored = _replace_days(clustered_by(tally, ["file_date"]), f"{output}/metered_usage", days)
+    return metering.metered_totals(accepted(stored))
 
 
 def flatten_job_logs(source: Source, output: str) -> DataFrame:

@@ -145,10 +145,15 @@ def test_loading_a_tree_again_replaces_its_days_on_both_sides(spark, tmp_path, o
 def test_metered_totals_replace_only_the_days_they_cover(spark, source_of, output):
     lines = [usage_line(record(units="2.5"), number, day=day) for day in (FIRST, SECOND) for number in (1, 2)]
     ingest.total_metered_usage(source_of(usage_lines=lines), output)
-    totals = ingest.total_metered_usage(source_of(usage_lines=[usage_line(record(units="many"), day=SECOND)]), output)
-    assert_same_rows(totals, [(FIRST, "A1", "CPU", Decimal("2.5"), 1)])
-    incomplete = spark.read.parquet(f"{output}/incomplete_lines")
-    assert_same_rows(incomplete.select("file_date", "line"), [(SECOND, record(units="many"))])
+    ingest.total_metered_usage(source_of(usage_lines=[usage_line(record(units="many"), day=SECOND)]), output)
+    columns = "status", "file_date", "account_code", "rate_code", "units", "measure_count", "incomplete.line"
+    assert_same_rows(
+        spark.read.parquet(f"{output}/metered_usage").select(*columns),
+        [
+            ("accepted", FIRST, "A1", "CPU", Decimal("2.5"), 1, None),
+            ("quarantined", SECOND, "A1", None, None, 0, record(units="many")),
+        ],
+    )
 
 
 def test_malformed_logs_are_quarantined_by_path(spark, source_of, output):
