@@ -90,6 +90,16 @@ def job_alerts(findings: DataFrame, server: str, now: datetime) -> DataFrame:
     return _as_alerts(cases, subject, body)
 
 
+def incident_alerts(incidents: DataFrame) -> DataFrame:
+    """One alert per incident, for the `mail_group` nearest its cause: jobs write usage, and usage is delivered."""
+    upstream_first = (JOB_AUDIT, USAGE_AUDIT, DELIVERY_AUDIT)
+    group = F.coalesce(*(F.when(F.array_contains("audits", audit), MAIL_GROUPS[audit]) for audit in upstream_first))
+    hours = (F.col(name).cast("string") for name in ("first_hour", "last_hour"))
+    body = F.format_string("%d findings (%s) from %s to %s", "finding_count", F.array_join("kinds", ", "), *hours)
+    subject = F.concat_ws(": ", F.translate("cause", "_", " "), "subject")
+    return incidents.select("incident_id", group.alias("mail_group"), subject.alias("subject"), body.alias("body"))
+
+
 def address(alerts: DataFrame, recipients: Sequence[str], sender: str) -> DataFrame:
     """One row per alert and recipient. Without recipients an alert is kept, with a null one, so that it is not lost."""
     return alerts.select(F.explode_outer(text_array(recipients)).alias("recipient"), F.lit(sender).alias("sender"), "*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import each_day, instant, within
-from meterworks.operators import incidents
+from meterworks.operators import alerts, incidents
 from meterworks.operators.deliveries import DELIVERY_PROCESSES, audit_deliveries, collectable
 from meterworks.operators.findings import DELIVERY_AUDIT, JOB_AUDIT, USAGE_AUDIT
 from meterworks.operators.frames import union_all
@@ -96,8 +96,13 @@ def _current_findings(source: Source, now: datetime) -> DataFrame:
 
 
 def group_incidents(source: Source, run: AuditRun) -> DataFrame:
-    """Store the run's `incidents`, and in `incident_findings` every finding with the incident it belongs to."""
+    """Store and return the run's `incidents`.
+
+    `incident_alerts` gets one alert for each, and `incident_findings` every finding with the incident it is part of.
+    """
     findings = materialize(_current_findings(source, run.now))
     attributed = materialize(incidents.attribute_findings(findings, inputs.feeds(source), run.now))
     assigned = replace_table(incidents.assign_incidents(attributed), run.folder("incident_findings"))
-    return replace_table(incidents.summarize_incidents(assigned), run.folder("incidents"))
+    found = replace_table(incidents.summarize_incidents(assigned), run.folder("incidents"))
+    replace_table(alerts.incident_alerts(found), run.folder("incident_alerts"))
+    return found

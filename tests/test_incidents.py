@@ -3,6 +3,7 @@
 from datetime import date
 
 from meterworks.operators import incidents
+from meterworks.operators.alerts import incident_alerts
 from meterworks.plans import follow_up
 from meterworks.plans.audits import AuditRun
 from meterworks.queries import sql
@@ -59,6 +60,9 @@ def test_one_fault_is_one_incident(spark):
             ("bad_configuration", "provider list", 2, ["usage"], 1, 0),
         ],
     )
+    groups = {alert.subject: alert.mail_group for alert in incident_alerts(summary).collect()}
+    assert len(groups) == 6
+    assert (groups["feed outage: c_NORTH"], groups["feed outage: d_SOUTH"]) == ("MCS_checker", "Job_failures")
 
 
 def test_no_finding_is_lost_or_counted_twice(spark, data_dir, output):
@@ -70,4 +74,4 @@ def test_no_finding_is_lost_or_counted_twice(spark, data_dir, output):
     members = spark.read.parquet(f"{output}/incident_findings")
     assert_same_rows(members.select("audit", "kind"), [(audit, kind) for audit in kinds for kind in kinds[audit]])
     assert_same_rows(members.groupBy("incident_id").count(), [(row.incident_id, row.finding_count) for row in found])
-    assert len(found) < members.count() / 5
+    assert spark.read.parquet(f"{output}/incident_alerts").count() == len(found) < members.count() / 5
