@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators.job_logs import MAX_LOG_AGE, log_findings
 from meterworks.operators.joins import lookup_join
-from meterworks.streaming.runner import ClockedStream, append_to_table, interval
+from meterworks.streaming.runner import ClockedStream, append_to_table, event_time, interval
 
 
 def report_job_errors(logs: DataFrame, active: DataFrame, output: str, every: timedelta | None = None) -> DataFrame:
@@ -23,10 +23,10 @@ def watch_stale_jobs(logs: DataFrame, now: datetime, output: str, max_age: timed
     A job's logs form sessions with `max_age` as the gap, and each session that the watermark closes is one silence.
     """
     # Spark closes a session when the watermark reaches its end, but a silence must exceed the limit.
-    event_time = (F.col("modified_at") + F.lit(timedelta(microseconds=1))).cast("timestamp").alias("event_time")
+    events = logs.select("job_id", "modified_at", event_time(F.col("modified_at") + F.lit(timedelta(microseconds=1))))
     stream = ClockedStream(logs.sparkSession, output, "stale_jobs", now)
     return stream.append(
-        stream.paced(logs.select("job_id", "modified_at", event_time), logs.select("modified_at"), lag=timedelta(0))
+        stream.paced(events, logs.select("modified_at"), lag=timedelta(0))
         .groupBy("job_id", F.session_window("event_time", interval(max_age)))
         .agg(F.max("modified_at").alias("last_log_at"))
         .dropna(subset="last_log_at")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +15,20 @@ from meterworks.session import SHUFFLE_PARTITIONS, fixed_partitions
 from meterworks.sinks.tables import read_table
 from meterworks.sinks.versioned import VersionedTable
 
+# A watermark starts at 1970 and would silently drop rows from a machine whose clock was set before that. Event time
+# therefore runs exactly 2000 years ahead, which keeps the day and hour readable in Spark's progress reports.
+_EVENT_TIME_LEAD = timedelta(days=730_485)
+
+
+def event_time(moment: Column) -> Column:
+    """An instant as the column `event_time`, on which streams set their watermarks and windows."""
+    return (moment + F.lit(_EVENT_TIME_LEAD)).cast("timestamp").alias("event_time")
+
+
+def window_start() -> Column:
+    """The instant at which a window on `event_time` starts."""
+    return F.col("window.start").cast("timestamp_ntz") - F.lit(_EVENT_TIME_LEAD)
+
 
 def interval(duration: timedelta) -> str:
     """A duration in the form that watermarks and windows take."""
@@ -95,7 +109,7 @@ class ClockedStream:
         slowest of its inputs' watermarks, so events dated ahead wait in the state and close nothing early. The rows
         that carry the clock are null in all other columns.
         """
-        clock = arrivals.select(F.least(arrivals[0], instant(self._now)).cast("timestamp").alias("event_time"))
+        clock = arrivals.select(event_time(F.least(arrivals[0], instant(self._now))))
         # Both inputs get the ticks: after a restart, one that has seen no row would hold the watermark back.
         ticks, inputs = self._ticks.stream(), [(events, "0 seconds"), (clock, interval(lag))]
         return union_all(union_all([rows, ticks]).withWatermark("event_time", delay) for rows, delay in inputs)
@@ -103,6 +117,5 @@ class ClockedStream:
     def append(self, rows: DataFrame) -> DataFrame:
         """Work off the backlog, then move the clock to `now`. The other order would make the backlog late."""
         append_to_table(rows, self._output, self._name)
-        tick = one_row(rows.sparkSession).select(instant(self._now).cast("timestamp").alias("event_time"))
-        self._ticks.add(self._now, tick)
+        self._ticks.add(self._now, one_row(rows.sparkSession).select(event_time(instant(self._now))))
         return append_to_table(rows, self._output, self._name)

@@ -22,7 +22,15 @@ from meterworks.operators.routing import route_by_file_date
 from meterworks.periods import ONE_HOUR, HourRange
 from meterworks.sinks.versioned import AppendTable, MergeTable
 from meterworks.sources.configuration import RegionRules
-from meterworks.streaming.runner import ClockedStream, Ticks, append_to_table, for_each_batch, interval
+from meterworks.streaming.runner import (
+    ClockedStream,
+    Ticks,
+    append_to_table,
+    event_time,
+    for_each_batch,
+    interval,
+    window_start,
+)
 
 
 def route_records(lines: DataFrame, rules: RegionRules, output: str, every: timedelta | None = None) -> DataFrame:
@@ -54,14 +62,14 @@ def watch_missing_hours(
     opens = hour_start(F.col("hour"))
     in_time = hourly_records(lines).where(F.col("arrived_at") < opens + F.lit(closes_after))
     evidence = union_all([expected.stream().withColumn("met", F.lit(False)), in_time.withColumn("met", F.lit(True))])
-    events = evidence.select(*FEED, "met", opens.cast("timestamp").alias("event_time"))
+    events = evidence.select(*FEED, "met", event_time(opens))
     stream = ClockedStream(lines.sparkSession, output, "missing_hours", now)
     return stream.append(
         stream.paced(events, lines.select("arrived_at"), lag=closes_after - ONE_HOUR)
         .groupBy(*FEED, F.window("event_time", "1 hour"))
         .agg(F.bool_or("met").alias("met"))
         .where(~F.col("met"))
-        .select(*FEED, F.col("window.start").cast("timestamp_ntz").alias("hour_start"))
+        .select(*FEED, window_start().alias("hour_start"))
     )
 
 
@@ -73,7 +81,6 @@ def count_record_quality(
     The open hour is counted too. An hour's state is dropped once arrivals are `disorder` past it.
     """
     key, problem = [*FEED, "window_start"], F.col("problem")
-    window_start = F.col("window.start").cast("timestamp_ntz")
     counts = {
         "line_count": F.count("*"),
         "malformed_count": F.count_if(problem == MALFORMED_INPUT),
@@ -81,11 +88,12 @@ def count_record_quality(
     }
     updates = (
         inspect_lines(lines)
-        .select(*FEED, problem, F.col("arrived_at").cast("timestamp").alias("event_time"))
+        .select(*FEED, problem, event_time(F.col("arrived_at")))
         .withWatermark("event_time", interval(disorder))
         .groupBy(*FEED, F.window("event_time", "1 hour"))
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .select(*FEED, window_start.alias("window_start"), *counts, window_start.cast("date").alias("arrival_date"))
+        .select(*FEED, window_start().alias("window_start"), *counts)
+        .withColumn("arrival_date", F.col("window_start").cast("date"))
     )
 
     def table(rows: DataFrame) -> MergeTable:

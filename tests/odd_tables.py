@@ -12,6 +12,7 @@ from decimal import Decimal
 from tests.support import NOW, config_docs
 
 MICROSECOND, SECOND, HOUR, DAY = (timedelta(**{unit: 1}) for unit in ("microseconds", "seconds", "hours", "days"))
+UNSET_CLOCK = datetime(1900, 1, 1)
 
 ACCOUNTS = ["a_web", "a_web  ", " a_web", "A_web", "web", "\nweb", 'b,"x_web', "c\t", "", "  ", "😀", "\uffee", None]
 RATE_CODES = ["VCPUHR", "VCPUHR  ", "VCPUHR", "vcpuhr", "M,EM", "", None]
@@ -131,7 +132,7 @@ def _usage(pick: random.Random) -> list[dict]:
                 arrived = datetime(day.year, day.month, day.day, hour) + delay
                 key = {"process": process, "feed": feed, "file_date": day, "line_no": 3 * number}
                 rows.append(key | {"line": line, "arrived_at": arrived})
-    return rows
+    return [rows[0] | {"arrived_at": UNSET_CLOCK}, *rows[1:]]
 
 
 def _uploads(pick: random.Random, usage: list[dict]) -> list[dict]:
@@ -243,6 +244,7 @@ def _job_logs(pick: random.Random) -> list[dict]:
     failing = f"<Log>{messages[4]}{messages[0]}{messages[5]}</Log>"
     return [
         *rows,
+        {"path": "logs/load/ancient.xml", "job_id": "load", "modified_at": UNSET_CLOCK, "xml": failing},
         {"path": "logs/load/z.xml", "job_id": "load", "modified_at": limit, "xml": failing},
         {"path": "logs/relevé 1/z.xml", "job_id": "relevé 1", "modified_at": NOW + SECOND, "xml": ""},
     ]
