@@ -23,6 +23,14 @@ class InvalidConfiguration(MeterworksError):
     """A configuration document or session setting is absent or unusable."""
 
 
+class AbsentDocument(InvalidConfiguration):
+    """A configuration document does not exist, as opposed to being unreadable."""
+
+
+class NotSettled(MeterworksError):
+    """An iterative method ran out of passes before its result stopped changing."""
+
+
 class SchemaMismatch(MeterworksError):
     """A source table lacks a column or holds it with another type."""
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from meterworks.operators.charges import in_periods, trimmed
+from meterworks.errors import AbsentDocument, MissingInput
+from meterworks.operators.charges import trimmed
 from meterworks.operators.identifiers import named_identifiers
-from meterworks.operators.job_logs import read_job_files
+from meterworks.operators.job_logs import JOB_NAMESPACE, read_job_files
 from meterworks.operators.providers import checked_feeds, classify_providers
 from meterworks.periods import DayRange, Period
 from meterworks.sources import Source
@@ -13,8 +14,7 @@ from meterworks.sources.configuration import MailGroups, RegionRules, read_mail_
 
 def summary(source: Source, *periods: Period) -> DataFrame:
     """The trimmed summaries of the given periods, or of all."""
-    rows = source.read("bill_summary")
-    return trimmed(in_periods(rows, periods) if periods else rows)
+    return trimmed(source.read_summary(periods) if periods else source.read("bill_summary"))
 
 
 def detail(source: Source) -> DataFrame:
@@ -39,12 +39,12 @@ def feeds(source: Source) -> DataFrame:
     return checked_feeds(providers(source))
 
 
-def job_documents(source: Source) -> DataFrame:
-    return read_job_files(source.read("job_files"))
+def job_documents(source: Source, namespace: str = JOB_NAMESPACE) -> DataFrame:
+    return read_job_files(source.read("job_files"), namespace)
 
 
 def job_logs(source: Source) -> DataFrame:
-    return source.read_for_parsing("job_logs")
+    return source.read("job_logs")
 
 
 def region_rules(source: Source) -> RegionRules:
@@ -53,3 +53,11 @@ def region_rules(source: Source) -> RegionRules:
 
 def mail_groups(source: Source) -> MailGroups:
     return read_mail_groups(source.read("config_docs"))
+
+
+def mail_groups_if_any(source: Source) -> MailGroups:
+    """The mail groups, or none for a source without that document: its alerts are then posted to a null recipient."""
+    try:
+        return mail_groups(source)
+    except (MissingInput, AbsentDocument):
+        return MailGroups({})

@@ -12,7 +12,7 @@ from meterworks.sources import TableFolder
 
 def parse_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usage line as its fields and start time, or with the reason it is no record."""
-    parsed = records.parse_lines(TableFolder(spark, data_dir).read_for_parsing("usage_lines"))
+    parsed = records.parse_lines(TableFolder(spark, data_dir).read("usage_lines"))
     return parsed.select(*records.LINE_KEY, "fields", "start_time", "parse_error")
 
 

@@ -1,14 +1,16 @@
 """What every source of input tables offers."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterworks.functions.times import within
+from meterworks.operators.charges import in_periods
 from meterworks.operators.listing import entries_in
-from meterworks.periods import DayRange
+from meterworks.periods import DayRange, Period
 from meterworks.session import configure
 from meterworks.sources.schemas import BILLING_TABLES
 
@@ -23,9 +25,9 @@ class Source(ABC):
     def read(self, table: str) -> DataFrame:
         """The table, with its declared columns and types."""
 
-    def read_for_parsing(self, table: str) -> DataFrame:
-        """The same rows as `read`, laid out for a job that spends its time parsing their text."""
-        return self.read(table)
+    def read_summary(self, periods: Sequence[Period]) -> DataFrame:
+        """The summaries of those periods, with the work of reading them shared as evenly as the source allows."""
+        return in_periods(self.read("bill_summary"), periods)
 
     def read_usage(self, days: DayRange) -> DataFrame:
         """The usage lines of those file dates, reading as little of the other days as the source allows."""
@@ -50,8 +52,8 @@ class Combined(Source):
     def read(self, table: str) -> DataFrame:
         return self._holder(table).read(table)
 
-    def read_for_parsing(self, table: str) -> DataFrame:
-        return self._holder(table).read_for_parsing(table)
+    def read_summary(self, periods: Sequence[Period]) -> DataFrame:
+        return self._billing.read_summary(periods)
 
     def read_usage(self, days: DayRange) -> DataFrame:
         return self._others.read_usage(days)

@@ -1,7 +1,7 @@
 """The two configuration documents: region rules and mail groups.
 
 Both are written by hand and do not grow with the data. They are checked and resolved before a job writes
-anything, and enter its plan as constants.
+anything, and enter its plan as constants. A document over `max_bytes` is refused, never cut.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterworks.errors import InvalidConfiguration
+from meterworks.errors import AbsentDocument, InvalidConfiguration
 from meterworks.functions.json_objects import parse_object
 
 MAX_DOCUMENT_BYTES = 4 * 2**20
@@ -42,15 +42,15 @@ class MailGroups:
         return self.members.get(group, [])
 
 
-def _read_entries(documents: DataFrame, name: str, fields: str) -> list[Row]:
+def _read_entries(documents: DataFrame, name: str, fields: str, max_bytes: int) -> list[Row]:
     """The list that is the only field of the named document."""
-    fits = F.octet_length("body") <= MAX_DOCUMENT_BYTES
+    fits = F.octet_length("body") <= max_bytes
     parsed = F.when(fits, parse_object(F.col("body"), fields))
     found = documents.where(F.col("doc_name") == name).select(fits.alias("fits"), parsed.alias("parsed")).first()
     if found is None:
-        raise InvalidConfiguration(f"the document {name} is absent")
+        raise AbsentDocument(f"the document {name} is absent")
     if not found.fits:
-        raise InvalidConfiguration(f"the document {name} is larger than {MAX_DOCUMENT_BYTES} bytes")
+        raise InvalidConfiguration(f"the document {name} is larger than {max_bytes} bytes")
     if found.parsed is None or found.parsed[0] is None or None in found.parsed[0]:
         raise InvalidConfiguration(f"the document {name} is unreadable")
     return found.parsed[0]
@@ -63,10 +63,10 @@ def _production_date(region: Row) -> date:
         raise InvalidConfiguration(f"the production region {region.name} lacks a valid date") from error
 
 
-def read_region_rules(documents: DataFrame) -> RegionRules:
+def read_region_rules(documents: DataFrame, max_bytes: int = MAX_DOCUMENT_BYTES) -> RegionRules:
     """Flatten the nested rules. A name listed several times goes live on its earliest production date."""
     dates: dict[str, list[date]] = {}
-    for block in _read_entries(documents, "region_rules", REGION_RULES_FIELDS):
+    for block in _read_entries(documents, "region_rules", REGION_RULES_FIELDS, max_bytes):
         if block.regions is None or any(region is None or region.name is None for region in block.regions):
             raise InvalidConfiguration(f"a block of type {block.type} in region_rules lacks its regions' names")
         for region in block.regions:
@@ -76,7 +76,7 @@ def read_region_rules(documents: DataFrame) -> RegionRules:
     return RegionRules({name: min(listed, default=None) for name, listed in dates.items()})
 
 
-def read_mail_groups(documents: DataFrame) -> MailGroups:
+def read_mail_groups(documents: DataFrame, max_bytes: int = MAX_DOCUMENT_BYTES) -> MailGroups:
     """Of several groups with one name, the last counts."""
-    groups = _read_entries(documents, "mail_groups", MAIL_GROUPS_FIELDS)
+    groups = _read_entries(documents, "mail_groups", MAIL_GROUPS_FIELDS, max_bytes)
     return MailGroups({group.name: sorted(set(group.members or []) - {None}) for group in groups})

@@ -89,3 +89,17 @@ def crawl(spark: SparkSession, root: str, trees: Sequence[str]) -> DataFrame:
         if unvisited.isEmpty():
             return union_all(passes).drop("unvisited")
         starts = unvisited.repartition(spark.sparkContext.defaultParallelism, "path")
+
+
+def files_below(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below the directory `root`, at any depth, with its path relative to `root`."""
+    above, _, name = storage.qualified(spark, root).rpartition("/")
+    files = crawl(spark, f"{above}/", [name]).where(~F.col("is_dir")).drop("is_dir")
+    return files.withColumn("path", F.substr("path", F.lit(len(name) + 2)))
+
+
+def single_file(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """A listing of just the file at `path`, and the folder that it is relative to."""
+    folder, _, name = storage.qualified(spark, path).rpartition("/")
+    size = F.lit(storage.file_size(spark, path)).cast("bigint")
+    return one_column(spark, "path", [name]).withColumn("size_bytes", size), f"{folder}/"

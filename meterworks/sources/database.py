@@ -1,12 +1,14 @@
 """The billing tables in a SQL database, read in parallel over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterworks.errors import MissingInput
+from meterworks.operators.charges import in_periods
+from meterworks.periods import Period
 from meterworks.session import materialize
 from meterworks.sources.base import Source
 from meterworks.sources.schemas import BILLING_TABLES, schema_of
@@ -36,7 +38,15 @@ class Database(Source):
         self._connections = connections
 
     def read(self, table: str) -> DataFrame:
-        rows = self._reader(dbtable=self._relation(table), **self._ranges(table)).load()
+        return self._read(table)
+
+    def read_summary(self, periods: Sequence[Period]) -> DataFrame:
+        """A month's loads are neighbours, so the ranges divide the loads of `periods` and not those of all time."""
+        wanted = " OR ".join(f"(year = {period.year:d} AND period = {period.month:d})" for period in periods)
+        return in_periods(self._read("bill_summary", wanted or "1 = 0"), periods)
+
+    def _read(self, table: str, ranged_rows: str = "1 = 1") -> DataFrame:
+        rows = self._reader(dbtable=self._relation(table), **self._ranges(table, ranged_rows)).load()
         typed = rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in schema_of(table)])
         # Spark knows no size for a database table. A stored copy lets it see that the dictionary can be broadcast.
         return typed if table in _RANGE_COLUMNS else materialize(typed)
@@ -52,12 +62,12 @@ class Database(Source):
     def _reader(self, **options) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options | options)
 
-    def _ranges(self, table: str) -> dict:
+    def _ranges(self, table: str, condition: str) -> dict:
         column = _RANGE_COLUMNS.get(table)
         if column is None:
             return {}
         bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self._relation(table)}"
-        lowest, highest = self._reader(query=bounds).load().first()
+        lowest, highest = self._reader(query=f"{bounds} WHERE {condition}").load().first()
         if lowest is None:
             return {}
         return {

@@ -1,18 +1,18 @@
 """An installation's files, read as the same tables that a table folder holds."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks import storage
 from meterworks.errors import MissingInput
-from meterworks.functions.text import path_depth, path_name
-from meterworks.functions.times import daily_file_date, instant
-from meterworks.operators.frames import no_rows, one_column, union_all, with_computed
-from meterworks.periods import EPOCH, DayRange, compact_day
-from meterworks.session import materialize
+from meterworks.functions.text import path_depth
+from meterworks.functions.times import daily_file_date, instant, within
+from meterworks.operators.frames import one_column, union_all, with_computed
+from meterworks.periods import EPOCH, DayRange
 from meterworks.sources.base import Source
-from meterworks.sources.crawl import crawl
-from meterworks.sources.schemas import COLLECTOR_TREE, JOB_FILE_TREE, LOG_TREE, SCHEMAS, UPLOAD_TREE, schema_of
+from meterworks.sources.crawl import crawl, files_below, single_file
+from meterworks.sources.file_contents import decode_xml, read_lines, with_content
+from meterworks.sources.schemas import COLLECTOR_TREE, JOB_FILE_TREE, LOG_TREE, UPLOAD_TREE, schema_of
 
 
 def _existing(spark: SparkSession, path: str) -> str:
@@ -21,45 +21,34 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _unescaped(uri: Column) -> Column:
-    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+def _name_above(levels: int) -> Column:
+    """A file's own name at 0, that of its directory at 1, and so on."""
+    return F.try_element_at(F.split("path", "/"), F.lit(-1 - levels))
 
 
-def _name_at(depth: int) -> Column:
-    return F.get(F.split("path", "/"), depth)
+def _in_feeds(files: DataFrame) -> DataFrame:
+    return files.withColumns({"process": _name_above(2), "feed": _name_above(1)})
+
+
+def _daily_files(files: DataFrame, days: DayRange | None) -> DataFrame:
+    dated = with_computed(_in_feeds(files), file_date=daily_file_date(_name_above(0)))
+    return dated.where(within(F.col("file_date"), days) if days else F.isnotnull("file_date"))
+
+
+def _xml_documents(files: DataFrame, root: str) -> DataFrame:
+    """The files that the shell pattern `*.xml` fits, as `xml`; that leaves out an editor's copies under a dot."""
+    name = _name_above(0)
+    documents = with_content(files.where(name.endswith(".xml") & ~name.startswith(".")), root, decode_xml)
+    return documents.withColumnRenamed("content", "xml")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, or of all files under a folder, unchanged but for the final line feed."""
-    location = storage.literal(_existing(spark, path))
-    return spark.read.text(location, lineSep="\n", recursiveFileLookup=True).withColumnRenamed("value", "line")
-
-
-def _scan_lines(spark: SparkSession, paths: list[str], **options) -> DataFrame:
-    """Lines without their LF or CRLF, each with its file's URI, name and time and the offset of its file split."""
-    scan = spark.read.text([storage.literal(path) for path in paths], lineSep="\n", **options)
-    text = F.make_valid_utf8("value")
-    return scan.select(
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
-        F.col("_metadata.file_path").alias("uri"),
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-    )
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add `line_no`, counted from 1 in each file. Lines are numbered split by split, so no task holds a whole file."""
-    earlier_splits = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.sum("count").over(earlier_splits).alias("lines_before")
-    later_splits = materialize(lines.groupBy("uri", "split").count().select("uri", "split", lines_before).dropna())
-    in_split = F.row_number().over(Window.partitionBy("uri", "split").orderBy("scan_order"))
-    return (
-        lines.withColumn("scan_order", F.monotonically_increasing_id())
-        .join(later_splits, ["uri", "split"], "left")
-        .withColumn("line_no", F.coalesce("lines_before", F.lit(0)) + in_split)
-        .drop("scan_order", "lines_before")
-    )
+    """The lines of a text file, or of all files under a folder but their checksums, without the final line feed."""
+    if storage.is_folder(spark, _existing(spark, path)):
+        files, root = files_below(spark, path).where(~_name_above(0).like(".%.crc")), path
+    else:
+        files, root = single_file(spark, path)
+    return read_lines(files, root, keep_returns=True).select("line")
 
 
 def read_usage_tree(spark: SparkSession, root: str, days: DayRange | None = None) -> DataFrame:
@@ -67,18 +56,15 @@ def read_usage_tree(spark: SparkSession, root: str, days: DayRange | None = None
 
     Files with any other name, or at another depth, are skipped.
     """
-    dates = "{" + ",".join(map(compact_day, days)) + "}" if days else "[0-9]" * 8
-    processes = storage.subfolders(spark, _existing(spark, root))
-    # Naming the feed directories keeps those that start with a dot or an underscore, which a scan would hide.
-    feeds = [feed for process in processes for feed in storage.subfolders(spark, process)]
-    lines = _scan_lines(spark, feeds, recursiveFileLookup=True, pathGlobFilter=f"{dates}.txt")
-    # The path is taken apart anew for every line, so each step is cheap and is computed only once.
-    uri = F.col("uri")
-    in_feed_directory = F.substring_index(uri, "/", storage.qualified(spark, root).count("/") + 4) == uri
-    located = with_computed(lines.where(in_feed_directory), path=_unescaped(F.substring_index(uri, "/", -3)))
-    dated = with_computed(located, file_date=daily_file_date(F.col("file_name"))).dropna(subset="file_date")
-    feed_path = F.substring_index("path", "/", 2)
-    return dated.withColumns({"process": F.substring_index("path", "/", 1), "feed": path_name(feed_path)})
+    files = files_below(spark, _existing(spark, root)).where(path_depth(F.col("path")) == 2)
+    return read_lines(_daily_files(files, days), root)
+
+
+def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The XML logs at any depth below `root`, each decoded by its own bytes. Its directory names its job."""
+    logs = _xml_documents(files_below(spark, _existing(spark, root)), root)
+    job_id = F.coalesce(_name_above(1), F.lit(storage.qualified(spark, root).rpartition("/")[2]))
+    return logs.withColumn("job_id", job_id).select(schema_of("job_logs").names)
 
 
 class RawFiles(Source):
@@ -106,8 +92,8 @@ class RawFiles(Source):
             "usage_lines": self._usage_lines,
             "provider_lines": self._provider_lines,
             "upload_files": self._upload_files,
-            "job_files": lambda: self._xml_files(JOB_FILE_TREE, depth=1),
-            "job_logs": lambda: self._xml_files(LOG_TREE, depth=2).withColumn("job_id", _name_at(1)),
+            "job_files": lambda: _xml_documents(self._files(JOB_FILE_TREE, depth=1), self.root),
+            "job_logs": self._job_logs,
             "config_docs": self._config_docs,
         }
         if table not in readers:
@@ -132,43 +118,24 @@ class RawFiles(Source):
     def _has(self, tree: str) -> bool:
         return storage.exists(self.spark, f"{self.root}/{tree}")
 
+    def _files(self, tree: str, depth: int) -> DataFrame:
+        return self.read_listing(tree).where(~F.col("is_dir") & (path_depth(F.col("path")) == depth)).drop("is_dir")
+
     def _usage_lines(self, days: DayRange | None = None) -> DataFrame:
-        if not self._has(COLLECTOR_TREE):
-            return no_rows(self.spark, SCHEMAS["usage_lines"])
-        return _number_lines(read_usage_tree(self.spark, f"{self.root}/{COLLECTOR_TREE}", days))
+        files = _daily_files(self._files(COLLECTOR_TREE, depth=3), days)
+        return read_lines(files, self.root, numbered=True).withColumnRenamed("modified_at", "arrived_at")
 
     def _provider_lines(self) -> DataFrame:
-        return _number_lines(_scan_lines(self.spark, [_existing(self.spark, self.provider_file)]))
+        return read_lines(*single_file(self.spark, _existing(self.spark, self.provider_file)), numbered=True)
 
     def _upload_files(self) -> DataFrame:
-        files = self._whole_files(UPLOAD_TREE, depth=3).withColumnRenamed("modified_at", "delivered_at")
-        return files.withColumns({"process": _name_at(1), "feed": _name_at(2), "file_name": _name_at(3)})
+        files = _in_feeds(self._files(UPLOAD_TREE, depth=3)).withColumn("file_name", _name_above(0))
+        return with_content(files, self.root).withColumnRenamed("modified_at", "delivered_at")
 
-    def _xml_files(self, tree: str, depth: int) -> DataFrame:
-        return self._whole_files(tree, depth, ".xml").withColumnRenamed("content", "xml")
+    def _job_logs(self) -> DataFrame:
+        return _xml_documents(self._files(LOG_TREE, depth=2), self.root).withColumn("job_id", _name_above(1))
 
     def _config_docs(self) -> DataFrame:
-        files = self._files_with_content("config", ".json").withColumnRenamed("content", "body")
-        return files.withColumn("doc_name", F.regexp_extract("path", r"^config/(.*)\.json\z", 1))
-
-    def _whole_files(self, tree: str, depth: int, suffix: str = "") -> DataFrame:
-        """One row per file at that depth. Empty files, which a scan leaves out, come from the listing."""
-        path = F.col("path")
-        empty = self.read_listing(tree).where(path.endswith(suffix) & ~F.col("is_dir") & (F.col("size_bytes") == 0))
-        return (
-            self._files_with_content(tree, suffix)
-            .unionByName(empty.select("path", "modified_at", F.lit("").alias("content")))
-            .where(path_depth(path) == depth)
-        )
-
-    def _files_with_content(self, tree: str, suffix: str) -> DataFrame:
-        if not self._has(tree):
-            return no_rows(self.spark, "path string, modified_at timestamp_ntz, content string")
-        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-        files = reader.load(storage.literal(f"{self.root}/{tree}")).where(F.col("length") > 0)
-        uri, slashes_in_root = F.col("_metadata.file_path"), storage.qualified(self.spark, self.root).count("/")
-        return files.select(
-            _unescaped(F.regexp_replace(uri, f"^(?:[^/]*/){{{slashes_in_root + 1}}}", "")).alias("path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        )
+        files = with_content(self._files("config", depth=1).where(F.col("path").endswith(".json")), self.root)
+        named = files.withColumn("doc_name", F.regexp_extract("path", r"^config/(.*)\.json\z", 1))
+        return named.withColumnRenamed("content", "body")

@@ -31,6 +31,8 @@ SCHEMAS = {
     "config_docs": "doc_name string, body string",
     "job_files": "path string, xml string",
     "job_logs": "path string, job_id string, modified_at timestamp_ntz, xml string",
+    # Older logs, kept apart from those that the audits read.
+    "job_log_archive": "path string, job_id string, modified_at timestamp_ntz, xml string",
     # Calls of the audit and hour range tools, with their arguments as typed.
     "run_requests": """
         request_id bigint, tool string, requested_at timestamp_ntz, year_arg int, month_arg string, day_arg int,

@@ -8,11 +8,8 @@ from meterworks.errors import MissingInput
 from meterworks.sources.base import Source
 from meterworks.sources.schemas import SCHEMAS, schema_of
 
-# Spark gives a scan task at least this many bytes, so a smaller table than this per core leaves cores idle.
-_BYTES_PER_SCAN_TASK = 4 * 2**20
-# Outside these sizes, dealing the rows out costs more than it saves.
-_WORTH_SPREADING = range(2**19, 2**26)
-_ROW_KEYS = {"usage_lines": ["feed", "file_date", "line_no"], "job_logs": ["path"]}
+# How much of a backlog one batch of a stream takes, if the order of its rows does not matter.
+BYTES_PER_BATCH = 64 * 2**30
 
 
 class TableFolder(Source):
@@ -26,22 +23,20 @@ class TableFolder(Source):
         schema = schema_of(table)
         return self.spark.read.schema(schema).parquet(storage.literal(self._path(table))).selectExpr(*schema.names)
 
-    def read_for_parsing(self, table: str) -> DataFrame:
-        """Deals a small table out to all cores. A large one has splits enough and is parsed where it is read."""
-        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        size = storage.size_in_bytes(self.spark, self._path(table))
-        if table in _ROW_KEYS and size in _WORTH_SPREADING and size < cores * _BYTES_PER_SCAN_TASK / 2:
-            return rows.repartition(cores, *_ROW_KEYS[table])
-        return rows
-
     def stored_schema(self, table: str) -> StructType:
         return self.spark.read.parquet(storage.literal(self._path(table))).schema
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, oldest first. New files are picked up as they land."""
+    def stream(self, table: str, files_per_batch: int | None = None, any_order: bool = False) -> DataFrame:
+        """The table as a stream of its files, oldest first. New files are picked up as they land.
+
+        A job that takes rows in `any_order` gets a backlog in bounded batches, so a failure costs one of them. Other
+        jobs get it whole, because the order of the files need not be that of their rows.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        elif any_order:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         path = self._path(table)
         if storage.is_folder(self.spark, path):
             return reader.parquet(storage.literal(path))

@@ -20,9 +20,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isDirectory()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def file_size(spark: SparkSession, path: str) -> int:
     files, location = _resolve(spark, path)
-    return files.getContentSummary(location).getLength()
+    return files.getFileStatus(location).getLen()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -33,12 +33,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The full paths of the directories directly under `folder`."""
-    files, location = _resolve(spark, folder)
-    return [status.getPath().toString() for status in files.listStatus(location) if status.isDirectory()]
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with the scheme of the file system that Spark would look for it in."""
     files, location = _resolve(spark, path)
