@@ -14,15 +14,16 @@ def parse_object(text: Column, fields: str) -> Column:
     """The text as a struct of `fields` (DDL), or null unless it is exactly one valid JSON object of that shape.
 
     Spark stops reading after the first value and would miss junk behind it. The text is therefore read as the
-    first element of an array whose second is a seal made from the text's own digest, which the text cannot forge.
+    middle of an array, between two seals made from the text's own digest, which the text cannot forge.
     """
     seal = F.md5(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    sealed = F.format_string('{"items":[{"_seal":"%1$s"},%2$s,{"_seal":"%1$s"}]}', seal, text)
     parsed = F.from_json(sealed, f"items array<struct<{fields}, _seal string>>, unreadable string", _STRICT)
 
     def only_object(document: Column) -> Column:
-        intact = document["unreadable"].isNull() & (F.get(document["items"], 1)["_seal"] == seal)
-        return F.when(intact, F.get(document["items"], 0).dropFields("_seal"))
+        before, middle, after = (F.get(document["items"], place) for place in range(3))
+        intact = document["unreadable"].isNull() & (before["_seal"] == seal) & (after["_seal"] == seal)
+        return F.when(intact, middle.dropFields("_seal"))
 
     return F.transform(F.array(parsed), only_object)[0]
 

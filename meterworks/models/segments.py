@@ -1,20 +1,24 @@
 """Account segments by how spending divides among rate codes: k-means on each account's vector of shares.
 
 Lloyd's method starts from the accounts grouped by their largest rate code. That start needs no random seed and the
-result is never worse than it. Vectors stay sparse rows and means stay a table, so neither the number of accounts
-nor that of rate codes is limited. Sums run in whole numbers, where the order of addition cannot change a result.
+result is never worse than it. A segment that is still unused once the others have settled is seeded with the account
+farthest from its mean. Vectors stay sparse rows and means stay a table, so neither the number of accounts nor that
+of rate codes is limited. Sums run in whole numbers, where the order of addition cannot change a result.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterworks.errors import NotSettled
 from meterworks.functions.amounts import MONEY_TOTAL
 from meterworks.functions.text import text_array
 from meterworks.session import materialize
 
 _MONEY_STEPS, _SHARE_STEPS = 10**4, 10**17
+# An account this near its mean differs from it by rounding at most.
+_NEGLIGIBLE_DISTANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -88,21 +92,35 @@ def _measure(shares: DataFrame, assigned: DataFrame, means: DataFrame) -> DataFr
     )
 
 
+def _numbered_without_gaps(accounts: DataFrame, means: DataFrame, used: list[int]) -> Segmentation:
+    number = F.array_position(F.lit(used).cast("array<int>"), F.col("segment")).cast("int") - 1
+    return Segmentation(accounts.withColumn("segment", number), means.withColumn("segment", number))
+
+
 def segment_accounts(
-    summary: DataFrame, segments: int = 6, settled_share: float = 0.99, max_passes: int = 100
+    summary: DataFrame, segments: int = 6, settled_share: float = 0.99, max_passes: int = 1_000
 ) -> Segmentation:
-    """Cluster the accounts, stopping once `settled_share` of them are nearest to their own segment's mean."""
+    """Cluster the accounts, stopping once `settled_share` of them are nearest to their own segment's mean.
+
+    Raises `NotSettled`, and returns nothing provisional, if that takes over `max_passes`.
+    """
     shares = materialize(spending_shares(summary))
     assigned = _by_largest_code(shares, segments)
-    settled = F.coalesce(F.avg((F.col("segment") == F.col("nearest")).cast("int")), F.lit(1.0)).alias("settled")
+    signs = (
+        F.coalesce(F.avg((F.col("segment") == F.col("nearest")).cast("int")), F.lit(1.0)).alias("settled"),
+        F.sort_array(F.collect_set("segment")).alias("used"),
+        F.max(F.struct("distance", "account_code")).alias("farthest"),
+    )
     for _ in range(max_passes):
-        means, progress = materialize(_means(shares, assigned)), Observation()
-        measured = materialize(_measure(shares, assigned, means).observe(progress, settled))
-        if progress.get["settled"] >= settled_share:
-            break
+        means = materialize(_means(shares, assigned))
+        measured = materialize(_measure(shares, assigned, means))
+        settled, used, farthest = measured.agg(*signs).first()
+        if settled >= settled_share:
+            if len(used) in (0, segments) or farthest.distance <= _NEGLIGIBLE_DISTANCE:
+                return _numbered_without_gaps(measured.drop("nearest"), means, used)
+            unused = min(set(range(segments)) - set(used))
+            segment = F.when(F.col("account_code") == farthest.account_code, unused).otherwise(F.col("segment"))
+            seeded = measured.select("account_code", segment.alias("segment"))
+            measured = materialize(_measure(shares, seeded, materialize(_means(shares, seeded))))
         assigned = measured.select("account_code", F.col("nearest").alias("segment"))
-
-    # A segment can lose all its accounts on the way; the remaining ones are numbered without gaps.
-    remaining = sorted(row.segment for row in means.select("segment").distinct().collect())
-    number = F.array_position(F.lit(remaining).cast("array<int>"), F.col("segment")).cast("int") - 1
-    return Segmentation(measured.drop("nearest").withColumn("segment", number), means.withColumn("segment", number))
+    raise NotSettled(f"the segments were still changing after {max_passes} passes")

@@ -189,6 +189,8 @@ def _providers() -> list[dict]:
         '{"provider_name": "b_nova"} junk',
         '{"provider_name": "c_nova"}{"provider_name": "c_nova"}',
         '{"provider_name": "c_nova"},{"provider_name": "c_nova"}',
+        '],"items":[{"provider_name":"c_nova"}',
+        '{}],"items":[{},{"provider_name":"c_nova"}',
         '[{"provider_name": "d_nova"}]',
         "{'provider_name': 'e_nova'}",
         '{"inner": {"provider_name": "f_nova"}, "Provider_Name": "f_nova"}',

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
+from meterworks.errors import NotSettled
 from meterworks.models import log_templates, segments
 from meterworks.plans import inputs, learning
 from meterworks.queries import billing, jobs, sql
@@ -105,6 +106,20 @@ def test_accounts_with_equal_proportions_share_a_segment(spark, source_of, data_
     assert billing.account_usage_segments(spark, data_dirs["empty"]).isEmpty()
 
 
+def test_groups_that_share_their_largest_code_are_parted_or_the_run_fails(source_of):
+    rows = [
+        summary_row(f"{second}{number}", code, date(2024, 2, 1), "1", "1", money)
+        for second in "abc"
+        for number in range(3)
+        for code, money in (("main", "6"), (second, "4"))
+    ]
+    summary = inputs.summary(source_of(bill_summary=rows))
+    accounts = segments.segment_accounts(summary).accounts.collect()
+    assert len({row.segment for row in accounts}) == len({(row.account_code[0], row.segment) for row in accounts}) == 3
+    with pytest.raises(NotSettled):
+        segments.segment_accounts(summary, max_passes=1)
+
+
 def test_templates_are_recovered_and_strangers_flagged(spark):
     pick = random.Random(0)
 
