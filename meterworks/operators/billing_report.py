@@ -1,9 +1,9 @@
 """The month-end report, the text exported from it, and checks of what that text carries."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.amounts import UNITS_TOTAL, total
+from meterworks.functions.amounts import narrow, total
 from meterworks.functions.csv_fields import split_fields
 from meterworks.functions.export_format import export_line, quoted
 from meterworks.operators.charges import (
@@ -13,10 +13,11 @@ from meterworks.operators.charges import (
     account_statements,
     keyed_detail,
     keyed_summary,
+    rate_groups,
 )
 from meterworks.operators.frames import with_computed
 from meterworks.operators.identifiers import exportable, pack_identifiers
-from meterworks.operators.joins import lookup_join, narrowed_to
+from meterworks.operators.joins import lookup_join, narrowed_to, salted_join
 from meterworks.session import materialize
 
 # The values of an exported line, in order. `rus` lists four fields per rate and `identifiers` two per tag.
@@ -38,6 +39,11 @@ REPORT_SCHEMA = """
     usage_start_date date, usage_end_date date, detail_line int,
     num_rus bigint, rus string, num_identifiers bigint, identifiers string"""
 
+# The load is no part of this key: a line gives a row per load that tags it, to every account that shares it.
+_DETAIL_LINE = ["detail_uid", "detail_line"]
+# A line's packed identifiers can be very long, so few accounts already make a task's worth of output.
+_ACCOUNTS_PER_SALT = 16
+
 _RATE_COUNT_FIELD = EXPORTED_COLUMNS.index("num_rus")
 _FIELDS_PER_RATE, _FIELDS_PER_IDENTIFIER = 4, 2
 
@@ -63,10 +69,9 @@ def last_detail_lines(summary: DataFrame, detail: DataFrame) -> DataFrame:
     return lookup_join(candidates, billed, MATCH_KEYS).groupBy(*ACCOUNT_PERIOD, "detail_uid").agg(highest)
 
 
-def _identify(last_lines: DataFrame, identifiers: DataFrame, how: str) -> DataFrame:
-    """Pack the identifiers of the last lines only. The load is no join key: a line gives a row per load tagging it."""
-    last_lines, keys = materialize(last_lines), ["detail_uid", "detail_line"]
-    return last_lines.join(pack_identifiers(narrowed_to(exportable(identifiers), last_lines, keys)), keys, how)
+def _packed_identifiers(last_lines: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """The packed identifiers of the stored `last_lines` only."""
+    return pack_identifiers(narrowed_to(exportable(identifiers), last_lines, _DETAIL_LINE))
 
 
 def month_end_report(
@@ -81,9 +86,11 @@ def month_end_report(
     `identifier_pattern` is a LIKE pattern over the packed identifiers, names included; it picks an environment.
     For `half_up`, see `account_statements`.
     """
-    lines = _identify(last_detail_lines(summary, detail), identifiers, "inner")
+    last_lines = materialize(last_detail_lines(summary, detail))
+    packed = _packed_identifiers(last_lines, identifiers)
     if identifier_pattern is not None:
-        lines = lines.where(F.col("identifiers").like(identifier_pattern))
+        packed = packed.where(F.col("identifiers").like(identifier_pattern))
+    lines = salted_join(last_lines, packed, _DETAIL_LINE, rows_per_salt=_ACCOUNTS_PER_SALT)
     report = lookup_join(lines, account_statements(summary, half_up), ACCOUNT_PERIOD)
     return report.select(*REPORT_KEY, *(name for name in EXPORTED_COLUMNS if name not in REPORT_KEY))
 
@@ -102,10 +109,13 @@ def export_coverage(
 
     `export_error` is what a reader who sums the export would gain or lose on that account.
     """
-    lines = _identify(last_detail_lines(summary, detail), identifiers, "left")
-    carried = lines.groupBy(*ACCOUNT_PERIOD).agg(
-        F.bool_or(F.isnotnull("num_identifiers")).alias("identified"),
-        F.count_if(F.col("identifiers").like(identifier_pattern)).alias("export_rows"),
+    last_lines = materialize(last_detail_lines(summary, detail))
+    fitting = F.count_if(F.col("identifiers").like(identifier_pattern)).alias("fitting_loads")
+    per_line = _packed_identifiers(last_lines, identifiers).groupBy(*_DETAIL_LINE).agg(fitting)
+    carried = (
+        lookup_join(last_lines, per_line, _DETAIL_LINE, "left")
+        .groupBy(*ACCOUNT_PERIOD)
+        .agg(F.bool_or(F.isnotnull("fitting_loads")).alias("identified"), F.sum("fitting_loads").alias("export_rows"))
     )
     billed = summary.groupBy(*ACCOUNT_PERIOD).agg(total("money_value").alias("money"))
     export_rows = F.coalesce("export_rows", F.lit(0))
@@ -151,29 +161,24 @@ def validate_export(export: DataFrame) -> DataFrame:
     return lines.select("line", "copies", F.array_size("fields").alias("field_count"), status.alias("status"))
 
 
-def invoice_lines(checked: DataFrame) -> DataFrame:
-    """The readable lines of `validate_export` as invoicing should take them: one row per account and listed rate.
+def invoice_lines(export: DataFrame, summary: DataFrame, half_up: bool = False) -> DataFrame:
+    """What invoicing should take from one period's `export`: one row for each rate of each account that it carries.
 
-    The export repeats an account's whole statement on each of its lines, so summing it would bill the account
-    several times. `export_rows` says how often each rate stood there.
+    The export repeats an account's whole statement on each of its `export_rows`, and its text cannot always be read
+    back. So the rates come from the period's `summary`, narrowed as they are printed, and no account is lost to a
+    dirty value. A rate that the text leaves out for a null part is kept, with a `status` that names the part.
     """
-
-    def field(index: Column | int) -> Column:
-        return F.get("fields", index)
-
-    lines = with_computed(checked.where(F.col("status") == "ok"), fields=split_fields(F.col("line")))
-    rate_count = _count_at(F.lit(_RATE_COUNT_FIELD)).cast("int")
-    first = _RATE_COUNT_FIELD + 1 + _FIELDS_PER_RATE * (F.col("item_no") - 1)
-    return (
-        lines.where(rate_count > 0)
-        .withColumn("item_no", F.explode(F.sequence(F.lit(1), rate_count)))
-        .groupBy(
-            field(EXPORTED_COLUMNS.index("account_code")).alias("account_code"),
-            "item_no",
-            field(first).alias("rate_code"),
-            field(first + 1).try_cast(UNITS_TOTAL).alias("units"),
-            field(first + 2).try_cast("decimal(18,8)").alias("rate"),
-            field(first + 3).try_cast("decimal(28,2)").alias("money"),
-        )
-        .agg(F.sum("copies").alias("export_rows"))
+    exported = export.groupBy("account_code").agg(F.count("*").alias("export_rows"))
+    in_order = Window.partitionBy("account_code").orderBy(F.asc_nulls_last("rate_code"), F.asc_nulls_last("rate_table"))
+    rates = rate_groups(summary, half_up).join(exported, "account_code")
+    items = rates.select(
+        "account_code",
+        F.row_number().over(in_order).alias("item_no"),
+        "rate_code",
+        "units",
+        F.col("mean_rate").alias("rate"),
+        narrow(F.col("money"), 2, half_up).cast("decimal(28,2)").alias("money"),
+        "export_rows",
     )
+    faults = (F.when(F.isnull(part), f"no_{part}") for part in ("rate_code", "units", "rate", "money"))
+    return items.withColumn("status", F.coalesce(*faults, F.lit("ok")))

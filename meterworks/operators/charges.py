@@ -77,7 +77,8 @@ def match_summary_detail(summary: DataFrame, detail: DataFrame) -> DataFrame:
     return matched.select(shown[0], "account_code", *shown[1:], *from_detail)
 
 
-def _rate_groups(summary: DataFrame, half_up: bool = False) -> DataFrame:
+def rate_groups(summary: DataFrame, half_up: bool = False) -> DataFrame:
+    """Per period, account and rate: its rows, units, money, mean listed rate and the bounds of its usage."""
     return summary.groupBy(*ACCOUNT_RATE).agg(
         F.count("*").alias("row_count"),
         F.sum("resource_units").alias("units"),
@@ -90,7 +91,7 @@ def _rate_groups(summary: DataFrame, half_up: bool = False) -> DataFrame:
 
 def rate_totals(summary: DataFrame) -> DataFrame:
     """Units and money per period, account and rate, with the mean listed rate and the rate actually paid."""
-    totals = _rate_groups(summary).drop("first_start", "last_end")
+    totals = rate_groups(summary).drop("first_start", "last_end")
     return totals.withColumn("effective_rate", ratio(F.col("money"), F.col("units")))
 
 
@@ -114,7 +115,7 @@ def account_statements(summary: DataFrame, half_up: bool = False) -> DataFrame:
         *(decimal_text(F.col("mean_rate"), RATE_SCALE), comma),
         decimal_text(narrow(F.col("money"), _MONEY_PLACES, half_up), _MONEY_PLACES),
     )
-    rates = _rate_groups(summary, half_up).withColumn("rate", item)
+    rates = rate_groups(summary, half_up).withColumn("rate", item)
     return rates.groupBy(*ACCOUNT_PERIOD).agg(
         F.min("first_start").cast("date").alias("usage_start_date"),
         F.max("last_end").cast("date").alias("usage_end_date"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterworks.errors import stage
 from meterworks.functions.export_format import NULL_TEXT, export_line
+from meterworks.session import materialize
 from meterworks.sinks.tables import replace_text
 from meterworks.sources import Source
 from meterworks.sources.schemas import SCHEMAS
@@ -36,11 +37,17 @@ def as_export_lines(rows: DataFrame, null_text: str = NULL_TEXT) -> DataFrame:
 def export_stored_query(
     source: Source, query_file: Path | str, parameters: Mapping[str, Any], output: str, null_text: str = NULL_TEXT
 ) -> DataFrame:
-    """Replace `<output>/export` with the query's rows as text. Errors are raised as `StageFailed`."""
+    """Replace `<output>/stored_queries/<name of the file>` with the query's rows as text, and return those lines.
+
+    The query runs once, and its rows are stored before the text is touched, so a query that fails leaves its earlier
+    export as it was. Errors are raised as `StageFailed`.
+    """
     with stage("read the query file"):
         text = Path(query_file).read_text(encoding="utf-8")
     with stage("prepare the query"):
         lines = as_export_lines(run_sql(source, text, parameters), null_text)
-    with stage("run the query and write the export"):
-        replace_text(lines, f"{output}/export")
-    return lines
+    with stage("run the query"):
+        stored = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    with stage("write the export"):
+        replace_text(stored.orderBy("place"), f"{output}/stored_queries/{Path(query_file).name}")
+    return stored.drop("place")

@@ -30,9 +30,10 @@ def export_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export read back into one row per account and rate, so that no account is invoiced twice."""
-    rows = billing_export.export_rows(TableFolder(spark, data_dir), TODAY, PRODUCTION_SERVERS)
-    return billing_report.invoice_lines(billing_report.validate_export(rows))
+    """One row per exported account and rate, so that each account is invoiced exactly once."""
+    tables = TableFolder(spark, data_dir)
+    rows = billing_export.export_rows(tables, TODAY, PRODUCTION_SERVERS)
+    return billing_report.invoice_lines(rows, inputs.summary(tables, LAST_MONTH))
 
 
 def last_detail_lines(spark: SparkSession, data_dir: str) -> DataFrame:

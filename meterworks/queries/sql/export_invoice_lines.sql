@@ -1,14 +1,11 @@
-WITH readable AS (
-    SELECT copies, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1), lambda field:
-               replace(regexp_extract(field, '^"((?:[^"]|"")*)"', 1), '""', '"')
-               || regexp_replace(field, '^"(?:[^"]|"")*"', '')) AS fields
-    FROM export_file_validation WHERE status = 'ok'
-), items AS (
-    SELECT *, unnest(generate_series(1, fields[7]::INT))::INT AS item_no FROM readable
+WITH exported AS (
+    SELECT account_code, count(*) AS export_rows FROM month_end_export GROUP BY ALL
 )
-SELECT fields[3] AS account_code, item_no, fields[4 + 4 * item_no] AS rate_code,
-       try_cast(fields[5 + 4 * item_no] AS DECIMAL(28, 5)) AS units,
-       try_cast(fields[6 + 4 * item_no] AS DECIMAL(18, 8)) AS rate,
-       try_cast(fields[7 + 4 * item_no] AS DECIMAL(28, 2)) AS money, sum(copies)::BIGINT AS export_rows
-FROM items
-GROUP BY ALL
+SELECT account_code,
+       row_number() OVER (PARTITION BY account_code ORDER BY rate_code NULLS LAST, rate_table NULLS LAST)::INT AS item_no,
+       rate_code, units, mean_rate AS rate, trunc(rates.money, 2)::DECIMAL(28, 2) AS money, export_rows,
+       CASE WHEN rate_code IS NULL THEN 'no_rate_code' WHEN units IS NULL THEN 'no_units'
+            WHEN mean_rate IS NULL THEN 'no_rate' WHEN rates.money IS NULL THEN 'no_money' ELSE 'ok' END AS status
+FROM account_rate_totals AS rates
+JOIN exported USING (account_code)
+WHERE year = 2024 AND period = 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterworks.errors import ControlTotalMismatch, InvalidArgument, SchemaMismatch, StageFailed
 from meterworks.operators.billing_checks import control_totals
-from meterworks.operators.billing_report import invoice_lines, validate_export
+from meterworks.operators.billing_report import invoice_lines
 from meterworks.operators.charges import trimmed
 from meterworks.periods import Period
 from meterworks.plans import billing_export, billing_tables, inputs, month_end_close
@@ -73,13 +73,14 @@ def test_the_export_of_a_worked_example(worked_example, output):
     assert read_text(f"{output}/export") == []
 
 
-def test_a_repeated_account_is_read_back_once(worked_example):
+def test_a_repeated_account_is_invoiced_once_and_an_unreadable_one_too(worked_example):
     rows = billing_export.export_rows(worked_example, "2018-03-01", "%")
     assert_same_rows(
-        invoice_lines(validate_export(rows)),
+        invoice_lines(rows, inputs.summary(worked_example, Period(2018, 2))),
         [
-            ("A1", 1, "CPU", 40, Decimal("0.375"), Decimal("12.50"), 2),
-            ("A1", 2, "MEM", 4, 0, Decimal("-1.23"), 2),
+            ("A1", 1, "CPU", 40, Decimal("0.375"), Decimal("12.50"), 2, "ok"),
+            ("A1", 2, "MEM", 4, 0, Decimal("-1.23"), 2, "ok"),
+            ("A3", 1, "CPU", 2, 1, 2, 1, "ok"),
         ],
     )
 
@@ -122,15 +123,27 @@ def test_a_stored_query_binds_its_parameters(worked_example, tmp_path, output):
     query = tmp_path / "query.sql"
     query.write_text("SELECT period, sum(money_value) FROM bill_summary WHERE rate_code = :code GROUP BY 1 ORDER BY 1")
     export_stored_query(worked_example, query, {"code": "CPU"}, output)
-    assert read_text(f"{output}/export") == ["1,99.0000", "2,15.5090"]
+    assert read_text(f"{output}/stored_queries/query.sql") == ["1,99.0000", "2,15.5090"]
     export_stored_query(worked_example, query, {"code": "CPU' OR '' = '"}, output)
-    assert read_text(f"{output}/export") == []
+    assert read_text(f"{output}/stored_queries/query.sql") == []
     with pytest.raises(StageFailed, match="prepare the query"):
         export_stored_query(worked_example, query, {}, output)
     with pytest.raises(StageFailed, match="read the query file"):
         export_stored_query(worked_example, tmp_path / "absent.sql", {}, output)
 
 
+def test_a_stored_query_returns_what_it_wrote_and_spares_other_exports(worked_example, tmp_path, output):
+    billing_export.export_month_end(worked_example, "2018-03-01", "%", output)
+    billed, query = file_states(output), tmp_path / "export"
+    query.write_text("SELECT reflect('java.util.UUID', 'randomUUID') FROM bill_summary")
+    returned = [row.line for row in export_stored_query(worked_example, query, {}, output).collect()]
+    query.write_text("SELECT raise_error('made up for the test') FROM bill_summary")
+    with pytest.raises(StageFailed, match="run the query"):
+        export_stored_query(worked_example, query, {}, output)
+    assert read_text(f"{output}/stored_queries/export") == returned
+    assert billed.items() <= file_states(output).items()
+
+
 def test_a_stopped_backfill_completes_only_the_remaining_periods(spark, data_dirs, stop_at, output):
     tables = TableFolder(spark, data_dirs["tiny"])
     stop_at("report_progress", skip=1)
