@@ -1,18 +1,18 @@
 """The units that the feeds metered, and how they compare with the units billed."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.amounts import UNITS_TOTAL, ratio, total
 from meterworks.functions.csv_fields import split_fields
 from meterworks.functions.times import within
-from meterworks.operators.coverage import server_gap_spans
 from meterworks.operators.frames import union_all, with_computed
 from meterworks.operators.identifiers import ACCOUNT_CODE, SERVER
 from meterworks.operators.joins import lookup_join
-from meterworks.operators.records import FEED, FEED_DAY, LINE_KEY, TAG_COUNT_FIELD, records_among, tag
+from meterworks.operators.records import FEED, FEED_DAY, TAG_COUNT_FIELD, hourly_records, records_among, tag
 from meterworks.periods import DayRange
-from meterworks.session import materialize
 
 DAILY_RATE = ["file_date", "account_code", "rate_code"]
 
@@ -59,16 +59,16 @@ def read_measures(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, "account_code", measures.alias("measures"))
 
 
-def tally_usage(lines: DataFrame) -> DataFrame:
-    """Units per day, account and rate code, and from the same pass one row per `incomplete` line.
+def tally_usage(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Units per day, account, rate code and columns `by`, and from the same pass one row per `incomplete` line.
 
     Identical lines of one file are resends and count once.
     """
-    measured = read_measures(lines.select(*FEED_DAY, "line").distinct())
+    measured = read_measures(lines.select(*by, *FEED_DAY, "line").distinct())
     incomplete = F.when(F.isnull("measures"), F.struct(*FEED, "line"))
     return (
-        measured.select("file_date", "account_code", incomplete.alias("incomplete"), F.inline_outer("measures"))
-        .groupBy(*DAILY_RATE, "incomplete")
+        measured.select(*by, "file_date", "account_code", incomplete.alias("incomplete"), F.inline_outer("measures"))
+        .groupBy(*by, *DAILY_RATE, "incomplete")
         .agg(F.sum("units").alias("units"), F.count("units").alias("measure_count"))
     )
 
@@ -78,6 +78,23 @@ def metered_totals(tally: DataFrame) -> DataFrame:
     return tally.where(F.col("measure_count") > 0).drop("incomplete")
 
 
+def at_list_price(tally: DataFrame, price_changes: DataFrame, days: DayRange) -> DataFrame:
+    """Add the `price` that one rate table gave each rate code on the day, and the `money`; null before any price."""
+    following = F.lead("effective_date").over(Window.partitionBy("rate_code").orderBy("effective_date"))
+    spans = price_changes.withColumns(
+        {"first": F.greatest("effective_date", F.lit(days.first)), "last": F.least(following - 1, F.lit(days.last))}
+    )
+    daily = spans.where(F.col("first") <= F.col("last")).select(
+        "rate_code", "price", F.explode(F.sequence("first", "last")).alias("file_date")
+    )
+    # The whole product has too many digits to be exact. That of whole ten thousands needs no rounding to four
+    # decimals, and that of the rest is short enough.
+    units, price = F.col("units"), F.col("price")
+    rest = (units % 10_000).cast("decimal(9,5)")
+    money = ((units - rest) * price).cast("decimal(37,4)") + (rest * price).cast("decimal(37,4)")
+    return lookup_join(tally, daily, ["rate_code", "file_date"], "left").withColumn("money", money)
+
+
 def metered_vs_billed(lines: DataFrame, summary: DataFrame, days: DayRange) -> DataFrame:
     """The days, accounts and rate codes whose billed units differ from those metered."""
     keys = ["usage_date", "account_code", "rate_code"]
@@ -108,21 +125,30 @@ def metered_vs_billed(lines: DataFrame, summary: DataFrame, days: DayRange) -> D
 def lost_usage(lines: DataFrame, summary: DataFrame, days: DayRange) -> DataFrame:
     """Per account and rate code: the units that the servers' unmetered hours probably held, and their worth.
 
-    A server is taken to have gone on as in its last record before each gap. Units are valued at what the rate code
-    earned per unit in `summary`. Only those last records are split into fields.
+    An hour between a server's first and last is unmetered if no feed at all has a record of the server in it. The
+    server is taken to have gone on as in its last record before the gap; if that is incomplete or measures nothing,
+    the hours stay under a null rate code. Units are valued at what their rate code earned per unit in `summary`.
+    The lines are read once, and only their measures are shuffled.
     """
-    gaps = materialize(server_gap_spans(lines, days).select(*LINE_KEY, "hours_missed"))
-    last_records = read_measures(lookup_join(lines.where(within(F.col("file_date"), days)), gaps, LINE_KEY))
+    records = hourly_records(lines.where(within(F.col("file_date"), days)))
+    tagged = with_computed(records, server=tag(SERVER), account=tag(ACCOUNT_CODE)).where(F.col("server") != "")
+    last = F.max(F.struct(*FEED, "line_no", "account", "measures")).alias("last")
+    following = F.lead("hour").over(Window.partitionBy("server").orderBy("hour"))
     lost = (
-        last_records.select("account_code", "hours_missed", F.inline("measures"))
+        read_measures(tagged)
+        .groupBy("server", "hour")
+        .agg(last)
+        .withColumn("hours_missed", following - F.col("hour") - 1)
+        .where(F.col("hours_missed") > 0)
+        .select(F.col("last.account").alias("account_code"), "hours_missed", F.inline_outer("last.measures"))
         .groupBy("account_code", "rate_code")
         .agg(
             F.sum("hours_missed").alias("server_hours"),
-            total(F.col("units") * F.col("hours_missed"), UNITS_TOTAL).alias("lost_units"),
+            F.sum(F.col("units") * F.col("hours_missed")).cast(UNITS_TOTAL).alias("lost_units"),
         )
     )
     prices = summary.groupBy("rate_code").agg(ratio(F.sum("money_value"), F.sum("resource_units")).alias("unit_price"))
-    return lookup_join(lost, prices, ["rate_code"], "left").withColumn(
+    return lookup_join(lost, prices.dropna(subset="rate_code"), ["rate_code"], "left").withColumn(
         "lost_money", F.col("lost_units").cast("double") * F.col("unit_price")
     )
 
