@@ -15,12 +15,14 @@ from pyspark.sql import SparkSession
 
 from meterworks.errors import InvalidArgument, MeterworksError, log
 from meterworks.functions.export_format import NULL_TEXT
+from meterworks.installation import Installation
 from meterworks.operators.job_logs import MAX_LOG_AGE, active_jobs
 from meterworks.periods import CURRENT_HOUR, HOUR_MODES, PREVIOUS_MONTH, DayRange, Period, parse_day, requested_days
 from meterworks.plans import audits, billing_export, billing_tables, collection, follow_up, ingest, inputs, splitting
 from meterworks.plans.audits import BAD_ARGUMENT, CLEAN, FINDINGS, AuditResult, AuditRun
 from meterworks.plans.hour_list import write_hour_list
 from meterworks.plans.month_end_close import close_month
+from meterworks.plans.provisional_charges import charge_deliveries
 from meterworks.plans.stored_query import export_stored_query
 from meterworks.queries import catalog
 from meterworks.session import build_session
@@ -40,6 +42,7 @@ STREAM_INPUTS = {
     "stale-jobs": "job_logs",
     "month-to-date": "bill_summary",
 }
+ORDERED_STREAMS = ("first-arrivals", "missing-hours", "stale-jobs")
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
@@ -59,12 +62,19 @@ def _table_folder(spark: SparkSession, args: Namespace) -> TableFolder:
     return TableFolder(spark, args.tables)
 
 
+def _installation(args: Namespace) -> Installation:
+    return Installation(args.job_namespace, args.required_metadata, args.delivery_processes)
+
+
 def _run(args: Namespace) -> AuditRun:
-    return AuditRun(args.output, args.run_id or f"{args.now:%Y%m%dT%H%M%S}", args.now, args.server)
+    return AuditRun(args.output, args.run_id or f"{args.now:%Y%m%dT%H%M%S}", args.now, args.server, _installation(args))
 
 
-def _posted_status(source: Source, args: Namespace, result: AuditResult) -> int:
-    _run(args).post(result.audit, result.alerts, inputs.mail_groups(source))
+def _audit_and_post(spark: SparkSession, args: Namespace, audit: Callable[..., AuditResult], *arguments) -> int:
+    source, run = _source(spark, args), _run(args)
+    groups = inputs.mail_groups_if_any(source)
+    result = audit(source, run, *arguments)
+    run.post(result.audit, result.alerts, groups)
     return result.status
 
 
@@ -75,7 +85,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def close(spark: SparkSession, args: Namespace) -> None:
     """Collect, audit and export last month, skipping the stages that are done."""
-    close_month(_source(spark, args), args.now, args.pattern, args.output, args.server).orderBy("stage_no").show()
+    stages = close_month(_source(spark, args), args.now, args.pattern, args.output, args.server, _installation(args))
+    stages.orderBy("stage_no").show()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -95,20 +106,18 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def usage_audit(spark: SparkSession, args: Namespace) -> int:
     """Find missing hours, absent files and faulty records."""
-    source, days = _source(spark, args), DayRange.of(args.day or args.now, args.last_day)
-    return _posted_status(source, args, audits.run_usage_audit(source, _run(args), days, args.hours))
+    days = DayRange.of(args.day or args.now, args.last_day)
+    return _audit_and_post(spark, args, audits.run_usage_audit, days, args.hours)
 
 
 def delivery_audit(spark: SparkSession, args: Namespace) -> int:
     """Find daily files that were never delivered."""
-    source = _source(spark, args)
-    return _posted_status(source, args, audits.run_delivery_audit(source, _run(args), args.month, args.year, args.day))
+    return _audit_and_post(spark, args, audits.run_delivery_audit, args.month, args.year, args.day)
 
 
 def triage(spark: SparkSession, args: Namespace) -> int:
     """Find active jobs whose newest log is not in order."""
-    source = _source(spark, args)
-    return _posted_status(source, args, audits.run_job_triage(source, _run(args), args.job_file, args.max_age))
+    return _audit_and_post(spark, args, audits.run_job_triage, args.job_file, args.max_age)
 
 
 def audit_all(spark: SparkSession, args: Namespace) -> int:
@@ -116,6 +125,11 @@ def audit_all(spark: SparkSession, args: Namespace) -> int:
     return CLEAN if audits.run_all_audits(_source(spark, args), _run(args)).where("failed").isEmpty() else FINDINGS
 
 
+def report(spark: SparkSession, args: Namespace) -> int:
+    """Run all audits and write each one's findings, with their evidence, as text."""
+    return CLEAN if audits.report_installation(_source(spark, args), _run(args)).isEmpty() else FINDINGS
+
+
 def incidents(spark: SparkSession, args: Namespace) -> int:
     """Group the findings of all audits by their likely cause."""
     return CLEAN if follow_up.group_incidents(_source(spark, args), _run(args)).isEmpty() else FINDINGS
@@ -124,13 +138,21 @@ def incidents(spark: SparkSession, args: Namespace) -> int:
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Copy delivered daily files into the collected table."""
     days = requested_days(args.now.date(), args.month, args.year, args.day)
-    collection.collect_daily_files(_source(spark, args).read("upload_files"), days, args.output)
+    uploads = _source(spark, args).read("upload_files")
+    collection.collect_daily_files(uploads, days, args.output, args.delivery_processes)
+
+
+def charge(spark: SparkSession, args: Namespace) -> None:
+    """Collect, split and meter delivered files, and charge them at list price."""
+    days = requested_days(args.now.date(), args.month, args.year, args.day)
+    charge_deliveries(_source(spark, args), days, args.rate_table, args.output, args.delivery_processes)
 
 
 def split(spark: SparkSession, args: Namespace) -> None:
     """Split usage lines into production and non-production."""
     outputs = args.output, args.non_prod_output or args.output
-    splitting.split_usage(_source(spark, args), args.log_date or args.now, *outputs, args.input)
+    job = splitting.split_collected if args.collected else splitting.split_usage
+    job(_source(spark, args), args.log_date or args.now, *outputs, args.collected or args.input)
 
 
 def load_usage(spark: SparkSession, args: Namespace) -> None:
@@ -138,6 +160,11 @@ def load_usage(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_usage_tree(spark, args.root, args.output, DayRange.of(args.day, args.last_day) if args.day else None)
 
 
+def load_logs(spark: SparkSession, args: Namespace) -> None:
+    """Load a tree of XML job logs into a table of messages."""
+    ingest.ingest_log_tree(spark, args.root, args.output)
+
+
 def hours(spark: SparkSession, args: Namespace) -> None:
     """List the hourly instants between two times."""
     write_hour_list(spark, args.start, args.end, args.output)
@@ -146,18 +173,18 @@ def hours(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Work off what has arrived since the stream last ran, or keep it running."""
     tables, output, every = _table_folder(spark, args), args.output, args.every
-    rows = tables.stream(STREAM_INPUTS[args.name], args.files_per_batch)
+    rows = tables.stream(STREAM_INPUTS[args.name], args.files_per_batch, any_order=args.name not in ORDERED_STREAMS)
     match args.name:
         case "collect-files":
-            deliveries.collect_files(rows, output, every)
+            deliveries.collect_files(rows, output, every, args.delivery_processes)
         case "route-records":
             usage.route_records(rows, inputs.region_rules(tables), output, every)
         case "record-quality":
-            usage.count_record_quality(rows, output, every)
+            usage.count_record_quality(rows, output, every, args.required_metadata)
         case "first-arrivals":
             usage.drop_resent_lines(rows, output, every)
         case "job-errors":
-            jobs.report_job_errors(rows, active_jobs(inputs.job_documents(tables)), output, every)
+            jobs.report_job_errors(rows, active_jobs(inputs.job_documents(tables, args.job_namespace)), output, every)
         case "month-to-date":
             charges.track_month_to_date(rows, output, every)
         case _ if every is not None:
@@ -182,6 +209,10 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
 
+def names(text: str) -> list[str]:
+    return [name for name in text.split(",") if name]
+
+
 def period(text: str) -> Period:
     return Period.containing(parse_day(f"{text}-01"))
 
@@ -203,16 +234,21 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--now", type=utc_time, default=now, help="the clock, in UTC unless it names a zone")
             command.add_argument("--run-id", help="reuse an id to replace or resume that run; by default the clock")
             command.add_argument("--server", default="localhost", help="the name that alerts give the installation")
+            usual = Installation()
+            command.add_argument("--job-namespace", default=usual.job_namespace, help="the XML namespace of job files")
+            command.add_argument("--required-metadata", type=names, default=usual.required_metadata, metavar="A,B")
+            command.add_argument("--delivery-processes", type=names, default=usual.delivery_processes, metavar="A,B")
         return command
 
     exporting, closing = add(export), add(close)
     exporting.add_argument("--half-up", action="store_true", help="take amounts to the nearest instead of cutting them")
     for command in (exporting, closing):
         command.add_argument("--pattern", default="%", help="a LIKE pattern that the packed identifiers must fit")
-    for job in (extract, audit_all, incidents):
+    for job in (extract, audit_all, report, incidents):
         add(job)
-    for job in (delivery_audit, collect):
-        command = add(job)
+    charging = add(charge)
+    charging.add_argument("--rate-table", required=True, help="the price list to charge by")
+    for command in (add(delivery_audit), add(collect), charging):
         command.add_argument("--month", default=PREVIOUS_MONTH, help="01 to 12, PREMON or CURMON")
         command.add_argument("--year", type=int)
         command.add_argument("--day", type=int)
@@ -224,6 +260,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--day", help="yyyy-MM-dd or yyyyMMdd")
         command.add_argument("--last-day", help="to cover several days")
 
+    add(load_logs, reads_source=False).add_argument("root", help="the folder that holds <job_id>/*.xml at any depth")
+
     command = add(backfill)
     command.add_argument("--first", type=period, help="yyyy-MM")
     command.add_argument("--last", type=period, help="yyyy-MM")
@@ -239,7 +277,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(split)
     command.add_argument("--log-date", help="by default today")
-    command.add_argument("--input", help="a text file or folder to split instead of the source's usage lines")
+    instead = command.add_mutually_exclusive_group()
+    instead.add_argument("--input", help="a text file or folder to split instead of the source's usage lines")
+    instead.add_argument("--collected", help="the --output of collect, to split the log date's collected files")
     command.add_argument("--non-prod-output", help="by default the same as --output")
 
     command = add(hours, reads_source=False)

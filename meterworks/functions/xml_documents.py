@@ -1,8 +1,8 @@
 """Job definitions and job logs, parsed in Arrow batches.
 
 Spark's own XML functions cannot do this work: `xpath` fails the task on a malformed document, and `from_xml`
-accepts junk after the root and needs elements at a fixed depth. Each reader gives null for a document that is
-not well-formed. External entities are never fetched.
+accepts junk after the root and needs elements at a fixed depth. A document that is not well-formed has no
+`content`, and the parser's `reason` instead. External entities are never fetched.
 """
 
 import sys
@@ -23,18 +23,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ERROR, WARNING = "ERROR", "WARNING"
 
-_MESSAGE = "struct<position int, message_type string, message_time string, message_text string>"
+_MESSAGE = "struct<position int, message_type string, message_time string, message_text string, is_error boolean>"
 
 
 def _read_each(xml: Column, read: Callable[[Element], Any], returns: str) -> Column:
-    spark_type = DataType.fromDDL(returns)
+    spark_type = DataType.fromDDL(f"struct<content {returns}, reason string>")
     arrow_type = to_arrow_type(spark_type)
 
-    def read_one(text: str | None) -> Any:
+    def read_one(text: str | None) -> tuple:
         try:
-            return read(ElementTree.fromstring(text)) if text else None
-        except ElementTree.ParseError:
-            return None
+            return read(ElementTree.fromstring(text or "")), None
+        except ElementTree.ParseError as error:
+            return None, str(error)
 
     @F.arrow_udf(spark_type)
     def read_xml(documents: pa.Array) -> pa.Array:
@@ -52,7 +52,7 @@ def _level(message: Element) -> str:
 
 
 def is_well_formed(xml: Column) -> Column:
-    return _read_each(xml, lambda root: True, "boolean").isNotNull()
+    return _read_each(xml, lambda root: True, "boolean")["reason"].isNull()
 
 
 def job_entries(xml: Column, namespace: str) -> Column:
@@ -73,7 +73,7 @@ def log_content(xml: Column, level: str | None = None) -> Column:
     def read(root: Element) -> tuple:
         job = root.find("Job")
         messages = [
-            (position, message.get("type"), message.get("time"), message.text or None)
+            (position, message.get("type"), message.get("time"), message.text or None, _level(message) == ERROR)
             for position, message in enumerate(_messages(root), start=1)
             if level is None or _level(message) == level
         ]
@@ -83,10 +83,10 @@ def log_content(xml: Column, level: str | None = None) -> Column:
 
 
 def log_counts(xml: Column) -> Column:
-    """How many errors and warnings the log holds, for jobs that need no message text."""
+    """How many errors and warnings the log holds, for jobs that need no message text; null if it is malformed."""
 
     def read(root: Element) -> tuple[int, int]:
         levels = [_level(message) for message in _messages(root)]
         return levels.count(ERROR), levels.count(WARNING)
 
-    return _read_each(xml, read, "struct<errors bigint, warnings bigint>")
+    return _read_each(xml, read, "struct<errors bigint, warnings bigint>")["content"]

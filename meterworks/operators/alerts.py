@@ -97,7 +97,8 @@ def incident_alerts(incidents: DataFrame) -> DataFrame:
     hours = (F.col(name).cast("string") for name in ("first_hour", "last_hour"))
     body = F.format_string("%d findings (%s) from %s to %s", "finding_count", F.array_join("kinds", ", "), *hours)
     subject = F.concat_ws(": ", F.translate("cause", "_", " "), "subject")
-    return incidents.select("incident_id", group.alias("mail_group"), subject.alias("subject"), body.alias("body"))
+    message = subject.alias("subject"), body.alias("body")
+    return incidents.select("incident_id", group.alias("mail_group"), "finding_count", *message)
 
 
 def address(alerts: DataFrame, recipients: Sequence[str], sender: str) -> DataFrame:

@@ -25,6 +25,8 @@ from meterworks.sources.schemas import UPLOAD_TREE
 DELIVERY_PROCESSES = ("consolidation_backups", "consolidation_cinder_volume", "consolidation_nova_compute")
 UPLOAD_PREFIX = "consolidation_"
 
+DELIVERY = [*FEED_DAY, "delivered_at"]
+
 LATE_AFTER = timedelta(hours=6)
 
 
@@ -65,10 +67,25 @@ def stray_deliveries(uploads: DataFrame, processes: Sequence[str] = DELIVERY_PRO
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each daily file's last delivery."""
-    return deliveries.groupBy(*FEED_DAY).agg(
-        F.max("delivered_at").alias("delivered_at"), F.max_by("content", "delivered_at").alias("content")
-    )
+    """When each daily file was last delivered, and in how many `copies` that delivery is listed. No content is read."""
+    listed = deliveries.groupBy(*DELIVERY).agg(F.count("*").alias("copies"))
+    latest = F.max(F.struct("delivered_at", "copies")).alias("latest")
+    return listed.groupBy(*FEED_DAY).agg(latest).select(*FEED_DAY, "latest.*")
+
+
+def delivered_lines(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The numbered lines of the `chosen` rows of `latest_deliveries`. An empty file gives one row without a line.
+
+    Only the lines of deliveries that are listed more than once are shuffled, to drop their copies.
+    """
+
+    def lines_of(keys: DataFrame) -> DataFrame:
+        lines = F.posexplode_outer(content_lines(F.col("content"))).alias("index", "line")
+        files = deliveries.join(keys, DELIVERY, "left_semi").select(*DELIVERY, lines)
+        return files.select(*DELIVERY, (F.col("index").cast("bigint") + 1).alias("line_no"), "line")
+
+    is_single = F.col("copies") == 1
+    return lines_of(chosen.where(is_single)).union(lines_of(chosen.where(~is_single)).distinct())
 
 
 def audit_deliveries(listing: DataFrame, days: DayRange, processes: Sequence[str] = DELIVERY_PROCESSES) -> DataFrame:
@@ -76,7 +93,7 @@ def audit_deliveries(listing: DataFrame, days: DayRange, processes: Sequence[str
 
     Feeds are discovered, not configured: every directory directly under a process is one, empty or not.
     """
-    wanted = one_column(listing.sparkSession, "process", processes)
+    wanted = one_column(listing.sparkSession, "process", sorted(set(processes)))
     wanted = wanted.withColumn("directory", F.concat_ws("/", F.lit(UPLOAD_TREE), "process"))
     process_entries = listing.where(F.col("path").isin([f"{UPLOAD_TREE}/{process}" for process in processes]))
     directories = flag_listed(wanted, F.col("directory"), process_entries, "listed")
@@ -102,17 +119,19 @@ def audit_deliveries(listing: DataFrame, days: DayRange, processes: Sequence[str
 
 
 def reconcile_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each daily file's latest delivery against the collector's own lines, compared as bags of exact text."""
+    """Each daily file's latest delivery against the collector's own lines, compared as bags.
+
+    A line travels as its SHA-256 digest, and those of files that were never delivered are dropped first.
+    """
     deliveries = daily_deliveries(uploads.where(F.col("process").startswith(UPLOAD_PREFIX)))
-    # An empty file keeps one row, with a null line that counts for nothing.
-    delivered = latest_deliveries(deliveries).select(
-        *FEED_DAY, F.explode_outer(content_lines(F.col("content"))).alias("line"), F.lit(True).alias("is_upload")
-    )
-    collected = _under_upload_process(lines).select(*FEED_DAY, "line", F.lit(False).alias("is_upload"))
-    sent, held = F.when(F.isnull("line"), 0).otherwise(F.col("sent")), F.col("held")
+    latest, digest = materialize(latest_deliveries(deliveries)), F.unhex(F.sha2("line", 256)).alias("digest")
+    delivered = delivered_lines(deliveries, latest).select(*FEED_DAY, digest, F.lit(True).alias("is_upload"))
+    collected = _under_upload_process(lines).select(*FEED_DAY, digest, F.lit(False).alias("is_upload"))
+    # The one row of an empty file counts for nothing.
+    sent, held = F.when(F.isnull("digest"), 0).otherwise(F.col("sent")), F.col("held")
     return (
-        delivered.unionByName(collected)
-        .groupBy(*FEED_DAY, "line")
+        delivered.unionByName(collected.join(latest, FEED_DAY, "left_semi"))
+        .groupBy(*FEED_DAY, "digest")
         .agg(F.count_if("is_upload").alias("sent"), F.count_if(~F.col("is_upload")).alias("held"))
         .groupBy(*FEED_DAY)
         .agg(
@@ -120,10 +139,7 @@ def reconcile_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
             F.sum(held).alias("collector_lines"),
             F.sum(held - F.least(sent, held)).alias("missing_lines"),
             F.sum(sent - F.least(sent, held)).alias("extra_lines"),
-            F.bool_or(F.col("sent") > 0).alias("was_delivered"),
         )
-        .where("was_delivered")
-        .drop("was_delivered")
     )
 
 

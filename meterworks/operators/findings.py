@@ -1,6 +1,7 @@
 """The one shape in which every audit reports what it found."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterworks.operators.frames import column_or_null, union_all
 
@@ -29,6 +30,10 @@ FINDING_COLUMNS = {
     "path": "string",
     "position": "int",
     "message": "string",
+    # The evidence: the offending line, the metadata that it lacks, and why an input cannot be read.
+    "record": "string",
+    "missing_names": "array<string>",
+    "reason": "string",
 }
 
 
@@ -36,3 +41,26 @@ def as_findings(*parts: DataFrame) -> DataFrame:
     """The results of several checks as one table. Columns that mean nothing for a finding's kind are null."""
     found = union_all(parts)
     return found.select([column_or_null(found, name, data_type) for name, data_type in FINDING_COLUMNS.items()])
+
+
+def report_lines(findings: DataFrame) -> DataFrame:
+    """The findings for a person to read: a `line` each, in order of place, with the evidence. Line breaks are escaped."""
+
+    def labelled(label: str, value: Column | str) -> Column:
+        return F.concat(F.lit(f"{label} "), value)
+
+    parts = [
+        F.concat_ws(" ", "kind", "path"),
+        labelled("job", "job_id"),
+        labelled("feed", "feed"),
+        labelled("day", F.col("file_date").cast("string")),
+        labelled("hour", "start_time"),
+        labelled("line", F.col("line_no").cast("string")),
+        labelled("lacks", F.array_join("missing_names", ", ")),
+        labelled("because", "reason"),
+        "message",
+        labelled("record", "record"),
+    ]
+    line = F.replace(F.replace(F.concat_ws(" | ", *parts), F.lit("\r"), F.lit(r"\r")), F.lit("\n"), F.lit(r"\n"))
+    in_order = findings.orderBy("path", "job_id", "feed", "file_date", "start_time", "line_no", "position")
+    return in_order.select(line.alias("line"))

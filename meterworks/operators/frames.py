@@ -66,15 +66,19 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> list[tuple]:
 
 def is_one_of(columns: Sequence[str], values: Sequence[tuple]) -> Column:
     """Whether the columns equal one of the tuples, in a form that prunes partitions and reaches the scan."""
-    if not values:
-        return F.lit(False)
-    if len(columns) == 1:
-        return F.col(columns[0]).isin([value for (value,) in values])
-    rests: dict = {}
+    column, rests = F.col(columns[0]), {}
     for first, *rest in values:
         rests.setdefault(first, []).append(tuple(rest))
-    cases = ((F.col(columns[0]) == first) & is_one_of(columns[1:], rest) for first, rest in rests.items())
-    return reduce(operator.or_, cases)
+    alike: dict = {}
+    for first, rest in rests.items():
+        alike.setdefault(frozenset(rest), []).append(first)
+
+    def case(firsts: list, rest: frozenset) -> Column:
+        listed = column.isin([first for first in firsts if first is not None])
+        matches = listed | column.isNull() if None in firsts else listed
+        return matches & is_one_of(columns[1:], list(rest)) if columns[1:] else matches
+
+    return reduce(operator.or_, (case(firsts, rest) for rest, firsts in alike.items()), F.lit(False))
 
 
 def labels_where(**conditions: Column) -> Column:

@@ -28,6 +28,9 @@ from meterworks.operators.records import FEED
 _TOPIC = ["cause", "subject"]
 _SPAN = [*_TOPIC, "first", "last"]
 
+# What one run tells the next about an incident. It is `ongoing` if it has findings that speak of the run's own hour.
+REGISTER_SCHEMA = "incident_id string, raised_by string, cause string, subject string, first int, last int, ongoing boolean"
+
 
 def _with_hours(findings: DataFrame, now: datetime) -> DataFrame:
     """Add `first` and `last`: the finding's hour, else its whole day, else the hour of the run."""
@@ -90,7 +93,7 @@ def assign_incidents(attributed: DataFrame, quiet_hours: int = 2) -> DataFrame:
     """Add `incident_id`. More than `quiet_hours` without a finding end an incident.
 
     Only a subject's distinct spans are ordered, and the calendar bounds those. The id comes from the cause, the
-    subject and the first hour, so it stays the same while an incident grows from run to run.
+    subject and the first hour; `continue_incidents` replaces it where an earlier run has given one.
     """
     in_order = Window.partitionBy(*_TOPIC).orderBy("first", "last")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -104,6 +107,34 @@ def assign_incidents(attributed: DataFrame, quiet_hours: int = 2) -> DataFrame:
     return lookup_join(attributed, spans, _SPAN)
 
 
+def register_entries(assigned: DataFrame) -> DataFrame:
+    """One row of `REGISTER_SCHEMA` per incident."""
+    return assigned.groupBy("incident_id", "raised_by", *_TOPIC).agg(
+        F.min("first").cast("int").alias("first"),
+        F.max("last").cast("int").alias("last"),
+        F.bool_or(F.isnull("file_date")).alias("ongoing"),
+    )
+
+
+def continue_incidents(assigned: DataFrame, register: DataFrame, run_id: str) -> DataFrame:
+    """Add `raised_by`, the run that first saw the incident, and give incidents of the last run's `register` their ids.
+
+    An incident goes on if it has the cause and subject of a registered one and their hours overlap, or both are
+    ongoing, however long ago that run was. A fault that a run found gone is a new incident when it returns.
+    """
+    fresh = assigned.withColumn("raised_by", F.lit(run_id))
+    entry = F.struct("first", "incident_id", "raised_by", "last", "ongoing").alias("known")
+    overlaps = (F.col("first") <= F.col("known.last")) & (F.col("known.first") <= F.col("last"))
+    continued = (
+        lookup_join(register_entries(fresh), register.select(*_TOPIC, entry), _TOPIC)
+        .where(overlaps | (F.col("ongoing") & F.col("known.ongoing")))
+        .groupBy("incident_id")
+        .agg(F.min("known").alias("known"))
+    )
+    inherited = {name: F.coalesce(f"known.{name}", name) for name in ("incident_id", "raised_by")}
+    return lookup_join(fresh, continued, ["incident_id"], "left").withColumns(inherited).drop("known")
+
+
 def summarize_incidents(assigned: DataFrame) -> DataFrame:
     """One row per incident: its hours, its findings' number, audits and kinds, and how many feeds and jobs it hit."""
     per_source = assigned.groupBy("incident_id", *_TOPIC, "feed", "job_id").agg(

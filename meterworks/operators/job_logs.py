@@ -30,8 +30,9 @@ MAX_LOG_AGE = timedelta(seconds=600)
 
 
 def read_job_files(job_files: DataFrame, namespace: str = JOB_NAMESPACE) -> DataFrame:
-    """Add `entries`, the jobs that the document defines; null if it is not well-formed."""
-    return with_computed(job_files, entries=job_entries(F.col("xml"), namespace))
+    """Add `entries`, the jobs that the document defines; if it is not well-formed, null and the parser's `reason`."""
+    parsed = with_computed(job_files, parsed=job_entries(F.col("xml"), namespace))
+    return parsed.select(*job_files.columns, F.col("parsed.content").alias("entries"), "parsed.reason")
 
 
 def job_definitions(documents: DataFrame) -> DataFrame:
@@ -58,29 +59,52 @@ def is_stale(modified_at: Column, now: datetime, max_age: timedelta) -> Column:
     return modified_at < instant(now - max_age)
 
 
-def log_messages(logs: DataFrame, level: str | None = None) -> DataFrame:
-    """One row per message, or only per message of type `level`. A malformed log gives one row marked `malformed`."""
-    messages = with_computed(logs, content=log_content(F.col("xml"), level)).select(
+def read_logs(logs: DataFrame, level: str | None = None) -> DataFrame:
+    """Each log's `job_name` and `messages`, all or those of type `level`; for a `malformed` one, the `reason`."""
+    return with_computed(logs, parsed=log_content(F.col("xml"), level)).select(
         "path",
         "job_id",
         "modified_at",
-        F.isnull("content").alias("malformed"),
-        "content.job_name",
-        F.inline_outer("content.messages"),
+        F.isnotnull("parsed.reason").alias("malformed"),
+        "parsed.reason",
+        "parsed.content.job_name",
+        "parsed.content.messages",
     )
+
+
+def one_row_per_message(read: DataFrame) -> DataFrame:
+    """The messages of `read_logs`. A malformed log gives one row without any."""
+    messages = read.select(*read.drop("messages").columns, F.inline_outer("messages"))
     return messages.where(F.col("malformed") | F.isnotnull("position"))
 
 
+def log_messages(logs: DataFrame, level: str | None = None) -> DataFrame:
+    """One row per message, or only per message of type `level`. A malformed log gives one row marked `malformed`."""
+    return one_row_per_message(read_logs(logs, level))
+
+
+def _error_report(time: Column, text: Column) -> Column:
+    return F.format_string(ERROR_REPORT, or_none(time), or_none(text))
+
+
+def log_summaries(read: DataFrame) -> DataFrame:
+    """The logs of `read_logs`, each with its number of messages and its `errors` in order."""
+    errors = F.filter("messages", lambda message: message["is_error"])
+    reports = F.transform(errors, lambda error: _error_report(error["message_time"], error["message_text"]))
+    counted = read.withColumns({"message_count": F.array_size("messages").cast("bigint"), "errors": reports})
+    return counted.drop("modified_at", "messages")
+
+
 def log_findings(logs: DataFrame) -> DataFrame:
     """One job_error per error message, and one malformed_input per log that cannot be read."""
-    time, text = or_none(F.col("message_time")), or_none(F.col("message_text"))
     return log_messages(logs, ERROR).select(
         "path",
         "position",
         "job_id",
         "job_name",
         F.when(F.col("malformed"), MALFORMED_INPUT).otherwise(JOB_ERROR).alias("kind"),
-        F.when(~F.col("malformed"), F.format_string(ERROR_REPORT, time, text)).alias("message"),
+        F.when(~F.col("malformed"), _error_report(F.col("message_time"), F.col("message_text"))).alias("message"),
+        "reason",
     )
 
 
@@ -100,7 +124,7 @@ def newest_log_findings(jobs: DataFrame, logs: DataFrame, now: datetime, max_age
     return (
         jobs.join(newest, "job_id", "left")
         .join(recent, ["job_id", "path"], "left")
-        .select(kind.alias("kind"), "job_id", "job_name", "path", "position", "message")
+        .select(kind.alias("kind"), "job_id", "job_name", "path", "position", "message", "reason")
         .dropna(subset="kind")
     )
 
@@ -109,7 +133,7 @@ def triage_jobs(
     documents: DataFrame, logs: DataFrame, listing: DataFrame, now: datetime, max_age: timedelta = MAX_LOG_AGE
 ) -> DataFrame:
     """Findings for malformed job files and for every active job whose newest log is not in order."""
-    broken_files = documents.where(F.isnull("entries")).select(F.lit(MALFORMED_INPUT).alias("kind"), "path")
+    broken_files = documents.where(F.isnull("entries")).select(F.lit(MALFORMED_INPUT).alias("kind"), "path", "reason")
     troubled = newest_log_findings(active_jobs(documents), logs, now, max_age)
     directory = F.concat_ws("/", F.lit(LOG_TREE), "job_id")
     located = flag_listed(troubled, directory, entries_in(listing, LOG_TREE), "has_directory")

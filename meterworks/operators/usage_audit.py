@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.functions.csv_fields import has_fields
 from meterworks.functions.times import each_day, start_time_of, within
 from meterworks.operators.deliveries import upload_process
 from meterworks.operators.findings import (
@@ -13,10 +14,11 @@ from meterworks.operators.findings import (
     MISSING_DIRECTORY,
     MISSING_FILE,
     MISSING_HOUR,
+    MISSING_METADATA,
     NO_PROVIDERS,
     as_findings,
 )
-from meterworks.operators.frames import union_all
+from meterworks.operators.frames import labels_where, union_all
 from meterworks.operators.joins import lookup_join
 from meterworks.operators.listing import entries_in, files_in, flag_listed
 from meterworks.operators.providers import INVALID, MALFORMED, checked_feeds
@@ -28,17 +30,22 @@ from meterworks.operators.records import (
     daily_file_path,
     hour_bit,
     inspect_lines,
+    rejection_reason,
 )
 from meterworks.periods import DayRange
 from meterworks.sources.schemas import COLLECTOR_TREE, UPLOAD_TREE
 
 PRESENT = "present"
+PROVIDER_LIST = "providers"
+
+
+def _feed_directory() -> Column:
+    return F.concat_ws("/", F.lit(COLLECTOR_TREE), *FEED)
 
 
 def feed_file_status(feeds: DataFrame, listing: DataFrame, days: DayRange) -> DataFrame:
     """One row per feed and day, with `file_status`: present, missing_file or missing_directory."""
-    directory = F.concat_ws("/", F.lit(COLLECTOR_TREE), *FEED)
-    located = flag_listed(feeds, directory, entries_in(listing, COLLECTOR_TREE), "has_directory")
+    located = flag_listed(feeds, _feed_directory(), entries_in(listing, COLLECTOR_TREE), "has_directory")
     expected = located.withColumn("file_date", each_day(days))
     found = flag_listed(expected, daily_file_path(COLLECTOR_TREE), files_in(listing, COLLECTOR_TREE), "has_file")
     status = F.when(~F.col("has_directory"), MISSING_DIRECTORY).when(F.col("has_file"), PRESENT).otherwise(MISSING_FILE)
@@ -52,22 +59,38 @@ def provider_findings(providers: DataFrame) -> DataFrame:
         F.when(status == MALFORMED, MALFORMED_INPUT).otherwise(INVALID_PROVIDER).alias("kind"),
         F.col("provider_name").alias("feed"),
         F.when(status == MALFORMED, F.col("line_no")).alias("line_no"),
+        F.when(status == MALFORMED, F.col("line")).alias("record"),
+        F.col("parse_error").alias("reason"),
     )
     nobody = providers.agg(F.count("provider_name").alias("names")).where(F.col("names") == 0)
-    return union_all([faulty.distinct(), nobody.select(F.lit(NO_PROVIDERS).alias("kind"))])
+    found = union_all([faulty.distinct(), nobody.select(F.lit(NO_PROVIDERS).alias("kind"))])
+    return found.withColumn("path", F.lit(PROVIDER_LIST))
 
 
 def _line_evidence(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """Every line gives its hour to its day's row, which has no line number. A faulty line also gets its own row."""
     whole_day = F.lit(None).cast("bigint")
     subjects = F.when(F.isnull("problem"), F.array(whole_day)).otherwise(F.array(whole_day, "line_no"))
+    of_the_line = (F.when(F.isnotnull("line_no"), F.col(name)).alias(name) for name in ("problem", "line"))
     return (
         inspect_lines(lines, required)
-        .select(*FEED_DAY, "problem", hour_bit().alias("hours"), F.explode(subjects).alias("line_no"))
-        .select(*LINE_KEY, "hours", F.when(F.isnotnull("line_no"), F.col("problem")).alias("problem"))
+        .select(*FEED_DAY, "problem", "line", hour_bit().alias("hours"), F.explode(subjects).alias("line_no"))
+        .select(*LINE_KEY, "hours", *of_the_line)
     )
 
 
+def _explained(findings: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Add each finding's path, and what exactly is wrong with a faulty line."""
+    kind = F.col("kind")
+    lacking = labels_where(**{name: ~has_fields(F.col("line"), [name]) for name in sorted(required)})
+    evidence = {
+        "path": F.when(kind == MISSING_DIRECTORY, _feed_directory()).otherwise(daily_file_path(COLLECTOR_TREE)),
+        "missing_names": F.when(kind == MISSING_METADATA, lacking),
+        "reason": F.when(kind == MALFORMED_INPUT, rejection_reason()),
+    }
+    return findings.withColumns(evidence).withColumnRenamed("line", "record")
+
+
 def feed_findings(
     feeds: DataFrame,
     listing: DataFrame,
@@ -84,24 +107,32 @@ def feed_findings(
     absences = (F.when(F.bool_or(F.col("file_status") == kind), kind) for kind in (MISSING_DIRECTORY, MISSING_FILE))
     evidence = (
         union_all([_line_evidence(lines.where(within(F.col("file_date"), days)), required), expected])
-        .groupBy(*LINE_KEY, "problem")
+        .groupBy(*LINE_KEY, "problem", "line")
         .agg(F.bit_or("hours").alias("hours"), F.coalesce("problem", *absences).alias("fault"))
     )
     # Each row is looked at once for its own fault (a null hour), and a day's row once more for every expected hour.
     itself, expected_hours = F.array(F.lit(None).cast("int")), F.sequence(F.lit(hours[0]), F.lit(hours[-1]))
     asked = F.when(F.isnull("line_no"), F.concat(itself, expected_hours)).otherwise(itself)
     kind = F.when(F.isnull("hour"), F.col("fault")).when(F.bit_get("hours", "hour") == 0, MISSING_HOUR)
-    return (
+    findings = (
         lookup_join(evidence, feeds, FEED)
         .withColumn("hour", F.explode(asked))
-        .select(kind.alias("kind"), *LINE_KEY, start_time_of(F.col("hour")).alias("start_time"))
+        .select(kind.alias("kind"), *LINE_KEY, "line", start_time_of(F.col("hour")).alias("start_time"))
         .dropna(subset="kind")
     )
+    return _explained(findings, required)
 
 
-def audit_usage(providers: DataFrame, listing: DataFrame, lines: DataFrame, days: DayRange, hours: range) -> DataFrame:
+def audit_usage(
+    providers: DataFrame,
+    listing: DataFrame,
+    lines: DataFrame,
+    days: DayRange,
+    hours: range,
+    required: Sequence[str] = REQUIRED_METADATA,
+) -> DataFrame:
     """All findings about the provider list and about its feeds on `days`, expecting a record in each of `hours`."""
-    about_feeds = feed_findings(checked_feeds(providers), listing, lines, days, hours)
+    about_feeds = feed_findings(checked_feeds(providers), listing, lines, days, hours, required)
     return as_findings(provider_findings(providers), about_feeds)
 
 

@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.errors import InvalidArgument, MissingInput
+from meterworks.installation import Installation
 from meterworks.operators import alerts
 from meterworks.operators.deliveries import audit_deliveries
-from meterworks.operators.findings import DELIVERY_AUDIT, JOB_AUDIT, JOB_ERROR, USAGE_AUDIT
+from meterworks.operators.findings import DELIVERY_AUDIT, JOB_AUDIT, JOB_ERROR, USAGE_AUDIT, report_lines
 from meterworks.operators.frames import one_column, union_all
 from meterworks.operators.job_logs import MAX_LOG_AGE, active_jobs, newest_log_findings, read_job_files, triage_jobs
 from meterworks.operators.usage_audit import audit_usage
 from meterworks.periods import ALL_DAY, CURRENT_HOUR, ONE_DAY, DayRange, Period, expected_hours, requested_days
 from meterworks.plans import inputs
 from meterworks.session import side_by_side
-from meterworks.sinks.tables import replace_table
+from meterworks.sinks.tables import replace_table, replace_text
 from meterworks.sources import Source
 from meterworks.sources.configuration import MailGroups
 from meterworks.sources.schemas import COLLECTOR_TREE, LOG_TREE, UPLOAD_TREE
@@ -34,17 +35,22 @@ CLEAN, FINDINGS, BAD_ARGUMENT = 0, 1, 2
 
 @dataclass(frozen=True)
 class AuditRun:
-    """One run of one or more audits: where it writes, under which id, its UTC clock, and the server it speaks for."""
+    """One run of one or more audits: where it writes, under which id, its UTC clock, and whom it audits."""
 
     output: str
     run_id: str
     now: datetime
     server: str = "localhost"
+    installation: Installation = Installation()
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.run_id):
             raise InvalidArgument(f"a run id may hold only letters, digits, '_', '.' and '-', unlike {self.run_id!r}")
 
+    @property
+    def sender(self) -> str:
+        return f"meterworks@{self.server}"
+
     def folder(self, table: str, audit: str | None = None) -> str:
         """The partition of a table that belongs to this run, or to one audit of it."""
         return f"{self.output}/{table}/run_id={self.run_id}" + (f"/audit={audit}" if audit else "")
@@ -59,7 +65,7 @@ class AuditRun:
 
     def post(self, audit: str, messages: DataFrame, groups: MailGroups) -> DataFrame:
         """Put the audit's messages in the outbox, addressed to its mail group."""
-        addressed = alerts.address(messages, groups.recipients(alerts.MAIL_GROUPS[audit]), f"meterworks@{self.server}")
+        addressed = alerts.address(messages, groups.recipients(alerts.MAIL_GROUPS[audit]), self.sender)
         return replace_table(addressed, self.folder("outbox", audit))
 
 
@@ -82,10 +88,10 @@ def _store_with_digest(run: AuditRun, audit: str, findings: DataFrame, subject:
     return AuditResult(audit, stored, run.store_alerts(audit, digest))
 
 
-def usage_findings(source: Source, days: DayRange, hours: range = range(24)) -> DataFrame:
+def usage_findings(source: Source, installation: Installation, days: DayRange, hours: range = range(24)) -> DataFrame:
     """What the usage audit finds in a source, without storing it."""
     listing, lines = source.read_listing(COLLECTOR_TREE), inputs.usage_lines(source, days)
-    return audit_usage(inputs.providers(source), listing, lines, days, hours)
+    return audit_usage(inputs.providers(source), listing, lines, days, hours, installation.required_metadata)
 
 
 def run_usage_audit(
@@ -93,7 +99,7 @@ def run_usage_audit(
 ) -> AuditResult:
     """Audit the usage files of `days`, by default today, for the hours that `mode` expects."""
     days, hours = days or DayRange.of(run.now), expected_hours(mode, run.now)
-    findings = usage_findings(source, days, hours)
+    findings = usage_findings(source, run.installation, days, hours)
     return _store_with_digest(run, USAGE_AUDIT, findings, f"Usage of {days} is missing or faulty")
 
 
@@ -102,8 +108,13 @@ def open_delivery_days(now: datetime) -> DayRange:
     return DayRange(Period.before(now.date()).days.first, now.date() - ONE_DAY)
 
 
+def delivery_findings(source: Source, installation: Installation, days: DayRange) -> DataFrame:
+    """What the delivery audit finds in a source, without storing it."""
+    return audit_deliveries(source.read_listing(UPLOAD_TREE), days, installation.delivery_processes)
+
+
 def _audit_delivery_days(source: Source, run: AuditRun, days: DayRange) -> AuditResult:
-    findings = audit_deliveries(source.read_listing(UPLOAD_TREE), days)
+    findings = delivery_findings(source, run.installation, days)
     return _store_with_digest(run, DELIVERY_AUDIT, findings, f"Daily files of {days} are missing")
 
 
@@ -128,13 +139,19 @@ def _chosen_job_files(source: Source, paths: Sequence[str] | None) -> DataFrame:
     return chosen
 
 
+def job_findings(
+    source: Source, run: AuditRun, job_files: Sequence[str] | None = None, max_age: timedelta = MAX_LOG_AGE
+) -> DataFrame:
+    """What the job triage finds in a source, without storing it."""
+    documents = read_job_files(_chosen_job_files(source, job_files), run.installation.job_namespace)
+    return triage_jobs(documents, source.read("job_logs"), source.read_listing(LOG_TREE), run.now, max_age)
+
+
 def run_job_triage(
     source: Source, run: AuditRun, job_files: Sequence[str] | None = None, max_age: timedelta = MAX_LOG_AGE
 ) -> AuditResult:
     """Check the newest log of every active job in the named `job_files`, by default all of them."""
-    documents = read_job_files(_chosen_job_files(source, job_files))
-    findings = triage_jobs(documents, source.read("job_logs"), source.read_listing(LOG_TREE), run.now, max_age)
-    stored = run.store_findings(JOB_AUDIT, findings)
+    stored = run.store_findings(JOB_AUDIT, job_findings(source, run, job_files, max_age))
     return AuditResult(JOB_AUDIT, stored, run.store_alerts(JOB_AUDIT, alerts.job_alerts(stored, run.server, run.now)))
 
 
@@ -159,10 +176,33 @@ def run_all_audits(source: Source, run: AuditRun) -> DataFrame:
     return union_all(statuses)
 
 
+def report_installation(source: Source, run: AuditRun) -> DataFrame:
+    """Audit last month's usage, the open delivery days and the jobs, and return all findings with their `audit`.
+
+    Each audit stores its findings, a text in `reports` that gives every finding's path and evidence, and, if it found
+    anything, one alert that points to that text.
+    """
+
+    def report(audit: str, findings: DataFrame) -> DataFrame:
+        stored, location = run.store_findings(audit, findings), run.folder("reports", audit)
+        replace_text(report_lines(stored), location)
+        subject = f"The {audit} audit has findings in the server {run.server}"
+        run.store_alerts(audit, alerts.audit_digest(stored, subject, location))
+        return stored.select(F.lit(audit).alias("audit"), "*")
+
+    by_audit = {
+        USAGE_AUDIT: usage_findings(source, run.installation, Period.before(run.now.date()).days),
+        DELIVERY_AUDIT: delivery_findings(source, run.installation, open_delivery_days(run.now)),
+        JOB_AUDIT: job_findings(source, run),
+    }
+    return union_all(side_by_side(source.spark, *(partial(report, *item) for item in by_audit.items())))
+
+
 def post_job_failures(source: Source, run: AuditRun, max_age: timedelta = MAX_LOG_AGE) -> DataFrame:
     """Put one message per failing job, with all errors of its newest log, in the outbox."""
     groups = inputs.mail_groups(source)
-    findings = newest_log_findings(active_jobs(inputs.job_documents(source)), source.read("job_logs"), run.now, max_age)
+    jobs = active_jobs(inputs.job_documents(source, run.installation.job_namespace))
+    findings = newest_log_findings(jobs, source.read("job_logs"), run.now, max_age)
     errors = findings.where(F.col("kind") == JOB_ERROR)
     return run.post(JOB_AUDIT, alerts.job_alerts(errors, run.server, run.now), groups)
 
@@ -170,5 +210,5 @@ def post_job_failures(source: Source, run: AuditRun, max_age: timedelta = MAX_LO
 def post_delivery_digests(source: Source, run: AuditRun) -> DataFrame:
     """Put one message per feed, listing its undelivered files of the open days, in the outbox."""
     groups = inputs.mail_groups(source)
-    findings = audit_deliveries(source.read_listing(UPLOAD_TREE), open_delivery_days(run.now))
+    findings = delivery_findings(source, run.installation, open_delivery_days(run.now))
     return run.post(DELIVERY_AUDIT, alerts.feed_delivery_digests(findings), groups)

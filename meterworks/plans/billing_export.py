@@ -12,7 +12,7 @@ from meterworks.operators.frames import distinct_values, one_row
 from meterworks.periods import Period, parse_day
 from meterworks.plans import inputs
 from meterworks.sinks.tables import empty_partitions, read_table, replace_partitions, replace_table, replace_text
-from meterworks.sinks.versioned import AppendTable
+from meterworks.sinks.versioned import VersionedTable
 from meterworks.sources import Source
 
 _EXPORT_ORDER = ["account_code", "detail_uid", "load_tracking_uid"]
@@ -70,7 +70,7 @@ def backfill_reports(
     same id again only completes what a stopped run left undone, a new id rebuilds.
     """
     spark, path = source.spark, f"{output}/report"
-    progress = AppendTable(spark, f"{output}/report_progress", "run_id string, year int, period int")
+    progress = VersionedTable(spark, f"{output}/report_progress", "run_id string, year int, period int")
     summary = inputs.summary(source)
 
     def stored() -> DataFrame:

@@ -1,71 +1,96 @@
 """Collecting delivered daily files into one table of lines, in which each delivery replaces the one before."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.operators.deliveries import collectable, content_lines
-from meterworks.operators.joins import lookup_join
-from meterworks.operators.records import FEED, FEED_DAY
+from meterworks.functions.times import within
+from meterworks.operators.deliveries import DELIVERY, DELIVERY_PROCESSES, collectable, delivered_lines, latest_deliveries
+from meterworks.operators.frames import distinct_values, is_one_of
+from meterworks.operators.records import FEED_DAY
 from meterworks.periods import DayRange, compact_day
 from meterworks.session import cached
-from meterworks.sinks.versioned import AppendTable, VersionedTable
+from meterworks.sinks.versioned import AppendTable
 
-# With the day first, each task writes its lines in date order and a reader of one day can skip the rest.
-_DELIVERY = ["file_date", *FEED, "delivered_at"]
+# A delivery's key is two directory names of at most 255 bytes each, a day and a time.
+MAX_BROADCAST_DELIVERIES = 500_000
 
 
 class CollectedFiles:
-    """The collected table: the lines of each daily file's latest delivery.
+    """The collected table: the lines of each daily file's latest delivery, stored by file date.
 
     A run writes only the files that are new or resent, and then enters them in a ledger of one row per delivery.
-    The ledger decides which copy of a file is read, so a resend replaces its file whole, even with nothing, no other
-    file is rewritten, and lines whose run stopped before the ledger are never seen.
+    The ledger decides which copy of a file is read, so a resend replaces its file whole, even with nothing, and lines
+    whose run stopped before the ledger are never seen. A day's folders are compacted as they pile up, which also
+    drops its replaced copies.
     """
 
     FILE = "process string, feed string, file_date date"
 
     def __init__(self, spark: SparkSession, destination: str):
         lines = f"{self.FILE}, line_no bigint, line string, delivered_at timestamp_ntz"
-        ledger = f"{self.FILE}, delivered_at timestamp_ntz, line_count bigint, line_bytes bigint"
-        self._lines = VersionedTable(spark, f"{destination}/collected_lines", lines)
-        self._ledger = AppendTable(spark, f"{destination}/collected_files", ledger)
+        ledger = f"{self.FILE}, delivered_at timestamp_ntz, line_count bigint, line_bytes bigint, file_month date"
+        self._ledger = AppendTable(spark, f"{destination}/collected_files", ledger, ["file_month"])
+        self._lines = AppendTable(spark, f"{destination}/collected_lines", lines, ["file_date"], self._ledger)
+
+    def exists(self) -> bool:
+        return bool(self._ledger.versions())
 
     def files(self) -> DataFrame:
         """One row per collected file, empty ones too: when it was delivered, its lines and their bytes."""
         newest = F.max(F.struct("delivered_at", "line_count", "line_bytes")).alias("newest")
         return self._ledger.read().groupBy(*FEED_DAY).agg(newest).select(*FEED_DAY, "newest.*")
 
-    def lines(self) -> DataFrame:
-        """One row per collected line, numbered from 1 within its file."""
-        stored = self._lines.read_versions(self._ledger.versions()).dropna(subset="line_no")
-        return lookup_join(stored, self.files(), _DELIVERY, "left_semi")
+    def lines(self, days: DayRange | None = None) -> DataFrame:
+        """One row per collected line of `days`, by default of all, numbered from 1 within its file."""
+        wanted = within(F.col("file_date"), days) if days else F.lit(True)
+        return self._without_replaced(wanted, self._lines.read().where(wanted).dropna(subset="line_no"))
 
     def collect(self, deliveries: DataFrame) -> None:
         """Take in each file's latest of the dated `deliveries`, if it is later than the copy already held.
 
         They are chosen by their times alone, and when they are few no other delivery's content is shuffled.
         """
-        held = self.files().select(*FEED_DAY, F.col("delivered_at").alias("held_from"))
-        latest = deliveries.groupBy(*FEED_DAY).agg(F.max("delivered_at").alias("delivered_at"))
-        is_newer = F.isnull("held_from") | (F.col("delivered_at") > F.col("held_from"))
-        with cached(latest.join(held, FEED_DAY, "left").where(is_newer).select(*_DELIVERY)) as newer:
-            if newer.count():
-                self._store(deliveries.join(newer, _DELIVERY).dropDuplicates(_DELIVERY))
-
-    def _store(self, files: DataFrame) -> None:
+        held = self._ledger.read().select(*FEED_DAY, F.col("delivered_at").alias("held_from"))
+        latest = latest_deliveries(deliveries)
+        is_held = [*(latest[name] == held[name] for name in FEED_DAY), latest["delivered_at"] <= held["held_from"]]
+        with cached(latest.join(held, is_held, "left_anti")) as newer:
+            if days := distinct_values(newer, ["file_date"]):
+                self._store(delivered_lines(deliveries, newer), newer, days)
+
+    def _store(self, lines: DataFrame, deliveries: DataFrame, days: list[tuple]) -> None:
         version = self._ledger.next_version()
-        # An empty file leaves one row without a line number, from which its ledger entry is made.
-        lines = files.select(*_DELIVERY, F.posexplode_outer(content_lines(F.col("content"))).alias("index", "line"))
-        self._lines.commit(lines.withColumn("line_no", F.col("index").cast("bigint") + 1), version)
+        self._lines.append(lines, days, keep=partial(self._without_replaced, is_one_of(["file_date"], days)))
         line_bytes = F.coalesce(F.sum(F.octet_length("line")), F.lit(0)).alias("line_bytes")
-        per_file = self._lines.read_versions([version]).groupBy(*_DELIVERY)
-        self._ledger.commit(per_file.agg(F.count("line").alias("line_count"), line_bytes), version)
+        written = self._lines.read_versions([version]).groupBy(*DELIVERY)
+        entries = written.agg(F.count("line").alias("line_count"), line_bytes).join(deliveries, DELIVERY, "left_semi")
+        months = list({(day.replace(day=1),) for (day,) in days})
+        self._ledger.append(entries.withColumn("file_month", F.trunc("file_date", "month")), months)
 
+    def _without_replaced(self, days: Column, lines: DataFrame) -> DataFrame:
+        """Drop the lines of the few deliveries that were followed by another, without shuffling the many others."""
+        times = self._ledger.read().where(days).groupBy(*FEED_DAY).agg(F.collect_set("delivered_at").alias("times"))
+        earlier = F.explode(F.array_remove("times", F.array_max("times"))).alias("delivered_at")
+        replaced = times.select(*FEED_DAY, earlier)
+        if not (count := replaced.count()):
+            return lines
+        replaced = F.broadcast(replaced) if count <= MAX_BROADCAST_DELIVERIES else replaced
+        return lines.join(replaced, DELIVERY, "left_anti").select(lines.columns)
 
-def collect_daily_files(uploads: DataFrame, days: DayRange, destination: str) -> DataFrame:
-    """Collect the daily files of `days` into the table at `destination`, creating it if need be; return its lines."""
-    table = CollectedFiles(uploads.sparkSession, destination)
+
+def deliveries_of(uploads: DataFrame, days: DayRange, processes: Sequence[str] = DELIVERY_PROCESSES) -> DataFrame:
+    """The deliveries of the daily files of `days`."""
     # Daily names sort like their dates, so this range reaches the scan and spares reading other days' contents.
     named = F.col("file_name").between(f"{compact_day(days.first)}.txt", f"{compact_day(days.last)}.txt")
-    table.collect(collectable(uploads.where(named)))
-    return table.lines()
+    return collectable(uploads.where(named), processes)
+
+
+def collect_daily_files(
+    uploads: DataFrame, days: DayRange, destination: str, processes: Sequence[str] = DELIVERY_PROCESSES
+) -> DataFrame:
+    """Collect the daily files of `days` into the table at `destination`, creating it if need be; return their lines."""
+    table = CollectedFiles(uploads.sparkSession, destination)
+    table.collect(deliveries_of(uploads, days, processes))
+    return table.lines(days)

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import each_day, instant, within
+from meterworks.installation import Installation
 from meterworks.operators import alerts, incidents
-from meterworks.operators.deliveries import DELIVERY_PROCESSES, audit_deliveries, collectable
+from meterworks.operators.deliveries import collectable
 from meterworks.operators.findings import DELIVERY_AUDIT, JOB_AUDIT, USAGE_AUDIT
 from meterworks.operators.frames import union_all
-from meterworks.operators.job_logs import triage_jobs
 from meterworks.operators.records import FEED, FEED_DAY
 from meterworks.periods import ONE_DAY, DayRange
 from meterworks.plans import inputs
-from meterworks.plans.audits import AuditRun, open_delivery_days, usage_findings
+from meterworks.plans.audits import AuditRun, delivery_findings, job_findings, open_delivery_days, usage_findings
 from meterworks.session import materialize
 from meterworks.sinks.tables import replace_table
-from meterworks.sinks.versioned import AppendTable, MergeTable
+from meterworks.sinks.versioned import AppendTable, MergeTable, VersionedTable
 from meterworks.sources import Source
-from meterworks.sources.schemas import LOG_TREE, UPLOAD_TREE
 
 
 class UsageFindingHistory:
@@ -27,19 +26,22 @@ class UsageFindingHistory:
 
     KEY = ["kind", "process", "feed", "file_date", "start_time", "line_no"]
     SCHEMA = """
-        kind string, process string, feed string, file_date date, start_time string, line_no bigint, first_run int"""
+        kind string, process string, feed string, file_date date, start_time string, line_no bigint, first_run int,
+        file_month date"""
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._table = AppendTable(spark, f"{output}/findings_history", self.SCHEMA)
+    def __init__(self, spark: SparkSession, output: str, installation: Installation = Installation()):
+        self._table = AppendTable(spark, f"{output}/findings_history", self.SCHEMA, ["file_month"])
+        self._installation = installation
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("file_month")
 
     def record_audit(self, source: Source, days: DayRange, run: int) -> None:
         """Audit all hours of `days` and insert the findings that the history lacks."""
-        findings = usage_findings(source, days)
-        comparable = F.isnull("file_date") | within(F.col("file_date"), days)
-        self._table.append_missing(findings.withColumn("first_run", F.lit(run)), self.KEY, among=comparable)
+        added = {"first_run": F.lit(run), "file_month": F.trunc("file_date", "month")}
+        findings = usage_findings(source, self._installation, days).withColumns(added)
+        months = DayRange(days.first.replace(day=1), days.last)
+        self._table.append_missing(findings, self.KEY, F.isnull("file_month") | within(F.col("file_month"), months))
 
 
 class MissingFileTracker:
@@ -49,8 +51,9 @@ class MissingFileTracker:
         process string, feed string, file_date date, first_seen timestamp_ntz, last_seen timestamp_ntz,
         runs_missing int, resolved_at timestamp_ntz, file_month date"""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, installation: Installation = Installation()):
         self._table = MergeTable(spark, f"{output}/missing_files", self.SCHEMA, ["file_month"])
+        self._processes = installation.delivery_processes
 
     def read(self) -> DataFrame:
         return self._table.read().drop("file_month")
@@ -61,8 +64,8 @@ class MissingFileTracker:
         A finding changes only for a run later than the last that saw it, so repeating a run changes nothing.
         """
         days, now = DayRange(first_day, run_at.date() - ONE_DAY), instant(run_at)
-        uploads = source.read("upload_files").where(F.col("process").isin(*DELIVERY_PROCESSES))
-        arrived = collectable(uploads.where(F.col("delivered_at") <= now)).select(*FEED_DAY).distinct()
+        uploads = source.read("upload_files").where(F.col("process").isin(*self._processes))
+        arrived = collectable(uploads.where(F.col("delivered_at") <= now), self._processes).select(*FEED_DAY).distinct()
         expected = uploads.select(*FEED).distinct().withColumn("file_date", each_day(days))
         missing = expected.join(arrived, FEED_DAY, "left_anti").withColumn("missing_at", now)
 
@@ -82,27 +85,42 @@ class MissingFileTracker:
         )
 
 
-def _current_findings(source: Source, now: datetime) -> DataFrame:
-    """The findings of all three audits from the start of last month up to `now`, each with its `audit`."""
-    due, logs = open_delivery_days(now), source.read("job_logs")
-    usage = usage_findings(source, DayRange(due.first, now.date()))
-    still_to_come = (F.col("file_date") == F.lit(now.date())) & (F.col("start_time") > f"{now:%H:%M:%S}")
+def _current_findings(source: Source, run: AuditRun) -> DataFrame:
+    """The findings of all three audits from the start of last month up to the run's clock, each with its `audit`."""
+    due, today = open_delivery_days(run.now), run.now.date()
+    usage = usage_findings(source, run.installation, DayRange(due.first, today))
+    still_to_come = (F.col("file_date") == F.lit(today)) & (F.col("start_time") > f"{run.now:%H:%M:%S}")
     by_audit = {
         USAGE_AUDIT: usage.where(~still_to_come.eqNullSafe(True)),
-        DELIVERY_AUDIT: audit_deliveries(source.read_listing(UPLOAD_TREE), due),
-        JOB_AUDIT: triage_jobs(inputs.job_documents(source), logs, source.read_listing(LOG_TREE), now),
+        DELIVERY_AUDIT: delivery_findings(source, run.installation, due),
+        JOB_AUDIT: job_findings(source, run),
     }
     return union_all(findings.withColumn("audit", F.lit(audit)) for audit, findings in by_audit.items())
 
 
 def group_incidents(source: Source, run: AuditRun) -> DataFrame:
-    """Store and return the run's `incidents`.
+    """Store and return the run's `incidents`, and alert on those that no earlier run has raised.
 
-    `incident_alerts` gets one alert for each, and `incident_findings` every finding with the incident it is part of.
+    `incident_findings` gets every finding with the incident it is part of, `incident_alerts` one alert per new
+    incident, and `outbox` those per recipient. `incident_register` carries incidents from run to run. It is written
+    last, so a run that stops early may repeat an alert but cannot lose one.
     """
-    findings = materialize(_current_findings(source, run.now))
+    groups = inputs.mail_groups_if_any(source)
+    register = VersionedTable(source.spark, f"{run.output}/incident_register", incidents.REGISTER_SCHEMA)
+    findings = materialize(_current_findings(source, run))
     attributed = materialize(incidents.attribute_findings(findings, inputs.feeds(source), run.now))
-    assigned = replace_table(incidents.assign_incidents(attributed), run.folder("incident_findings"))
+    known = register.read_versions(register.versions()[-1:])
+    continued = incidents.continue_incidents(materialize(incidents.assign_incidents(attributed)), known, run.run_id)
+    assigned = replace_table(continued, run.folder("incident_findings"))
     found = replace_table(incidents.summarize_incidents(assigned), run.folder("incidents"))
-    replace_table(alerts.incident_alerts(found), run.folder("incident_alerts"))
+
+    entries = incidents.register_entries(assigned)
+    new = found.join(entries.where(F.col("raised_by") == run.run_id), "incident_id", "left_semi")
+    messages = replace_table(alerts.incident_alerts(new), run.folder("incident_alerts"))
+    addressed = (
+        alerts.address(messages.where(F.col("mail_group") == group), groups.recipients(group), run.sender)
+        for group in alerts.MAIL_GROUPS.values()
+    )
+    replace_table(union_all(addressed), run.folder("outbox", "incidents"))
+    register.commit(entries)
     return found

@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from meterworks import storage
 from meterworks.errors import MissingInput
 from meterworks.operators import metering
-from meterworks.operators.job_logs import log_messages
+from meterworks.operators.job_logs import log_summaries, one_row_per_message, read_logs
 from meterworks.operators.listing import describe_entries
 from meterworks.operators.quarantine import ACCEPTED, QUARANTINED, accepted, malformed_inputs, with_status
 from meterworks.operators.records import FEED_DAY, parse_lines
 from meterworks.periods import DayRange
 from meterworks.plans import inputs
-from meterworks.session import configure
+from meterworks.session import configure, materialize
 from meterworks.sinks.tables import clustered_by, empty_partitions, read_table, replace_partitions, replace_table
 from meterworks.sources import Source
 from meterworks.sources.crawl import crawl
-from meterworks.sources.raw_files import read_usage_tree
+from meterworks.sources.raw_files import read_log_tree, read_usage_tree
 
 
-def _replace_days(rows: DataFrame, path: str, days: DayRange | None) -> DataFrame:
+def replace_days(rows: DataFrame, path: str, days: DayRange | None) -> DataFrame:
     """In a table stored by status and file date, replace `days`, or else the days of `rows`; return those as stored.
 
     Both statuses of a day are replaced, also one that now has no rows.
@@ -43,7 +43,7 @@ def ingest_usage_tree(spark: SparkSession, root: str, output: str, days: DayRang
     is_record = F.isnull("parse_error")
     parsed = with_status(parse_lines(clustered_by(lines, ["file_date"])), is_record)
     parsed = parsed.withColumn("line", F.when(~is_record, F.col("line")))
-    stored = _replace_days(parsed, f"{output}/usage_records", days)
+    stored = replace_days(parsed, f"{output}/usage_records", days)
     return stored.groupBy(*FEED_DAY).agg(
         F.count("*").alias("line_count"),
         F.count_if(is_record).alias("record_count"),
@@ -66,14 +66,28 @@ def total_metered_usage(source: Source, output: str, days: DayRange | None = Non
     quarantined in the column `incomplete`. The days covered are replaced; other days stay.
     """
     tally = with_status(metering.tally_usage(inputs.usage_lines(source, days)), F.isnull("incomplete"))
-    stored = _replace_days(clustered_by(tally, ["file_date"]), f"{output}/metered_usage", days)
+    stored = replace_days(clustered_by(tally, ["file_date"]), f"{output}/metered_usage", days)
     return metering.metered_totals(accepted(stored))
 
 
+def _store_messages(logs: DataFrame, output: str) -> DataFrame:
+    rows = with_status(one_row_per_message(logs), ~F.col("malformed")).drop("malformed")
+    return accepted(replace_table(rows, f"{output}/log_messages", ["status"]))
+
+
 def flatten_job_logs(source: Source, output: str) -> DataFrame:
     """Replace `<output>/log_messages` with one accepted row per message and one quarantined row per malformed log."""
-    rows = with_status(log_messages(inputs.job_logs(source)), ~F.col("malformed")).drop("malformed")
-    return accepted(replace_table(rows, f"{output}/log_messages", ["status"]))
+    return _store_messages(read_logs(inputs.job_logs(source)), output)
+
+
+def ingest_log_tree(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Load the XML logs under `root`, each in its own encoding, and return every file's errors or its `reason`.
+
+    `<output>/log_messages` is replaced as by `flatten_job_logs`. Each file is read and parsed once.
+    """
+    logs = materialize(read_logs(read_log_tree(configure(spark), root)))
+    _store_messages(logs, output)
+    return log_summaries(logs)
 
 
 def quarantine_malformed(source: Source, output: str) -> DataFrame:

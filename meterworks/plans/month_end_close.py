@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.errors import stage
+from meterworks.installation import Installation
 from meterworks.periods import ALL_DAY, PREVIOUS_MONTH, Period, parse_day
 from meterworks.plans.audits import AuditRun, run_delivery_audit, run_usage_audit
 from meterworks.plans.billing_export import export_month_end
 from meterworks.plans.collection import collect_daily_files
-from meterworks.sinks.versioned import AppendTable
+from meterworks.sinks.versioned import VersionedTable
 from meterworks.sources import Source
 
 _AUDIT_STAGES = ("delivery_audit", "usage_audit")
@@ -18,7 +19,12 @@ _STAGE_RECORD = "stage string, stage_no int, row_count bigint, status string"
 
 
 def close_month(
-    source: Source, run_date: date | str, identifier_pattern: str, output: str, server: str = "localhost"
+    source: Source,
+    run_date: date | str,
+    identifier_pattern: str,
+    output: str,
+    server: str = "localhost",
+    installation: Installation = Installation(),
 ) -> DataFrame:
     """Collect, audit and export the month before `run_date` into `<output>/<yyyy-MM>`; return a row per stage.
 
@@ -28,14 +34,15 @@ def close_month(
     today = parse_day(run_date)
     period = Period.before(today)
     folder = f"{output}/{period}"
-    run = AuditRun(folder, f"close-{period}", datetime.combine(today, time()), server)
+    run = AuditRun(folder, f"close-{period}", datetime.combine(today, time()), server, installation)
+    processes = installation.delivery_processes
     stages = {
-        "collect": lambda: collect_daily_files(source.read("upload_files"), period.days, folder),
+        "collect": lambda: collect_daily_files(source.read("upload_files"), period.days, folder, processes),
         "delivery_audit": lambda: run_delivery_audit(source, run, PREVIOUS_MONTH).findings,
         "usage_audit": lambda: run_usage_audit(source, run, period.days, ALL_DAY).findings,
         "export": lambda: export_month_end(source, today, identifier_pattern, folder),
     }
-    record = AppendTable(source.spark, f"{folder}/stages", _STAGE_RECORD)
+    record = VersionedTable(source.spark, f"{folder}/stages", _STAGE_RECORD)
     finished = record.versions()
     for number, (name, run_stage) in enumerate(stages.items(), start=1):
         if number in finished:

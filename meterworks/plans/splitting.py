@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from meterworks import storage
 from meterworks.errors import InvalidArgument, MissingInput
 from meterworks.operators.routing import NON_PROD, PROD, production_region, route_lines
-from meterworks.periods import compact_day, parse_day
+from meterworks.periods import DayRange, compact_day, parse_day
 from meterworks.plans import inputs
+from meterworks.plans.collection import CollectedFiles
 from meterworks.session import side_by_side
 from meterworks.sinks.tables import replace_text
 from meterworks.sinks.versioned import VersionedTable
@@ -19,6 +20,17 @@ from meterworks.sources.configuration import RegionRules
 from meterworks.sources.raw_files import read_text_lines
 
 
+def route_folders(prod_output: str, non_prod_output: str) -> dict[str, str]:
+    return {PROD: f"{prod_output}/route={PROD}", NON_PROD: f"{non_prod_output}/route={NON_PROD}"}
+
+
+def write_routes(routed: DataFrame, folders: dict[str, str]) -> DataFrame:
+    """Replace each route's folder with its lines as text, even with none, and return `routed`."""
+    sides = {folder: routed.where(F.col("route") == route) for route, folder in folders.items()}
+    side_by_side(routed.sparkSession, *(partial(replace_text, side, folder) for folder, side in sides.items()))
+    return routed
+
+
 def split_usage(
     source: Source, log_date: date | str, prod_output: str, non_prod_output: str, text_input: str | None = None
 ) -> DataFrame:
@@ -29,15 +41,22 @@ def split_usage(
     """
     spark, day, rules = source.spark, parse_day(log_date), inputs.region_rules(source)
     lines = inputs.usage_lines(source) if text_input is None else read_text_lines(spark, text_input)
-    folders = {PROD: f"{prod_output}/route={PROD}", NON_PROD: f"{non_prod_output}/route={NON_PROD}"}
+    folders = route_folders(prod_output, non_prod_output)
     for folder in folders.values() if text_input else ():
         if storage.is_within(spark, text_input, folder) or storage.is_within(spark, folder, text_input):
             raise InvalidArgument(f"the input {text_input} and the output {folder} overlap")
+    return write_routes(route_lines(lines, rules, day), folders)
 
-    routed = route_lines(lines, rules, day)
-    sides = {folder: routed.where(F.col("route") == route) for route, folder in folders.items()}
-    side_by_side(spark, *(partial(replace_text, side, folder) for folder, side in sides.items()))
-    return routed
+
+def split_collected(
+    source: Source, log_date: date | str, prod_output: str, non_prod_output: str, collected: str
+) -> DataFrame:
+    """As `split_usage`, for the lines of the log date's files in the table that was collected into `collected`."""
+    day, rules, table = parse_day(log_date), inputs.region_rules(source), CollectedFiles(source.spark, collected)
+    if not table.exists():
+        raise MissingInput(f"nothing has been collected into {collected}")
+    routed = route_lines(table.lines(DayRange.of(day)), rules, day)
+    return write_routes(routed, route_folders(prod_output, non_prod_output))
 
 
 class StoredSplit:

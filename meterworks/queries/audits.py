@@ -57,6 +57,12 @@ def scheduled_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.run_all_audits(TableFolder(spark, data_dir), audit_run(spark, "scheduled"))
 
 
+def installation_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit an installation under its own names, and report every finding with its evidence."""
+    run = audit_run(spark, "report", settings.OTHER_INSTALLATION)
+    return audits.report_installation(TableFolder(spark, data_dir), run).drop("job_name")
+
+
 def job_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post one message per failing job to each member of the failure group."""
     outbox = audits.post_job_failures(TableFolder(spark, data_dir), audit_run(spark, "job-failures"))

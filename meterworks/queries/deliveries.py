@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from meterworks.operators import deliveries, listing
 from meterworks.plans import collection
-from meterworks.queries.settings import LAST_MONTH, THIS_MONTH
+from meterworks.plans.provisional_charges import charge_deliveries
+from meterworks.queries.settings import LAST_MONTH, LIST_PRICES, THIS_MONTH
 from meterworks.session import work_folder
 from meterworks.sources import TableFolder
 
@@ -14,10 +15,15 @@ def collect_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect last month's files as they stood at its end, then again with the late and resent ones."""
     uploads, destination = TableFolder(spark, data_dir).read("upload_files"), work_folder(spark, "collection")
     by_month_end = uploads.where(F.col("delivered_at") < F.lit(THIS_MONTH.days.first))
-    collection.collect_daily_files(by_month_end, LAST_MONTH.days, destination)
+    collection.CollectedFiles(spark, destination).collect(collection.deliveries_of(by_month_end, LAST_MONTH.days))
     return collection.collect_daily_files(uploads, LAST_MONTH.days, destination)
 
 
+def delivered_usage_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take last month's delivered files through collection, the split and metering to charges at list price."""
+    return charge_deliveries(TableFolder(spark, data_dir), LAST_MONTH.days, LIST_PRICES, work_folder(spark, "charges"))
+
+
 def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each delivered file lacks or adds, against the collector's own."""
     tables = TableFolder(spark, data_dir)

@@ -4,6 +4,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import SparkSession
 
+from meterworks.installation import Installation
 from meterworks.periods import ONE_DAY, DayRange, HourRange, Period
 from meterworks.plans.audits import AuditRun
 from meterworks.session import work_folder
@@ -14,8 +15,9 @@ THIS_MONTH = Period.containing(TODAY)
 LAST_MONTH = Period.before(TODAY)
 SERVER = "meter01.example"
 
-# Billing: the identifier pattern of production servers, the spot check, and the days that a trend is read from.
+# Billing: the identifier pattern of production servers, the list prices, the spot check, and the days of a trend.
 PRODUCTION_SERVERS = "%srv-prd%"
+LIST_PRICES = "STANDARD"
 SPOT_CHECK_ACCOUNTS, SPOT_CHECK_RATE = "%_web%", "VCPUHR"
 TREND_DAYS = DayRange(date(2023, 12, 1), LAST_MONTH.days.last)
 
@@ -36,8 +38,15 @@ USAGE_AUDIT_RUNS = [
 ]
 DELIVERY_AUDIT_RUNS = [datetime(2024, 2, 29, 2), datetime(2024, 3, 1, 2), datetime(2024, 3, 4, 2)]
 
+# An installation that is audited under names of its own.
+OTHER_INSTALLATION = Installation(
+    job_namespace="urn:example:other",
+    required_metadata=("ACCOUNT_CODE", "SERVER", "NetworkZone"),
+    delivery_processes=("consolidation_nova_compute", "consolidation_trial"),
+)
+
 RISK_TRAINED_AT = datetime(2024, 3, 4, 9)
 
 
-def audit_run(spark: SparkSession, run_id: str) -> AuditRun:
-    return AuditRun(work_folder(spark, "audits"), run_id, NOW, SERVER)
+def audit_run(spark: SparkSession, run_id: str, installation: Installation = Installation()) -> AuditRun:
+    return AuditRun(work_folder(spark, "audits"), run_id, NOW, SERVER, installation)

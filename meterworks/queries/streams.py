@@ -12,14 +12,14 @@ from meterworks.streaming import charges, deliveries, jobs, usage
 
 def stream_collect_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect daily files as they land, late and resent ones included."""
-    uploads = TableFolder(spark, data_dir).stream("upload_files")
+    uploads = TableFolder(spark, data_dir).stream("upload_files", any_order=True)
     return deliveries.collect_files(uploads, work_folder(spark, "stream-collect"))
 
 
 def stream_route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving lines by the regions in production on their own file date."""
     tables = TableFolder(spark, data_dir)
-    lines, rules = tables.stream("usage_lines"), inputs.region_rules(tables)
+    lines, rules = tables.stream("usage_lines", any_order=True), inputs.region_rules(tables)
     return usage.route_records(lines, rules, work_folder(spark, "stream-route"))
 
 
@@ -32,7 +32,7 @@ def stream_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feed's arriving, malformed and metadata-lacking lines by the hour."""
-    lines = TableFolder(spark, data_dir).stream("usage_lines")
+    lines = TableFolder(spark, data_dir).stream("usage_lines", any_order=True)
     return usage.count_record_quality(lines, work_folder(spark, "stream-quality"))
 
 
@@ -51,11 +51,11 @@ def stream_stale_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_job_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the errors and broken logs of every run, not only of the newest."""
     tables = TableFolder(spark, data_dir)
-    logs, active = tables.stream("job_logs"), active_jobs(inputs.job_documents(tables))
+    logs, active = tables.stream("job_logs", any_order=True), active_jobs(inputs.job_documents(tables))
     return jobs.report_job_errors(logs, active, work_folder(spark, "stream-job-errors"))
 
 
 def stream_month_to_date_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each account's daily and month-to-date charges current as summaries are posted."""
-    summary = TableFolder(spark, data_dir).stream("bill_summary")
+    summary = TableFolder(spark, data_dir).stream("bill_summary", any_order=True)
     return charges.track_month_to_date(summary, work_folder(spark, "stream-charges"))

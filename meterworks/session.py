@@ -31,6 +31,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Fold each task's events into sessions before the shuffle, so that a busy job does not fill one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A backlog opens many windows at once, so their state is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Write a month of daily partitions side by side instead of sorting a task's rows by day first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 STARTUP_SETTINGS = {

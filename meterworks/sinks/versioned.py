@@ -5,9 +5,13 @@ complete. A stopped write is invisible and is written over by the next attempt;
 changed. A table has one writer at a time.
 """
 
+from abc import ABC, abstractmethod
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterworks import storage
@@ -16,9 +20,17 @@ from meterworks.operators.joins import without_keys
 from meterworks.session import cached
 from meterworks.sinks.tables import clustered_by, replace_table
 
+FOLDERS_PER_LEVEL = 8
 
-def _version_of(relative_path: str) -> int:
-    return int(relative_path.split("/")[0].removeprefix("version="))
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.split("/")[0].removeprefix("version="))
+
+
+def _level_of(folder: str) -> int:
+    return int(folder.rpartition("/level=")[2])
 
 
 class VersionedTable:
@@ -41,6 +53,9 @@ class VersionedTable:
         version = self.next_version() if version is None else version
         replace_table(rows.select(self.schema.names), f"{self.path}/version={version}", self.partition_by)
 
+    def read(self) -> DataFrame:
+        return self.read_versions(self.versions())
+
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         return self._read_folders([f"version={version}" for version in versions])
 
@@ -52,32 +67,103 @@ class VersionedTable:
         return stored.select(self.schema.names)
 
 
-class AppendTable(VersionedTable):
-    """A table that only gains rows: the union of its versions."""
+class _SupersedingTable(VersionedTable, ABC):
+    """A table in which the partition folders of a version can take the place of earlier ones."""
 
     def read(self) -> DataFrame:
-        return self.read_versions(self.versions())
+        folders = self._partition_folders()
+        current = self._current(folders)
+        # A version that counts in full is named once, not partition by partition.
+        in_part = set(map(_version_of, set(folders) - set(current)))
+        named = {folder if _version_of(folder) in in_part else folder.partition("/")[0] for folder in current}
+        return self._read_folders(sorted(named))
+
+    def superseded_folders(self) -> list[str]:
+        """Partition copies that no reader uses any more, for the owner's retention policy to remove."""
+        folders = self._partition_folders()
+        return [f"{self.path}/{folder}" for folder in sorted(set(folders) - set(self._current(folders)))]
+
+    def _partition_folders(self) -> list[str]:
+        committed = set(self.versions())
+        pattern = "/".join(["version=*", *(f"{name}=*" for name in self.partition_by)])
+        folders = storage.matching(self.spark, self.path, pattern)
+        return sorted((folder for folder in folders if _version_of(folder) in committed), key=_version_of)
+
+    @abstractmethod
+    def _current(self, folders: list[str]) -> list[str]:
+        """Those of the folders, given oldest first, that count."""
+
+
+class AppendTable(_SupersedingTable):
+    """A table that gains rows batch by batch and compacts itself as it does.
+
+    A partition's folders are kept like the digits of a counter. A batch is written at level 0, unless that would
+    fill the level: then it takes along that level's rows and goes one higher, in the same commit. So the folders to
+    read, and the times that a row is rewritten, grow with the logarithm of the number of batches.
+
+    With `committed_by`, a version counts once that other table has the same version, so the two change together.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str],
+        committed_by: VersionedTable | None = None,
+    ):
+        super().__init__(spark, path, StructType(list(as_schema(schema))).add("level", "integer"), [*partition_by, "level"])
+        self._keys, self._committed_by = list(partition_by), committed_by
+
+    def versions(self) -> list[int]:
+        return self._committed_by.versions() if self._committed_by else super().versions()
+
+    def read(self) -> DataFrame:
+        return super().read().drop("level")
+
+    def append(
+        self, rows: DataFrame, partitions: Sequence[tuple], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Add `rows`, which fall in exactly the given partitions. `keep` filters the stored rows that are compacted."""
+        by_partition, raised, taken_along = self._by_partition(self._partition_folders()), defaultdict(list), []
+        for values in partitions:
+            names = (f"{key}={_NULL_PARTITION if value is None else value}" for key, value in zip(self._keys, values))
+            held = by_partition["/".join(names)]
+            at_level = Counter(map(_level_of, held))
+            if level := next(level for level in count() if at_level[level] < FOLDERS_PER_LEVEL - 1):
+                raised[level].append(values)
+                taken_along += [folder for folder in held if _level_of(folder) < level]
+        if taken_along:
+            rows = clustered_by(rows.unionByName(keep(self._read_folders(taken_along).drop("level"))), self._keys)
+        levels = (F.when(is_one_of(self._keys, values), level) for level, values in raised.items())
+        if partitions:
+            self.commit(rows.withColumn("level", F.coalesce(*levels, F.lit(0))))
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
         """Insert the rows whose keys the table lacks, null agreeing with null. `rows` must be unique in `keys`.
 
-        `among` narrows the comparison to the stored rows that could have the same keys, so that its cost follows
-        the size of the change and not that of the table.
+        `among` narrows the comparison to the partitions that could have the same keys, so that its cost follows
+        the size of the change and not that of the table. If nothing is missing, nothing is written.
         """
         stored = self.read() if among is None else self.read().where(among)
-        self.commit(without_keys(rows, stored, keys))
+        with cached(without_keys(rows, stored, keys).select(stored.columns)) as missing:
+            self.append(clustered_by(missing, self._keys), distinct_values(missing, self._keys))
 
+    def _current(self, folders: list[str]) -> list[str]:
+        return [folder for held in self._by_partition(folders).values() for folder in held]
 
-class MergeTable(VersionedTable):
-    """A table whose rows change: a version rewrites the partitions it touches, and the newest copy of each counts."""
+    @staticmethod
+    def _by_partition(folders: list[str]) -> dict[str, list[str]]:
+        """Each partition's folders that count: a folder holds the rows of all earlier ones of a lower level."""
+        held = defaultdict(list)
+        for folder in folders:
+            partition = "/".join(folder.split("/")[1:-1])
+            held[partition] = [*(old for old in held[partition] if _level_of(old) >= _level_of(folder)), folder]
+        return held
 
-    def read(self) -> DataFrame:
-        return self._read_folders(self._current(self._partition_folders()))
 
-    def superseded_folders(self) -> list[str]:
-        """Partition copies that no reader uses any more, for the owner's retention policy to remove."""
-        folders = self._partition_folders()
-        return [f"{self.path}/{folder}" for folder in sorted(set(folders) - set(self._current(folders)))]
+class MergeTable(_SupersedingTable):
+    """A table whose rows change: a version rewrites the partitions it touches, and the newest copy of each counts."""
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
@@ -93,12 +179,5 @@ class MergeTable(VersionedTable):
         """Insert `rows`, each in place of any stored row with the same keys."""
         self.merge(rows, lambda stored, changes: without_keys(stored, changes, keys).unionByName(changes))
 
-    def _partition_folders(self) -> list[str]:
-        committed = set(self.versions())
-        pattern = "/".join(["version=*", *(f"{name}=*" for name in self.partition_by)])
-        folders = storage.matching(self.spark, self.path, pattern)
-        return sorted((folder for folder in folders if _version_of(folder) in committed), key=_version_of)
-
-    @staticmethod
-    def _current(folders: list[str]) -> list[str]:
+    def _current(self, folders: list[str]) -> list[str]:
         return list({folder.partition("/")[2]: folder for folder in folders}.values())

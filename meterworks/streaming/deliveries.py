@@ -1,10 +1,13 @@
 """Collecting daily files as they land."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterworks.operators.deliveries import collectable, stray_deliveries
+from meterworks.operators.deliveries import DELIVERY_PROCESSES, collectable, stray_deliveries
+from meterworks.operators.frames import distinct_values, is_one_of
 from meterworks.plans.collection import CollectedFiles
 from meterworks.sinks.versioned import AppendTable
 from meterworks.streaming.runner import for_each_batch
@@ -12,7 +15,9 @@ from meterworks.streaming.runner import for_each_batch
 _DELIVERY = ["process", "feed", "file_name", "delivered_at"]
 
 
-def collect_files(uploads: DataFrame, output: str, every: timedelta | None = None) -> DataFrame:
+def collect_files(
+    uploads: DataFrame, output: str, every: timedelta | None = None, processes: Sequence[str] = DELIVERY_PROCESSES
+) -> DataFrame:
     """Keep the collected table under `output` current, in whatever order deliveries come; return its files.
 
     It is the table that the batch collection writes. Deliveries with another name or process go to
@@ -20,9 +25,11 @@ def collect_files(uploads: DataFrame, output: str, every: timedelta | None = Non
     """
 
     def store(batch: DataFrame, _: int) -> None:
-        strays = stray_deliveries(batch).dropDuplicates(_DELIVERY)
-        AppendTable(batch.sparkSession, f"{output}/stray_deliveries", strays.schema).append_missing(strays, _DELIVERY)
-        CollectedFiles(batch.sparkSession, output).collect(collectable(batch))
+        strays = stray_deliveries(batch, processes).withColumn("month", F.trunc("delivered_at", "month"))
+        if months := distinct_values(strays, ["month"]):
+            table = AppendTable(batch.sparkSession, f"{output}/stray_deliveries", strays.schema, ["month"])
+            table.append_missing(strays.dropDuplicates(_DELIVERY), _DELIVERY, among=is_one_of(["month"], months))
+        CollectedFiles(batch.sparkSession, output).collect(collectable(batch, processes))
 
     for_each_batch(uploads, output, "collected_files", store, every)
     return CollectedFiles(uploads.sparkSession, output).files()

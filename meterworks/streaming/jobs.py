@@ -13,7 +13,7 @@ from meterworks.streaming.runner import ClockedStream, append_to_table, event_ti
 def report_job_errors(logs: DataFrame, active: DataFrame, output: str, every: timedelta | None = None) -> DataFrame:
     """Append the errors and the unreadable logs of every run of the `active` jobs to `<output>/job_findings`."""
     findings = lookup_join(log_findings(logs), active, ["job_id"])
-    return append_to_table(findings.drop("job_name"), output, "job_findings", every)
+    return append_to_table(findings.drop("job_name"), output, "job_findings", every).drop("reason")
 
 
 def watch_stale_jobs(logs: DataFrame, now: datetime, output: str, max_age: timedelta = MAX_LOG_AGE) -> DataFrame:

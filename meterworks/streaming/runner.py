@@ -59,15 +59,10 @@ def append_to_table(
 
 
 def for_each_batch(
-    rows: DataFrame,
-    output: str,
-    name: str,
-    apply: Callable[[DataFrame, int], None],
-    every: timedelta | None = None,
-    mode: str = "append",
+    rows: DataFrame, output: str, name: str, apply: Callable[[DataFrame, int], None], every: timedelta | None = None
 ) -> None:
     """Hand each batch and its number to `apply`, which must be safe to repeat: after a crash, the last batch is."""
-    _run(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(apply), output, name, every)
+    _run(rows.sparkSession, rows.writeStream.foreachBatch(apply), output, name, every)
 
 
 class Ticks:

@@ -1,11 +1,12 @@
 """Streams over arriving usage lines."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import each_hour, hour_start
+from meterworks.functions.times import each_hour, hour_containing, hour_start
 from meterworks.operators.findings import MALFORMED_INPUT, MISSING_METADATA
 from meterworks.operators.frames import dealt_out, distinct_values, is_one_of, union_all
 from meterworks.operators.quarantine import accepted, with_status
@@ -13,6 +14,7 @@ from meterworks.operators.records import (
     FEED,
     FEED_DAY,
     LINE_KEY,
+    REQUIRED_METADATA,
     hourly_records,
     inspect_lines,
     rejection_reason,
@@ -22,15 +24,7 @@ from meterworks.operators.routing import route_by_file_date
 from meterworks.periods import ONE_HOUR, HourRange
 from meterworks.sinks.versioned import AppendTable, MergeTable
 from meterworks.sources.configuration import RegionRules
-from meterworks.streaming.runner import (
-    ClockedStream,
-    Ticks,
-    append_to_table,
-    event_time,
-    for_each_batch,
-    interval,
-    window_start,
-)
+from meterworks.streaming.runner import ClockedStream, Ticks, append_to_table, event_time, for_each_batch, window_start
 
 
 def route_records(lines: DataFrame, rules: RegionRules, output: str, every: timedelta | None = None) -> DataFrame:
@@ -74,32 +68,38 @@ def watch_missing_hours(
 
 
 def count_record_quality(
-    lines: DataFrame, output: str, every: timedelta | None = None, disorder: timedelta = 24 * ONE_HOUR
+    lines: DataFrame, output: str, every: timedelta | None = None, required: Sequence[str] = REQUIRED_METADATA
 ) -> DataFrame:
     """Keep `<output>/record_quality`: each feed's lines, malformed lines and lines without metadata by arrival hour.
 
-    The open hour is counted too. An hour's state is dropped once arrivals are `disorder` past it.
+    A batch adds its counts to the days it touches, so a line counts however far out of order it comes. The table
+    takes the batch's number as its version, and a batch whose version exists has been counted and is skipped.
     """
-    key, problem = [*FEED, "window_start"], F.col("problem")
+    key, problem = [*FEED, "window_start", "arrival_date"], F.col("problem")
     counts = {
         "line_count": F.count("*"),
         "malformed_count": F.count_if(problem == MALFORMED_INPUT),
         "missing_metadata_count": F.count_if(problem == MISSING_METADATA),
     }
-    updates = (
-        inspect_lines(lines)
-        .select(*FEED, problem, event_time(F.col("arrived_at")))
-        .withWatermark("event_time", interval(disorder))
-        .groupBy(*FEED, F.window("event_time", "1 hour"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .select(*FEED, window_start().alias("window_start"), *counts)
-        .withColumn("arrival_date", F.col("window_start").cast("date"))
-    )
+    schema = "process string, feed string, window_start timestamp_ntz, arrival_date date"
+    schema += "".join(f", {name} bigint" for name in counts)
 
     def table(rows: DataFrame) -> MergeTable:
-        return MergeTable(rows.sparkSession, f"{output}/record_quality", updates.schema, ["arrival_date"])
+        return MergeTable(rows.sparkSession, f"{output}/record_quality", schema, ["arrival_date"])
+
+    def add(stored: DataFrame, counted: DataFrame) -> DataFrame:
+        return stored.unionByName(counted).groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+
+    def store(batch: DataFrame, number: int) -> None:
+        if number >= table(batch).next_version():
+            arrived = F.col("arrived_at")
+            timed = inspect_lines(batch, required).withColumns(
+                {"window_start": hour_start(hour_containing(arrived)), "arrival_date": arrived.cast("date")}
+            )
+            counted = timed.groupBy(*key).agg(*(count.alias(name) for name, count in counts.items()))
+            table(batch).merge(counted, add, number)
 
-    for_each_batch(updates, output, "record_quality", lambda batch, _: table(batch).upsert(batch, key), every, "update")
+    for_each_batch(lines, output, "record_quality", store, every)
     return table(lines).read().drop("arrival_date")
 
 
@@ -107,7 +107,7 @@ def drop_resent_lines(lines: DataFrame, output: str, every: timedelta | None = N
     """Append each distinct line to `<output>/first_arrivals` once: records as accepted, other lines as quarantined.
 
     A resend may come at any time, so no watermark could bound the state. The table itself is the state: a batch is
-    compared with the stored rows of the file dates it holds, which also makes replays harmless.
+    compared with the partitions of the file dates it holds, which also makes replays harmless.
     """
     key = [*FEED_DAY, "line"]
     columns = """
@@ -115,7 +115,7 @@ def drop_resent_lines(lines: DataFrame, output: str, every: timedelta | None = N
         reason string, status string"""
 
     def table(rows: DataFrame) -> AppendTable:
-        return AppendTable(rows.sparkSession, f"{output}/first_arrivals", columns, ["status"])
+        return AppendTable(rows.sparkSession, f"{output}/first_arrivals", columns, ["file_date", "status"])
 
     def store(batch: DataFrame, _: int) -> None:
         is_record = F.isnotnull("start_time")
