@@ -15,6 +15,7 @@ from tests.support import NOW, read_rows, run_sql
 
 SECOND = timedelta(seconds=1)
 LIMIT = 600 * SECOND
+NAMESPACE = "urn:example:jobs"
 
 
 def csv_fields(line: str) -> list[str] | None:
@@ -32,6 +33,14 @@ def _root(xml: str) -> minidom.Element | None:
         return None
 
 
+def xml_fault(xml: str) -> str | None:
+    try:
+        minidom.parseString(xml)
+    except ExpatError as error:
+        return str(error)
+    return None
+
+
 def _attribute(element: minidom.Element, name: str) -> str | None:
     return element.getAttribute(name) if element.hasAttribute(name) else None
 
@@ -49,9 +58,9 @@ def _message(position: int, element: minidom.Element) -> SimpleNamespace:
     return SimpleNamespace(position=position, type=_attribute(element, "type"), time=time, text=text, report=report)
 
 
-def logs(data_dir: str) -> list[SimpleNamespace]:
+def logs(data_dir: str, table: str = "job_logs") -> list[SimpleNamespace]:
     """All logs by job, time and path, each with its `name`, `messages`, `errors`, `malformed` and `failed`."""
-    rows = sorted(read_rows(data_dir, "job_logs"), key=lambda log: (log.job_id, log.modified_at, log.path))
+    rows = sorted(read_rows(data_dir, table), key=lambda log: (log.job_id, log.modified_at, log.path))
     for log in rows:
         root = _root(log.xml)
         log.malformed = root is None
@@ -76,14 +85,14 @@ def logs_by_job(data_dir: str) -> dict[str, list]:
     return grouped(logs(data_dir), lambda log: log.job_id)
 
 
-def _definitions(data_dir: str) -> list[tuple[str, bool]]:
+def _definitions(data_dir: str, namespace: str = NAMESPACE) -> list[tuple[str, bool]]:
     roots = filter(None, (_root(document.xml) for document in read_rows(data_dir, "job_files")))
-    jobs = [job for root in roots for job in _children(root, "urn:example:jobs", "Job") if job.hasAttribute("id")]
+    jobs = [job for root in roots for job in _children(root, namespace, "Job") if job.hasAttribute("id")]
     return [(job.getAttribute("id"), job.getAttribute("active") == "true") for job in jobs]
 
 
-def _active_jobs(data_dir: str) -> set[str]:
-    return {job for job, active in _definitions(data_dir) if active}
+def _active_jobs(data_dir: str, namespace: str = NAMESPACE) -> set[str]:
+    return {job for job, active in _definitions(data_dir, namespace) if active}
 
 
 def _shared(data_dir: str, text: str) -> list[tuple]:
@@ -100,12 +109,12 @@ def job_log_messages(data_dir: str):
             yield log.path, message.position, log.job_id, log.name, message.type, message.time, message.text
 
 
-def job_log_triage(data_dir: str):
+def job_log_triage(data_dir: str, namespace: str = NAMESPACE):
     for document in read_rows(data_dir, "job_files"):
         if _root(document.xml) is None:
             yield "malformed_input", None, document.path, None, None
     history, paths = logs_by_job(data_dir), {entry.path for entry in read_rows(data_dir, "file_listing")}
-    for job in _active_jobs(data_dir):
+    for job in _active_jobs(data_dir, namespace):
         log = history.get(job, [None])[-1]
         if log is None:
             yield "missing_log" if f"logs/{job}" in paths else "missing_directory", job, None, None, None
@@ -117,6 +126,38 @@ def job_log_triage(data_dir: str):
             yield from (("job_error", job, log.path, error.position, error.report) for error in log.errors)
 
 
+def installation_audit_report(data_dir: str):
+    required, processes = ["ACCOUNT_CODE", "NetworkZone", "SERVER"], ["consolidation_nova_compute", "consolidation_trial"]
+
+    def under_own_names(query: str) -> list[tuple]:
+        text = re.sub(r"\['ActionInProgress'.*?]", str(required), sql.statement(query))
+        return run_sql(data_dir, re.sub(r"\['consolidation_backups'.*?]", str(processes), text))[1]
+
+    lines = {(row.process, row.feed, row.file_date, row.line_no): row.line for row in read_rows(data_dir, "usage_lines")}
+    lines |= {(None, None, None, row.line_no): row.line for row in read_rows(data_dir, "provider_lines")}
+    for kind, process, feed, day, start_time, line_no in under_own_names("hourly_usage_audit"):
+        file = "" if kind == "missing_directory" or not day else f"/{day:%Y%m%d}.txt"
+        path, line = f"collectors/{process}/{feed}{file}" if day else "providers", lines.get((process, feed, day, line_no))
+        lacking = [name for name in required if name not in csv_fields(line)] if kind == "missing_metadata" else None
+        reason = _why_unreadable(line, is_usage=bool(day)) if kind == "malformed_input" else None
+        yield "usage", kind, process, feed, day, start_time, line_no, None, path, None, None, line, lacking, reason
+    for process, feed, day, _, kind, path in under_own_names("daily_delivery_audit"):
+        yield "delivery", kind, process, feed, day, None, None, None, path, *[None] * 5
+    documents = {row.path: row.xml for table in ("job_files", "job_logs") for row in read_rows(data_dir, table)}
+    for kind, job, path, position, message in job_log_triage(data_dir, "urn:example:other"):
+        reason = xml_fault(documents[path]) if kind == "malformed_input" else None
+        yield "jobs", kind, *[None] * 5, job, path, position, message, None, None, reason
+
+
+def _why_unreadable(line: str, is_usage: bool) -> str:
+    if is_usage:
+        return "unclosed_quote" if csv_fields(line) is None else "too_few_fields"
+    try:
+        return "no_name" if isinstance(json.loads(line), dict) else "bad_json"
+    except ValueError:
+        return "bad_json"
+
+
 def job_failure_alerts(data_dir: str):
     history = logs_by_job(data_dir)
     recipients = _recipients(data_dir, "Job_failures") or [None]

@@ -67,13 +67,13 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def write_files(root: Path, files: dict[str, str | None]) -> str:
+def write_files(root: Path, files: dict[str, str | bytes | None]) -> str:
     """Create files with the given content, and a directory where it is None."""
     for name, content in files.items():
         path = root / name
         (path if content is None else path.parent).mkdir(parents=True, exist_ok=True)
         if content is not None:
-            path.write_bytes(content.encode())
+            path.write_bytes(content if isinstance(content, bytes) else content.encode())
     return str(root)
 
 
@@ -99,6 +99,17 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def final_plan(rows: DataFrame) -> str:
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that pass through a shuffle or a sort of the plan."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) (?:Exchange|Sort)\nInput .*", plan))))
+
+
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
     rows = result.collect() if isinstance(result, DataFrame) else result
     return [tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from meterworks.errors import InvalidArgument, InvalidConfiguration, MissingInput
+from meterworks.installation import Installation
 from meterworks.periods import DayRange
 from meterworks.plans import audits, follow_up
 from meterworks.plans.audits import AuditRun
@@ -20,6 +21,7 @@ from tests.support import (
     job_log,
     listed,
     provider_lines,
+    read_text,
     record,
     upload,
     usage_line,
@@ -116,6 +118,37 @@ def test_every_troubled_job_of_the_chosen_files_is_reported(source_of, run):
     assert failure.body == "Timestamp: t Message: boom\n\rTimestamp: t Message: boom"
 
 
+def test_an_installation_is_audited_under_its_own_names_and_findings_carry_their_evidence(spark, source_of, output):
+    jobs = job_file("jobfiles/a.xml", own="true")
+    source = source_of(
+        provider_lines=[*provider_lines(FEED), {"line_no": 2, "line": ""}],
+        usage_lines=[usage_line(line, number) for number, line in enumerate(["a,b,c,d,Zone,Rack", "a,b\n,c,d", '"cut'])],
+        job_files=[
+            jobs | {"xml": jobs["xml"].replace("urn:example:jobs", "urn:own")},
+            job_file("jobfiles/b.xml", foreign="true"),
+            {"path": "jobfiles/c.xml", "xml": "<a></b>"},
+        ],
+    )
+    run = AuditRun(output, "run", NOW, installation=Installation("urn:own", ("Zone", "Rack"), ("trial",)))
+    findings, file = audits.report_installation(source, run), f"collectors/nova_compute/{FEED}/20240201.txt"
+    assert_same_rows(
+        findings.where("kind != 'missing_hour'").select("job_id", "path", "record", "missing_names", "reason").distinct(),
+        [
+            (None, "providers", "", None, "bad_json"),
+            (None, f"collectors/nova_compute/{FEED}", None, None, None),
+            (None, file, "a,b\n,c,d", ["Rack", "Zone"], None),
+            (None, file, '"cut', None, "unclosed_quote"),
+            (None, "upload/trial", None, None, None),
+            (None, "jobfiles/c.xml", None, None, "mismatched tag: line 1, column 5"),
+            ("own", None, None, None, None),
+        ],
+    )
+    lacking = rf"missing_metadata {file} | feed {FEED} | day 2024-02-01 | line 1 | lacks Rack, Zone | record a,b\n,c,d"
+    assert lacking in read_text(run.folder("reports", "usage"))
+    alerts = spark.read.parquet(f"{output}/alerts").collect()
+    assert len(alerts) == 3 and all(run.folder("reports", alert.audit) in alert.body for alert in alerts)
+
+
 def test_a_restarted_scheduled_run_repeats_no_finding_or_alert(spark, data_dirs, run):
     tables = TableFolder(spark, data_dirs["odd"])
     audits.run_all_audits(tables, run)

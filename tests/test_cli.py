@@ -6,7 +6,7 @@ import pytest
 
 from meterworks.cli import STREAM_INPUTS, main
 from meterworks.plans.stored_query import PERIOD_SUMMARIES
-from tests.support import read_text, write_files
+from tests.support import listed, read_text, write_files, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -18,7 +18,7 @@ pytestmark = pytest.mark.usefixtures("spark")
         (["close"], 0, "2024-02/export"),
         (["backfill", "--first", "2024-01", "--last", "2024-01"], 0, None),
         (["extract"], 0, "control_totals"),
-        (["sql", str(PERIOD_SUMMARIES), "--parameters", '{"year": 2024, "period": 2}'], 0, "export"),
+        (["sql", str(PERIOD_SUMMARIES), "--parameters", '{"year": 2024, "period": 2}'], 0, "stored_queries"),
         (["sql", str(PERIOD_SUMMARIES)], 3, None),
         (["usage-audit", "--hours", "up_to_now"], 1, "outbox/run_id=20240304T104000/audit=usage"),
         (["usage-audit", "--day", "20240230"], 2, None),
@@ -28,7 +28,11 @@ pytestmark = pytest.mark.usefixtures("spark")
         (["triage", "--job-file", "jobfiles/absent.xml"], 3, None),
         (["audit-all"], 1, "outbox"),
         (["incidents"], 1, "incidents"),
+        (["report", "--delivery-processes", "a,b"], 1, "reports"),
+        (["delivery-audit", "--delivery-processes", ""], 0, "findings"),
         (["collect"], 0, None),
+        (["charge", "--rate-table", "STD"], 0, "split/route=prod"),
+        (["split", "--collected", "absent"], 3, None),
         (["split", "--log-date", "20240229"], 0, "route=non_prod"),
         *((["stream", name], 0, "checkpoints") for name in STREAM_INPUTS),
         (["stream", "stale-jobs", "--every", "5"], 2, None),
@@ -52,3 +56,15 @@ def test_a_usage_tree_is_loaded(spark, tmp_path, output):
     root = write_files(tmp_path / "tree", {"p/f/20240201.txt": "a,b,c,d\n"})
     assert main(["load-usage", root, "--output", output]) == 0
     assert spark.read.parquet(f"{output}/usage_records").first().start_time == "d"
+
+
+def test_a_log_tree_is_loaded(spark, tmp_path, output):
+    root = write_files(tmp_path / "tree", {"job/1.xml": "<Log><message>hello</message></Log>"})
+    assert main(["load-logs", root, "--output", output]) == 0
+    assert spark.read.parquet(f"{output}/log_messages").first().message_text == "hello"
+
+
+def test_a_listing_alone_is_enough_for_the_delivery_audit(spark, tmp_path, output):
+    write_parquet(tmp_path / "file_listing.parquet", "file_listing", listed("upload/"))
+    assert main(["delivery-audit", "--tables", str(tmp_path), "--output", output]) == 1
+    assert [row.recipient for row in spark.read.parquet(f"{output}/outbox").collect()] == [None]

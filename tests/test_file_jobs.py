@@ -11,7 +11,8 @@ from meterworks.operators.routing import route_lines
 from meterworks.periods import DayRange, Period
 from meterworks.plans import ingest, inputs
 from meterworks.plans.collection import collect_daily_files
-from meterworks.plans.splitting import StoredSplit, split_usage
+from meterworks.plans.provisional_charges import charge_deliveries
+from meterworks.plans.splitting import StoredSplit, split_collected, split_usage
 from meterworks.sources import TableFolder
 from tests.support import (
     NOW,
@@ -22,6 +23,7 @@ from tests.support import (
     read_text,
     record,
     region_block,
+    summary_row,
     upload,
     usage_line,
     write_files,
@@ -53,6 +55,27 @@ def test_a_resend_replaces_its_file_whole_and_no_other(source_of, stop_at, outpu
     assert file_states(output) == stored
 
 
+def test_collected_files_feed_the_split_and_the_charges_and_a_resend_leaves_nothing_behind(spark, source_of, output):
+    prices = [summary_row("A1", "CPU", SECOND, "1", "0.00004996", "1")]
+    west, large = record(region="WEST"), record(units="-20001.5")
+    sent = [upload("20240201.txt", f"{record()}\n", NOW), upload("20240202.txt", f"{large}\n{large}\n{west}\ncut", NOW)]
+
+    def charge(*uploads: dict):
+        source = source_of(upload_files=uploads, bill_summary=prices)
+        return charge_deliveries(source, DayRange(FIRST, SECOND), "STD", output).drop("account_code", "rate_code")
+
+    unpriced, price = ("prod", FIRST, 1, None, None), Decimal("0.00004996")
+    priced = [("prod", SECOND, Decimal("-20001.5"), price, Decimal("-0.9993")), ("non_prod", SECOND, 1, price, 0)]
+    assert_same_rows(charge(*sent), [unpriced, *priced])
+    assert sorted(read_text(f"{output}/split/route=non_prod")) == ["cut", west]
+    split_collected(source_of(), SECOND, f"{output}/day", f"{output}/day", output)
+    assert read_text(f"{output}/day/route=prod") == [large, large]
+
+    assert_same_rows(charge(upload("20240202.txt", "", datetime(2024, 3, 5))), [unpriced])
+    assert read_text(f"{output}/split/route=non_prod") == []
+    assert spark.read.parquet(f"{output}/charges").count() == 1
+
+
 def test_a_text_file_is_split_unchanged_and_both_outputs_are_replaced(source_of, tmp_path):
     lines = ["x,NORTH,SOUTH\r", "SOUTH", "SOUTH", "", "north", "WEST,NORTHERN"]
     write_files(tmp_path, {"in [1].txt": "\n".join(lines)})

@@ -1,7 +1,8 @@
 """Planted faults each become one incident, and every finding belongs to exactly one."""
 
-from datetime import date
+from datetime import date, timedelta
 
+from meterworks.installation import Installation
 from meterworks.operators import incidents
 from meterworks.operators.alerts import incident_alerts
 from meterworks.plans import follow_up
@@ -9,7 +10,7 @@ from meterworks.plans.audits import AuditRun
 from meterworks.queries import sql
 from meterworks.sources import TableFolder
 from tests.brute_force import finding_kinds
-from tests.support import NOW, assert_same_rows, run_sql
+from tests.support import NOW, assert_same_rows, job_file, job_log, provider_lines, run_sql
 
 COLUMNS = """
     audit string, kind string, process string, feed string, file_date date, start_time string, line_no bigint,
@@ -75,3 +76,25 @@ def test_no_finding_is_lost_or_counted_twice(spark, data_dir, output):
     assert_same_rows(members.select("audit", "kind"), [(audit, kind) for audit in kinds for kind in kinds[audit]])
     assert_same_rows(members.groupBy("incident_id").count(), [(row.incident_id, row.finding_count) for row in found])
     assert spark.read.parquet(f"{output}/incident_alerts").count() == len(found) < members.count() / 5
+
+
+def test_an_ongoing_fault_keeps_its_id_and_is_posted_once_until_it_has_gone(spark, source_of, output):
+    def ids_after(hours: int, healthy: bool = False) -> list[str]:
+        now = NOW + timedelta(hours=hours)
+        source = source_of(
+            provider_lines=provider_lines("VMWARE_cinder"),
+            job_files=[job_file("jobfiles/a.xml", night="true")],
+            job_logs=[job_log("night", "a", now)] * healthy,
+        )
+        run = AuditRun(output, f"run{hours}", now, installation=Installation(delivery_processes=()))
+        return [row.incident_id for row in follow_up.group_incidents(source, run).collect()]
+
+    (first,) = ids_after(0)
+    assert ids_after(0) == ids_after(1) == [first]
+    assert ids_after(2, healthy=True) == []
+    (second,) = ids_after(3)
+    members = "desk@corp.example", "ops@corp.example"
+    assert_same_rows(
+        spark.read.parquet(f"{output}/outbox").select("run_id", "incident_id", "recipient"),
+        [(run, incident, member) for run, incident in (("run0", first), ("run3", second)) for member in members],
+    )

@@ -7,6 +7,7 @@ import pytest
 
 from meterworks.queries import catalog, sql
 from tests import brute_force
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = catalog()
@@ -25,12 +26,13 @@ OPEN_ENDED = [
 
 @pytest.fixture(scope="module")
 def result_of(request, spark):
-    """Gives a query's columns and rows. Small queries leave most cores idle, so the selected ones run ahead."""
+    """Gives a query's columns and rows, having checked its types. The selected queries run ahead, to use idle cores."""
     cases = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
     selected = dict.fromkeys(case.callspec.params["name"] for case in cases)
 
     def run(name: str, data_dir: str) -> tuple[list[str], list]:
         result = QUERIES[name](spark, data_dir)
+        assert ", ".join(map(" ".join, result.dtypes)) == " ".join(RESULT_COLUMNS[name].split())
         return result.columns, result.collect()
 
     with ThreadPoolExecutor(4) as pool:

@@ -15,15 +15,10 @@ from meterworks.operators.joins import lookup_join, narrowed_to, salted_join, wi
 from meterworks.operators.sequences import numbered_copies, with_previous
 from meterworks.periods import Period
 from meterworks.plans import billing_export, inputs
-from meterworks.queries import billing
+from meterworks.queries import billing, deliveries, usage
 from meterworks.sinks.versioned import MergeTable
 from meterworks.sources import TableFolder
-from tests.support import NOW, assert_same_rows
-
-
-def final_plan(rows: DataFrame) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.support import NOW, assert_same_rows, final_plan, shuffled_columns
 
 
 def scans(plan: str, column: str) -> list[str]:
@@ -153,3 +148,16 @@ def test_routing_shuffles_nothing(tables):
 
 def test_top_accounts_are_limited_before_the_shuffle(spark, tables):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(billing.top_accounts_per_rate(spark, tables.folder)))
+
+
+@pytest.mark.parametrize("query", [deliveries.upload_reconciliation, usage.lost_usage_estimate])
+def test_usage_lines_are_read_once_and_no_text_is_shuffled_or_sorted(spark, tables, query):
+    result = query(spark, tables.folder)
+    shuffled = shuffled_columns(result)
+    assert shuffled and not {"line", "content"} & shuffled
+    assert len(scans(final_plan(result), "line")) == 1
+
+
+def test_the_export_filters_identifiers_before_a_salted_join_repeats_them(tables):
+    plan = final_plan(billing_export.export_rows(tables, "2024-03-04", "%srv-prd%"))
+    assert re.search(r"Join \[detail_uid#\d+L, detail_line#\d+, _salt#.*Filter [^\n]*srv-prd", plan, re.DOTALL)

@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from meterworks.errors import MissingInput
-from meterworks.periods import DayRange
-from meterworks.plans import audits, inputs
+from meterworks.installation import Installation
+from meterworks.periods import DayRange, Period
+from meterworks.plans import audits, ingest, inputs
 from meterworks.plans.audits import AuditRun
 from meterworks.plans.billing_export import export_rows
 from meterworks.plans.month_end_close import close_month
 from meterworks.sources import Combined, Database, RawFiles, TableFolder
 from meterworks.sources.schemas import schema_of
-from tests.support import CONFIG_DOCS, NOW, assert_same_rows, job_file, job_log, record, write_files
+from tests.support import CONFIG_DOCS, NOW, assert_same_rows, job_file, job_log, record, shuffled_columns, write_files
 
 FEED = "collectors/nova_compute/s1_NORTH_nova"
 
@@ -118,6 +119,71 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, s
     assert_same_rows(lines, [(number, str(number)) for number in range(1, 3001)])
 
 
+def test_no_name_hides_a_feed_and_a_byte_order_mark_stays_in_its_line(spark, tmp_path, output):
+    feeds = ["_f", ".f", "a:[b]", "_spark_metadata", "k=v", "{é} %41*"]
+    files = {f"{tree}/p/{feed}/20240201.txt": '\ufeff"a,b,c,d\n' for tree in ("collectors", "upload") for feed in feeds}
+    root = write_files(tmp_path / "site", files)
+    counts = ingest.ingest_usage_tree(spark, f"{root}/collectors", output)
+    assert_same_rows(counts.select("feed", "line_count", "record_count"), [(feed, 1, 1) for feed in feeds])
+    uploads = RawFiles(spark, root).read("upload_files").select("feed", "content")
+    assert_same_rows(uploads, [(feed, '\ufeff"a,b,c,d\n') for feed in feeds])
+
+
+def test_logs_are_found_under_any_name_and_read_in_their_own_encoding(spark, tmp_path, output):
+    def log(encoding: str, written_as: str | None = None) -> bytes:
+        body = '<Log><Job name="J"><message/><message type=" ERROR">café</message></Job></Log>'
+        return f"<?xml version='1.0' encoding='{encoding}'?>{body}".encode(written_as or encoding)
+
+    failing = {"_night/1.xml": log("UTF-8"), "wide/_2.xml": log("UTF-16"), "latin/1.xml": log("ISO-8859-1")}
+    # These two are corrupted on purpose.
+    broken = {"garbled/1.xml": log("UTF-8", "latin-1"), "unknown/1.xml": log("no-such-code", "utf-8")}
+    passed_over = {"wide/.3.xml": b"", "wide/4.XML": b""}
+    files = {f"logs/{path}": data for path, data in (failing | broken | passed_over).items()}
+    jobs = job_file("", **{path.partition("/")[0]: "true" for path in failing | broken})["xml"]
+    root = write_files(tmp_path / "site", files | {"jobfiles/_a.xml": jobs.encode("utf-16")})
+
+    error, columns = "Timestamp: None Message: café", ["path", "message", "reason LIKE 'not well-formed%'"]
+    findings = audits.run_job_triage(RawFiles(spark, root), AuditRun(output, "raw", NOW)).findings
+    assert_same_rows(
+        findings.selectExpr(*columns),
+        [*((f"logs/{path}", error, None) for path in failing), *((f"logs/{path}", None, True) for path in broken)],
+    )
+    assert_same_rows(
+        ingest.ingest_log_tree(spark, f"{root}/logs", output).drop("reason"),
+        [(path, path.partition("/")[0], False, "J", 2, [error]) for path in failing]
+        + [(path, path.partition("/")[0], True, None, None, None) for path in broken],
+    )
+
+
+def test_the_raw_audit_shuffles_the_text_of_no_sound_line(installation):
+    days = DayRange.of("2024-02-01")
+    assert not {"line", "lines"} & shuffled_columns(installation.read_usage(days))
+    findings = audits.usage_findings(installation, Installation(), days)
+    assert_same_rows(findings.dropna(subset=["file_date", "record"]).select("record"), [("short",)])
+
+
+def test_triage_opens_no_log_that_is_too_old_to_count(installation, output):
+    installation.read_listing("logs")
+    Path(installation.root, "logs/failing/1.xml").unlink()
+    findings = audits.run_job_triage(installation, AuditRun(output, "raw", NOW + timedelta(hours=1))).findings
+    assert_same_rows(findings.where("job_id = 'failing'").select("kind"), [("stale_log",)])
+
+
+def test_the_connections_divide_the_loads_of_the_periods_that_are_read(spark, source_of, monkeypatch):
+    """No database runs here: Spark's JDBC reader is replaced by one that notes its options and serves a table."""
+    loads = [{"load_tracking_uid": load, "year": 2024, "period": load // 100} for load in (100, 200, 230, 300)]
+    summary, requests = source_of(bill_summary=loads).read("bill_summary"), []
+
+    def serve(reader):
+        bounds = requests[-1].get("query")
+        return spark.sql(bounds.replace("bill_summary", "{rows}"), rows=summary) if bounds else summary
+
+    monkeypatch.setattr(DataFrameReader, "options", lambda reader, **options: requests.append(options) or reader)
+    monkeypatch.setattr(DataFrameReader, "load", serve)
+    assert Database(spark, "jdbc:example://db").read_summary([Period(2024, 2)]).count() == 2
+    assert (requests[-1]["lowerBound"], requests[-1]["upperBound"]) == (200, 230)
+
+
 def test_a_database_table_is_read_by_ranges_over_several_connections(spark, data_dirs, monkeypatch):
     """No database runs here: Spark's JDBC reader is replaced by one that notes its options and serves a table."""
     idents, requests = TableFolder(spark, data_dirs["odd"]).read("detail_idents"), []

@@ -47,7 +47,7 @@ STREAMS = {
     ),
     "stream_record_quality": (
         "usage_lines",
-        "arrived_at",
+        None,
         lambda rows, tables, now, output: usage.count_record_quality(rows, output),
     ),
     "stream_drop_resent_lines": (
@@ -134,6 +134,7 @@ def test_a_gap_is_raised_when_its_hour_closes_and_never_withdrawn(spark, source_
     assert gaps_at(119, ("01:00:00", 90), ("04:00:00", 100)) == []
     assert gaps_at(120) == [0]
     assert gaps_at(420, ("00:00:00", 120), ("02:00:00", 239)) == [0, 3, 5]
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoints/missing_hours/offsets/0").read_text()
 
 
 def test_a_silence_is_raised_once_and_only_past_the_limit(spark, tmp_path, output):
