@@ -11,9 +11,10 @@ shorter window inside it. Equal strings have equal anchors, and neighbouring str
    compared byte by byte, so no result rests on a hash.
 
 Copies are settled in the batch that reads them, and an anchor with too many different segments is cut again with
-whole strings as anchors, so neither a much-copied document nor a ubiquitous passage fills one task.
+longer anchors, so neither a much-copied document nor a ubiquitous passage fills one task.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -145,7 +146,7 @@ def _cut_segments(length: int, anchor_bytes: int, passages: Iterator[pa.RecordBa
         yield batch.drop_columns("text").append_column("text", open_text)
 
 
-def _repeats_in_block(length: int, buckets: int, segments: pa.Table) -> pa.Table:
+def _repeats_in_block(length: int, segments: pa.RecordBatch) -> pa.RecordBatch:
     """The bytes of a block that lie in a string which an earlier document has."""
     data, offsets = arrays.byte_buffer(segments["text"])
     doc_id, strings_in = segments["doc_id"].to_numpy(), np.diff(offsets) - length + 1
@@ -163,7 +164,16 @@ def _repeats_in_block(length: int, buckets: int, segments: pa.Table) -> pa.Table
     rows = np.searchsorted(offsets, firsts, "right") - 1
     start = (segments["start"].to_numpy()[rows] + firsts - offsets[rows]).astype(np.int32)
     size = (np.diff(runs) + length - 1).astype(np.int32)
-    return _bundled(doc_id[rows], buckets, doc_id=doc_id[rows], start=start, size=size)
+    return pa.record_batch({"doc_id": doc_id[rows], "start": start, "size": size})
+
+
+def _repeats_in_blocks(length: int, buckets: int, by_block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (
+        batch.slice(first, end - first)
+        for batch in arrays.whole_groups(by_block, "block")
+        for first, end in itertools.pairwise(arrays.run_offsets(batch["block"].to_numpy()))
+    )
+    return _bundle_ranges(buckets, (_repeats_in_block(length, block) for block in blocks))
 
 
 def _as_spans(range_bundles: DataFrame) -> DataFrame:
@@ -178,16 +188,22 @@ def _passages(ranges: DataFrame, length: int, longest: int) -> DataFrame:
     return pieces.select("doc_id", "start", F.substring("text", F.col("start") + 1, size).alias("text"))
 
 
-def _spread_crowded(segments: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """Cut the segments of anchors that would overfill a block into single strings, each its own anchor."""
+def _without_crowds(segments: DataFrame, length: int, block_bytes: int, longer_anchors: list[int]) -> DataFrame:
+    """Cut the segments of anchors that would overfill a block again, with each of the `longer_anchors` in turn.
+
+    A longer anchor sees more of what sets a crowd's strings apart, and makes more and shorter segments.
+    """
+    if not longer_anchors:
+        return segments
     unsettled = segments.where(F.isnotnull("text"))
     loads = unsettled.groupBy("anchor").agg(F.sum("size").alias("bytes"))
     crowded = stored(loads.where(F.col("bytes") > block_bytes).select("anchor"))
     if crowded.isEmpty():
         return segments
-    recut = unsettled.join(crowded, "anchor", "left_semi").mapInArrow(partial(_cut_segments, length, length), _SEGMENTS)
-    calm = unsettled.join(crowded, "anchor", "left_anti")
-    return segments.where(F.isnull("text")).unionByName(calm).unionByName(stored(recut))
+    passages = unsettled.join(crowded, "anchor", "left_semi").select("doc_id", "start", "text")
+    recut = stored(passages.mapInArrow(partial(_cut_segments, length, longer_anchors[0]), _SEGMENTS))
+    others = segments.where(F.isnull("text")).unionByName(unsettled.join(crowded, "anchor", "left_anti"))
+    return others.unionByName(_without_crowds(recut, length, block_bytes, longer_anchors[1:]))
 
 
 def repeated_spans(docs: DataFrame, length: int = MIN_LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -212,13 +228,14 @@ def repeated_spans(docs: DataFrame, length: int = MIN_LENGTH, block_bytes: int =
     suspect_ranges = texts.join(suspects, "doc_id").select("doc_id", "text", F.inline("spans"))
     cut = partial(_cut_segments, length, length // 3)
     segments = stored(_passages(suspect_ranges, length, block_bytes).mapInArrow(cut, _SEGMENTS))
-    segments = _spread_crowded(segments, length, block_bytes)
+    segments = _without_crowds(segments, length, block_bytes, [4 * length // 5, length])
 
     blocks = math.ceil((segments.agg(F.sum("size")).first()[0] or 1) / block_bytes)
     unsettled = segments.where(F.isnotnull("text")).select(
         F.pmod("anchor", F.lit(blocks)).alias("block"), "doc_id", "start", "text"
     )
-    found = apply_by_key(unsettled, "block", partial(_repeats_in_block, length, buckets), _RANGE_BUNDLES)
+    by_block = unsettled.repartition(fixed_partitions(docs.sparkSession), "block").sortWithinPartitions("block")
+    found = by_block.mapInArrow(partial(_repeats_in_blocks, length, buckets), _RANGE_BUNDLES)
     settled = segments.where(F.isnull("text")).select("doc_id", "start", "size")
     return _as_spans(found.unionByName(settled.mapInArrow(partial(_bundle_ranges, buckets), _RANGE_BUNDLES)))
 
