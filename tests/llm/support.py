@@ -19,7 +19,8 @@ _SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ta", "ri", "vo", "é", "ß", "an",
 # Names that the operators use for columns of their own.
 CLASHING = ["start", "end", "spans", "row", "rest", "words", "window", "length", "fingerprint", "label", "tokens"]
 
-ODD_TEXTS = [None, "", " \t\n", "one", "?!", "Ünïcödé İ 漢字かな 😀 a\u00a0b", "nul\x00byte " * 9, "x" * 3000, "Ab " * 400]
+ODD_TEXTS = [None, "", " \t\n", "one", "?!", "Ünïcödé İ 漢字かな 😀 a\u00a0b"]
+ODD_TEXTS += ["nul\x00byte " * 9, "x" * 3000, "Ab " * 400]
 
 
 def prose(seed: int, words: int) -> str:

@@ -42,7 +42,8 @@ def test_unseen_wordings_get_their_family_and_odd_rows_none(spark, model):
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     rows = [(1, "Apache 2.0 license; the Apache License"), (2, "All rights reserved\nReleased under the MIT License")]
     vague, double = sorted(document_licenses(classify_paragraphs(corpus(spark, rows), model)).collect())
-    assert (vague.license, [(one.family, one.confirmed) for one in vague.statements]) == ("unknown", [("Apache", False)])
+    assert [(one.family, one.confirmed) for one in vague.statements] == [("Apache", False)]
+    assert vague.license == "unknown"
     assert (double.license, double.families) == ("proprietary", ["MIT", "proprietary"])
     assert document_licenses(classify_paragraphs(corpus(spark, []), model)).collect() == []
 

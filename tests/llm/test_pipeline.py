@@ -35,7 +35,8 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     texts = CLEAN | JUNK | COPIES | QUOTING | LEAKING
     folder, docs = write_inputs(tmp_path, texts), corpus(spark, [*texts.items(), (None, CLEAN[3])])
     shortened = {90: QUOTING[90].removesuffix(PASSAGE)}
-    after = [CLEAN | COPIES | QUOTING | LEAKING, CLEAN | QUOTING | LEAKING, CLEAN | shortened | LEAKING, CLEAN | shortened]
+    after = [CLEAN | COPIES | QUOTING | LEAKING, CLEAN | QUOTING | LEAKING]
+    after += [CLEAN | shortened | LEAKING, CLEAN | shortened]
     for (name, stage), expected in zip(corpus_pipeline.STAGES, after):
         given, docs = docs, stored(stage(spark, docs, folder))
         assert docs.dtypes == given.dtypes, name

@@ -45,7 +45,8 @@ def test_the_metadata_view_teaches_the_content_view_junk_that_no_label_shows(spa
 def test_without_a_poor_example_every_text_is_kept(spark, labels):
     rows = with_odd_rows([prose(1, 20), prose(2, 50_000), prose(3, 20)])
     scores = classify_quality(corpus(spark, rows), labels_of(spark, labels), CoTraining(rounds=1))
-    assert_same_rows(scores.select("doc_id", "keep"), [(doc_id, bool(text.strip())) for doc_id, text in identified(rows)])
+    expected = [(doc_id, bool(text.strip())) for doc_id, text in identified(rows)]
+    assert_same_rows(scores.select("doc_id", "keep"), expected)
 
 
 def test_an_empty_corpus_has_no_scores(spark):

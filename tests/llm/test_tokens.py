@@ -23,7 +23,8 @@ from tests.llm.support import corpus, identified, prose, stored_rows, with_odd_r
 from tests.support import assert_same_rows
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000.,'!7éΣİ漢😀\u030cJs", "  ", "the", "The", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000.,'!7éΣİ漢😀\u030cJs", "  ", "the", "The", "'ll"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @cache
@@ -66,7 +67,8 @@ def test_sequences_hold_every_id_once_and_as_many_pieces_as_their_class(spark):
 def test_the_packing_query_is_gapless_and_pads_little(spark, data_dirs):
     rows = identified(stored_rows(data_dirs["tiny"], "documents", "doc_id", "text"))
     whole = {doc_id: np.array([*ids_of(text), 2], "<u4") for doc_id, text in rows}
-    pieces, filled, taken = queries.packed_pieces(spark, data_dirs["tiny"]).collect(), defaultdict(int), defaultdict(int)
+    pieces = queries.packed_pieces(spark, data_dirs["tiny"]).collect()
+    filled, taken = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length

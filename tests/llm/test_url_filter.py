@@ -21,8 +21,8 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
     hosts, topics = ["casino", "free", "news", "shop", "wiki", "blog"], ["bets", "maps", "food", "help"]
     picks = [(draw.choice(hosts), draw.choice(topics), draw.choice(["org", "info"])) for _ in range(count)]
     return [
-        (f"https://{host}.{domain}/{topic}/{draw.randrange(999)}", host == "casino" or (host, topic) == ("free", "bets"))
-        for host, topic, domain in picks
+        (f"https://{host}.{domain}/{topic}/{number}", host == "casino" or (host, topic) == ("free", "bets"))
+        for number, (host, topic, domain) in enumerate(picks)
     ]
 
 
@@ -56,7 +56,8 @@ def test_mined_rules_match_brute_force_and_judge_unseen_urls(spark):
     strong = [rule for rule in seen if support[rule] >= max(5, 0.8 * seen[rule])]
     shortest = [rule for rule in strong if not any(set(other) < set(rule) for other in strong)]
     assert sorted(shortest) == [("host:casino",), ("host:free", "path:bets")]
-    assert_same_rows(rules.drop("index_token"), [(rule, support[rule], support[rule] / seen[rule]) for rule in shortest])
+    measured = [(rule, support[rule], support[rule] / seen[rule]) for rule in shortest]
+    assert_same_rows(rules.drop("index_token"), measured)
 
     unseen = [*labelled_urls(2, 200), ("http://casino.org/fr/", False)]
     verdicts = judged(spark, [(at, url) for at, (url, _) in enumerate(unseen)], LISTED, rules)
@@ -83,7 +84,8 @@ def test_the_longest_listed_rule_decides_odd_urls(spark):
 
 
 def test_the_query_follows_the_list(spark, data_dirs):
-    expected = {page_id: by_the_list(url) for page_id, url in stored_rows(data_dirs["small"], "pages", "page_id", "url")}
+    pages = stored_rows(data_dirs["small"], "pages", "page_id", "url")
+    expected = {page_id: by_the_list(url) for page_id, url in pages}
     found = queries.url_verdicts(spark, data_dirs["small"]).collect()
     assert {row.page_id: row[1:4] for row in found} == {page_id: row[:3] for page_id, row in expected.items()}
     assert all(row.verdict == expected[row.page_id][3] for row in found if row.rule or not row.mined_rule)

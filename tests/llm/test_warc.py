@@ -108,4 +108,5 @@ def test_no_pages_give_an_empty_index(spark, output):
 
 def test_the_query_reads_back_every_page(spark, data_dirs):
     found = queries.archived_captures(spark, data_dirs["tiny"])
-    assert_same_rows(found.select(found.columns[:5]), records(stored_rows(data_dirs["tiny"], "pages", "page_id", "html")))
+    expected = records(stored_rows(data_dirs["tiny"], "pages", "page_id", "html"))
+    assert_same_rows(found.select(found.columns[:5]), expected)
