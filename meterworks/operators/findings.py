@@ -44,7 +44,7 @@ def as_findings(*parts: DataFrame) -> DataFrame:
 
 
 def report_lines(findings: DataFrame) -> DataFrame:
-    """The findings for a person to read: a `line` each, in order of place, with the evidence. Line breaks are escaped."""
+    """The findings to be read: a `line` each, in order of place, with the evidence. Line breaks are escaped."""
 
     def labelled(label: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"{label} "), value)

@@ -29,7 +29,8 @@ _TOPIC = ["cause", "subject"]
 _SPAN = [*_TOPIC, "first", "last"]
 
 # What one run tells the next about an incident. It is `ongoing` if it has findings that speak of the run's own hour.
-REGISTER_SCHEMA = "incident_id string, raised_by string, cause string, subject string, first int, last int, ongoing boolean"
+REGISTER_SCHEMA = """
+    incident_id string, raised_by string, cause string, subject string, first int, last int, ongoing boolean"""
 
 
 def _with_hours(findings: DataFrame, now: datetime) -> DataFrame:

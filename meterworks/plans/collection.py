@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import within
-from meterworks.operators.deliveries import DELIVERY, DELIVERY_PROCESSES, collectable, delivered_lines, latest_deliveries
+from meterworks.operators.deliveries import (
+    DELIVERY,
+    DELIVERY_PROCESSES,
+    collectable,
+    delivered_lines,
+    latest_deliveries,
+)
 from meterworks.operators.frames import distinct_values, is_one_of
 from meterworks.operators.records import FEED_DAY
 from meterworks.periods import DayRange, compact_day

@@ -5,7 +5,8 @@ WITH last_records AS (
     WHERE file_date BETWEEN DATE '2024-02-01' AND DATE '2024-02-29' AND server <> '' AND hour_start IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY server, hour_start ORDER BY process DESC, feed DESC, line_no DESC) = 1
 ), gaps AS (
-    SELECT *, date_diff('hour', hour_start, lead(hour_start) OVER (PARTITION BY server ORDER BY hour_start)) - 1 AS missed
+    SELECT *, lead(hour_start) OVER (PARTITION BY server ORDER BY hour_start) AS next_seen,
+           date_diff('hour', hour_start, next_seen) - 1 AS missed
     FROM last_records
     QUALIFY missed > 0
 ), measures AS (

@@ -112,7 +112,8 @@ class AppendTable(_SupersedingTable):
         partition_by: Sequence[str],
         committed_by: VersionedTable | None = None,
     ):
-        super().__init__(spark, path, StructType(list(as_schema(schema))).add("level", "integer"), [*partition_by, "level"])
+        with_level = StructType(list(as_schema(schema))).add("level", "integer")
+        super().__init__(spark, path, with_level, [*partition_by, "level"])
         self._keys, self._committed_by = list(partition_by), committed_by
 
     def versions(self) -> list[int]:

@@ -127,17 +127,20 @@ def job_log_triage(data_dir: str, namespace: str = NAMESPACE):
 
 
 def installation_audit_report(data_dir: str):
-    required, processes = ["ACCOUNT_CODE", "NetworkZone", "SERVER"], ["consolidation_nova_compute", "consolidation_trial"]
+    required = ["ACCOUNT_CODE", "NetworkZone", "SERVER"]
+    processes = ["consolidation_nova_compute", "consolidation_trial"]
 
     def under_own_names(query: str) -> list[tuple]:
         text = re.sub(r"\['ActionInProgress'.*?]", str(required), sql.statement(query))
         return run_sql(data_dir, re.sub(r"\['consolidation_backups'.*?]", str(processes), text))[1]
 
-    lines = {(row.process, row.feed, row.file_date, row.line_no): row.line for row in read_rows(data_dir, "usage_lines")}
+    usage = read_rows(data_dir, "usage_lines")
+    lines = {(row.process, row.feed, row.file_date, row.line_no): row.line for row in usage}
     lines |= {(None, None, None, row.line_no): row.line for row in read_rows(data_dir, "provider_lines")}
     for kind, process, feed, day, start_time, line_no in under_own_names("hourly_usage_audit"):
         file = "" if kind == "missing_directory" or not day else f"/{day:%Y%m%d}.txt"
-        path, line = f"collectors/{process}/{feed}{file}" if day else "providers", lines.get((process, feed, day, line_no))
+        path = f"collectors/{process}/{feed}{file}" if day else "providers"
+        line = lines.get((process, feed, day, line_no))
         lacking = [name for name in required if name not in csv_fields(line)] if kind == "missing_metadata" else None
         reason = _why_unreadable(line, is_usage=bool(day)) if kind == "malformed_input" else None
         yield "usage", kind, process, feed, day, start_time, line_no, None, path, None, None, line, lacking, reason

@@ -119,10 +119,10 @@ def test_every_troubled_job_of_the_chosen_files_is_reported(source_of, run):
 
 
 def test_an_installation_is_audited_under_its_own_names_and_findings_carry_their_evidence(spark, source_of, output):
-    jobs = job_file("jobfiles/a.xml", own="true")
+    jobs, lines = job_file("jobfiles/a.xml", own="true"), ["a,b,c,d,Zone,Rack", "a,b\n,c,d", '"cut']
     source = source_of(
         provider_lines=[*provider_lines(FEED), {"line_no": 2, "line": ""}],
-        usage_lines=[usage_line(line, number) for number, line in enumerate(["a,b,c,d,Zone,Rack", "a,b\n,c,d", '"cut'])],
+        usage_lines=[usage_line(line, number) for number, line in enumerate(lines)],
         job_files=[
             jobs | {"xml": jobs["xml"].replace("urn:example:jobs", "urn:own")},
             job_file("jobfiles/b.xml", foreign="true"),
@@ -131,8 +131,9 @@ def test_an_installation_is_audited_under_its_own_names_and_findings_carry_their
     )
     run = AuditRun(output, "run", NOW, installation=Installation("urn:own", ("Zone", "Rack"), ("trial",)))
     findings, file = audits.report_installation(source, run), f"collectors/nova_compute/{FEED}/20240201.txt"
+    evidence = findings.where("kind != 'missing_hour'").select("job_id", "path", "record", "missing_names", "reason")
     assert_same_rows(
-        findings.where("kind != 'missing_hour'").select("job_id", "path", "record", "missing_names", "reason").distinct(),
+        evidence.distinct(),
         [
             (None, "providers", "", None, "bad_json"),
             (None, f"collectors/nova_compute/{FEED}", None, None, None),

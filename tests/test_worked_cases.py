@@ -41,7 +41,10 @@ def records(*hours: int, **fields) -> list[str]:
 
 @pytest.fixture
 def check(spark, source_of):
-    return lambda name, expected, **tables: assert_same_rows(catalog()[name](spark, source_of(**tables).folder), expected)
+    def run_and_compare(name: str, expected: list[tuple], **tables) -> None:
+        assert_same_rows(catalog()[name](spark, source_of(**tables).folder), expected)
+
+    return run_and_compare
 
 
 def test_every_exported_account_is_invoiced_whatever_its_text_looks_like(check):
@@ -49,7 +52,8 @@ def test_every_exported_account_is_invoiced_whatever_its_text_looks_like(check):
     summary = [summary_row(account, "CPU", day(1), "2", "0.5", "1.009") for account in accounts]
     summary.append(summary_row("null rate", "MEM", day(1), "3", "1", "7", rate_value=None))
     details = [detail_row(uid, 1, account, "CPU", day(1)) for uid, account in enumerate([*accounts, accounts[0]])]
-    idents = [ident_row(uid, 1, 1, "srv-stg" if uid == 3 else "srv-prd") for uid in range(5)] + [ident_row(1, 1, 1, None)]
+    idents = [ident_row(uid, 1, 1, "srv-stg" if uid == 3 else "srv-prd") for uid in range(5)]
+    idents.append(ident_row(1, 1, 1, None))
     cpu = 1, "CPU", 2, Decimal("0.5"), 1
     expected = [('the"lab"', *cpu, 2, "ok"), ("null tag", *cpu, 1, "ok"), ("null rate", *cpu, 1, "ok")]
     expected.append(("null rate", 2, "MEM", 3, None, 7, 1, "no_rate"))
@@ -90,7 +94,7 @@ def test_a_server_day_is_matched_unbilled_or_unmetered(check):
 def test_only_lines_after_the_last_delivery_need_resending(check):
     arrivals = [at(2, 1), at(2, 3), at(2, 4), at(2, 4)]
     usage = [usage_line("", number, arrived_at=arrived) for number, arrived in enumerate(arrivals)]
-    uploads = [upload(name, "", at(2, hour), FEED) for name, hour in [("20240201.txt", 0), ("20240201.txt", 3), ("x", 9)]]
+    uploads = [upload("20240201.txt", "", at(2, hour), FEED) for hour in (0, 3)] + [upload("x", "", at(2, 9), FEED)]
     expected = [(UPLOADS, FEED, day(1), at(2, 3), 2, at(2, 4))]
     check("files_to_resend", expected, usage_lines=usage + lines("never sent", day=day(2)), upload_files=uploads * 2)
 
@@ -119,7 +123,8 @@ def test_outages_run_across_midnight_and_the_last_is_ongoing(check):
 
 
 def test_a_gap_takes_the_account_of_the_last_line_before_it(check):
-    usage = lines(record(), record().replace('"A1"', '"A2"'), record("01:30:00"), *records(3), *records(0, 5, server=""))
+    usage = lines(record(), record().replace('"A1"', '"A2"'), record("01:30:00"), *records(3))
+    usage += lines(*records(0, 5, server=""), day=day(2))
     expected = [(NOVA, FEED, "srv-1", at(1, hour), at(1, 0), at(1, 3), "A2") for hour in (1, 2)]
     check("server_hour_gap_fill", expected, usage_lines=usage)
 
@@ -139,14 +144,16 @@ def test_resent_and_incomplete_lines_add_no_metered_units(check):
 
 def test_the_latest_delivery_is_compared_as_a_bag(check):
     latest = upload("20240201.txt", "a\r\n\nc\nc", at(3), FEED)
-    uploads = [upload("20240201.txt", "a\na\nb\n\n", at(2), FEED), latest, latest, upload("20240202.txt", "", at(3), FEED)]
+    uploads = [upload("20240201.txt", "a\na\nb\n\n", at(2), FEED), latest, latest]
+    uploads.append(upload("20240202.txt", "", at(3), FEED))
     expected = [(UPLOADS, FEED, day(1), 4, 4, 2, 2), (UPLOADS, FEED, day(2), 0, 0, 0, 0)]
     usage = lines("a", "a", "b", "") + lines("never sent", day=day(3))
     check("upload_reconciliation", expected, upload_files=uploads, usage_lines=usage)
 
 
 def test_a_resend_is_compared_with_the_delivery_just_before(check):
-    uploads = [upload("any name", content, at(number)) for number, content in enumerate(["a\nb\n", "b\r\na", "a\na\n\n"], 1)]
+    contents = ["a\nb\n", "b\r\na", "a\na\n\n"]
+    uploads = [upload("any name", content, at(number)) for number, content in enumerate(contents, start=1)]
     expected = [(UPLOADS, "f1", "any name", at(3), line, change) for line, change in [("a", 1), ("b", -1), ("", 1)]]
     check("redelivery_changes", expected, upload_files=uploads + uploads[1:])
 
