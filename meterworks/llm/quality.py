@@ -25,6 +25,8 @@ from meterworks.llm.frames import bounded_sample, identified_texts, stored
 CONTENT, METADATA = "content", "metadata"
 _OTHER_VIEW = {CONTENT: METADATA, METADATA: CONTENT}
 _RIDGE = {CONTENT: 0.01, METADATA: 10.0}
+# Softened targets already keep the slope finite; any real penalty would make a sure view look unsure.
+_CALIBRATION_RIDGE = 1e-3
 _HELD_OUT_EVERY = 4
 _NEWTON_STEPS = 50
 
@@ -106,7 +108,7 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table | None) -> ViewMod
     good, poor = labels[held_out].sum(), (1 - labels[held_out]).sum()
     if good and poor:
         softened = np.where(labels[held_out], (good + 1) / (good + 2), 1 / (poor + 2))
-        (slope,), shift = _fit_logistic(design[held_out] @ weights, softened, ridge=1.0)
+        (slope,), shift = _fit_logistic(design[held_out] @ weights, softened, _CALIBRATION_RIDGE)
         weights, intercept = (slope * weights, shift) if slope > 0 else (0 * weights, _prior_log_odds(labels))
     return ViewModel(view, weights, intercept, len(taught))
 
