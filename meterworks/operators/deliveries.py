@@ -73,19 +73,10 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return listed.groupBy(*FEED_DAY).agg(latest).select(*FEED_DAY, "latest.*")
 
 
-def delivered_lines(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The numbered lines of the `chosen` rows of `latest_deliveries`. An empty file gives one row without a line.
-
-    Only the lines of deliveries that are listed more than once are shuffled, to drop their copies.
-    """
-
-    def lines_of(keys: DataFrame) -> DataFrame:
-        lines = F.posexplode_outer(content_lines(F.col("content"))).alias("index", "line")
-        files = deliveries.join(keys, DELIVERY, "left_semi").select(*DELIVERY, lines)
-        return files.select(*DELIVERY, (F.col("index").cast("bigint") + 1).alias("line_no"), "line")
-
-    is_single = F.col("copies") == 1
-    return lines_of(chosen.where(is_single)).union(lines_of(chosen.where(~is_single)).distinct())
+def delivered_lines(deliveries: DataFrame) -> DataFrame:
+    """The lines of each delivery, numbered from 1. An empty file gives one row without a line."""
+    lines = deliveries.select(*DELIVERY, F.posexplode_outer(content_lines(F.col("content"))).alias("index", "line"))
+    return lines.select(*DELIVERY, (F.col("index").cast("bigint") + 1).alias("line_no"), "line")
 
 
 def audit_deliveries(listing: DataFrame, days: DayRange, processes: Sequence[str] = DELIVERY_PROCESSES) -> DataFrame:
@@ -125,14 +116,15 @@ def reconcile_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """
     deliveries = daily_deliveries(uploads.where(F.col("process").startswith(UPLOAD_PREFIX)))
     latest, digest = materialize(latest_deliveries(deliveries)), F.unhex(F.sha2("line", 256)).alias("digest")
-    delivered = delivered_lines(deliveries, latest).select(*FEED_DAY, digest, F.lit(True).alias("is_upload"))
-    collected = _under_upload_process(lines).select(*FEED_DAY, digest, F.lit(False).alias("is_upload"))
-    # The one row of an empty file counts for nothing.
-    sent, held = F.when(F.isnull("digest"), 0).otherwise(F.col("sent")), F.col("held")
+    delivered = delivered_lines(deliveries).select(*DELIVERY, digest).join(latest, DELIVERY)
+    collected = _under_upload_process(lines).select(*FEED_DAY, digest).join(latest, FEED_DAY, "left_semi")
+    # A delivery that is listed several times has all its lines that often. The one row of an empty file is no line.
+    times_sent = F.expr("count_if(copies > 0 AND digest IS NOT NULL) DIV coalesce(max(copies), 1)")
+    sent, held = F.col("sent"), F.col("held")
     return (
-        delivered.unionByName(collected.join(latest, FEED_DAY, "left_semi"))
+        delivered.unionByName(collected, allowMissingColumns=True)
         .groupBy(*FEED_DAY, "digest")
-        .agg(F.count_if("is_upload").alias("sent"), F.count_if(~F.col("is_upload")).alias("held"))
+        .agg(times_sent.alias("sent"), F.count_if(F.isnull("copies")).alias("held"))
         .groupBy(*FEED_DAY)
         .agg(
             F.sum(sent).alias("delivered_lines"),

@@ -14,7 +14,7 @@ from meterworks.operators.deliveries import (
     delivered_lines,
     latest_deliveries,
 )
-from meterworks.operators.frames import distinct_values, is_one_of
+from meterworks.operators.frames import is_one_of
 from meterworks.operators.records import FEED_DAY
 from meterworks.periods import DayRange, compact_day
 from meterworks.session import cached
@@ -24,6 +24,11 @@ from meterworks.sinks.versioned import AppendTable
 MAX_BROADCAST_DELIVERIES = 500_000
 
 
+def _joined_unsorted(keys: DataFrame, count: int) -> DataFrame:
+    """Keys of deliveries, to be broadcast if they count few enough, and otherwise joined without sorting any text."""
+    return keys.hint("broadcast" if count <= MAX_BROADCAST_DELIVERIES else "shuffle_hash")
+
+
 class CollectedFiles:
     """The collected table: the lines of each daily file's latest delivery, stored by file date.
 
@@ -57,14 +62,25 @@ class CollectedFiles:
     def collect(self, deliveries: DataFrame) -> None:
         """Take in each file's latest of the dated `deliveries`, if it is later than the copy already held.
 
-        They are chosen by their times alone, and when they are few no other delivery's content is shuffled.
+        They are chosen by their times alone. While their keys can be broadcast, the only text that is shuffled is
+        that of deliveries listed more than once, to drop their copies.
         """
         held = self._ledger.read().select(*FEED_DAY, F.col("delivered_at").alias("held_from"))
         latest = latest_deliveries(deliveries)
         is_held = [*(latest[name] == held[name] for name in FEED_DAY), latest["delivered_at"] <= held["held_from"]]
         with cached(latest.join(held, is_held, "left_anti")) as newer:
-            if days := distinct_values(newer, ["file_date"]):
-                self._store(delivered_lines(deliveries, newer), newer, days)
+            sizes = F.count("*").alias("files"), F.max("copies").alias("copies")
+            tally = newer.groupBy("file_date").agg(*sizes).collect()
+
+            def lines_of(condition: Column) -> DataFrame:
+                keys = _joined_unsorted(newer.where(condition), sum(day.files for day in tally))
+                return delivered_lines(deliveries.join(keys, DELIVERY, "left_semi"))
+
+            lines = lines_of(F.col("copies") == 1)
+            if any(day.copies > 1 for day in tally):
+                lines = lines.union(lines_of(F.col("copies") > 1).distinct())
+            if tally:
+                self._store(lines, newer, [(day.file_date,) for day in tally])
 
     def _store(self, lines: DataFrame, deliveries: DataFrame, days: list[tuple]) -> None:
         version = self._ledger.next_version()
@@ -82,8 +98,7 @@ class CollectedFiles:
         replaced = times.select(*FEED_DAY, earlier)
         if not (count := replaced.count()):
             return lines
-        replaced = F.broadcast(replaced) if count <= MAX_BROADCAST_DELIVERIES else replaced
-        return lines.join(replaced, DELIVERY, "left_anti").select(lines.columns)
+        return lines.join(_joined_unsorted(replaced, count), DELIVERY, "left_anti").select(lines.columns)
 
 
 def deliveries_of(uploads: DataFrame, days: DayRange, processes: Sequence[str] = DELIVERY_PROCESSES) -> DataFrame:

@@ -175,6 +175,15 @@ def test_replayed_input_changes_neither_records_nor_quarantine(spark, tmp_path,
     assert_same_rows(quarantined.select("line", "reason"), [('"cut', "unclosed_quote")])
 
 
+def test_a_batch_is_compared_with_its_own_days_only(spark, tmp_path, output):
+    landing, later = Landing(spark, tmp_path, "usage_lines"), NOW.date()
+    usage.drop_resent_lines(landing.add(usage_line(record()), usage_line(record(), day=later)), output)
+    (other_day,) = Path(output).glob("first_arrivals/*/file_date=2024-02-01/**/*.parquet")
+    other_day.write_text("made up for the test: reading this would fail")
+    batch = landing.add(usage_line(record(), day=later), usage_line(record("01:00:00"), 2, day=later))
+    assert usage.drop_resent_lines(batch, output).where(f"file_date = '{later}'").count() == 2
+
+
 def test_stray_deliveries_are_quarantined_once_despite_a_stop(spark, tmp_path, stop_at, output):
     strays = [upload("notes.txt", "x", NOW), upload("20240201.txt", "x", NOW, process="trial")]
     uploads = Landing(spark, tmp_path, "upload_files").add(upload("20240201.txt", "é\n", NOW), *strays, *strays)
