@@ -33,8 +33,8 @@ _PIECES_PER_CALL = 500
 
 _WHITE_SPACE = " \t\n\r"
 _STOPS = ".,"
-# UTF-8 white space beyond ASCII starts with one of these four bytes.
-_WORD_STARTS = bytes(byte for byte in range(0x21, 0x100) if byte not in b"\xc2\xe1\xe2\xe3")
+# No word starts with the bracket of a special token, or with the four bytes that white space beyond ASCII starts with.
+_WORD_STARTS = bytes(byte for byte in range(0x21, 0x100) if byte not in b"<\xc2\xe1\xe2\xe3")
 
 # Steps of a tokenizer file: those that work within words, and a pair that keeps words and drops white space.
 _LOWERCASE, _COMPOSE = {"type": "Lowercase"}, {"type": "NFC"}
@@ -112,6 +112,8 @@ class Encoder:
         if self._habits.word_by_word:
             is_cut[:-2] = _is_one_of(data[:-1], _WHITE_SPACE.encode()) & _is_one_of(data[1:], _WORD_STARTS)
             is_cut[1:-1] |= _is_one_of(data[:-1], string.ascii_letters.encode()) & _is_one_of(data[1:], _STOPS.encode())
+            # The white space that ends a text stands before no word, whatever the next text starts with.
+            is_cut[offsets - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 

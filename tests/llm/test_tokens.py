@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -42,6 +42,7 @@ def ids_of(text: str) -> list[int]:
 @pytest.mark.parametrize("tokenizer", [(WORDS,), (BYTES,), (BYTES, True)])
 @settings(deadline=None, max_examples=300, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
+@example(texts=["\n\n", ".", "\n\n<|endoftext|>", ""])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, texts):
     encoder, whole = encoders(*tokenizer)
     ids, offsets = encoder.encode(pa.array(texts))
