@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterworks.errors import InvalidArgument
 from meterworks.llm import quality_features
-from meterworks.llm.expressions import constant, total
+from meterworks.llm.expressions import constant, let, total
 from meterworks.llm.frames import bounded_sample, identified_texts, stored
 
 CONTENT, METADATA = "content", "metadata"
@@ -113,12 +113,22 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table | None) -> ViewMod
     return ViewModel(view, weights, intercept, len(taught))
 
 
-def _pseudo_labels(teacher: ViewModel, unlabelled: DataFrame, confidence: float, count: int) -> pa.Table:
-    """Up to `count` documents that `teacher` is confident about, as the other view sees them."""
-    judged = unlabelled.withColumn("log_odds", teacher.log_odds())
-    confident = judged.where(F.abs("log_odds") >= float(np.log(confidence / (1 - confidence))))
-    label = (F.col("log_odds") > 0).cast("int").alias("label")
-    return bounded_sample(confident.select("doc_id", _OTHER_VIEW[teacher.view], label), "doc_id", count).toArrow()
+def _pseudo_labels(
+    teacher: ViewModel, student: ViewModel, unlabelled: DataFrame, confidence: float, count: int
+) -> pa.Table:
+    """Up to `count` documents that `teacher` is confident about, as `student` sees them.
+
+    Those on which the student is as confident of the opposite are left out: one of the two is wrong, and exchanging
+    them would spoil the one that is right.
+    """
+
+    def verdict(model: ViewModel) -> Column:
+        sure = float(np.log(confidence / (1 - confidence)))
+        return let(model.log_odds(), lambda log_odds: F.when(F.abs(log_odds) >= sure, (log_odds > 0).cast("int")))
+
+    judged = unlabelled.withColumn("label", verdict(teacher))
+    undisputed = judged.where(F.col("label") != F.coalesce(1 - verdict(student), F.lit(-1)))
+    return bounded_sample(undisputed.select("doc_id", student.view, "label"), "doc_id", count).toArrow()
 
 
 def describe_documents(docs: DataFrame) -> DataFrame:
@@ -144,10 +154,11 @@ def co_train(features: DataFrame, labels: DataFrame, settings: CoTraining = CoTr
     models = {view: _fit_view(view, labelled, None) for view in _OTHER_VIEW}
     for finished in range(settings.rounds):
         count = (finished + 1) * settings.taught_per_round
-        models = {
-            view: _fit_view(view, labelled, _pseudo_labels(models[teacher], unlabelled, settings.confidence, count))
+        taught = {
+            view: _pseudo_labels(models[teacher], models[view], unlabelled, settings.confidence, count)
             for view, teacher in _OTHER_VIEW.items()
         }
+        models = {view: _fit_view(view, labelled, taught[view]) for view in taught}
     return QualityModel(models[CONTENT], models[METADATA], _prior_log_odds(labelled["label"].to_numpy()))
 
 

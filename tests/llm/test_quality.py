@@ -25,16 +25,29 @@ def test_held_out_labels_are_predicted_with_honest_chances(spark, data_dirs):
     assert sum((row.score - row.quality) ** 2 for row in judged) < 0.02 * len(judged)
 
 
-def test_the_metadata_view_teaches_the_content_view_junk_that_no_label_shows(spark):
+def library_and_farm(spark, shouted: int):
+    """Labelled junk is in capitals. Unlabelled junk has marks instead, and only its first `shouted` letters so."""
+
     def page(number: int) -> tuple:
         text = prose(number, 60)
         if number % 2:
             return number, text, "library"
-        return number, text.upper() if number < 300 else text.replace(" ", " ### "), "farm"
+        marked = (text[:shouted].upper() + text[shouted:]).replace(" ", " ### ")
+        return number, text.upper() if number < 300 else marked, "farm"
 
     rows = [*map(page, range(600)), (1000, prose(1000, 60).replace(" ", " ### "), None)]
     features = stored(describe_documents(table(spark, rows, doc_id=pa.int64(), text=pa.string(), source=pa.string())))
-    labels = labels_of(spark, [(number, number % 2) for number in range(300)])
+    return features, labels_of(spark, [(number, number % 2) for number in range(300)])
+
+
+def test_a_view_that_is_confidently_wrong_does_not_spoil_the_other(spark):
+    features, labels = library_and_farm(spark, shouted=0)
+    scores = score_documents(features.where("doc_id < 600"), co_train(features, labels, CoTraining(rounds=2)))
+    assert all(abs(row.metadata_score - row.doc_id % 2) < 0.05 for row in scores.collect())
+
+
+def test_the_metadata_view_teaches_the_content_view_junk_that_no_label_shows(spark):
+    features, labels = library_and_farm(spark, shouted=40)
     alone, taught = (co_train(features, labels, CoTraining(rounds=rounds)) for rounds in (0, 2))
     stranger = features.where("doc_id = 1000")
     assert taught.content.pseudo_labels == 300 and taught.metadata.pseudo_labels > 0
