@@ -11,7 +11,8 @@ shorter window inside it. Equal strings have equal anchors, and neighbouring str
    compared byte by byte, so no result rests on a hash.
 
 Copies are settled in the batch that reads them, and an anchor with too many different segments is cut again with
-longer anchors, so neither a much-copied document nor a ubiquitous passage fills one task.
+longer anchors. A single string that would still overfill a block is settled by a pre-aggregated minimum. So neither
+a much-copied document nor a ubiquitous passage fills one task, however large the corpus.
 """
 
 import itertools
@@ -30,6 +31,7 @@ from meterworks.errors import InvalidArgument
 from meterworks.llm import arrays
 from meterworks.llm.frames import apply_by_key, identified_texts, stored
 from meterworks.llm.prefix_free_parsing import suffix_order
+from meterworks.operators.joins import lookup_join
 from meterworks.session import fixed_partitions
 
 MIN_LENGTH = 50
@@ -188,21 +190,33 @@ def _passages(ranges: DataFrame, length: int, longest: int) -> DataFrame:
     return pieces.select("doc_id", "start", F.substring("text", F.col("start") + 1, size).alias("text"))
 
 
+def _later_occurrences(passages: DataFrame, length: int) -> DataFrame:
+    """`doc_id`, `start` and `size` of each string of `passages` that they also hold under a smaller id."""
+    shift = F.col("shift")
+    strings = passages.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("text") - length))).select(
+        "doc_id", (F.col("start") + shift).alias("start"), F.substring("text", shift + 1, length).alias("text")
+    )
+    earliest = stored(strings.groupBy("text").agg(F.min("doc_id").alias("earliest")))
+    later = lookup_join(strings, earliest, ["text"]).where(F.col("doc_id") > F.col("earliest"))
+    return later.select("doc_id", "start", F.lit(length).alias("size"))
+
+
 def _without_crowds(segments: DataFrame, length: int, block_bytes: int, longer_anchors: list[int]) -> DataFrame:
     """Cut the segments of anchors that would overfill a block again, with each of the `longer_anchors` in turn.
 
-    A longer anchor sees more of what sets a crowd's strings apart, and makes more and shorter segments.
+    A longer anchor sees more of what sets a crowd's strings apart, and makes more and shorter segments. The last is
+    the whole string: a crowd that outlasts it has nothing left to sort, and is settled where it lies.
     """
-    if not longer_anchors:
-        return segments
     unsettled = segments.where(F.isnotnull("text"))
     loads = unsettled.groupBy("anchor").agg(F.sum("size").alias("bytes"))
     crowded = stored(loads.where(F.col("bytes") > block_bytes).select("anchor"))
     if crowded.isEmpty():
         return segments
     passages = unsettled.join(crowded, "anchor", "left_semi").select("doc_id", "start", "text")
-    recut = stored(passages.mapInArrow(partial(_cut_segments, length, longer_anchors[0]), _SEGMENTS))
     others = segments.where(F.isnull("text")).unionByName(unsettled.join(crowded, "anchor", "left_anti"))
+    if not longer_anchors:
+        return others.unionByName(_later_occurrences(passages, length), allowMissingColumns=True)
+    recut = stored(passages.mapInArrow(partial(_cut_segments, length, longer_anchors[0]), _SEGMENTS))
     return others.unionByName(_without_crowds(recut, length, block_bytes, longer_anchors[1:]))
 
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterworks.errors import InvalidArgument
-from meterworks.llm import arrays, queries
+from meterworks.llm import arrays, queries, substring_dedup
 from meterworks.llm.prefix_free_parsing import parse_texts, suffix_order
 from meterworks.llm.substring_dedup import remove_repeats, repeated_spans, without_repeated_passages
 from tests.llm.support import corpus, identified, prose, sha256, stored_rows, with_odd_rows, without_repeats
@@ -46,6 +46,23 @@ def test_repeats_match_brute_force_when_anchors_are_crowded_and_texts_outgrow_a_
     )
 
 
+def test_a_string_that_repeats_inside_many_documents_overfills_no_block(spark, monkeypatch):
+    block_bytes, sort_block = 2000, substring_dedup._repeats_in_block
+
+    def sort_small_block(length: int, segments: pa.RecordBatch) -> pa.RecordBatch:
+        if segments["text"].nbytes > 4 * block_bytes:
+            raise MemoryError(f"a block of {segments['text'].nbytes} bytes")
+        return sort_block(length, segments)
+
+    monkeypatch.setattr(substring_dedup, "_repeats_in_block", sort_small_block)
+    rows = [(seed, f"{prose(seed, 5)} {'Of ' * (900 + seed)}{'-' * (150 - seed)} {seed}") for seed in range(40)]
+    expected = without_repeats(rows, 50)
+    assert_same_rows(
+        remove_repeats(corpus(spark, rows), block_bytes=block_bytes),
+        [(doc_id, len(text.encode()), *expected[doc_id]) for doc_id, text in rows],
+    )
+
+
 def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     shared = "the same fifty or more bytes stand in both of these texts"
     rows = [(1, f"é{shared}è"), (2, f"aũ{shared}éb"), (3, shared), (4, None), (5, "")]
