@@ -118,7 +118,8 @@ def write_archives(
     Archives go to `<folder>/archives`, and the manifest (`archive`, `records`, `size_bytes`) to `<folder>/manifest`,
     which must not exist. Payloads under `min_revisit_bytes` are always stored. Null html is an empty payload, a null
     time is the start of 1970, and spaces and control characters of a URL are percent-encoded. A row without an id is
-    left out; a repeated row is written again, as the same kind of record.
+    left out; a repeated row is written again, as the same kind of record. Rows that share only their id are each
+    judged by their own payload.
     """
     spark = prepared(pages.sparkSession)
     rows = pages.where(F.isnotnull("page_id")).select(
@@ -128,15 +129,19 @@ def write_archives(
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
     large = rows.where(F.length("payload") >= min_revisit_bytes)
-    digests = stored(large.select("page_id", "url", "date", F.unhex(F.sha2("payload", 256)).alias("digest")))
+    digest, version = F.unhex(F.sha2("payload", 256)).alias("digest"), F.xxhash64("payload").alias("version")
+    digests = stored(large.select("page_id", version, "url", "date", digest))
     holders = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
     shared = lookup_join(digests, holders.where(F.col("first") < F.col("last")), ["digest"])
-    originals = digests.select(F.col("page_id").alias("first"), F.struct("page_id", "url", "date").alias("original"))
-    later = shared.where(F.col("page_id") > F.col("first")).select("page_id", "first").join(originals, "first")
-    revisits = stored(later.groupBy("page_id").agg(F.min("original").alias("original")))
+    original = F.struct("page_id", "url", "date").alias("original")
+    originals = digests.select(F.col("page_id").alias("first"), "version", original)
+    later = shared.where(F.col("page_id") > F.col("first")).select("page_id", "version", "first")
+    referring = later.join(originals, ["first", "version"]).groupBy("page_id", "version")
+    revisits = stored(referring.agg(F.min("original").alias("original")))
 
     write = partial(_write_partition, storage.qualified(spark, f"{folder}/archives"), uuid.uuid4().hex, archive_bytes)
-    written = rows.join(revisits, "page_id", "left").mapInArrow(write, "archive string, records long, size_bytes long")
+    records = rows.select("*", version).join(revisits, ["page_id", "version"], "left").drop("version")
+    written = records.mapInArrow(write, "archive string, records long, size_bytes long")
     written.write.parquet(f"{folder}/manifest")
     return spark.read.schema(written.schema).parquet(storage.literal(f"{folder}/manifest"))
 

@@ -110,3 +110,10 @@ def test_the_query_reads_back_every_page(spark, data_dirs):
     found = queries.archived_captures(spark, data_dirs["tiny"])
     expected = records(stored_rows(data_dirs["tiny"], "pages", "page_id", "html"))
     assert_same_rows(found.select(found.columns[:5]), expected)
+
+
+def test_a_changed_capture_of_a_page_keeps_its_payload(spark, output):
+    rows = [(1, "u", "old", None), (2, "v", "old", None), (2, "v", "new", None)]
+    captures = read_archives(write_archives(pages(spark, rows), output), with_payload=True)
+    found = captures.select("page_id", "record_type", "refers_to", F.col("payload").cast("string"))
+    assert_same_rows(found, [(1, "response", None, "old"), (2, "revisit", 1, None), (2, "response", None, "new")])
