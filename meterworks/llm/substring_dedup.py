@@ -239,7 +239,8 @@ def repeated_spans(docs: DataFrame, length: int = MIN_LENGTH, block_bytes: int =
     )
     suspects = _as_spans(apply_by_key(anchors, "bucket", partial(_repeated_anchors, buckets), _RANGE_BUNDLES))
 
-    suspect_ranges = texts.join(suspects, "doc_id").select("doc_id", "text", F.inline("spans"))
+    spanned = texts.join(suspects, "doc_id").select("doc_id", "text", F.inline("spans"))
+    suspect_ranges = spanned.withColumn("end", F.least("end", F.length("text")))
     cut = partial(_cut_segments, length, length // 3)
     segments = stored(_passages(suspect_ranges, length, block_bytes).mapInArrow(cut, _SEGMENTS))
     segments = _without_crowds(segments, length, block_bytes, [4 * length // 5, length])
@@ -277,7 +278,8 @@ def _without_spans(text: Column, spans: Column, whole_characters: bool) -> Colum
 def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each row: `doc_id`, `n_bytes`, the removed `spans` of `repeated_spans` and the `kept` bytes.
 
-    A span may end inside a character, so `kept` is binary. Null, empty and short texts lose nothing.
+    A span may end inside a character, so `kept` is binary. Null, empty and short texts lose nothing. Spans belong
+    to an id, so different texts that share one each lose the byte ranges found in any of them.
     """
     marked = identified_texts(docs).join(repeated_spans(docs, length, block_bytes), "doc_id", "left")
     return marked.select(

@@ -20,6 +20,7 @@ from meterworks.session import fixed_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
+_PAGE = ["page_id", "url_hash"]
 _RULES = "rule_tokens array<string>, index_token string, support long, confidence double"
 
 
@@ -106,16 +107,16 @@ def mine_rules(labelled: DataFrame, settings: RuleMining = RuleMining()) -> Data
 
 
 def _listed_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
-    """`page_id` and the longest `entry` of the list that fits the page."""
+    """Each page's key and the longest `entry` of the list that fits it."""
     entries = listed.dropna(subset=["host", "verdict"]).select(
         ascii_lower(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"
     )
     most_labels = entries.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
-    fitting = pages.select("page_id", "path", F.explode(domains).alias("domain")).join(entries, "domain")
+    fitting = pages.select(*_PAGE, "path", F.explode(domains).alias("domain")).join(entries, "domain")
     rule = F.concat("domain", "prefix")
     entry = F.max(F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule"))).alias("entry")
-    return fitting.where(F.startswith("path", "prefix")).groupBy("page_id").agg(entry)
+    return fitting.where(F.startswith("path", "prefix")).groupBy(_PAGE).agg(entry)
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: DataFrame) -> DataFrame:
@@ -126,16 +127,16 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: DataFrame) -> DataFra
     Otherwise the URL is blocked if it fits one of `rules`. The most confident of those is given as `mined_rule`.
 
     A null URL, or one without `://`, has an empty host and path and is allowed. A row without an id is left out,
-    and a repeated row is returned again.
+    a repeated row is returned again, and different URLs that share an id are judged apart.
     """
     prepared(pages.sparkSession)
     url = F.col("url")
-    named = pages.where(F.isnotnull("page_id")).select("page_id", "url")
+    named = pages.where(F.isnotnull("page_id")).select("page_id", F.xxhash64(url).alias("url_hash"), "url")
     parts = with_computed(named, host=urls.host(url), path=urls.path(url)).drop("url")
     fitting = _matches(with_computed(named, tokens=url_tokens(url)).drop("url"), rules)
     best = F.max(F.struct("confidence", "support", F.array_join("rule_tokens", " ").alias("rule"))).alias("mined")
-    judged = parts.join(_listed_verdicts(parts, listed), "page_id", "left")
-    return judged.join(fitting.groupBy("page_id").agg(best), "page_id", "left").select(
+    judged = parts.join(_listed_verdicts(parts, listed), _PAGE, "left")
+    return judged.join(fitting.groupBy(_PAGE).agg(best), _PAGE, "left").select(
         "page_id",
         "host",
         "path",

@@ -63,6 +63,13 @@ def test_a_string_that_repeats_inside_many_documents_overfills_no_block(spark, m
     )
 
 
+def test_texts_that_share_an_id_lose_the_same_ranges(spark):
+    passage = prose(1, 40)
+    rows = [(1, passage), (2, f"new: {passage}"), (2, "old: ab"), (2, None)]
+    cut = remove_repeats(corpus(spark, rows).repartition(4, "text")).select("doc_id", F.col("kept").cast("string"))
+    assert_same_rows(cut, [(1, passage), (2, "new: "), (2, "old: "), (2, "")])
+
+
 def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     shared = "the same fifty or more bytes stand in both of these texts"
     rows = [(1, f"é{shared}è"), (2, f"aũ{shared}éb"), (3, shared), (4, None), (5, "")]

@@ -83,6 +83,21 @@ def test_the_longest_listed_rule_decides_odd_urls(spark):
     assert judged(spark, [], [], no_rules).collect() == []
 
 
+def test_urls_that_share_an_id_are_judged_apart(spark):
+    rules = mine_rules(examples(spark, [("http://casino/", True)] * 6))
+    pages = [(1, "http://a.net/"), (1, "http://a.org/fr/"), (1, "http://casino/"), (1, "http://b.org/"), (1, None)]
+    assert_same_rows(
+        judged(spark, pages, LISTED, rules).select("host", "rule", "verdict"),
+        [
+            ("a.net", "net/", "block"),
+            ("a.org", "org/fr/", "allow"),
+            ("casino", None, "block"),
+            ("b.org", None, "allow"),
+            ("", None, "allow"),
+        ],
+    )
+
+
 def test_the_query_follows_the_list(spark, data_dirs):
     pages = stored_rows(data_dirs["small"], "pages", "page_id", "url")
     expected = {page_id: by_the_list(url) for page_id, url in pages}
