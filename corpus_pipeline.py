@@ -10,35 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.llm import decontamination, packing, quality, simhash, substring_dedup
-from meterworks.llm.frames import only_documents, stored
+from meterworks.llm.frames import one_row_each, passing_documents, stored
 from meterworks.llm.queries import read_table, training_sequences
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects."""
+    """Drop the documents that the co-trained classifier rejects.
+
+    Null and blank texts are rejected. Rows that share an id stay if all of them are accepted.
+    """
     scores = quality.classify_quality(docs, read_table(spark, sf_dir, "labels"))
-    return only_documents(docs, scores.where("keep"))
+    return passing_documents(docs, scores, F.col("keep"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents linked by their SimHash fingerprints, keep the one with the smallest id."""
+    """Of each group of documents linked by their SimHash fingerprints, keep the one with the smallest id.
+
+    A repeated row stays once. All texts without words, null included, are one group.
+    """
     groups = simhash.near_duplicate_groups(docs)
-    return only_documents(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    return one_row_each(docs, groups.where(F.col("doc_id") == F.col("component_id")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out of each text the passages that an earlier document has."""
+    """Cut out of each text the passages that an earlier document has.
+
+    A document that loses all its text is dropped. Null, empty and short texts stay, and a repeated row is cut alike.
+    """
     return substring_dedup.without_repeated_passages(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    Null and empty texts quote nothing. Rows that share an id all go if one of them quotes.
+    """
     found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return only_documents(docs, found.where(F.size("hit_words") == 0))
+    return passing_documents(docs, found, F.size("hit_words") == 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is the end token alone, a long one is cut into pieces, and a repeated row is packed again.
+    """
     return packing.sequence_pieces(training_sequences(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 

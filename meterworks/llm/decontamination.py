@@ -141,8 +141,8 @@ def _contained_shingles(shingle_words: int) -> Column:
 
 
 def _verified(probed: DataFrame, prefixes: DataFrame, shingle_words: int) -> DataFrame:
-    """The places (`doc_id`, `start`, `length`) at which a `window` occurs."""
-    candidates = probed.select("doc_id", "n_words", F.inline("probes")).join(prefixes, "shingle")
+    """The places (`row`, `start`, `length`) at which a `window` occurs."""
+    candidates = probed.select("row", "n_words", F.inline("probes")).join(prefixes, "shingle")
     start = F.col("position") - F.col("offset")
     long_enough = F.col("n_words") >= F.col("length")
     in_place = start.between(0, F.col("n_words") - F.col("length"))
@@ -150,7 +150,7 @@ def _verified(probed: DataFrame, prefixes: DataFrame, shingle_words: int) -> Dat
     agree = F.zip_with(passage, F.split("window", " "), lambda found, wanted: found == wanted)
     compared = candidates.withColumn("agree", F.explode(F.when(long_enough & in_place, F.array(agree))))
     contained = compared.where(_contained_shingles(shingle_words) >= F.col("needed"))
-    return contained.select("doc_id", start.alias("start"), "length", "window")
+    return contained.select("row", start.alias("start"), "length", "window")
 
 
 def find_contamination(
@@ -167,21 +167,22 @@ def find_contamination(
     two are equal. A to Z count as lower case, and ASCII punctuation only parts words.
 
     A null or empty text, in either table, has no words. A repeated item counts once, and an item without an id hits
-    words but is not listed. A repeated document is returned again.
+    words but is not listed. A repeated document is returned again, and texts that share an id are judged apart.
     """
     if not (0 < min_containment <= 1 and window_words >= 1 and shingle_words >= 1):
         raise InvalidArgument("the containment must be over 0 and at most 1, and windows and shingles need a word")
     texts = identified_texts(docs)
     windows = stored(_item_windows(benchmark, window_words))
     prefixes = _prefixes(texts, windows, shingle_words, min_containment)
-    probed = stored(texts.mapInArrow(partial(_probe, _shared_filter(prefixes), window_words - 1), _PROBES))
+    probes = texts.mapInArrow(partial(_probe, _shared_filter(prefixes), window_words - 1), _PROBES)
+    probed = stored(probes.withColumn("row", F.monotonically_increasing_id()))
 
     matches = _verified(probed, prefixes, shingle_words).join(windows.select("window", "item_id"), "window")
     places = F.collect_set(F.struct("start", "length"))
     covered = F.transform(places, lambda place: F.sequence(place["start"], place["start"] + place["length"] - 1))
-    hits = matches.groupBy("doc_id").agg(
+    hits = matches.groupBy("row").agg(
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
-    return probed.select("doc_id", "n_words").join(hits, "doc_id", "left").select("doc_id", "n_words", *lists)
+    return probed.drop("probes").join(hits, "row", "left").select("doc_id", "n_words", *lists)

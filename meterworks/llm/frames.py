@@ -39,9 +39,28 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, whose `doc_id` is in `chosen`."""
-    return narrowed_to(docs, stored(chosen.select("doc_id")), ["doc_id"]).select(docs["*"])
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return narrowed_to(docs, ids, ["doc_id"]).select(docs["*"])
+
+
+def passing_documents(docs: DataFrame, judged: DataFrame, passes: Column) -> DataFrame:
+    """The rows of `docs`, unchanged, of each `doc_id` whose every row in `judged` passes."""
+    verdicts = judged.groupBy("doc_id").agg(F.bool_and(passes).alias("passes"))
+    return _with_ids(docs, stored(verdicts.where("passes").select("doc_id")))
+
+
+def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each `doc_id` in `chosen`, which lists it as often as `docs` does, its row with the smallest text.
+
+    Only the rows of repeated ids are shuffled, and each task sends one of them.
+    """
+    ids = stored(chosen.groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")))
+    single, repeated = _with_ids(docs, ids.where(~F.col("repeated"))), ids.where("repeated")
+    if repeated.isEmpty():
+        return single
+    copies = _with_ids(docs, repeated).select("doc_id", F.struct("*").alias("row"))
+    first = F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row")
+    return single.union(copies.groupBy("doc_id").agg(first).select("row.*"))
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:

@@ -22,6 +22,11 @@ def test_hits_match_brute_force_on_odd_rows(spark):
     assert_same_rows(found, contamination(identified(rows), items))
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    docs, items = [(1, "a b c"), (1, "z"), (1, "z z z x y")], [(1, "a b"), (2, "x y")]
+    assert_same_rows(find_contamination(corpus(spark, docs), benchmark(spark, items)), contamination(docs, items))
+
+
 def test_a_lower_containment_finds_a_passage_with_a_changed_word(spark):
     item = "a b c d e f g h i j"
     rows = [(1, item), (2, "z z a b c d ! e f g h i J"), (3, "a b c d x f g h i j"), (4, "a x c d e f g x i j")]

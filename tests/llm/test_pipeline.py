@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -10,6 +11,7 @@ from meterworks.llm import queries
 from meterworks.llm.frames import stored
 from meterworks.llm.tokenization import tokenizer_file
 from tests.llm.support import corpus, prose
+from tests.support import assert_same_rows
 
 ITEM, PASSAGE = prose(900, 20), prose(901, 60)
 CLEAN = {number: prose(number, 80) for number in range(40)} | {40: f"{prose(40, 50)} {PASSAGE}"}
@@ -49,5 +51,20 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert packed == {doc_id: [*encode(text, add_special_tokens=False).ids, 2] for doc_id, text in after[-1].items()}
 
 
+def test_one_row_of_each_group_stays_when_rows_are_repeated(spark, tmp_path):
+    rows = [(1, CLEAN[1]), (1, CLEAN[1]), (2, CLEAN[1]), (3, CLEAN[3]), (4, None), (4, None), (5, ""), (None, "a")]
+    docs = corpus(spark, rows).withColumn("count", F.create_map(F.lit("a"), F.lit(1)))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), [(1, CLEAN[1]), (3, CLEAN[3]), (4, None)])
+
+
+def test_a_clean_row_does_not_carry_a_leaking_one_with_its_id_through(spark, tmp_path):
+    clean = [(2, CLEAN[2]), (2, CLEAN[2]), (3, None), (4, "")]
+    docs = corpus(spark, [(1, CLEAN[1]), (1, LEAKING[95]), *clean])
+    kept = corpus_pipeline.drop_contaminated(spark, docs, write_inputs(tmp_path, {}))
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path, {})).collect() == []
