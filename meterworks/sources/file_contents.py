@@ -156,9 +156,11 @@ def read_lines(files: DataFrame, root: str, numbered: bool = False, keep_returns
     """
     location, split_bytes = storage.qualified(files.sparkSession, root), _bytes_per_task(files)
     last_byte = F.col("size_bytes") - 1
+    # Spark computes this for a constant size before it filters, so it must be valid for an empty file too.
+    starts = F.sequence(F.lit(0), F.greatest(last_byte, F.lit(0)), F.lit(split_bytes))
     splits = (
         files.where(last_byte >= 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes))))
+        .withColumn("start", F.explode(starts))
         .withColumn("length", F.least(last_byte - F.col("start"), F.lit(split_bytes)))
     )
     dealt = _dealt_by_size(_with_lines_before(splits, location) if numbered else splits, "length", "path", "start")
