@@ -14,7 +14,7 @@ from meterworks.periods import DayRange
 from meterworks.plans import inputs
 from meterworks.plans.collection import collect_daily_files
 from meterworks.plans.ingest import replace_days
-from meterworks.plans.splitting import route_folders, write_routes
+from meterworks.plans.splitting import write_routes
 from meterworks.sinks.tables import clustered_by
 from meterworks.sources import Source
 
@@ -31,7 +31,7 @@ def charge_deliveries(
     rules = inputs.region_rules(source)
     prices = price_changes(inputs.summary(source).where(F.col("rate_table") == rate_table))
     routed = route_by_file_date(collect_daily_files(source.read("upload_files"), days, output, processes), rules)
-    write_routes(routed, route_folders(f"{output}/split", f"{output}/split"))
+    write_routes(routed, f"{output}/split", f"{output}/split")
     charges = metering.at_list_price(metering.tally_usage(routed, by=["route"]), prices, days)
     marked = clustered_by(with_status(charges, F.isnull("incomplete")), ["file_date"])
     totals = metering.metered_totals(accepted(replace_days(marked, f"{output}/charges", days)))

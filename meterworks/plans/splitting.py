@@ -13,7 +13,7 @@ from meterworks.periods import DayRange, compact_day, parse_day
 from meterworks.plans import inputs
 from meterworks.plans.collection import CollectedFiles
 from meterworks.session import side_by_side
-from meterworks.sinks.tables import replace_text
+from meterworks.sinks.tables import replace_text, replace_text_partitions
 from meterworks.sinks.versioned import VersionedTable
 from meterworks.sources import Source
 from meterworks.sources.configuration import RegionRules
@@ -24,8 +24,15 @@ def route_folders(prod_output: str, non_prod_output: str) -> dict[str, str]:
     return {PROD: f"{prod_output}/route={PROD}", NON_PROD: f"{non_prod_output}/route={NON_PROD}"}
 
 
-def write_routes(routed: DataFrame, folders: dict[str, str]) -> DataFrame:
-    """Replace each route's folder with its lines as text, even with none, and return `routed`."""
+def write_routes(routed: DataFrame, prod_output: str, non_prod_output: str) -> DataFrame:
+    """Replace each route's folder with its lines as text, even with none, and return `routed`.
+
+    Routes that share an output are written in one pass over the lines. Unrelated outputs take a pass each.
+    """
+    if prod_output == non_prod_output:
+        replace_text_partitions(routed, prod_output, "route", [PROD, NON_PROD])
+        return routed
+    folders = route_folders(prod_output, non_prod_output)
     sides = {folder: routed.where(F.col("route") == route) for route, folder in folders.items()}
     side_by_side(routed.sparkSession, *(partial(replace_text, side, folder) for folder, side in sides.items()))
     return routed
@@ -41,11 +48,10 @@ def split_usage(
     """
     spark, day, rules = source.spark, parse_day(log_date), inputs.region_rules(source)
     lines = inputs.usage_lines(source) if text_input is None else read_text_lines(spark, text_input)
-    folders = route_folders(prod_output, non_prod_output)
-    for folder in folders.values() if text_input else ():
+    for folder in route_folders(prod_output, non_prod_output).values() if text_input else ():
         if storage.is_within(spark, text_input, folder) or storage.is_within(spark, folder, text_input):
             raise InvalidArgument(f"the input {text_input} and the output {folder} overlap")
-    return write_routes(route_lines(lines, rules, day), folders)
+    return write_routes(route_lines(lines, rules, day), prod_output, non_prod_output)
 
 
 def split_collected(
@@ -56,7 +62,7 @@ def split_collected(
     if not table.exists():
         raise MissingInput(f"nothing has been collected into {collected}")
     routed = route_lines(table.lines(DayRange.of(day)), rules, day)
-    return write_routes(routed, route_folders(prod_output, non_prod_output))
+    return write_routes(routed, prod_output, non_prod_output)
 
 
 class StoredSplit:

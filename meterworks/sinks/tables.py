@@ -31,12 +31,14 @@ def clustered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> set[tuple]:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet"
+) -> set[tuple]:
     """Replace the partitions that `rows` fall in, leave all others, and return which were written."""
     written = Observation()
     observed = rows.observe(written, F.collect_set(F.struct(*partition_by)).alias("partitions"))
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).format(file_format).save(path)
     return {tuple(partition) for partition in written.get.get("partitions", [])}
 
 
@@ -51,3 +53,13 @@ def empty_partitions(like: DataFrame, path: str, partition_by: Sequence[str], pa
 def replace_text(lines: DataFrame, path: str) -> None:
     """Replace the folder at `path` with the column `line` as headerless text, in the order of the rows."""
     lines.select("line").write.mode("overwrite").options(**_WHOLE_AND_MARKED).text(path)
+
+
+def replace_text_partitions(lines: DataFrame, path: str, column: str, values: Sequence[str]) -> None:
+    """As `replace_text` for the folder `<path>/<column>=<value>` of each value, in one pass over the lines."""
+    written = replace_partitions(lines.select("line", column), path, [column], "text")
+    # Writing no lines marks a folder complete, and empties one that the pass did not reach.
+    nothing = no_rows(lines.sparkSession, "line string")
+    for value in values:
+        mode = "append" if (value,) in written else "overwrite"
+        nothing.write.mode(mode).options(**_WHOLE_AND_MARKED).text(f"{path}/{column}={value}")

@@ -12,7 +12,7 @@ from meterworks.periods import DayRange, Period
 from meterworks.plans import ingest, inputs
 from meterworks.plans.collection import collect_daily_files
 from meterworks.plans.provisional_charges import charge_deliveries
-from meterworks.plans.splitting import StoredSplit, split_collected, split_usage
+from meterworks.plans.splitting import StoredSplit, split_collected, split_usage, write_routes
 from meterworks.sources import TableFolder
 from tests.support import (
     NOW,
@@ -76,10 +76,11 @@ def test_collected_files_feed_the_split_and_the_charges_and_a_resend_leaves_noth
     assert spark.read.parquet(f"{output}/charges").count() == 1
 
 
-def test_a_text_file_is_split_unchanged_and_both_outputs_are_replaced(source_of, tmp_path):
+@pytest.mark.parametrize("other_folder", ["a", "b"], ids=["one output", "two outputs"])
+def test_a_text_file_is_split_unchanged_and_both_outputs_are_replaced(source_of, tmp_path, other_folder):
     lines = ["x,NORTH,SOUTH\r", "SOUTH", "SOUTH", "", "north", "WEST,NORTHERN"]
-    write_files(tmp_path, {"in [1].txt": "\n".join(lines)})
-    prod, other = f"{tmp_path}/a", f"{tmp_path}/b"
+    write_files(tmp_path, {"in [1].txt": "\n".join(lines), "a/notes.txt": "kept"})
+    prod, other = f"{tmp_path}/a", f"{tmp_path}/{other_folder}"
 
     def split(log_date: str) -> tuple[list[str], list[str]]:
         split_usage(source_of(), log_date, prod, other, f"{tmp_path}/in [1].txt")
@@ -88,6 +89,23 @@ def test_a_text_file_is_split_unchanged_and_both_outputs_are_replaced(source_of,
     assert split("20240220") == ([*lines[:3], lines[5]], lines[3:5])
     assert split("20240219") == ([lines[0], lines[5]], lines[1:5])
     assert split("20231231") == ([], lines)
+    write_files(tmp_path, {"in [1].txt": ""})
+    assert split("20240220") == ([], [])
+    assert (tmp_path / "a/notes.txt").read_text() == "kept"
+
+
+def test_routes_that_share_an_output_read_each_line_once(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = spark.range(100).selectExpr("string(id) AS line", "if(id < 30, 'prod', 'non_prod') AS route")
+    write_routes(lines.mapInArrow(counted, lines.schema), output, output)
+    assert reads.value == 100
+    assert read_text(f"{output}/route=prod") + read_text(f"{output}/route=non_prod") == list(map(str, range(100)))
 
 
 @pytest.mark.parametrize(
