@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training: archiving, filtering, deduplication and packing.
 
-The operators agree on odd input, unless a docstring says more:
+The operators agree on odd input, unless a docstring says otherwise:
 
 - A corpus is a DataFrame with `doc_id` and `text`. Other columns are never read, so their names cannot clash.
 - A null text is an empty text. A row without an id cannot be referred to and is left out.
