@@ -10,8 +10,9 @@ from meterworks.functions.xml_documents import ERROR, log_counts
 from meterworks.operators.frames import with_computed
 from meterworks.operators.job_logs import log_messages
 from meterworks.operators.records import FEED
-from meterworks.operators.sequences import with_previous
+from meterworks.operators.sequences import in_stretches, with_previous
 from meterworks.periods import HourRange
+from meterworks.session import materialize
 
 # The job that writes a feed's records is named after the feed.
 COLLECTOR_JOB_PREFIX = "collect_"
@@ -96,13 +97,14 @@ def failure_episodes(logs: DataFrame) -> DataFrame:
     """Each job's runs of consecutive failed logs, with the time it took to recover.
 
     A streak is any number of failed logs and the good one that ends them. Streaks are first formed within each
-    clock hour; only the two at an hour's edges can continue elsewhere, and only those are then ordered across the
-    whole job. A busy job is thus never sorted in one task.
+    of `in_stretches`; only the two at a stretch's edges can continue elsewhere, and only those are then ordered
+    across the whole job. A busy job is thus never sorted in one task, even if all its logs bear one time.
     """
     moment, failed = F.col("modified_at"), F.col("failed")
-    single_logs = run_outcomes(logs).select(
+    order = ["job_id", "modified_at", "path"]
+    single_logs = in_stretches(materialize(run_outcomes(logs).select(*order, failed)), order, "stretch").select(
         "job_id",
-        hour_containing(moment).alias("stretch"),
+        "stretch",
         F.struct(moment, "path").alias("first"),
         F.when(failed, moment).alias("last_failed_at"),
         failed.cast("bigint").alias("run_count"),

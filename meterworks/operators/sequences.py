@@ -5,28 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import hour_containing
 from meterworks.operators.frames import dealt_out
-from meterworks.operators.joins import lookup_join
 
 NUMBERS_PER_CHUNK = 10_000
 
 
+def in_stretches(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Cut the rows, taken in `order`, into stretches of about one task's share, numbered in the column `name`.
+
+    The cuts follow the data and not the clock, so a burst is cut like any other rows. They come from a sample that
+    is drawn once per use: a retried task numbers alike, but two uses of the result may not, so never join it to
+    itself. Sampling reads `rows` once more; store them first if they are costly and do not come from a shuffle.
+    """
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str] = ()) -> DataFrame:
     """Add `previous`: a struct of `time` and `values` from the key's row just before, or null for its first row.
 
-    Rows must be unique in key and time. They are ordered within each clock hour, and only the last row of each
-    hour is ordered across the whole key, so a key's share of a task is bounded by the calendar.
+    Rows must be unique in key and time. They are ordered within each of `in_stretches`, and only a key's first and
+    last row of each stretch are ordered across the whole key.
     """
-    hourly = rows.withColumn("_hour", hour_containing(F.col(time)))
     entry = F.struct(time, *values)
-    last_of_hour = hourly.groupBy(*keys, "_hour").agg(F.max(entry).alias("_last"))
-    handed_over = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_hour")).alias("_handed_over")
-    in_hour = F.lag(entry).over(Window.partitionBy(*keys, "_hour").orderBy(time))
+    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy(time)
+    enclosed = F.isnotnull("previous") & F.col("_followed")
     return (
-        lookup_join(hourly, last_of_hour.select(*keys, "_hour", handed_over), [*keys, "_hour"])
-        .withColumn("previous", F.coalesce(in_hour, "_handed_over"))
-        .drop("_hour", "_handed_over")
+        in_stretches(rows, [*keys, time], "_stretch")
+        .withColumns({"previous": F.lag(entry).over(in_stretch), "_followed": F.lead(F.lit(True)).over(in_stretch)})
+        .withColumn("_stretch", F.when(enclosed, F.col("_stretch")))
+        .withColumn("previous", F.coalesce("previous", F.lag(entry).over(in_stretch)))
+        .drop("_stretch", "_followed")
     )
 
 

@@ -1,5 +1,6 @@
 """The devices that keep hot keys out of single tasks give exact results, and show in the plans."""
 
+import itertools
 import random
 import re
 from datetime import date
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from meterworks.operators import job_logs, routing, usage_audit
 from meterworks.operators.billing_report import last_detail_lines
 from meterworks.operators.components import connected_components
+from meterworks.operators.job_history import failure_episodes
 from meterworks.operators.joins import lookup_join, narrowed_to, salted_join, without_keys
-from meterworks.operators.sequences import numbered_copies, with_previous
+from meterworks.operators.sequences import in_stretches, numbered_copies, with_previous
 from meterworks.periods import Period
 from meterworks.plans import billing_export, inputs
 from meterworks.queries import billing, deliveries, usage
@@ -37,6 +39,12 @@ def large(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
 
 
+@pytest.fixture
+def unmerged(settings):
+    """Keep every partition of a shuffle, as if none were small."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"})
+
+
 @pytest.fixture
 def tables(spark, data_dirs, large):
     return TableFolder(spark, data_dirs["tiny"])
@@ -82,6 +90,26 @@ def test_the_previous_row_is_found_across_hours(spark):
     assert_same_rows(with_previous(rows, ["key"], "moment", ["value"]), rows.withColumn("previous", plain))
 
 
+@pytest.mark.parametrize("count", [30, 3_000], ids=["stretches of a row or two", "long stretches"])
+def test_a_burst_is_cut_into_stretches_and_the_previous_row_is_found_across_them(spark, unmerged, count):
+    moment = "timestampadd(MICROSECOND, id, TIMESTAMP_NTZ '2024-03-04') AS moment"
+    rows = spark.range(count).selectExpr("if(id % 4 = 0, id % 50, NULL) AS key", moment, "nullif(id % 3, 0) AS value")
+    stretches = in_stretches(rows, ["key", "moment"], "stretch").groupBy("stretch").count()
+    assert max(size for _, size in stretches.collect()) <= count / 10
+    plain = F.lag(F.struct("moment", "value")).over(Window.partitionBy("key").orderBy("moment"))
+    assert_same_rows(with_previous(rows, ["key"], "moment", ["value"]), rows.withColumn("previous", plain))
+
+
+def test_episodes_run_across_stretches_when_all_logs_of_a_job_bear_one_time(spark, unmerged):
+    pick = random.Random(0)
+    failed = {f"{number:04d}": 300 <= number < 700 or number >= 1_100 or pick.random() < 0.5 for number in range(1_200)}
+    rows = [(path, "busy", NOW, "" if bad else "<Log/>") for path, bad in failed.items()]
+    logs = spark.createDataFrame(rows, "path string, job_id string, modified_at timestamp_ntz, xml string")
+    episodes = [list(paths) for bad, paths in itertools.groupby(failed, failed.get) if bad]
+    expected = [(paths[0], len(paths), None if paths[-1] == max(failed) else 0) for paths in episodes]
+    assert_same_rows(failure_episodes(logs).select("first_path", "run_count", "recovery_s"), expected)
+
+
 def test_one_long_range_is_expanded_by_many_tasks(spark):
     copies = numbered_copies(spark.range(1), F.lit(1_000_001), "number")
     numbers = copies.agg(F.count_distinct("number"), F.count("*"), F.max("number")).first()
