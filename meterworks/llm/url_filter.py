@@ -3,9 +3,14 @@
 FP-growth finds the combinations of URL tokens that go with blocked examples. Those with enough support and
 confidence, and that say more than a shorter one, become rules. Rules are matched through an inverted index: each is
 listed under its rarest token, so a URL meets only the rules that it may fit. Everything runs in the JVM.
+
+FP-growth lists every subset of a frequent set, which a long URL has too many of. The tokens of long URLs are combined
+level by level instead, and a set grows only while it can still lead to a new rule. No rule is lost either way.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -15,28 +20,24 @@ from meterworks.errors import InvalidArgument
 from meterworks.llm import urls
 from meterworks.llm.expressions import ascii_lower
 from meterworks.llm.frames import prepared, stored
-from meterworks.operators.frames import no_rows, with_computed
+from meterworks.operators.frames import with_computed
 from meterworks.session import fixed_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
 _PAGE = ["page_id", "url_hash"]
-_RULES = "rule_tokens array<string>, index_token string, support long, confidence double"
+# A basket of up to this many tokens goes to FP-growth. The number has no effect on the rules.
+_SHORT_BASKET = 8
 
 
 @dataclass(frozen=True)
 class RuleMining:
-    """A rule must fit `min_examples` blocked URLs and `min_support` of all labelled ones, with `min_confidence`.
-
-    FP-growth lists every subset of a frequent set, so a URL proposes combinations of its `mined_tokens` most
-    suspicious tokens only. Support and confidence are then counted, and rules matched, on all tokens.
-    """
+    """A rule must fit `min_examples` blocked URLs and `min_support` of all labelled ones, with `min_confidence`."""
 
     min_support: float = 0.001
     min_examples: int = 5
     min_confidence: float = 0.8
     max_rule_tokens: int = 3
-    mined_tokens: int = 12
 
     def __post_init__(self):
         if not (0 <= self.min_support <= 1 and 0 < self.min_confidence <= 1 and self.min_examples >= 1):
@@ -60,22 +61,72 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return looked_up.where(F.forall("rule_tokens", lambda token: F.array_contains("tokens", token)))
 
 
-def _proposed_rules(examples: DataFrame, needed: float, settings: RuleMining) -> DataFrame | None:
-    """The token sets that at least `needed` blocked examples share, each with its rarest token; None if none do."""
-    counts = examples.select("blocked", F.explode("tokens").alias("token")).groupBy("token")
-    shares = counts.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("support"))
-    frequent = stored(shares.where(F.col("support") >= needed).withColumn("share", F.col("support") / F.col("urls")))
+def _confidence() -> Column:
+    return F.col("support") / F.col("urls")
+
+
+def _baskets(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    """`blocked` and the sorted `items` of each example that has some of `tokens`."""
+    known = examples.select("example", "blocked", F.explode("tokens").alias("token")).join(tokens, "token")
+    return known.groupBy("example", "blocked").agg(F.sort_array(F.collect_list("token")).alias("items")).drop("example")
 
-    known = examples.where("blocked").select("example", F.explode("tokens").alias("token")).join(frequent, "token")
-    ranked = F.sort_array(F.collect_list(F.struct("share", "token")), asc=False)
-    baskets = stored(known.groupBy("example").agg(F.slice(ranked["token"], 1, settings.mined_tokens).alias("items")))
-    if not (basket_count := baskets.count()):
+
+def _narrowing(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The sets that, without any one of their tokens, are in `shorter` and fit more allowed URLs.
+
+    A token that excludes no allowed URL cannot raise the confidence of a set, nor of any set grown from it.
+    """
+    allowed = F.col("urls") - F.col("support")
+    subsets = F.explode(F.transform("items", lambda token: F.array_remove("items", token)))
+    known = shorter.select(F.col("items").alias("subset"), allowed.alias("allowed_before"))
+    narrower = counted.withColumn("subset", subsets).join(known, "subset").where(allowed < F.col("allowed_before"))
+    return narrower.groupBy(counted.columns).count().where(F.col("count") == F.size("items")).drop("count")
+
+
+def _level_wise_sets(
+    examples: DataFrame, tokens: DataFrame, needed: float, settings: RuleMining
+) -> Iterator[DataFrame]:
+    """For each size from two, the sets of `tokens` that are rules over all examples and contain no other rule."""
+    counts = F.count("*").alias("urls"), F.count_if("blocked").alias("support")
+    baskets = stored(_baskets(examples, tokens).groupBy(F.col("items").alias("rest")).agg(*counts))
+    confident = _confidence() >= settings.min_confidence
+
+    def extended(rows: DataFrame) -> DataFrame:
+        later = F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest")
+        each = rows.select("*", F.posexplode("rest").alias("at", "token"))
+        return each.select(F.array_append("items", F.col("token")).alias("items"), later, "urls", "support")
+
+    growing = tokens.select(F.array("token").alias("items"), "urls", "support")
+    occurrences = extended(baskets.withColumn("items", F.array().cast("array<string>")))
+    while not growing.isEmpty():
+        occurrences = extended(stored(occurrences.join(growing, "items", "left_semi")))
+        counted = occurrences.groupBy("items").agg(F.sum("urls").alias("urls"), F.sum("support").alias("support"))
+        level = stored(_narrowing(counted.where(F.col("support") >= needed), growing))
+        yield level.where(confident).select("items")
+        growing = level.where(~confident)
+
+
+def _proposed_rules(examples: DataFrame, tokens: DataFrame, needed: float, settings: RuleMining) -> DataFrame | None:
+    """The combinations of `tokens` that may be rules, each with its rarest token; None if there is nothing to mine.
+
+    A set that no long basket holds has all its support in the short ones, where FP-growth finds it.
+    """
+    baskets = stored(_baskets(examples.where("blocked"), tokens))
+    short, long = baskets.where(F.size("items") <= _SHORT_BASKET), baskets.where(F.size("items") > _SHORT_BASKET)
+    found = []
+    if (basket_count := short.count()) >= needed:
+        partitions = fixed_partitions(examples.sparkSession)
+        growth = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=partitions)
+        found.append(growth.fit(short).freqItemsets.select("items"))
+    if not long.isEmpty():
+        in_long = long.select(F.explode("items").alias("token")).distinct()
+        found.extend(_level_wise_sets(examples, stored(tokens.join(in_long, "token")), needed, settings))
+    if not found:
         return None
-    growth = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=fixed_partitions(examples.sparkSession))
-    token_sets = growth.fit(baskets).freqItemsets.where(F.size("items") <= settings.max_rule_tokens)
+    token_sets = reduce(DataFrame.union, found).where(F.size("items").between(2, settings.max_rule_tokens))
     members = token_sets.select(F.sort_array("items").alias("rule_tokens"), F.explode("items").alias("token"))
     rarest = F.min(F.struct("urls", "token"))["token"].alias("index_token")
-    return stored(members.join(frequent, "token").groupBy("rule_tokens").agg(rarest))
+    return stored(members.join(tokens, "token").groupBy("rule_tokens").agg(rarest))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
@@ -96,14 +147,21 @@ def mine_rules(labelled: DataFrame, settings: RuleMining = RuleMining()) -> Data
     rows = labelled.where(F.isnotnull("blocked")).select(url_tokens(F.col("url")).alias("tokens"), "blocked")
     examples = stored(rows.withColumn("example", F.monotonically_increasing_id()))
     needed = max(settings.min_examples, settings.min_support * examples.count())
-    proposed = _proposed_rules(examples, needed, settings)
+    counts = F.count("*").alias("urls"), F.count_if("blocked").alias("support")
+    frequent, confident = F.col("support") >= needed, _confidence() >= settings.min_confidence
+    rule = "rule_tokens", "index_token", "support", _confidence().alias("confidence")
+
+    by_token = examples.select("blocked", F.explode("tokens").alias("token")).groupBy("token")
+    tokens = stored(by_token.agg(*counts).where(frequent))
+    alone = tokens.withColumns({"rule_tokens": F.array("token"), "index_token": F.col("token")})
+    single = alone.where(confident).select(*rule)
+    # A token that is a rule alone makes every combination with it redundant.
+    proposed = _proposed_rules(examples, tokens.where(~confident), needed, settings)
     if proposed is None:
-        return no_rows(spark, _RULES)
-    support = F.count_if("blocked")
-    measured = _matches(examples, proposed).groupBy("rule_tokens", "index_token")
-    rules = measured.agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
-    strong = stored(rules.where((F.col("support") >= needed) & (F.col("confidence") >= settings.min_confidence)))
-    return stored(_without_redundant(strong))
+        return single
+    measured = _matches(examples, proposed).groupBy("rule_tokens", "index_token").agg(*counts)
+    strong = stored(measured.where(frequent & confident).select(*rule))
+    return stored(single.unionByName(_without_redundant(strong)))
 
 
 def _listed_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:

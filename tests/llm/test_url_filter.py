@@ -8,11 +8,12 @@ from collections import Counter
 import pyarrow as pa
 
 from meterworks.llm import queries
-from meterworks.llm.url_filter import RuleMining, judge_urls, mine_rules
+from meterworks.llm.url_filter import judge_urls, mine_rules
 from tests.llm.support import runs_python, stored_rows, table
 from tests.support import assert_same_rows
 
 LISTED = [(entry["verdict"], entry["host"], entry["path"]) for entry in queries.URL_LIST]
+WORDS = ["".join(letters) for letters in itertools.product("abcdefg", repeat=2)]
 
 
 def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
@@ -42,6 +43,25 @@ def by_the_list(url: str | None) -> tuple:
     return host, path, *max(fits, key=lambda fit: len(fit[0]), default=(None, "allow"))
 
 
+def path_examples(spark, paths):
+    return examples(spark, [("http://1/" + "/".join(words), blocked) for words, blocked in paths])
+
+
+def shortest_rules(paths: list[tuple[list[str], bool]]) -> list[tuple]:
+    """The rules that contain no other, with support and confidence, from a count of every subset of every path."""
+    seen, support = Counter(), Counter()
+    for words, blocked in paths:
+        tokens = sorted(f"path:{word}" for word in words)
+        subsets = [subset for size in range(len(tokens)) for subset in itertools.combinations(tokens, size + 1)]
+        seen.update(subsets)
+        support.update(subsets if blocked else [])
+    shortest = []
+    for rule in sorted(support, key=len):
+        if support[rule] >= 5 and support[rule] / seen[rule] >= 0.8 and not any(map(set(rule).issuperset, shortest)):
+            shortest.append(rule)
+    return [(rule, support[rule], support[rule] / seen[rule]) for rule in shortest]
+
+
 def test_mined_rules_match_brute_force_and_judge_unseen_urls(spark):
     noisy = [(url, blocked != (at % 25 == 0)) for at, (url, blocked) in enumerate(labelled_urls(1, 900))]
     rules = mine_rules(examples(spark, [*noisy, (None, True), ("http://news.org/", None)]))
@@ -67,9 +87,20 @@ def test_mined_rules_match_brute_force_and_judge_unseen_urls(spark):
 
 
 def test_a_long_url_that_many_examples_share_does_not_explode(spark):
-    words = ["".join(letters) for letters in itertools.product("abcdefg", repeat=2)]
-    rules = mine_rules(examples(spark, [("http://x/" + "/".join(words), True)] * 6), RuleMining(mined_tokens=5))
-    assert [len(rule.rule_tokens) for rule in rules.collect()] == [1] * 5
+    rules = mine_rules(examples(spark, [("http://x/" + "/".join(WORDS), True)] * 6))
+    tokens = ["host:x", *(f"path:{word}" for word in WORDS)]
+    assert_same_rows(rules, [((token,), token, 6, 1.0) for token in tokens])
+    assert mine_rules(path_examples(spark, [(WORDS, True), (WORDS, False)] * 6)).collect() == []
+
+
+def test_words_that_are_harmless_alone_make_a_rule_in_long_urls(spark):
+    template, pair = WORDS[:13], ["free", "bets"]
+    paths = [(template + pair, True)] * 4 + [(pair, True)] * 2 + [(template, True)] * 2 + [(template, False)] * 3
+    paths += [(["free"], False), (["bets"], False)] * 20
+    rules = mine_rules(path_examples(spark, paths))
+    assert shortest_rules(paths) == [(("path:bets", "path:free"), 6, 1.0)]
+    assert_same_rows(rules.drop("index_token"), shortest_rules(paths))
+    assert judged(spark, [(1, "http://new.org/bets/free")], [], rules).first().verdict == "block"
 
 
 def test_the_longest_listed_rule_decides_odd_urls(spark):
