@@ -37,7 +37,6 @@ class RuleMining:
     min_support: float = 0.001
     min_examples: int = 5
     min_confidence: float = 0.8
-    max_rule_tokens: int = 3
 
     def __post_init__(self):
         if not (0 <= self.min_support <= 1 and 0 < self.min_confidence <= 1 and self.min_examples >= 1):
@@ -123,7 +122,7 @@ def _proposed_rules(examples: DataFrame, tokens: DataFrame, needed: float, setti
         found.extend(_level_wise_sets(examples, stored(tokens.join(in_long, "token")), needed, settings))
     if not found:
         return None
-    token_sets = reduce(DataFrame.union, found).where(F.size("items").between(2, settings.max_rule_tokens))
+    token_sets = reduce(DataFrame.union, found).where(F.size("items") > 1)
     members = token_sets.select(F.sort_array("items").alias("rule_tokens"), F.explode("items").alias("token"))
     rarest = F.min(F.struct("urls", "token"))["token"].alias("index_token")
     return stored(members.join(tokens, "token").groupBy("rule_tokens").agg(rarest))

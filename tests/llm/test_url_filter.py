@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from meterworks.llm import queries
 from meterworks.llm.url_filter import judge_urls, mine_rules
@@ -103,6 +104,22 @@ def test_words_that_are_harmless_alone_make_a_rule_in_long_urls(spark):
     assert judged(spark, [(1, "http://new.org/bets/free")], [], rules).first().verdict == "block"
 
 
+def test_rules_of_long_and_short_urls_match_brute_force(spark):
+    draw = random.Random(3)
+    picks = [draw.sample(WORDS[:14], draw.choice([3, 5, 7, 10, 13])) for _ in range(90)]
+    paths = [(words, draw.random() < 0.5) for words in picks]
+    expected = shortest_rules(paths)
+    assert max(len(rule) for rule, _, _ in expected) > 4
+    assert_same_rows(mine_rules(path_examples(spark, paths)).drop("index_token"), expected)
+
+
+@pytest.mark.parametrize("template", [[], WORDS[4:]], ids=["short", "long"])
+def test_a_rule_may_need_four_words(spark, template):
+    near_misses = [([*words, *template], False) for words in itertools.combinations(WORDS[:4], 3)]
+    rules = mine_rules(path_examples(spark, [(WORDS[:4] + template, True), *near_misses] * 5))
+    assert_same_rows(rules.drop("index_token"), [(tuple(f"path:{word}" for word in WORDS[:4]), 5, 1.0)])
+
+
 def test_the_longest_listed_rule_decides_odd_urls(spark):
     urls = ["http://a.EXAMPLE.net/en/1?x#y", "http://example.net/EN/", "http://a.net", "http://a.net?q=/", None, ""]
     urls += ["example.com/de/", "x://notexample.com/de/", "://net/", "http://É.org/fr/\n", "http://a.net:80/"]
