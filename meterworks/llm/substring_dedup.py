@@ -40,6 +40,7 @@ BLOCK_BYTES = 2**18
 # An anchor stands for about ten bytes of text, so a bucket of anchors may cover this many blocks of it.
 _BLOCKS_PER_BUCKET = 16
 _GATHERED_BYTES = 8 * 2**20
+_COMPARED_BITS = 2**40 - 1
 _SPANS = "array<struct<start int, end int>>"
 _SEGMENTS = "doc_id long, start int, size int, anchor long, text binary"
 _RANGE_BUNDLES = "bucket long, doc_id array<long>, start array<int>, size array<int>"
@@ -95,7 +96,7 @@ def _unbundled(bundles: pa.Table, *names: str) -> list[np.ndarray]:
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur more than once, judged by their low bits, and the same without one occurrence of each."""
-    ordered, order = arrays.sorted_with_order(keys.astype(np.int64) & 2**40 - 1)
+    ordered, order = arrays.sorted_with_order(keys.astype(np.int64) & _COMPARED_BITS)
     again = ~arrays.changes(ordered)
     repeated, surplus = np.empty_like(again), np.empty_like(again)
     repeated[order], surplus[order] = again | np.roll(again, -1), again
@@ -103,12 +104,15 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _deal_anchors(length: int, buckets: int, passages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each anchor of a batch to its bucket once. Further occurrences are known repeats and may go anywhere."""
+    """Send each anchor of a batch to its bucket once. Further occurrences are known repeats and may go anywhere.
+
+    Anchors that count as equal here share a bucket, so a collision can add a suspect but never hide one.
+    """
     runs = (_segments_of(batch, length, 2 * (length // 3), with_text=False) for batch in passages)
     for batch in arrays.gathered(runs, _GATHERED_BYTES):
         doc_id, start, size, anchor = (column.to_numpy() for column in batch.columns)
         known, surplus = _repeats(anchor)
-        route = np.where(surplus, doc_id + (start >> 12), anchor)
+        route = np.where(surplus, doc_id + (start >> 12), anchor & _COMPARED_BITS)
         entries = {"doc_id": doc_id, "start": start, "size": size, "anchor": anchor.astype(np.int32), "known": known}
         yield from _bundled(route, buckets, **entries).to_batches()
 

@@ -63,6 +63,18 @@ def test_a_string_that_repeats_inside_many_documents_overfills_no_block(spark, m
     )
 
 
+def test_anchors_that_collide_in_one_batch_hide_no_repeat_in_another(spark):
+    # Made up for the test: random letters whose anchors differ, but not in their low 40 bits.
+    one = "wnekorhjtzbcxbuypysndgtojsehtnjfidavsohvcicwdnzxtc"
+    other = "mpcahlmnpetqehdqruuiuuupcrotgaufsybpwjuqcznhghgnam"
+    anchors = substring_dedup._anchor_runs(*arrays.byte_buffer(pa.array([one, other])), 50, 32).anchors
+    assert len(set(anchors)) == 2 and len(set(anchors % 2**40)) == 1
+
+    rows = list(enumerate([one, other, one, "", other, ""]))
+    two_a_task = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), "doc_id long, text string")
+    assert_same_rows(repeated_spans(two_a_task), [(2, [(0, 50)]), (4, [(0, 50)])])
+
+
 def test_texts_that_share_an_id_lose_the_same_ranges(spark):
     passage = prose(1, 40)
     rows = [(1, passage), (2, f"new: {passage}"), (2, "old: ab"), (2, None)]
