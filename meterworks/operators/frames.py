@@ -6,10 +6,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from meterworks.functions.text import text_array
-from meterworks.session import fixed_partitions
+from meterworks.session import fixed_partitions, partitions_for
+
+# What a row takes in a hash table or a sort, beyond its text.
+_BYTES_PER_ROW, _BYTES_PER_COLUMN = 48, 16
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -30,6 +33,18 @@ def dealt_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(fixed_partitions(rows.sparkSession), *rows.columns)
 
 
+def partitions_to_hold(rows: DataFrame) -> int:
+    """Among how many tasks to share `rows`, so that each can group or sort its part in memory. This scans them once.
+
+    Spark sizes tasks by compressed bytes, a small fraction of repetitive text, and never adds shuffle partitions to
+    those configured. Repartitioning by this number before a grouping also keeps the scan from grouping its splits.
+    """
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    count, *text_bytes = rows.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
+    overhead = count * (_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns))
+    return partitions_for(rows.sparkSession, overhead + sum(size or 0 for size in text_bytes))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

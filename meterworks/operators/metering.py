@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterworks.functions.amounts import UNITS_TOTAL, ratio, total
 from meterworks.functions.csv_fields import split_fields
 from meterworks.functions.times import within
-from meterworks.operators.frames import union_all, with_computed
+from meterworks.operators.frames import partitions_to_hold, union_all, with_computed
 from meterworks.operators.identifiers import ACCOUNT_CODE, SERVER
 from meterworks.operators.joins import lookup_join
 from meterworks.operators.records import FEED, FEED_DAY, TAG_COUNT_FIELD, hourly_records, records_among, tag
@@ -62,9 +62,12 @@ def read_measures(lines: DataFrame) -> DataFrame:
 def tally_usage(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Units per day, account, rate code and columns `by`, and from the same pass one row per `incomplete` line.
 
-    Identical lines of one file are resends and count once.
+    Identical lines of one file are resends and count once. The lines are measured first, and compared in as many
+    tasks as their text needs.
     """
-    measured = read_measures(lines.select(*by, *FEED_DAY, "line").distinct())
+    key = [*FEED_DAY, "line"]
+    spread = lines.select(*by, *key).repartition(partitions_to_hold(lines.select(*key)), *key)
+    measured = read_measures(spread.distinct())
     incomplete = F.when(F.isnull("measures"), F.struct(*FEED, "line"))
     return (
         measured.select(*by, "file_date", "account_code", incomplete.alias("incomplete"), F.inline_outer("measures"))

@@ -1,5 +1,6 @@
 """The Spark session: its settings, its shared work folder, and running independent jobs side by side."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -17,6 +18,8 @@ from meterworks.errors import InvalidConfiguration
 T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# How many bytes of uncompressed rows one task is given to group or sort.
+BYTES_PER_TASK, DEFAULT_BYTES_PER_TASK = "spark.meterworks.bytesPerTask", 64 * 2**20
 
 REQUIRED_SETTINGS = {
     # Every timestamp in the tables is UTC.
@@ -72,6 +75,12 @@ def fixed_partitions(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
 
 
+def partitions_for(spark: SparkSession, size: int) -> int:
+    """How many partitions it takes to hold `size` bytes of rows, with no more than `BYTES_PER_TASK` in each."""
+    per_task = int(spark.conf.get(BYTES_PER_TASK, str(DEFAULT_BYTES_PER_TASK)))
+    return max(fixed_partitions(spark), math.ceil(size / per_task))
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="meterworks-")

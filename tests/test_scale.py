@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.operators import job_logs, routing, usage_audit
+from meterworks.operators import job_logs, metering, routing, usage_audit
 from meterworks.operators.billing_report import last_detail_lines
 from meterworks.operators.components import connected_components
 from meterworks.operators.job_history import failure_episodes
@@ -20,7 +20,7 @@ from meterworks.plans import billing_export, inputs
 from meterworks.queries import billing, deliveries, usage
 from meterworks.sinks.versioned import MergeTable
 from meterworks.sources import TableFolder
-from tests.support import NOW, assert_same_rows, final_plan, shuffled_columns
+from tests.support import NOW, assert_same_rows, final_plan, record, shuffled_columns, usage_line
 
 
 def scans(plan: str, column: str) -> list[str]:
@@ -163,6 +163,18 @@ def test_the_usage_audit_reads_and_parses_the_lines_once(tables):
     assert plan.count("regexp_extract_all") == 1 and "Python" not in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("count, width", [(200, 10), (2_000, 10), (200, 2_000)])
+def test_metered_lines_are_compared_in_as_many_tasks_as_their_text_needs(source_of, settings, count, width):
+    settings({"spark.sql.shuffle.partitions": "2", "spark.meterworks.bytesPerTask": "50000"})
+    texts = [record(server=str(number).zfill(width)) for number in range(count)] * 2
+    lines = source_of(usage_lines=[usage_line(text, number) for number, text in enumerate(texts)]).read("usage_lines")
+    tally = metering.tally_usage(lines).select("units", "measure_count")
+    shuffle = re.search(r"Exchange hashpartitioning\([^)]*line#\d+, (\d+)\)(.*)", final_plan(tally), re.DOTALL)
+    assert sum(map(len, texts)) / int(shuffle[1]) < 50_000
+    assert "Aggregate" not in shuffle[2]
+    assert_same_rows(tally, [(count, count)])
+
+
 def test_triage_reads_only_the_xml_of_recent_logs(tables):
     jobs = tables.read("job_logs").select("job_id").distinct()
     (with_xml,) = scans(final_plan(job_logs.newest_log_findings(jobs, tables.read("job_logs"), NOW)), "xml")
