@@ -28,9 +28,10 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def dealt_out(rows: DataFrame) -> DataFrame:
     """Share small rows among all tasks before each is expanded into many.
 
-    The number of partitions is explicit, or Spark would merge them again because they look small.
+    The number of partitions is explicit, or Spark would merge them again because they look small. The columns are
+    packed into one key, or Spark would drop this shuffle after a grouping by the same columns, and merge that one.
     """
-    return rows.repartition(fixed_partitions(rows.sparkSession), *rows.columns)
+    return rows.repartition(fixed_partitions(rows.sparkSession), F.struct(*rows.columns))
 
 
 def partitions_to_hold(rows: DataFrame) -> int:

@@ -25,11 +25,6 @@ def event_time(moment: Column) -> Column:
     return (moment + F.lit(_EVENT_TIME_LEAD)).cast("timestamp").alias("event_time")
 
 
-def window_start() -> Column:
-    """The instant at which a window on `event_time` starts."""
-    return F.col("window.start").cast("timestamp_ntz") - F.lit(_EVENT_TIME_LEAD)
-
-
 def interval(duration: timedelta) -> str:
     """A duration in the form that watermarks and windows take."""
     return f"{duration // timedelta(microseconds=1)} microseconds"

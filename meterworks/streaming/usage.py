@@ -3,28 +3,30 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import each_hour, hour_containing, hour_start
+from meterworks.functions.times import hour_containing, hour_number, hour_of, hour_start, instant
 from meterworks.operators.findings import MALFORMED_INPUT, MISSING_METADATA
-from meterworks.operators.frames import dealt_out, distinct_values, is_one_of, union_all
+from meterworks.operators.frames import distinct_values, is_one_of
 from meterworks.operators.quarantine import accepted, with_status
 from meterworks.operators.records import (
     FEED,
     FEED_DAY,
     LINE_KEY,
     REQUIRED_METADATA,
-    hourly_records,
+    hour_bit,
     inspect_lines,
     rejection_reason,
     with_start_time,
 )
 from meterworks.operators.routing import route_by_file_date
-from meterworks.periods import ONE_HOUR, HourRange
+from meterworks.periods import EPOCH, ONE_HOUR
+from meterworks.session import cached
 from meterworks.sinks.versioned import AppendTable, MergeTable
 from meterworks.sources.configuration import RegionRules
-from meterworks.streaming.runner import ClockedStream, Ticks, append_to_table, event_time, for_each_batch, window_start
+from meterworks.streaming.runner import append_to_table, for_each_batch
+from meterworks.streaming.watched_hours import WatchedHours
 
 
 def route_records(lines: DataFrame, rules: RegionRules, output: str, every: timedelta | None = None) -> DataFrame:
@@ -46,25 +48,31 @@ def watch_missing_hours(
     An hour closes `closes_after` its start, by the arrival times of the lines, which must come in arrival order,
     and at last by `now`. A record that arrives later withdraws nothing; the batch audit takes it into account.
     Only the first run uses `start`: later ones go on from the `now` of the run before.
-    Every expected feed hour opens a window by a tick, so feeds that never send are noticed too.
+    The hours are entered as owed before any line is read, so feeds that never send are noticed too.
+
+    A backlog has all its hours open at once, so the state is a table of one row per feed and day, of which a batch
+    reads and rewrites only the days that it touches.
     """
-    expected = Ticks(lines.sparkSession, f"{output}/ticks/expected_hours", "process string, feed string, hour int")
-    since = expected.last_time() or start
-    if since <= now:
-        expected.add(now, dealt_out(feeds).withColumn("hour", each_hour(HourRange.of(since, now))))
-
-    opens = hour_start(F.col("hour"))
-    in_time = hourly_records(lines).where(F.col("arrived_at") < opens + F.lit(closes_after))
-    evidence = union_all([expected.stream().withColumn("met", F.lit(False)), in_time.withColumn("met", F.lit(True))])
-    events = evidence.select(*FEED, "met", event_time(opens))
-    stream = ClockedStream(lines.sparkSession, output, "missing_hours", now)
-    return stream.append(
-        stream.paced(events, lines.select("arrived_at"), lag=closes_after - ONE_HOUR)
-        .groupBy(*FEED, F.window("event_time", "1 hour"))
-        .agg(F.bool_or("met").alias("met"))
-        .where(~F.col("met"))
-        .select(*FEED, window_start().alias("hour_start"))
-    )
+
+    def last_closed(clock: Column) -> Column:
+        return hour_containing(F.least(clock, instant(now)) - F.lit(closes_after))
+
+    def store(batch: DataFrame, _: int) -> None:
+        hours = WatchedHours(batch.sparkSession, output)
+        folded = F.bit_or("met").alias("met"), F.max("arrived_at").alias("arrived_at")
+        with cached(batch.groupBy(*FEED_DAY).agg(*folded)) as days:
+            (last,) = days.agg(F.max(last_closed(F.col("arrived_at")))).first()
+            hours.meet(days)
+        if last is not None:
+            hours.close(last)
+
+    watched = WatchedHours(lines.sparkSession, output)
+    watched.expect(feeds, start, now)
+    closes = hour_start(hour_number(F.col("file_date"), hour_of(F.col("start_time")))) + F.lit(closes_after)
+    met = F.when(F.col("arrived_at") < closes, hour_bit()).otherwise(0).alias("met")
+    for_each_batch(with_start_time(lines).select(*FEED_DAY, "arrived_at", met), output, "missing_hours", store)
+    watched.close((now - closes_after - EPOCH) // ONE_HOUR)
+    return watched.gaps()
 
 
 def count_record_quality(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterworks.operators import job_logs, metering, routing, usage_audit
 from meterworks.operators.billing_report import last_detail_lines
 from meterworks.operators.components import connected_components
+from meterworks.operators.frames import dealt_out
 from meterworks.operators.job_history import failure_episodes
 from meterworks.operators.joins import lookup_join, narrowed_to, salted_join, without_keys
 from meterworks.operators.sequences import in_stretches, numbered_copies, with_previous
@@ -117,6 +118,11 @@ def test_one_long_range_is_expanded_by_many_tasks(spark):
     assert largest_task_share(copies) < 0.3
 
 
+def test_rows_that_were_just_made_distinct_are_expanded_by_many_tasks(spark):
+    keys = spark.range(1_000).select((F.col("id") % 200).alias("key")).distinct()
+    assert largest_task_share(dealt_out(keys).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(9))))) < 0.3
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     pick = random.Random(0)
     chain = pick.sample(range(1_000), 1_000)

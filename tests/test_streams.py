@@ -137,6 +137,33 @@ def test_a_gap_is_raised_when_its_hour_closes_and_never_withdrawn(spark, source_
     assert "RocksDBStateStoreProvider" in Path(output, "checkpoints/missing_hours/offsets/0").read_text()
 
 
+def test_a_backlog_of_hours_is_held_as_one_row_per_feed_and_day(spark, source_of, tmp_path, output):
+    feeds = inputs.feeds(source_of(provider_lines=provider_lines("s1_NORTH_nova", "silent_nova")))
+    lines = Landing(spark, tmp_path, "usage_lines").add(*(usage_line(record(f"{n:02d}:00:00"), n) for n in range(24)))
+    gaps = usage.watch_missing_hours(lines, feeds, START + timedelta(hours=3), START + timedelta(hours=60), output)
+    missed = {"s1_NORTH_nova": range(24, 59), "silent_nova": range(3, 59)}
+    expected = [(feed, START + timedelta(hours=hour)) for feed, hours in missed.items() for hour in hours]
+    assert_same_rows(gaps.select("feed", "hour_start"), expected)
+    assert not Path(output, "checkpoints/missing_hours/state").exists()
+    versions = spark.read.parquet(f"{output}/watched_hours").groupBy("version").count()
+    assert_same_rows(versions, [(0, 2 * 3), (1, 2)])
+
+
+@pytest.mark.parametrize("table, skip", [("watched_hours", 2), ("missing_hours", 1)])
+def test_each_batch_raises_its_gaps_and_a_stop_repeats_none(spark, source_of, tmp_path, stop_at, output, table, skip):
+    feeds = inputs.feeds(source_of(provider_lines=provider_lines("s1_NORTH_nova")))
+    landing, now = Landing(spark, tmp_path, "usage_lines"), START + timedelta(hours=9)
+    for hour in (3, 6):
+        lines = landing.add(usage_line(record(f"0{hour}:00:00"), hour, arrived_at=START + timedelta(hours=hour)))
+    stop_at(table, skip)
+    with pytest.raises(StreamingQueryException):
+        usage.watch_missing_hours(lines, feeds, START, now, output)
+    (raised,) = Path(output).glob("missing_hours/*/_SUCCESS")
+    assert sorted(row.hour_start.hour for row in spark.read.parquet(str(raised.parent)).collect()) == [0, 1]
+    gaps = usage.watch_missing_hours(lines, feeds, START, now, output)
+    assert sorted(row.hour_start.hour for row in gaps.collect()) == [0, 1, 2, 4, 5, 7]
+
+
 def test_a_silence_is_raised_once_and_only_past_the_limit(spark, tmp_path, output):
     landing = Landing(spark, tmp_path, "job_logs")
 
