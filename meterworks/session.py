@@ -81,6 +81,17 @@ def partitions_for(spark: SparkSession, size: int) -> int:
     return max(fixed_partitions(spark), math.ceil(size / per_task))
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give `count` partitions to the shuffles that the session plans inside the block."""
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="meterworks-")

@@ -11,7 +11,7 @@ from meterworks import storage
 from meterworks.functions.times import instant
 from meterworks.operators.frames import one_row, union_all
 from meterworks.periods import EPOCH
-from meterworks.session import SHUFFLE_PARTITIONS, fixed_partitions
+from meterworks.session import fixed_partitions, shuffle_partitions
 from meterworks.sinks.tables import read_table
 from meterworks.sinks.versioned import VersionedTable
 
@@ -34,12 +34,8 @@ def _run(spark: SparkSession, writer: DataStreamWriter, output: str, name: str,
     writer = writer.queryName(f"{output}/{name}").option("checkpointLocation", f"{output}/checkpoints/{name}")
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=interval(every))
     # A stream copies the session when it starts, and keeps that number of state stores for good.
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, fixed_partitions(spark))
-    try:
+    with shuffle_partitions(spark, fixed_partitions(spark)):
         query = writer.start()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
     query.awaitTermination()
 
 

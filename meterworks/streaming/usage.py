@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.times import hour_containing, hour_number, hour_of, hour_start, instant
 from meterworks.operators.findings import MALFORMED_INPUT, MISSING_METADATA
-from meterworks.operators.frames import distinct_values, is_one_of
+from meterworks.operators.frames import distinct_values, is_one_of, partitions_to_hold
 from meterworks.operators.quarantine import accepted, with_status
 from meterworks.operators.records import (
     FEED,
@@ -22,7 +22,7 @@ from meterworks.operators.records import (
 )
 from meterworks.operators.routing import route_by_file_date
 from meterworks.periods import EPOCH, ONE_HOUR
-from meterworks.session import cached
+from meterworks.session import cached, shuffle_partitions
 from meterworks.sinks.versioned import AppendTable, MergeTable
 from meterworks.sources.configuration import RegionRules
 from meterworks.streaming.runner import append_to_table, for_each_batch
@@ -115,7 +115,8 @@ def drop_resent_lines(lines: DataFrame, output: str, every: timedelta | None = N
     """Append each distinct line to `<output>/first_arrivals` once: records as accepted, other lines as quarantined.
 
     A resend may come at any time, so no watermark could bound the state. The table itself is the state: a batch is
-    compared with the partitions of the file dates it holds, which also makes replays harmless.
+    compared with the partitions of the file dates it holds, which also makes replays harmless. Each batch gets as
+    many tasks as its text and that of those partitions need.
     """
     key = [*FEED_DAY, "line"]
     columns = """
@@ -126,10 +127,13 @@ def drop_resent_lines(lines: DataFrame, output: str, every: timedelta | None = N
         return AppendTable(rows.sparkSession, f"{output}/first_arrivals", columns, ["file_date", "status"])
 
     def store(batch: DataFrame, _: int) -> None:
-        is_record = F.isnotnull("start_time")
-        firsts = with_start_time(batch.groupBy(*key).agg(F.min("arrived_at").alias("first_arrived_at")))
+        stored, days = table(batch), is_one_of(["file_date"], distinct_values(batch, ["file_date"]))
+        partitions = partitions_to_hold(batch.select(*key).union(stored.read().where(days).select(*key)))
+        is_record, spread = F.isnotnull("start_time"), batch.repartition(partitions, *key)
+        firsts = with_start_time(spread.groupBy(*key).agg(F.min("arrived_at").alias("first_arrived_at")))
         marked = with_status(firsts, is_record).withColumn("reason", F.when(~is_record, rejection_reason()))
-        table(batch).append_missing(marked, key, among=is_one_of(["file_date"], distinct_values(batch, ["file_date"])))
+        with shuffle_partitions(batch.sparkSession, partitions):
+            stored.append_missing(marked, key, among=days)
 
     for_each_batch(lines, output, "first_arrivals", store, every)
     return accepted(table(lines).read()).drop("reason")

@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from meterworks.operators.job_logs import active_jobs
 from meterworks.plans import inputs
 from meterworks.queries import sql
+from meterworks.sinks import versioned
 from meterworks.sources import TableFolder
 from meterworks.streaming import charges, deliveries, jobs, usage
 from tests import brute_force
@@ -202,6 +204,32 @@ def test_replayed_input_changes_neither_records_nor_quarantine(spark, tmp_path,
     assert_same_rows(quarantined.select("line", "reason"), [('"cut', "unclosed_quote")])
 
 
+def test_a_batch_is_compared_in_as_many_tasks_as_its_text_needs(spark, settings, monkeypatch, tmp_path, output):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.meterworks.bytesPerTask": "30000",
+        }
+    )
+    without_keys, held = versioned.without_keys, []
+
+    def measured(rows, known, keys):
+        missing = without_keys(rows, known, keys)
+        for step in (rows, missing):
+            held.extend(size for _, size in step.groupBy(F.spark_partition_id()).agg(F.sum(F.length("line"))).collect())
+        return missing
+
+    monkeypatch.setattr(versioned, "without_keys", measured)
+    landing = Landing(spark, tmp_path, "usage_lines")
+    lines = [usage_line(record(server=f"srv-{number}"), number) for number in range(1_500)]
+    landing.add(*lines[:800])
+    passed = usage.drop_resent_lines(landing.add(*lines[700:]), output)
+    assert_same_rows(passed.select("line"), [(line["line"],) for line in lines])
+    assert max(held) < 30_000
+
+
 def test_a_batch_is_compared_with_its_own_days_only(spark, tmp_path, output):
     landing, later = Landing(spark, tmp_path, "usage_lines"), NOW.date()
     usage.drop_resent_lines(landing.add(usage_line(record()), usage_line(record(), day=later)), output)
