@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from meterworks.errors import InvalidArgument
 from meterworks.llm import arrays
 from meterworks.llm.expressions import ascii_lower
-from meterworks.llm.frames import identified_texts, stored
+from meterworks.llm.frames import identified_texts, map_batches, stored
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -122,7 +122,7 @@ def _prefixes(texts: DataFrame, windows: DataFrame, shingle_words: int, min_cont
     shingles = stored(distinct.select("*", width.alias("width"), needed.alias("needed"), hashes))
 
     count = partial(_count_shingles, _shared_filter(shingles))
-    counts = texts.select("text").mapInArrow(count, "shingle long, occurrences long")
+    counts = map_batches(texts.select("text"), count, "shingle long, occurrences long")
     rarity = counts.groupBy("shingle").agg(F.sum("occurrences").alias("occurrences"))
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("occurrences"), "shingle", "offset")
     ranked = shingles.join(rarity, "shingle", "left").withColumn("rank", F.row_number().over(rarest_first))
@@ -174,7 +174,7 @@ def find_contamination(
     texts = identified_texts(docs)
     windows = stored(_item_windows(benchmark, window_words))
     prefixes = _prefixes(texts, windows, shingle_words, min_containment)
-    probes = texts.mapInArrow(partial(_probe, _shared_filter(prefixes), window_words - 1), _PROBES)
+    probes = map_batches(texts, partial(_probe, _shared_filter(prefixes), window_words - 1), _PROBES)
     probed = stored(probes.withColumn("row", F.monotonically_increasing_id()))
 
     matches = _verified(probed, prefixes, shingle_words).join(windows.select("window", "item_id"), "window")

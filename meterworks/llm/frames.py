@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterworks.llm.expressions import constant
+from meterworks.llm.worker_memory import BatchFunction, releasing
 from meterworks.operators.frames import one_row
 from meterworks.operators.joins import narrowed_to
 from meterworks.session import configure, fixed_partitions, materialize
@@ -79,6 +81,11 @@ def constant_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> Dat
     return one_row(spark).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))
 
 
+def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """Apply a function of Arrow batches to each partition, and give its working memory back afterwards."""
+    return rows.mapInArrow(releasing(function), schema)
+
+
 def apply_by_key(rows: DataFrame, key: str, function: Callable, schema: str) -> DataFrame:
     """Apply a function of Arrow tables to groups that are bounded by construction and cost more than their bytes.
 

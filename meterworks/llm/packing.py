@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterworks.errors import InvalidArgument
-from meterworks.llm.frames import identified_texts
+from meterworks.llm.frames import identified_texts, map_batches
 from meterworks.llm.tokenization import encoded_batches, share_tokenizer
 
 BYTES_PER_ID = 4
@@ -126,7 +126,7 @@ def pack_documents(
     if capacity < 1 or not 0 <= max_slack <= 1:
         raise InvalidArgument("the capacity must be positive and the slack between 0 and 1")
     pack = partial(_pack_partition, share_tokenizer(docs.sparkSession, tokenizer_path), capacity, end_id, max_slack)
-    return identified_texts(docs).mapInArrow(pack, from_arrow_schema(_SEQUENCE))
+    return map_batches(identified_texts(docs), pack, from_arrow_schema(_SEQUENCE))
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from meterworks.errors import InvalidArgument
 from meterworks.llm import arrays
 from meterworks.llm.expressions import constant
-from meterworks.llm.frames import identified_texts, stored
+from meterworks.llm.frames import identified_texts, map_batches, stored
 from meterworks.operators.components import connected_components
 from meterworks.operators.frames import union_all
 from meterworks.operators.joins import lookup_join
@@ -39,7 +39,8 @@ COVERING_RADIUS = 1
 
 _LARGEST_DISTANCE = 7
 _ROWS_SAMPLED_PER_TILE = 64
-_PAIRS_AT_ONCE = 2**20
+# Among near copies every pair is a link, and takes over a hundred bytes until the links are reduced.
+_PAIRS_AT_ONCE = 2**17
 _SHINGLES_AT_ONCE = 2**16
 
 
@@ -165,7 +166,7 @@ def spanning_links(points: DataFrame, max_distance: int = MAX_DISTANCE, tile_row
         raise InvalidArgument(f"the distance must be between 0 and {_LARGEST_DISTANCE} bits, not {max_distance}")
     tiles = _in_tiles(points.select("doc_id", "fingerprint"), max_distance, tile_rows)
     together = tiles.repartition(fixed_partitions(points.sparkSession), "tile").sortWithinPartitions("tile")
-    return together.mapInArrow(partial(_compare_in_tiles, max_distance), "doc_id long, linked_id long")
+    return map_batches(together, partial(_compare_in_tiles, max_distance), "doc_id long, linked_id long")
 
 
 def near_duplicate_groups(

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from meterworks.errors import InvalidArgument
 from meterworks.llm import arrays
-from meterworks.llm.frames import apply_by_key, identified_texts, stored
+from meterworks.llm.frames import apply_by_key, identified_texts, map_batches, stored
 from meterworks.llm.prefix_free_parsing import suffix_order
 from meterworks.operators.joins import lookup_join
 from meterworks.session import fixed_partitions
@@ -220,7 +220,7 @@ def _without_crowds(segments: DataFrame, length: int, block_bytes: int, longer_a
     others = segments.where(F.isnull("text")).unionByName(unsettled.join(crowded, "anchor", "left_anti"))
     if not longer_anchors:
         return others.unionByName(_later_occurrences(passages, length), allowMissingColumns=True)
-    recut = stored(passages.mapInArrow(partial(_cut_segments, length, longer_anchors[0]), _SEGMENTS))
+    recut = stored(map_batches(passages, partial(_cut_segments, length, longer_anchors[0]), _SEGMENTS))
     return others.unionByName(_without_crowds(recut, length, block_bytes, longer_anchors[1:]))
 
 
@@ -238,15 +238,14 @@ def repeated_spans(docs: DataFrame, length: int = MIN_LENGTH, block_bytes: int =
     buckets = fixed_partitions(docs.sparkSession) + corpus_bytes // (_BLOCKS_PER_BUCKET * block_bytes)
 
     whole_texts = _passages(texts.withColumns({"start": F.lit(0), "end": F.length("text")}), length, block_bytes)
-    anchors = whole_texts.mapInArrow(
-        partial(_deal_anchors, length, buckets), f"{_RANGE_BUNDLES}, anchor array<int>, known array<boolean>"
-    )
+    deal = partial(_deal_anchors, length, buckets)
+    anchors = map_batches(whole_texts, deal, f"{_RANGE_BUNDLES}, anchor array<int>, known array<boolean>")
     suspects = _as_spans(apply_by_key(anchors, "bucket", partial(_repeated_anchors, buckets), _RANGE_BUNDLES))
 
     spanned = texts.join(suspects, "doc_id").select("doc_id", "text", F.inline("spans"))
     suspect_ranges = spanned.withColumn("end", F.least("end", F.length("text")))
     cut = partial(_cut_segments, length, length // 3)
-    segments = stored(_passages(suspect_ranges, length, block_bytes).mapInArrow(cut, _SEGMENTS))
+    segments = stored(map_batches(_passages(suspect_ranges, length, block_bytes), cut, _SEGMENTS))
     segments = _without_crowds(segments, length, block_bytes, [4 * length // 5, length])
 
     blocks = math.ceil((segments.agg(F.sum("size")).first()[0] or 1) / block_bytes)
@@ -254,9 +253,9 @@ def repeated_spans(docs: DataFrame, length: int = MIN_LENGTH, block_bytes: int =
         F.pmod("anchor", F.lit(blocks)).alias("block"), "doc_id", "start", "text"
     )
     by_block = unsettled.repartition(fixed_partitions(docs.sparkSession), "block").sortWithinPartitions("block")
-    found = by_block.mapInArrow(partial(_repeats_in_blocks, length, buckets), _RANGE_BUNDLES)
+    found = map_batches(by_block, partial(_repeats_in_blocks, length, buckets), _RANGE_BUNDLES)
     settled = segments.where(F.isnull("text")).select("doc_id", "start", "size")
-    return _as_spans(found.unionByName(settled.mapInArrow(partial(_bundle_ranges, buckets), _RANGE_BUNDLES)))
+    return _as_spans(found.unionByName(map_batches(settled, partial(_bundle_ranges, buckets), _RANGE_BUNDLES)))
 
 
 def _between(text: bytes, spans: list[dict]) -> list[bytes]:

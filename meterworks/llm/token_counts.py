@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterworks.errors import InvalidArgument
-from meterworks.llm.frames import constant_rows, identified_texts, stored
+from meterworks.llm.frames import constant_rows, identified_texts, map_batches, stored
 from meterworks.llm.tokenization import encoded_batches, share_tokenizer
 
 _HISTOGRAM = "length long, documents long"
@@ -31,7 +31,7 @@ def _count_lengths(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]) -> I
 def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """How many `documents` have each `length` in tokens. Null and empty texts have length 0; repeated rows count."""
     count = partial(_count_lengths, share_tokenizer(docs.sparkSession, tokenizer_path))
-    counts = identified_texts(docs).select("text").mapInArrow(count, _HISTOGRAM)
+    counts = map_batches(identified_texts(docs).select("text"), count, _HISTOGRAM)
     return counts.groupBy("length").agg(F.sum("documents").alias("documents"))
 
 

@@ -27,8 +27,9 @@ from meterworks.llm import arrays
 MAX_DEFINITION_BYTES = 64 * 2**20
 
 _BATCH_BYTES = 2 * 2**20
-_REMEMBERED_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 130
+_REMEMBERED_BYTES = 32 * 2**20
+# A hash, an entry number and two offsets.
+_BYTES_PER_ENTRY = 28
 _PIECES_PER_CALL = 500
 
 _WHITE_SPACE = " \t\n\r"
@@ -87,16 +88,53 @@ def _is_one_of(data: np.ndarray, members: bytes) -> np.ndarray:
     return arrays.translated(data, bytes(byte in members for byte in range(256))).view(bool)
 
 
+class _KnownPieces:
+    """Pieces and their ids in flat arrays of up to `memory` bytes, a third of what a dict of them would take.
+
+    A piece is found by its hash and then compared, so a collision can cost a second encoding but never a wrong id.
+    """
+
+    def __init__(self, memory: int):
+        # Each piece is followed by its ids. Entry 0 is the empty piece, which has none, and is where misses end up.
+        self._data = np.empty(memory, np.uint8)
+        self._offsets = np.zeros(2 * (memory // _BYTES_PER_ENTRY) + 3, np.int64)
+        self._hashes, self._entries = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+        self._room = memory
+
+    def ids_of(self, pieces: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """The ids of each piece, or null if it is not known."""
+        values = arrays.as_binary(self._data, self._offsets[: 2 * len(self._entries) + 1])
+        places = 2 * self._entries[np.searchsorted(self._hashes, hashes)]
+        unknown = pc.not_equal(values.take(places), pieces).to_numpy(zero_copy_only=False)
+        return values.take(pa.array(places + 1, mask=unknown))
+
+    def add(self, pieces: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Keep as many of the pieces as fit. Frequent words come early, so a memory that is full keeps what it has."""
+        sizes = pc.binary_length(pieces).to_numpy() + pc.binary_length(ids).to_numpy() + _BYTES_PER_ENTRY
+        count, held = int(np.searchsorted(np.cumsum(sizes), self._room, "right")), len(self._entries)
+        if not count:
+            return
+        in_turn = (np.arange(count)[:, None] + [0, len(pieces)]).ravel()
+        data, offsets = arrays.byte_buffer(pa.concat_arrays([pieces, ids]).take(in_turn))
+        start = self._offsets[2 * held]
+        self._data[start : start + len(data)] = data
+        self._offsets[2 * held : 2 * (held + count) + 1] = start + offsets
+        order = np.argsort(hashes[:count])
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, held + order)
+        self._room -= int(sizes[:count].sum())
+
+
 class Encoder:
     """Encodes batches of texts, remembering the ids of their pieces in up to about `memory` bytes."""
 
     def __init__(self, definition: str, memory: int = _REMEMBERED_BYTES):
+        self._habits = _habits(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._habits = _habits(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._room = memory
+        self._known = _KnownPieces(memory)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's. No special tokens are added."""
@@ -123,16 +161,18 @@ class Encoder:
             spellings = pc.ascii_trim(spellings, _WHITE_SPACE)
         if self._habits.drops_case:
             spellings = pc.if_else(pc.ascii_is_alpha(spellings), pc.ascii_lower(spellings), spellings)
-        keys = spellings.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, keys))
-        new = dict(self._encoded({key for key, ids in zip(keys, found) if ids is None}))
-        # Frequent words come early, so a memory that is full keeps what it has.
-        if self._room > 0:
-            self._known |= new
-            self._room -= sum(map(len, new)) + sum(map(len, new.values())) + _BYTES_PER_ENTRY * len(new)
-        return pa.array([new[key] if ids is None else ids for key, ids in zip(keys, found)], pa.large_binary())
-
-    def _encoded(self, pieces: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        distinct = spellings.view(pa.large_binary()).dictionary_encode()
+        keys = distinct.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, keys), np.int64, len(keys))
+        found = self._known.ids_of(distinct.dictionary, hashes)
+        is_new = found.is_null().to_numpy(zero_copy_only=False)
+        new = keys[is_new].tolist()
+        encoded = dict(self._encoded(new))
+        new_ids = pa.array([encoded[key] for key in new], pa.large_binary())
+        self._known.add(distinct.dictionary.filter(is_new), hashes[is_new], new_ids)
+        return pc.replace_with_mask(found, is_new, new_ids).take(distinct.indices)
+
+    def _encoded(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         tokenize, others = self._tokenizer.model.tokenize, []
         for piece in pieces:
             # No step before the model changes or splits a run of small ASCII letters.
