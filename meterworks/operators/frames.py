@@ -34,16 +34,22 @@ def dealt_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(fixed_partitions(rows.sparkSession), F.struct(*rows.columns))
 
 
-def partitions_to_hold(rows: DataFrame) -> int:
+def row_bytes(rows: DataFrame) -> Column:
+    """What each of `rows` takes in a hash table or a sort."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    overhead = F.lit(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns)).cast("bigint")
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), overhead)
+
+
+def partitions_to_hold(rows: DataFrame, more_bytes: int = 0) -> int:
     """Among how many tasks to share `rows`, so that each can group or sort its part in memory. This scans them once.
 
     Spark sizes tasks by compressed bytes, a small fraction of repetitive text, and never adds shuffle partitions to
     those configured. Repartitioning by this number before a grouping also keeps the scan from grouping its splits.
+    `more_bytes` leaves room for other rows, which were measured before.
     """
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    count, *text_bytes = rows.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
-    overhead = count * (_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns))
-    return partitions_for(rows.sparkSession, overhead + sum(size or 0 for size in text_bytes))
+    (size,) = rows.agg(F.sum(row_bytes(rows))).first()
+    return partitions_for(rows.sparkSession, (size or 0) + more_bytes)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

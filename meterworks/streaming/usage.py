@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import hour_containing, hour_number, hour_of, hour_start, instant
 from meterworks.operators.findings import MALFORMED_INPUT, MISSING_METADATA
-from meterworks.operators.frames import distinct_values, is_one_of, partitions_to_hold
+from meterworks.operators.frames import distinct_values, is_one_of, partitions_to_hold, row_bytes
 from meterworks.operators.quarantine import accepted, with_status
 from meterworks.operators.records import (
     FEED,
@@ -116,7 +116,7 @@ def drop_resent_lines(lines: DataFrame, output: str, every: timedelta | None = N
 
     A resend may come at any time, so no watermark could bound the state. The table itself is the state: a batch is
     compared with the partitions of the file dates it holds, which also makes replays harmless. Each batch gets as
-    many tasks as its text and that of those partitions need.
+    many tasks as its text and that of those partitions need. It is read twice: for its days and size, and to compare.
     """
     key = [*FEED_DAY, "line"]
     columns = """
@@ -127,8 +127,12 @@ def drop_resent_lines(lines: DataFrame, output: str, every: timedelta | None = N
         return AppendTable(rows.sparkSession, f"{output}/first_arrivals", columns, ["file_date", "status"])
 
     def store(batch: DataFrame, _: int) -> None:
-        stored, days = table(batch), is_one_of(["file_date"], distinct_values(batch, ["file_date"]))
-        partitions = partitions_to_hold(batch.select(*key).union(stored.read().where(days).select(*key)))
+        sizes, measured = batch.select("file_date", row_bytes(batch.select(*key)).alias("bytes")), Observation()
+        dates = distinct_values(sizes.observe(measured, F.sum("bytes").alias("bytes")), ["file_date"])
+        if not dates:
+            return
+        stored, days = table(batch), is_one_of(["file_date"], dates)
+        partitions = partitions_to_hold(stored.read().where(days).select(*key), measured.get["bytes"])
         is_record, spread = F.isnotnull("start_time"), batch.repartition(partitions, *key)
         firsts = with_start_time(spread.groupBy(*key).agg(F.min("arrived_at").alias("first_arrived_at")))
         marked = with_status(firsts, is_record).withColumn("reason", F.when(~is_record, rejection_reason()))

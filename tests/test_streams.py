@@ -230,6 +230,39 @@ def test_a_batch_is_compared_in_as_many_tasks_as_its_text_needs(spark, settings,
     assert max(held) < 30_000
 
 
+def test_a_batch_is_read_once_to_plan_and_once_to_compare(spark, monkeypatch, tmp_path, output):
+    for_each_batch, rows_read = usage.for_each_batch, spark.sparkContext.accumulator(0)
+
+    def count_row() -> bool:
+        rows_read.add(1)
+        return True
+
+    def counting(rows, output, name, apply, every):
+        counted = F.udf(count_row, "boolean", useArrow=False).asNondeterministic()
+        for_each_batch(rows, output, name, lambda batch, number: apply(batch.where(counted()), number), every)
+
+    monkeypatch.setattr(usage, "for_each_batch", counting)
+    landing = Landing(spark, tmp_path, "usage_lines")
+    lines = [usage_line(record(server=f"srv-{number}"), number) for number in range(30)]
+    landing.add(*lines[:20])
+    assert usage.drop_resent_lines(landing.add(*lines[10:]), output).count() == 30
+    assert rows_read.value == 2 * 40
+
+
+def test_empty_batches_null_keys_and_copies_pass_each_record_once(spark, tmp_path, output):
+    landing, line = Landing(spark, tmp_path, "usage_lines"), usage_line(record())
+    lines = [line, *(line | {name: None} for name in ("process", "feed", "file_date", "line"))]
+    assert usage.drop_resent_lines(landing.add(), output).count() == 0
+    landing.add(line | {"file_date": None})
+    landing.add(*lines, *lines)
+    landing.add()
+    passed = usage.drop_resent_lines(landing.add(*lines), output)
+    columns = ["process", "feed", "file_date", "line"]
+    assert_same_rows(passed.select(columns), [tuple(row[name] for name in columns) for row in lines[:-1]])
+    quarantined = spark.read.parquet(f"{output}/first_arrivals").where("status = 'quarantined'")
+    assert_same_rows(quarantined.select("line"), [(None,)])
+
+
 def test_a_batch_is_compared_with_its_own_days_only(spark, tmp_path, output):
     landing, later = Landing(spark, tmp_path, "usage_lines"), NOW.date()
     usage.drop_resent_lines(landing.add(usage_line(record()), usage_line(record(), day=later)), output)
