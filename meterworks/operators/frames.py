daily_metered_usage: keep a server's lines of a day in one task

Symptom: Metering shuffled 180 MB for 0.04 GB of input.
Evidence: Lines were dealt out by a hash of their whole text, which parted each server's hours. They compressed poorly (121 MB), and the tasks passed on 1,774,281 partial sums (53 MB) for 192,439 totals.
Fix: Lines are dealt out by file and server, so copies still meet. The scan that sizes the tasks also finds servers with too much text for one task, and those are spread by whole line as before. metered_vs_billed and delivered_usage_charges share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 847 -> 575 s, shuffle 2.86 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 149 -> 141 MB; at 6 GB of input CPU 4004 -> 2473 s, shuffle 18.08 -> 4.76 GB, spill 10.88 -> 3.64 GB, read 3.29 -> 3.29 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 739 -> 584 s, shuffle 2.86 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 149 -> 141 MB.

@@ -41,15 +41,16 @@ def row_bytes(rows: DataFrame) -> Column:
     return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), overhead)
 
 
-def partitions_to_hold(rows: DataFrame, more_bytes: int = 0) -> int:
+def partitions_to_hold(rows: DataFrame, more_bytes: int = 0, size: Column | None = None) -> int:
     """Among how many tasks to share `rows`, so that each can group or sort its part in memory. This scans them once.
 
     Spark sizes tasks by compressed bytes, a small fraction of repetitive text, and never adds shuffle partitions to
     those configured. Repartitioning by this number before a grouping also keeps the scan from grouping its splits.
-    `more_bytes` leaves room for other rows, which were measured before.
+    `more_bytes` leaves room for other rows, which were measured before. Where a row stands for many, `size` gives
+    their bytes.
     """
-    (size,) = rows.agg(F.sum(row_bytes(rows))).first()
-    return partitions_for(rows.sparkSession, (size or 0) + more_bytes)
+    (total,) = rows.agg(F.sum(row_bytes(rows) if size is None else size)).first()
+    return partitions_for(rows.sparkSession, (total or 0) + more_bytes)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

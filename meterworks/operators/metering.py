@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from meterworks.functions.amounts import UNITS_TOTAL, ratio, total
 from meterworks.functions.csv_fields import split_fields
 from meterworks.functions.times import within
-from meterworks.operators.frames import partitions_to_hold, union_all, with_computed
+from meterworks.operators.frames import partitions_to_hold, row_bytes, union_all, with_computed
 from meterworks.operators.identifiers import ACCOUNT_CODE, SERVER
 from meterworks.operators.joins import lookup_join
 from meterworks.operators.records import FEED, FEED_DAY, TAG_COUNT_FIELD, hourly_records, records_among, tag
 from meterworks.periods import DayRange
+from meterworks.session import bytes_per_task, cached
 
 DAILY_RATE = ["file_date", "account_code", "rate_code"]
 
 _COUNT = r"^[0-9]{1,4}\z"
 _UNITS = r"^-?[0-9]{1,12}(\.[0-9]{1,5})?\z"
 
+# Groups of lines are measured in this many buckets, so that neither the scan nor the driver holds one entry per group.
+_BUCKETS = 65_536
+# A group stays in one task only if this many like it fit there, so that the tasks come out about even.
+_GROUPS_PER_TASK = 256
+
 
 def _field(index: Column) -> Column:
     return F.get("fields", index)
@@ -59,15 +65,33 @@ def read_measures(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, "account_code", measures.alias("measures"))
 
 
+def _spread_by_server(lines: DataFrame) -> DataFrame:
+    """Share the lines among as many tasks as their text needs, by their file and the added hash `part_of_line`.
+
+    Copies meet whichever part is hashed. It is the server, whose lines of a day differ little and feed the same few
+    totals: together they compress well, and are summed before the next shuffle. Where too much text has one server,
+    or none, it is the whole line. Measuring that takes one scan.
+    """
+    # A plain search will do, since a misread tag only sends a line and its copies to another task.
+    server = F.substring_index(F.substring_index("line", f",{SERVER},", -1), ",", 1)
+    keyed, group = lines.withColumn("part_of_line", F.hash(server)), [*FEED_DAY, "part_of_line"]
+    bucket, size = F.pmod(F.xxhash64(*group), _BUCKETS), row_bytes(keyed.select(*group, "line"))
+    with cached(keyed.groupBy(bucket.alias("bucket")).agg(F.sum(size).alias("bytes"))) as sizes:
+        partitions = partitions_to_hold(sizes, size=F.col("bytes"))
+        # On a large input all buckets fill up with small groups, so a crowded one must also be twice the average.
+        limit = bytes_per_task(lines.sparkSession) * max(1 / _GROUPS_PER_TASK, 2 * partitions / _BUCKETS)
+        crowded = [row.bucket for row in sizes.where(F.col("bytes") > limit).collect()]
+    part = F.when(bucket.isin(crowded), F.hash("line")).otherwise(F.col("part_of_line"))
+    return keyed.withColumn("part_of_line", part).repartition(partitions, *group)
+
+
 def tally_usage(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Units per day, account, rate code and columns `by`, and from the same pass one row per `incomplete` line.
 
     Identical lines of one file are resends and count once. The lines are measured first, and compared in as many
     tasks as their text needs.
     """
-    key = [*FEED_DAY, "line"]
-    spread = lines.select(*by, *key).repartition(partitions_to_hold(lines.select(*key)), *key)
-    measured = read_measures(spread.distinct())
+    measured = read_measures(_spread_by_server(lines.select(*by, *FEED_DAY, "line")).distinct())
     incomplete = F.when(F.isnull("measures"), F.struct(*FEED, "line"))
     return (
         measured.select(*by, "file_date", "account_code", incomplete.alias("incomplete"), F.inline_outer("measures"))

@@ -75,10 +75,13 @@ def fixed_partitions(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(BYTES_PER_TASK, str(DEFAULT_BYTES_PER_TASK)))
+
+
 def partitions_for(spark: SparkSession, size: int) -> int:
     """How many partitions it takes to hold `size` bytes of rows, with no more than `BYTES_PER_TASK` in each."""
-    per_task = int(spark.conf.get(BYTES_PER_TASK, str(DEFAULT_BYTES_PER_TASK)))
-    return max(fixed_partitions(spark), math.ceil(size / per_task))
+    return max(fixed_partitions(spark), math.ceil(size / bytes_per_task(spark)))
 
 
 @contextmanager

@@ -110,6 +110,13 @@ def shuffled_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) (?:Exchange|Sort)\nInput .*", plan))))
 
 
+def shuffled_rows(rows: DataFrame) -> list[float]:
+    """How many rows pass through each shuffle of the plan, to three digits; the last shuffle comes first."""
+    rows.collect()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan)]
+
+
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
     rows = result.collect() if isinstance(result, DataFrame) else result
     return [tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows]

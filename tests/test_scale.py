@@ -21,7 +21,7 @@ from meterworks.plans import billing_export, inputs
 from meterworks.queries import billing, deliveries, usage
 from meterworks.sinks.versioned import MergeTable
 from meterworks.sources import TableFolder
-from tests.support import NOW, assert_same_rows, final_plan, record, shuffled_columns, usage_line
+from tests.support import NOW, assert_same_rows, final_plan, record, shuffled_columns, shuffled_rows, usage_line
 
 
 def scans(plan: str, column: str) -> list[str]:
@@ -181,6 +181,47 @@ def test_metered_lines_are_compared_in_as_many_tasks_as_their_text_needs(source_
     assert_same_rows(tally, [(count, count)])
 
 
+def test_the_hours_of_a_server_are_summed_before_the_totals_are_shuffled(source_of):
+    servers, hours = range(30), [f"{hour:02d}:00:00" for hour in range(24)]
+    texts = [record(hour, f"srv-{number}").replace('"A1"', f'"A{number}"') for hour in hours for number in servers]
+    lines = source_of(usage_lines=[usage_line(text, number) for number, text in enumerate(texts)]).read("usage_lines")
+    tally = metering.tally_usage(lines).select("account_code", "units")
+    assert shuffled_rows(tally) == [30, 30 * 24]
+    assert_same_rows(tally, [(f"A{number}", 24) for number in servers])
+
+
+@pytest.mark.parametrize("tag", ["SERVER", "HOST"], ids=["one server", "no server"])
+def test_the_lines_of_a_crowded_server_are_shared_among_tasks(source_of, settings, monkeypatch, tag):
+    settings({"spark.meterworks.bytesPerTask": "400000"})
+    read_measures, shares = metering.read_measures, []
+
+    def measured(lines: DataFrame) -> DataFrame:
+        shares.append(largest_task_share(lines))
+        return read_measures(lines)
+
+    monkeypatch.setattr(metering, "read_measures", measured)
+    texts = [record(units=str(number)).replace("SERVER", tag) for number in range(1_000)] * 2
+    texts += [record(server=f"other-{number}") for number in range(1_000)]
+    lines = source_of(usage_lines=[usage_line(text, number) for number, text in enumerate(texts)]).read("usage_lines")
+    assert_same_rows(metering.tally_usage(lines).select("units", "measure_count"), [(sum(range(1_000)) + 1_000, 2_000)])
+    assert shares[0] < 0.2
+
+
+@pytest.mark.parametrize("task_bytes", ["50000", "50000000"], ids=["by line", "by server"])
+def test_odd_lines_and_null_keys_are_metered_once_however_they_are_spread(source_of, settings, task_bytes):
+    settings({"spark.meterworks.bytesPerTask": task_bytes})
+    # The damaged lines are made up for the test.
+    incomplete = [None, "", ",SERVER,", '"cut,SERVER,x']
+    complete = [record(), record(server="a,SERVER,b"), record().replace("SERVER", "HOST")]
+    rows = [usage_line(text) for text in incomplete + complete]
+    rows += [usage_line(record()) | {name: None} for name in ("process", "feed", "file_date")]
+    tally = metering.tally_usage(source_of(usage_lines=rows * 3).read("usage_lines"))
+    day = rows[0]["file_date"]
+    assert_same_rows(metering.metered_totals(tally), [(day, "A1", "CPU", 5, 5), (None, "A1", "CPU", 1, 1)])
+    assert_same_rows(tally.dropna(subset="incomplete").select("incomplete.line"), [(text,) for text in incomplete])
+    assert metering.tally_usage(source_of().read("usage_lines")).count() == 0
+
+
 def test_triage_reads_only_the_xml_of_recent_logs(tables):
     jobs = tables.read("job_logs").select("job_id").distinct()
     (with_xml,) = scans(final_plan(job_logs.newest_log_findings(jobs, tables.read("job_logs"), NOW)), "xml")
