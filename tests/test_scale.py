@@ -21,7 +21,16 @@ from meterworks.plans import billing_export, inputs
 from meterworks.queries import billing, deliveries, usage
 from meterworks.sinks.versioned import MergeTable
 from meterworks.sources import TableFolder
-from tests.support import NOW, assert_same_rows, final_plan, record, shuffled_columns, shuffled_rows, usage_line
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    final_plan,
+    record,
+    shuffled_columns,
+    shuffled_rows,
+    summary_row,
+    usage_line,
+)
 
 
 def scans(plan: str, column: str) -> list[str]:
@@ -222,6 +231,19 @@ def test_odd_lines_and_null_keys_are_metered_once_however_they_are_spread(source
     assert metering.tally_usage(source_of().read("usage_lines")).count() == 0
 
 
+def test_the_comparison_with_the_bill_shuffles_lines_once_and_then_only_totals(spark, source_of):
+    day, servers, hours = date(2024, 2, 1), range(10), [f"{hour:02d}:00:00" for hour in range(24)]
+    texts = [record(hour, f"srv-{number}").replace('"A1"', f'"A{number}"') for hour in hours for number in servers]
+    texts += [texts[0], None, "", record().replace("ACCOUNT_CODE", "OWNER")]
+    lines = [usage_line(text, number) for number, text in enumerate(texts)]
+    lines += [usage_line(record(), day=date(2024, 3, 1)), usage_line(record()) | {"file_date": None}]
+    summary = [summary_row(f"A{number}", "CPU", day, "12", "1", "12") for number in [*servers, *servers[1:]]]
+    summary += [summary[0] | {name: None} for name in ("account_code", "rate_code", "resource_units")]
+    differences = usage.metered_vs_billed(spark, source_of(usage_lines=lines, bill_summary=summary).folder)
+    assert shuffled_rows(differences)[1:] == [len(servers), len(texts)]
+    assert_same_rows(differences, [(day, "A0", "CPU", 24, 12, -12, "differs")])
+
+
 def test_triage_reads_only_the_xml_of_recent_logs(tables):
     jobs = tables.read("job_logs").select("job_id").distinct()
     (with_xml,) = scans(final_plan(job_logs.newest_log_findings(jobs, tables.read("job_logs"), NOW)), "xml")
